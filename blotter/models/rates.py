@@ -2,67 +2,65 @@
 
 Rows are counted per combination of values first and MLlib fits the weighted combinations, so the
 table is scanned once however many iterations the fit takes. Values are hashed, which needs no list
-of them and lets a stored model take new ones.
+of them, bounds the size of the model and lets a stored model take new values.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.sources.files import Journal
+
 _HASH_BUCKETS = 1 << 13
 _SHRINKAGE = 0.1
-_CERTAINTY_MARGIN = 1e-9
+_MAX_LOG_ODDS = 20
 
 
-def _with_features(rows: DataFrame, factors: Sequence[str]) -> DataFrame:
-    # concat_ws leaves out a null, so null is a value of its own that differs from the empty string.
-    terms = F.array(*(F.concat_ws("=", F.lit(str(place)), name) for place, name in enumerate(factors)))
-    hasher = HashingTF(numFeatures=_HASH_BUCKETS, inputCol="_terms", outputCol="_features")
-    return hasher.transform(rows.withColumn("_terms", terms))
+def _terms(factors: Sequence[str]) -> list[str]:
+    """A number for each factor's value. Null is a value of its own."""
+    return [f"xxhash64({place}, {name})" for place, name in enumerate(factors)]
 
 
 @dataclass(frozen=True)
 class RateModel:
-    regression: LogisticRegressionModel
+    """Log odds as an intercept plus one weight per hashed value."""
+
+    intercept: float
+    weights: list[float]
 
     @classmethod
     def fit(cls, combinations: DataFrame, factors: Sequence[str], outcome: str) -> RateModel:
         """Fit to a table of the factors, the boolean outcome and the ``count`` of rows that have them."""
-        cases = combinations.select(*factors, F.col(outcome).cast("double").alias("label"), F.col("count").cast("double"))
         # Half a row of each outcome keeps the fit finite where the data has only one, or no rows at all.
-        prior = combinations.sparkSession.range(2, numPartitions=1).selectExpr("double(id) AS label", "0.5d AS count")
-        cases = cases.unionByName(prior, allowMissingColumns=True)
+        prior = combinations.sparkSession.range(2, numPartitions=1).selectExpr("array() AS terms", "id AS label", "0.5d AS count")
+        cases = combinations.selectExpr(f"array({', '.join(_terms(factors))}) AS terms", f"int({outcome}) AS label", "count")
+        cases = cases.unionByName(prior)
         [share] = cases.selectExpr("sum(label * count) / sum(count)").first()
-        regression = LogisticRegression(
-            featuresCol="_features",
-            weightCol="count",
-            probabilityCol="_probabilities",
-            rawPredictionCol="",
-            predictionCol="",
-            regParam=_SHRINKAGE * share * (1 - share),
-            tol=1e-4,
-        )
-        return cls(regression.fit(_with_features(cases, factors)))
+        regression = LogisticRegression(weightCol="count", regParam=_SHRINKAGE * share * (1 - share), tol=1e-4)
+        fitted = regression.fit(HashingTF(numFeatures=_HASH_BUCKETS, inputCol="terms", outputCol="features").transform(cases))
+        return cls(fitted.intercept, fitted.coefficients.toArray().tolist())
 
     @classmethod
-    def load(cls, path: str) -> RateModel:
-        return cls(LogisticRegressionModel.load(path))
+    def load(cls, spark: SparkSession, folder: str) -> RateModel:
+        return cls(**Journal(spark, folder).latest)
 
-    def save(self, path: str) -> None:
-        self.regression.save(path)
+    def save(self, spark: SparkSession, folder: str) -> None:
+        Journal(spark, folder).append(asdict(self))
 
-    def predict(self, rows: DataFrame, factors: Sequence[str], result: str = "probability") -> DataFrame:
-        """Add a probability strictly between 0 and 1. The factors must come in the order of the fit."""
-        probability = vector_to_array(F.col("_probabilities"))[1]
-        bounded = F.least(F.greatest(probability, F.lit(_CERTAINTY_MARGIN)), F.lit(1 - _CERTAINTY_MARGIN))
-        return self.regression.transform(_with_features(rows, factors)).select(*rows.columns, bounded.alias(result))
+    def probability(self, factors: Sequence[str]) -> Column:
+        """A plain expression, strictly between 0 and 1. The factors must come in the order of the fit."""
+        weights = F.from_json(F.lit(json.dumps(self.weights)), "array<double>")
+        # For a number, SQL's hash is the same Murmur3 hash by which HashingTF chose its bucket.
+        buckets = (F.expr(f"pmod(hash({term}), {len(self.weights)})") for term in _terms(factors))
+        log_odds = sum((weights[bucket] for bucket in buckets), F.lit(self.intercept))
+        return 1 / (1 + F.exp(-F.least(F.greatest(log_odds, F.lit(-_MAX_LOG_ODDS)), F.lit(_MAX_LOG_ODDS))))
 
 
 def log_loss(outcome: str, probability: str) -> Column:

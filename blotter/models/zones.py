@@ -10,11 +10,12 @@ from dataclasses import dataclass
 from decimal import Decimal
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_GRID_SIDE = 96
+from blotter.sources.files import Journal
+
+_GRID_SIDE = 160
 _RESTARTS = 3
 _MAX_SCANS = 200
 
@@ -54,17 +55,15 @@ class Zones:
             .selectExpr("*", f"array({latitudes})[zone_no] AS centre_latitude", f"array({longitudes})[zone_no] AS centre_longitude")
         )
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        latitudes, longitudes = self.centres.T
-        table = pa.table({"zone_no": np.arange(len(self.centres)), "latitude": latitudes, "longitude": longitudes})
-        spark.createDataFrame(table).coalesce(1).write.parquet(path, mode="overwrite")
+    def save(self, spark: SparkSession, folder: str) -> None:
+        Journal(spark, folder).append({"centres": self.centres.tolist()})
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str, region: Region) -> Zones:
-        return cls(region, _as_matrix(spark.read.parquet(path).orderBy("zone_no").select("latitude", "longitude")))
+    def load(cls, spark: SparkSession, folder: str, region: Region) -> Zones:
+        return cls(region, np.reshape(Journal(spark, folder).latest["centres"], (-1, 2)))
 
 
-def learn_zones(points: DataFrame, region: Region, k: int, tolerance_km: float = 0.05, seed: int = 0) -> Zones:
+def learn_zones(points: DataFrame, region: Region, k: int, tolerance_km: float = 0.09, seed: int = 0) -> Zones:
     """``k`` non-empty zones, or one per different point, each centred within the tolerance of its points' mean."""
     points = points.where(region.contains()).select("latitude", "longitude")
     scale = np.array(region.km_per_degree)
@@ -128,10 +127,11 @@ def _fit_cells(places: np.ndarray, weights: np.ndarray, k: int, random: np.rando
         odds = weights * nearest_squared
     zone = None
     for _ in range(_MAX_SCANS):
-        previous, zone = zone, ((centres**2).sum(axis=1) - 2 * places @ centres.T).argmin(axis=1)
+        squared = (places[:, :1] - centres[:, 0]) ** 2 + (places[:, 1:] - centres[:, 1]) ** 2
+        previous, zone = zone, squared.argmin(axis=1)
         if np.array_equal(previous, zone):
             break
         mass = np.bincount(zone, weights, k)[:, None]
         sums = np.column_stack([np.bincount(zone, weights * axis, k) for axis in places.T])
         np.divide(sums, mass, out=centres, where=mass > 0)
-    return weights @ ((places - centres[zone]) ** 2).sum(axis=1), centres
+    return (weights * squared.min(axis=1)).sum(), centres

@@ -23,7 +23,7 @@ DEFAULT_FINISH_LINKS = 100_000
 def connected_components(links: DataFrame) -> DataFrame:
     """Each ``node`` of a two-column table of links with its ``component``, named by one of its nodes.
 
-    Direction doesn't matter. A node without neighbours can be given as a link to itself.
+    Nodes are numbers or text, and direction doesn't matter. A lone node can be given as a link to itself.
     """
     finish_links = row_limit(links.sparkSession, "finishLinks", DEFAULT_FINISH_LINKS)
     links = materialize(links.toDF("a", "b"), "links")

@@ -37,9 +37,10 @@ def train_missingness_model(raw: DataFrame, path: str) -> tuple[RateModel, float
     held_out = (lottery_number("src_order", seed=0) < HELD_OUT_SHARE).alias("held_out")
     counts = materialize(raw.groupBy(*RECORD_FACTORS, lacks_coordinates().alias("lacks"), held_out).count(), "cases")
     trial = RateModel.fit(counts.where("NOT held_out"), RECORD_FACTORS, "lacks")
-    [loss] = trial.predict(counts.where("held_out"), RECORD_FACTORS).agg(log_loss("lacks", "probability")).first()
+    tested = counts.where("held_out").withColumn("probability", trial.probability(RECORD_FACTORS))
+    [loss] = tested.agg(log_loss("lacks", "probability")).first()
     model = RateModel.fit(counts, RECORD_FACTORS, "lacks")
-    model.save(path)
+    model.save(raw.sparkSession, path)
     return model, loss
 
 
@@ -58,7 +59,7 @@ def compare_arrest_models(raw: DataFrame, block_points: DataFrame) -> DataFrame:
     scored = rows.where("held_out").groupBy(*factors["original"], *factors["cleaned"], "arrested").count()
     for version, names in factors.items():
         cases = materialize(examples[version].groupBy(*names, "arrested").count(), "cases")
-        scored = RateModel.fit(cases, names, "arrested").predict(scored, names, result=version)
+        scored = scored.withColumn(version, RateModel.fit(cases, names, "arrested").probability(names))
 
     def mean(value: str) -> Column:
         return F.expr(f"sum(count * {value}) / sum(count)")
@@ -117,8 +118,8 @@ def missing_coordinate_model(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_table(spark, data_dir, "incident_rows")
     model, loss = train_missingness_model(raw, scratch_folder(spark, "missingness_model"))
     logger.info("Log loss on held-out rows: %s", loss)
-    cases = raw.select("src_order", lacks_coordinates().alias("lacks_coordinates"), *RECORD_FACTORS)
-    return model.predict(cases, RECORD_FACTORS).drop(*RECORD_FACTORS)
+    probability = model.probability(RECORD_FACTORS).alias("probability")
+    return raw.select("src_order", lacks_coordinates().alias("lacks_coordinates"), probability)
 
 
 def cleaning_model_bias(spark: SparkSession, data_dir: str) -> DataFrame:

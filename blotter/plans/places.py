@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.geo import grid_centre, grid_index, valid_coordinates
-from blotter.operators import proximity, repair, sketches
+from blotter.operators import hexagons, proximity, repair, sketches
 from blotter.operators.components import connected_components
 from blotter.operators.near_repeats import latest_nearby
 from blotter.operators.polygons import AreaIndex
@@ -20,6 +20,9 @@ from blotter.sources.clustered import Search
 from blotter.sources.tables import read_table
 from blotter.workspace import materialize, scratch_folder
 
+# Hexagons of this resolution have sides of about 200 m.
+HEX_RESOLUTION = 9
+
 SPRING_IN_THE_CENTRE = Search(
     start=datetime(2025, 3, 1),
     end=datetime(2025, 6, 1),
@@ -44,26 +47,21 @@ def cell_counts(incidents: DataFrame, cell_size: Decimal) -> DataFrame:
 def dense_regions(cells: DataFrame, times_mean: int = 2) -> DataFrame:
     """The dense cells, each with the first cell and the size of the region of touching dense cells it is in."""
     needed = cells.selectExpr(f"({times_mean} * sum(n_incidents) + count(*) - 1) div nullif(count(*), 0)").scalar()
-    dense = materialize(
-        cells.where(F.col("n_incidents") >= needed).selectExpr("struct(cell_row, cell_col) AS node", "n_incidents"),
-        "dense_cells",
-    )
-    # A cell links to itself and to the four neighbours that sort after it; the other four link to it.
-    steps = ((0, 0), (0, 1), (1, -1), (1, 0), (1, 1))
-    around = ", ".join(f"struct(node.cell_row + {r} AS cell_row, node.cell_col + {c} AS cell_col)" for r, c in steps)
+    # Cells are numbered row by row, so a neighbour is a fixed step away and the smallest number is the first cell.
+    row_step = 1 << 32
+    numbered = cells.selectExpr(f"cell_row * {row_step} + cell_col AS node", "cell_row", "cell_col", "n_incidents")
+    dense = materialize(numbered.where(F.col("n_incidents") >= needed), "dense_cells")
+    # A cell links to itself and to the four neighbours that come after it; the other four link to it.
+    around = ", ".join(f"node + {step}" for step in (0, 1, row_step - 1, row_step, row_step + 1))
     links = dense.selectExpr("node AS cell", f"explode(array({around})) AS node").join(dense, "node", "left_semi")
     members = materialize(dense.join(connected_components(links), "node"), "regions")
     regions = members.groupBy("component").agg(
-        F.min("node").alias("first"), F.count("*").alias("region_cells"), F.sum("n_incidents").alias("region_incidents")
-    )
-    return join_lookup(members, regions, "component").selectExpr(
-        "node.*",
-        "n_incidents",
-        "first.cell_row AS region_row",
-        "first.cell_col AS region_col",
-        "region_cells",
-        "region_incidents",
+        F.min("cell_row").alias("region_row"),
+        F.min_by("cell_col", "node").alias("region_col"),
+        F.count("*").alias("region_cells"),
+        F.sum("n_incidents").alias("region_incidents"),
     )
+    return join_lookup(members, regions, "component").drop("component", "node")
 
 
 def time_place_search(spark: SparkSession, data_dir: str, search: Search = SPRING_IN_THE_CENTRE) -> DataFrame:
@@ -151,6 +149,19 @@ def grid_cell_counts(spark: SparkSession, data_dir: str, cell_size: Decimal = De
     )
 
 
+def incident_hex_ids(spark: SparkSession, data_dir: str, resolution: int = HEX_RESOLUTION) -> DataFrame:
+    """The H3 cell of each incident with valid coordinates: a discrete area id that other map tools understand."""
+    points = read_table(spark, data_dir, "incidents").select("id", "latitude", "longitude")
+    return hexagons.with_hex_id(hexagons.with_lattice_cell(points, resolution), resolution).select("id", "hex_id")
+
+
+def hex_area_counts(spark: SparkSession, data_dir: str, resolution: int = HEX_RESOLUTION) -> DataFrame:
+    """Incidents and thefts per H3 cell. Ids are worked out per cell, after counting, not per incident."""
+    placed = hexagons.with_lattice_cell(read_table(spark, data_dir, "incidents"), resolution)
+    cells = hexagons.with_hex_id(placed.groupBy(*hexagons.LATTICE).agg(*_incident_counts()), resolution)
+    return cells.groupBy("hex_id").agg(*(F.sum(name).alias(name) for name in ("n_incidents", "n_thefts")))
+
+
 def hotspot_regions(spark: SparkSession, data_dir: str, cell_size: Decimal = Decimal("0.002")) -> DataFrame:
     """Map cells with at least twice the mean number of incidents, joined into hotspots of any shape."""
     return dense_regions(cell_counts(read_table(spark, data_dir, "incidents"), cell_size))

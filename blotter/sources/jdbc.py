@@ -29,14 +29,22 @@ class Dialect:
     time_type: str = "TIMESTAMP"
     text_cast: str = "VARCHAR"
     time_as_text: str = "CAST({0} AS VARCHAR(30))"
+    text_as_time: str = "CAST({0} AS TIMESTAMP)"
     units_per_character: int = 1
 
 
 _DIALECTS = {
-    "mysql": Dialect(quote="`", time_type="DATETIME(6)", text_cast="CHAR", time_as_text="CAST({0} AS CHAR(30))"),
-    # Derby measures text in UTF-16 units, and its own cast skips the hour that the JVM's zone skips in spring.
+    "mysql": Dialect(
+        quote="`",
+        time_type="DATETIME(6)",
+        text_cast="CHAR",
+        time_as_text="CAST({0} AS CHAR(30))",
+        text_as_time="CAST({0} AS DATETIME(6))",
+    ),
+    # Derby measures text in UTF-16 units, and its casts skip the hour that the JVM's zone skips in spring.
     "derby": Dialect(
         time_as_text="CHAR(DATE({0})) || ' ' || TRIM(CHAR(HOUR({0}))) || SUBSTR(CAST({0} AS VARCHAR(30)), 14)",
+        text_as_time="TIMESTAMP({0})",
         units_per_character=2,
     ),
 }
@@ -163,7 +171,7 @@ class TypedTable:
         # Spark stages text as large objects. The cast is wider than any column, so it never hides an overflow.
         text = f"CAST({column} AS {dialect.text_cast}({4 * max([*self.widths.values(), 30])}))"
         if name in self._times:
-            return f"CAST({text} AS {dialect.time_type})"
+            return dialect.text_as_time.format(text)
         return text if name in self.widths else column
 
 
