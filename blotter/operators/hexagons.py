@@ -121,7 +121,7 @@ def _face_frames() -> tuple[np.ndarray, np.ndarray]:
 
 @functools.cache
 def _base_cells() -> pa.Table:
-    """Per coarsest lattice cell and first non-zero digit, the base cell and how its digits are turned: 1,400 rows."""
+    """Per coarsest lattice cell and first non-zero digit, the base cell and how its digits are turned: 2,240 rows."""
     centres, planes = _face_frames()
 
     def direction(face: int, place: complex) -> np.ndarray:
@@ -134,10 +134,12 @@ def _base_cells() -> pa.Table:
     owned = [(face, i + j * _J_AXIS) for face in range(len(_FACES)) for i, j in (*_INNER_CELLS, *_EDGE_CELLS[face // 5])]
     homes = sorted([*owned, *((face, 2) for face in _PENTAGON_OWNERS)], key=lambda home: -direction(*home)[2])
     home_directions = np.array([direction(*home) for home in homes])
-    on_face = [*_INNER_CELLS, (1, 1), (-1, 0), (0, -1), (2, 0), (0, 2), (-2, -2)]
+    # A cell near an edge can descend from a base cell just beyond it. The last three are the corners.
+    in_reach = [(i, j) for i, j in product(range(-2, 3), repeat=2) if i * i - i * j + j * j < 4]
+    in_reach += [(2, 0), (0, 2), (-2, -2)]
 
     rows = []
-    for face, (i, j) in product(range(len(_FACES)), on_face):
+    for face, (i, j) in product(range(len(_FACES)), in_reach):
         place = i + j * _J_AXIS
         up = direction(face, place)
         number = int((home_directions @ up).argmax())

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -27,8 +28,9 @@ def write_csv(rows: DataFrame, path: str) -> None:
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """Read a folder written by ``write_csv``; without a schema all columns are text.
 
-    Values come back as they were written, except that empty strings become null. For files from
-    elsewhere, whose headers and line ends differ, use ``blotter.sources.extracts``.
+    Values come back as they were written, except that empty strings become null. To guess types,
+    use ``blotter.operators.inference``. For files from elsewhere, whose headers and line ends
+    differ, use ``blotter.sources.extracts``.
     """
     return spark.read.options(**_DIALECT, multiLine=True).csv(path, schema=schema)
 

@@ -86,7 +86,7 @@ def _lane_fetcher(source: PagedSource, fetch_id: int, starts: range, schema: pa.
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lane in (lane for batch in batches for lane in batch["id"].to_pylist()):
             for start in starts[lane :: source.connections]:
-                for response in _fill_range(source, start, min(start + source.page_size, starts.stop)):
+                for response in fetch_range(source, start, min(start + source.page_size, starts.stop)):
                     yield pa.RecordBatch.from_pylist([{**response, "fetch_id": fetch_id}], schema=schema)
                     if response["n_records"] == 0:
                         return
@@ -94,7 +94,7 @@ def _lane_fetcher(source: PagedSource, fetch_id: int, starts: range, schema: pa.
     return fetch
 
 
-def _fill_range(source: PagedSource, offset: int, end: int) -> Iterator[dict]:
+def fetch_range(source: PagedSource, offset: int, end: int) -> Iterator[dict]:
     """Responses until the offsets up to ``end`` are delivered. A short page is followed up; an empty one ends."""
     attempt = 0
     while offset < end:

@@ -64,6 +64,14 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     )
 
 
+def query_tables(spark: SparkSession, data_dir: str, sql: str) -> DataFrame:
+    """The result of a Spark SQL query in which the tables of ``data_dir`` go by their names."""
+    for file in SharedPath(spark, data_dir).children():
+        if (name := file.removesuffix(".parquet")) in SCHEMAS:
+            read_table(spark, data_dir, name).createOrReplaceTempView(name)
+    return spark.sql(sql)
+
+
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table that the optimizer knows to be empty, so joins and unions with it cost nothing."""
     return spark.sql(f"SELECT blank.* FROM (SELECT CAST(NULL AS struct<{schema}>) AS blank) LIMIT 0")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -11,7 +11,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -81,3 +81,17 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> int:
 
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def apply_to(spark: SparkSession, function: Callable[[Column], Column], values: Iterable) -> list:
+    """The results of a column function for each of the values, in their order."""
+    column = values if isinstance(values, pa.Array) else pa.array(list(values))
+    rows = spark.createDataFrame(pa.table({"value": column}))
+    return rows.select(function(rows.value)).toArrow().column(0).to_pylist()
+
+
+def write_tree(root: Path, files: Mapping[str, bytes]) -> str:
+    for name, content in files.items():
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_bytes(content)
+    return str(root)
