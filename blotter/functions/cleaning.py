@@ -30,21 +30,34 @@ DISCLAIMERS = (
 # Phrases that open a closing greeting.
 SIGNOFFS = ("Best regards", "Regards", "Thanks", "Sincerely", "Thank you")
 
+# Letters beyond ASCII that match an ASCII letter when case is ignored: dotted and dotless I, long s, kelvin.
+_OTHER_CASES = {"i": "\u0130\u0131", "s": "\u017f", "k": "\u212a"}
+
 
 def _any_of(phrases: Sequence[str]) -> str:
-    return f"(?iu:{'|'.join(map(re.escape, phrases))})"
+    """A pattern for the phrases in any case.
+
+    Unicode case folding is slow, so plain character classes first rule out most positions by the
+    phrases' opening letters, and a look-behind then tells which phrase to go on with.
+    """
+    openings = [phrase[:2].lower() for phrase in phrases]
+    if not all(len(opening) == 2 and opening.isascii() and opening.isalpha() for opening in openings):
+        return f"(?iu:{'|'.join(map(re.escape, phrases))})"
+    classes = ("".join(c + c.upper() + _OTHER_CASES.get(c, "") for c in sorted(set(letters))) for letters in zip(*openings))
+    endings = (f"(?<={phrase[:2]}){re.escape(phrase[2:])}" for phrase in phrases)
+    return "[{}][{}](?iu:{})".format(*classes, "|".join(endings))
 
 
 def cut_at(text: Column, *phrases: str) -> Column:
     """The text before the earliest of the phrases."""
-    return F.regexp_replace(text, f"{_any_of(phrases)}(?s:.*)", "")
+    return F.regexp_replace(text, f"{_any_of(phrases)}(?s:.*)", "") if phrases else text
 
 
 def strip_quoted_headers(text: Column) -> Column:
     """Delete quote separators, and quoted headers up to the end of their line. The quoted text stays."""
     # The look-behind tries a run of hyphens once, not again from each of its characters.
-    separator = f"(?<!-)-++{WHITE_SPACE}*+{_any_of([QUOTE_SEPARATOR])}{WHITE_SPACE}*+-++"
-    return F.regexp_replace(text, rf"{separator}|{_any_of(QUOTED_HEADERS)}:[^\n]*+", "")
+    separator = f"-(?<!--)-*+{WHITE_SPACE}*+{_any_of([QUOTE_SEPARATOR])}{WHITE_SPACE}*+-++"
+    return F.regexp_replace(text, rf"{separator}|{_any_of(QUOTED_HEADERS)}:[^\n]*", "")
 
 
 def cut_disclaimer(text: Column, phrases: Sequence[str] = DISCLAIMERS) -> Column:

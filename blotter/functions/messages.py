@@ -15,7 +15,7 @@ _MULTIBYTE = (
 )
 
 # From the top: "name:value" lines, their indented continuations and mbox envelope lines.
-_HEADER_LINES = r"\A(?:(?:[!-9;-~]*+:|[ \t]|From )[^\n]*+\n?)*+"
+_HEADER_LINES = r"\A(?:(?:[!-9;-~]*+:|[ \t]|From )[^\n]*\n?)*+"
 
 _QUOTED_TEXT = r'(?:[^"\\]++|\\.)*+'
 _BOUNDARY = rf'(?is)\A(?:(?:[^;"]++|"{_QUOTED_TEXT}")++|;(?!\s*+boundary\s*+=))*+;\s*+boundary\s*+=\s*+'
@@ -36,7 +36,7 @@ def decode_text(content: Column) -> Column:
     # Latin-1 maps bytes to characters one to one, so a pattern can pick out the stray bytes.
     sieved = F.regexp_replace(F.decode(content, "ISO-8859-1"), rf"(?=[\x80-\xFF])(?:({_MULTIBYTE})|(?s:.))", "$1")
     valid = F.when(F.is_valid_utf8(text), text).otherwise(F.encode(sieved, "ISO-8859-1").cast("string"))
-    return F.regexp_replace(valid, r"\r\n?", "\n")
+    return F.replace(F.replace(valid, F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
 
 
 def header_lines(message: Column) -> Column:
@@ -50,7 +50,7 @@ def body_text(message: Column) -> Column:
 
 def header_value(headers: Column, name: str) -> Column:
     """The first header of that name in any case, with its folding kept; null if there is none."""
-    pattern = rf"(?imd)^{re.escape(name)}:[ \t]*+([^\n]*+(?:\n[ \t][^\n]*+)*+)"
+    pattern = rf"(?imd)^{re.escape(name)}:[ \t]*+([^\n]*(?:\n[ \t][^\n]*)*+)"
     return F.get(F.regexp_extract_all(headers, F.lit(pattern)), 0)
 
 

@@ -34,8 +34,9 @@ def to_integer(text: Column) -> Column:
 
 
 def to_number(text: Column) -> Column:
-    """A decimal number as a double. A plain cast would also take ``Infinity``, ``1d`` or hex digits."""
-    return F.when(text.rlike(NUMBER_TEXT), text.try_cast("double"))
+    """A decimal number as a double."""
+    # The cast checks the form, but left alone would also take Infinity, 1d, hex digits or tabs.
+    return F.when(text.rlike(r"\A *[0-9.eE+-]+ *\z"), text.try_cast("double"))
 
 
 def to_time(text: Column) -> Column:

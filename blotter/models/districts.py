@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from blotter.functions.geo import grid_index, valid_coordinates
 from blotter.operators.dedupe import first_per_key
 from blotter.operators.sampling import lottery_number
+from blotter.session import side_by_side
 from blotter.workspace import materialize, store
 
 _CELL_SIZE = Decimal("0.002")
@@ -81,5 +82,10 @@ def train_district_model(incidents: DataFrame, path: str, held_out_share: float
     votes = materialize(labelled.groupBy(*_CELL, "district", held_out).count(), "district_votes")
     test = votes.where("held_out")
     scored = test.join(_predict_cells(test, _leading_districts(votes.where("NOT held_out"))), _CELL, "left")
-    [accuracy] = scored.selectExpr("sum(if(district = predicted_district, count, 0)) / sum(count)").first()
-    return DistrictModel(store(_leading_districts(votes), path), accuracy)
+    accuracy = scored.selectExpr("sum(if(district = predicted_district, count, 0)) / sum(count)")
+    results = side_by_side(
+        incidents.sparkSession,
+        leaders=lambda: store(_leading_districts(votes), path),
+        held_out_accuracy=lambda: accuracy.first()[0],
+    )
+    return DistrictModel(**results)

@@ -39,12 +39,13 @@ class RateModel:
     def fit(cls, combinations: DataFrame, factors: Sequence[str], outcome: str) -> RateModel:
         """Fit to a table of the factors, the boolean outcome and the ``count`` of rows that have them."""
         # Half a row of each outcome keeps the fit finite where the data has only one, or no rows at all.
-        prior = combinations.sparkSession.range(2, numPartitions=1).selectExpr("array() AS terms", "id AS label", "0.5d AS count")
-        cases = combinations.selectExpr(f"array({', '.join(_terms(factors))}) AS terms", f"int({outcome}) AS label", "count")
-        cases = cases.unionByName(prior)
+        prior = combinations.sparkSession.range(2, numPartitions=1).selectExpr("array()", "id", "0.5d")
+        terms = f"array({', '.join(_terms(factors))}) AS terms"
+        cases = combinations.selectExpr(terms, f"int({outcome}) AS label", "count").union(prior)
         [share] = cases.selectExpr("sum(label * count) / sum(count)").first()
-        regression = LogisticRegression(weightCol="count", regParam=_SHRINKAGE * share * (1 - share), tol=1e-4)
-        fitted = regression.fit(HashingTF(numFeatures=_HASH_BUCKETS, inputCol="terms", outputCol="features").transform(cases))
+        hashed = HashingTF(numFeatures=_HASH_BUCKETS, inputCol="terms", outputCol="features").transform(cases)
+        penalty = _SHRINKAGE * share * (1 - share)
+        fitted = LogisticRegression(weightCol="count", regParam=penalty, tol=1e-3).fit(hashed)
         return cls(fitted.intercept, fitted.coefficients.toArray().tolist())
 
     @classmethod

@@ -27,6 +27,14 @@ def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.withColumns(columns).selectExpr(*others, f"inline(array(struct({fields})))")
 
 
+def as_own_step(rows: DataFrame) -> DataFrame:
+    """The same rows, with the code before and after generated apart.
+
+    A long chain of projections is otherwise fused into one method, too large for the JVM to compile.
+    """
+    return rows.selectExpr("inline(array(struct(*)))")
+
+
 def discover_names(names: DataFrame, first: Sequence[str] = ()) -> list[str]:
     """``first``, then the other distinct values of a one-column table, to be used as column names."""
     found = {row[0] for row in names.distinct().limit(MAX_DISCOVERED_COLUMNS + 1).collect()}

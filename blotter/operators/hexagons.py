@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blotter.operators.columns import as_own_step
 from blotter.operators.proximity import with_position
 
 LATTICE = ("face", "i", "j")
@@ -56,6 +57,13 @@ _INNER_CELLS = ((0, 0), (1, 0), (0, 1), (-1, -1))
 _EDGE_CELLS = (((1, 1), (-1, 0)), ((0, -1),), ((1, 1),), ((0, -1), (-1, 0)))
 _PENTAGON_OWNERS = (0, *range(5, 15), 19)
 
+# Seven times a cell's parent coordinates, and its digit modulo 7, at even and at odd resolutions,
+# which are turned against their parents in opposite senses.
+_STEP_UP = (
+    ("2 * i + j", "3 * j - i", "4 * i + 2 * j"),
+    ("3 * i - j", "i + 2 * j", "4 * i + 2 * j - 6 * _i - 10 * _j"),
+)
+
 _BASE_SPACING = (3 - math.sqrt(5)) / 2
 _ODD_RESOLUTION_TURN = math.asin(math.sqrt(3 / 28))
 _J_AXIS = cmath.exp(2j * math.pi / 3)
@@ -92,18 +100,16 @@ def with_lattice_cell(points: DataFrame, resolution: int) -> DataFrame:
 def with_hex_id(cells: DataFrame, resolution: int) -> DataFrame:
     """Replace the ``LATTICE`` columns by ``hex_id``, in the usual hexadecimal spelling."""
     others = [name for name in cells.columns if name not in LATTICE]
-    # Odd and even resolutions are turned against their parents in opposite senses.
-    parent_i = "bigint(rint(if(odd, 3 * cell.i - cell.j, 2 * cell.i + cell.j) / 7))"
-    parent_j = "bigint(rint(if(odd, cell.i + 2 * cell.j, 3 * cell.j - cell.i) / 7))"
-    digit = f"pmod(4 * cell.i + 2 * cell.j - if(odd, 6 * {parent_i} + 10 * {parent_j}, 0), 7)"
-    levels = ", ".join(str(level % 2 == 1) for level in range(resolution, 0, -1))
-    climb = f"""aggregate(CAST(array({levels}) AS array<boolean>), struct(i, j, '' AS _digits),
-        (cell, odd) -> struct({parent_i} AS i, {parent_j} AS j, concat({digit}, cell._digits) AS _digits))"""
+    cells = cells.withColumn("_digits", F.lit(""))
+    for level in range(resolution, 0, -1):
+        parent_i, parent_j, digit = _STEP_UP[level % 2]
+        parents = cells.selectExpr("*", f"floor(({parent_i} + 3) / 7) AS _i", f"floor(({parent_j} + 3) / 7) AS _j")
+        digits = f"concat(pmod({digit}, 7), _digits) AS _digits"
+        cells = as_own_step(parents.selectExpr(*others, "face", "_i AS i", "_j AS j", digits))
     header = (1 << 59) + (resolution << 52)
     digits = f"rpad(translate(_digits, '{_DIGITS}', _turned), {MAX_RESOLUTION}, '7')"
     return (
-        cells.selectExpr(*others, "face", f"inline(array({climb}))")
-        .selectExpr("*", "left(trim(LEADING '0' FROM _digits), 1) AS _first")
+        cells.selectExpr("*", "left(trim(LEADING '0' FROM _digits), 1) AS _first")
         .join(F.broadcast(cells.sparkSession.createDataFrame(_base_cells())), [*LATTICE, "_first"], "left")
         .selectExpr(*others, f"lower(hex({header} + (_base_cell << 45) + bigint(conv({digits}, 8, 10)))) AS hex_id")
     )

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from blotter.functions.geo import EARTH_RADIUS_M
 from blotter.operators.dedupe import first_per_key
 from blotter.operators.proximity import cube, cubes_within, with_position
-from blotter.operators.skew import SLICE, split_heavy_keys
+from blotter.operators.skew import SLICE, in_slices, split_heavy_keys
 from blotter.session import ship_package
 from blotter.workspace import materialize
 
@@ -51,13 +51,14 @@ def latest_nearby(events: DataFrame, time: str, radius_m: float, horizon: timede
         .select("id", F.col(time).alias("time"), *"xyz", F.explode(cubes_within(radius_m, side_m)).alias("tile"))
         .withColumns({"asks": F.col("tile") == cube(side_m), "offers": F.lit(True)})
     )
-    light, heavy = split_heavy_keys(tiled, ["tile"], [F.desc("time"), "id"])
+    light, heavy = split_heavy_keys(tiled, ["tile"])
     answers = [search(light, "tile"), *([] if heavy is None else _search_slices(heavy, search))]
     return reduce(DataFrame.unionByName, (part.select(*_ANSWER) for part in answers))
 
 
 def _search_slices(heavy: DataFrame, search: Callable[..., DataFrame]) -> Iterator[DataFrame]:
     """Answers for sliced tiles. Each pass reaches eight times as far back, for ever fewer events."""
+    heavy = in_slices(heavy, ["tile"], [F.desc("time"), "id"])
     slices = (
         heavy.groupBy("tile", SLICE)
         .agg(F.min("time").alias("oldest"))

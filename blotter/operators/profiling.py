@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.values import null_if_missing, percent
+from blotter.workspace import materialize
 
 
 def missing_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -52,7 +53,7 @@ def independence_test(rows: DataFrame, factors: Mapping[str, Column], outcome: C
 
     Both are null if the outcome never varies.
     """
-    levels = factor_levels(rows, factors, n=F.lit(True), hits=outcome)
+    levels = materialize(factor_levels(rows, factors, n=F.lit(True), hits=outcome), "levels")
     share = levels.select(F.sum("hits") / F.sum("n")).scalar()
     # The two cells of a level add up to this one term.
     term = F.expr("try_divide(pow(hits - n * share, 2), n * share * (1 - share))")

@@ -28,12 +28,12 @@ def first_rows(
     """The first ``n`` rows of ``accept(rows)`` by the ``order`` columns, nulls last, numbered in ``row_no``.
 
     A plain top-k sends ``n`` rows of every partition to one task, and runs ``accept``, which may be
-    a costly row-by-row filter, on everything. So a cutoff a few times beyond place ``n`` is
+    a costly row-by-row filter, on everything. So a cutoff well beyond place ``n`` is
     estimated first and pushed into the scan. It is moved out until enough accepted rows lie before
     it, which makes the result exact.
     """
     ascending = [F.asc_nulls_last(name) for name in order]
-    reach = 4 * n
+    reach = 2 * n
     while (cutoff := _key_near(rows.select(*order), ascending, reach)) is not None:
         head = accept(rows.where(_up_to(order, cutoff)))
         if head.count() >= n:

@@ -33,15 +33,8 @@ def best_block_points(block_points: DataFrame) -> DataFrame:
 
 def block_medians(places: DataFrame) -> DataFrame:
     """Per ``block_key`` the exact median of each coordinate over its ``n_donors`` usable rows."""
-    values = places.where("usable AND block_key IS NOT NULL").unpivot(["block_key", "src_order"], _AXES, "axis", "value")
-    return (
-        exact_medians(values, ["block_key", "axis"], "value", "src_order")
-        .groupBy("block_key")
-        .agg(
-            F.max("n_values").alias("n_donors"),
-            *(F.max(F.when(F.col("axis") == axis, F.col("median"))).alias(axis) for axis in _AXES),
-        )
-    )
+    donors = places.where("usable AND block_key IS NOT NULL")
+    return exact_medians(donors, ["block_key"], _AXES, "src_order").withColumnRenamed("n_values", "n_donors")
 
 
 def fill_from_blocks(places: DataFrame, points: DataFrame) -> DataFrame:

@@ -43,6 +43,15 @@ def trailing_days(events: DataFrame, time: str, days: int) -> DataFrame:
     return events.where(F.col(time) >= events.select(start).scalar())
 
 
+def counted_days(counts: DataFrame) -> Column:
+    """The ``first`` and ``last`` day with a count, as a scalar.
+
+    By looking at the counts too, the subquery shares their shuffle instead of scanning the events again.
+    """
+    days = F.struct(F.min("day").alias("first"), F.max("day").alias("last"))
+    return counts.where("daily_count > 0").select(days).scalar()
+
+
 def rolling_mean(rows: DataFrame, keys: Sequence[str], frame_days: int) -> DataFrame:
     """Add ``rolling_avg``: the mean count of a row and those before it in the frame, to two places."""
     frame = Window.partitionBy(*keys).orderBy("day").rowsBetween(1 - frame_days, 0)
@@ -55,8 +64,8 @@ def rolling_report(
     """The zero-filled report of the latest days, with ``rolling_avg`` and each group's ``total``.
 
     The report's days are those on which anything was counted, not the calendar's, and end on the
-    latest of them. A null group is listed and contributes days, but always counts zero. Each
-    combination of the ``within`` columns gets a report with its own days and groups.
+    latest of them. A null group is listed and contributes days, but counts zero and has no total.
+    Each combination of the ``within`` columns gets a report with its own days and groups.
     """
     return _report_rows(_recent_series(counts, group, within, span), [*within, group], span)
 
@@ -68,20 +77,19 @@ def top_series(
 
     Ties go to the smaller group. Groups are chosen before they are zero-filled.
     """
-    series = _recent_series(counts, group, within, span).where(F.isnotnull(group))
+    series = _recent_series(counts, group, within, span).where(F.isnotnull("total"))
     busiest = top_k(series, [F.desc("total"), group], k, "rank", within)
     return _report_rows(busiest, [*within, group], span)
 
 
 def fill_calendar(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A row for each key on every calendar day from the earliest to the latest day of the whole table."""
-    calendar = counts.select(F.struct(F.min("day").alias("first"), F.max("day").alias("last"))).scalar()
     by_day = Window.partitionBy(*keys).orderBy("day")
     # Each count stands for the empty days before it, and a key's last count for those after it too.
     since = F.coalesce(F.date_add(F.lag("day").over(by_day), 1), "calendar.first")
     until = F.nvl2(F.lead("day").over(by_day), "day", "calendar.last")
     return (
-        counts.withColumn("calendar", calendar)
+        counts.withColumn("calendar", counted_days(counts))
         .withColumns({"since": since, "until": until, "counted_day": F.col("day")})
         .withColumn("day", F.explode(F.sequence("since", "until")))
         .select(*keys, "day", F.expr("if(day = counted_day, daily_count, 0) AS daily_count"))
@@ -95,19 +103,18 @@ def _is_reported(span: ReportSpan) -> Column:
 def _recent_series(counts: DataFrame, group: str, within: Sequence[str], span: ReportSpan) -> DataFrame:
     """One row per group seen in the look-back: the report's ``days``, its ``counts`` by day and their ``total``."""
     counts = counts.where("day IS NOT NULL AND daily_count > 0")
-    calendars = (
-        counts.groupBy(*within)
-        .agg(F.sort_array(F.collect_set("day")).alias("days"))
-        .withColumn("days", F.expr(f"filter(days, day -> datediff(element_at(days, -1), day) <= {span.lookback_days})"))
-    )
+    in_lookback = F.expr(f"filter(days, day -> datediff(element_at(days, -1), day) <= {span.lookback_days})")
+    # The set grows with the length of the history in days, not with the number of rows or groups.
+    days_seen = counts.groupBy(*within).agg(F.sort_array(F.collect_set("day")).alias("days"))
+    calendars = days_seen.withColumn("days", in_lookback)
     dated = counts.join(calendars, list(within)) if within else counts.withColumn("days", calendars.scalar())
-    count = F.when(F.isnotnull(group), F.col("daily_count")).otherwise(0)
+    count = F.when(F.isnotnull(group), F.col("daily_count"))
     recent = F.when(F.expr("day >= days[0]"), F.struct("day", count))
     return (
         dated.groupBy(*within, group, "days")
         .agg(
             F.map_from_entries(F.collect_list(recent)).alias("counts"),
-            F.sum(F.when(_is_reported(span), count).otherwise(0)).alias("total"),
+            F.sum(count * _is_reported(span).cast("int")).alias("total"),
         )
         .where("size(counts) > 0")
     )

@@ -19,6 +19,7 @@ from blotter.workspace import materialize
 
 SLICE = "_slice"
 DEFAULT_SLICE_ROWS = 100_000
+MAX_BROADCAST_KEYS = 10_000
 _SAMPLES_PER_SLICE = 64
 
 
@@ -32,29 +33,39 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | list[str], how: st
     return rows.join(lookup.hint("rebalance"), on, how)
 
 
-def split_heavy_keys(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
-) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of ordinary keys, and those of heavy keys (None if there are none) with a ``SLICE`` number.
+def split_heavy_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary keys, and those of heavy keys or None if there are none. Keys must not be null.
 
-    A key is heavy if a sample puts it above ``spark.blotter.sliceRows``, which is also the greatest
-    size of a slice. Slice numbers rise with ``order``, with gaps. Keys must not be null.
+    A key is heavy if a sample puts it above ``spark.blotter.sliceRows`` rows.
     """
-    slice_rows = row_limit(rows.sparkSession, "sliceRows", DEFAULT_SLICE_ROWS)
+    spark, slice_rows = rows.sparkSession, _slice_rows(rows)
     fraction = min(1.0, _SAMPLES_PER_SLICE / slice_rows)
     sampled = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
     heavy_keys = sampled.where(F.col("count") > slice_rows * fraction).select(*keys)
-    if heavy_keys.isEmpty():
+    listed = heavy_keys.limit(MAX_BROADCAST_KEYS + 1).toArrow()
+    if not listed.num_rows:
         return rows, None
-    # Samples and range bounds can differ between evaluations, so both outcomes are written down.
-    heavy_keys = materialize(heavy_keys, "heavy_keys")
-    sliced = (
-        rows.join(heavy_keys, list(keys), "left_semi")
-        .repartitionByRange(*keys, *order)
-        .sortWithinPartitions(*keys, *order)
-        .withColumn(SLICE, F.expr(f"monotonically_increasing_id() div {slice_rows}"))
-    )
-    return rows.join(heavy_keys, list(keys), "left_anti"), materialize(sliced, "slices")
+    # A sample can differ between evaluations, and both sides must see the same keys.
+    if listed.num_rows <= MAX_BROADCAST_KEYS:
+        heavy_keys = F.broadcast(spark.createDataFrame(listed))
+    else:
+        heavy_keys = materialize(heavy_keys, "heavy_keys")
+    return rows.join(heavy_keys, list(keys), "left_anti"), rows.join(heavy_keys, list(keys), "left_semi")
+
+
+def in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Sort across the cluster and add a ``SLICE`` number that rises, with gaps, along each key's ``order``.
+
+    A slice has at most ``spark.blotter.sliceRows`` rows. The result is written down, because range
+    bounds come from a sample and would differ if they had to be computed again.
+    """
+    ordered = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    number = F.expr(f"monotonically_increasing_id() div {_slice_rows(rows)}")
+    return materialize(ordered.withColumn(SLICE, number), "slices")
+
+
+def _slice_rows(rows: DataFrame) -> int:
+    return row_limit(rows.sparkSession, "sliceRows", DEFAULT_SLICE_ROWS)
 
 
 @dataclass(frozen=True, eq=False)
@@ -88,8 +99,10 @@ class KeyOrder:
     order: Sequence[Column | str]
 
     def slice(self, rows: DataFrame) -> DataFrame:
-        light, heavy = split_heavy_keys(rows, self.keys, self.order)
-        return light if heavy is None else light.unionByName(heavy, allowMissingColumns=True)
+        light, heavy = split_heavy_keys(rows, self.keys)
+        if heavy is None:
+            return light
+        return light.unionByName(in_slices(heavy, self.keys, self.order), allowMissingColumns=True)
 
     def running(self, rows: DataFrame, **measures: Running) -> DataFrame:
         """Add one column per measure to the result of ``slice``, which may have been filtered since."""
@@ -100,7 +113,8 @@ class KeyOrder:
             rows.where(F.isnotnull(SLICE))
             .groupBy(*slices)
             .agg(*(m.of(m.value).alias(name) for name, m in measures.items()))
-            .select(*slices, *(m.over(F.col(n), self.keys, [SLICE]).alias(f"_carried_{n}") for n, m in measures.items()))
+            .withColumns({f"_carried_{name}": m.over(F.col(name), self.keys, [SLICE]) for name, m in measures.items()})
+            .drop(*measures)
         )
         return (
             rows.withColumns({name: m.over(m.value, slices, self.order) for name, m in measures.items()})

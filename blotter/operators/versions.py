@@ -37,8 +37,9 @@ def _fields(side: str, names: tuple[str, ...]) -> Column:
     return F.struct(*(f"{side}.{name}" for name in names))
 
 
-def _side_by_side(stored: DataFrame, latest: DataFrame, how: str) -> DataFrame:
-    return stored.select("id", F.struct("*").alias("old")).join(latest.select("id", F.struct("*").alias("new")), "id", how)
+def _old_and_new(stored: DataFrame, latest: DataFrame, how: str) -> DataFrame:
+    old, new = stored.select("id", F.struct("*").alias("old")), latest.select("id", F.struct("*").alias("new"))
+    return old.join(new, "id", how)
 
 
 def _supersedes() -> Column:
@@ -56,7 +57,7 @@ def merge_versions(stored: DataFrame, latest: DataFrame) -> DataFrame:
     differs = ~_fields("new", INCIDENT_VALUES).eqNullSafe(_fields("old", INCIDENT_VALUES))
     taken = F.col("taken")
     return (
-        _side_by_side(stored, latest, "full")
+        _old_and_new(stored, latest, "full")
         .withColumn("taken", _supersedes())
         .select(
             "id",
@@ -80,7 +81,7 @@ def count_changes(stored: DataFrame, latest: DataFrame) -> DataFrame:
 
     counted = ("id", "occurrence_date", "primary_type", "district", *VERSION_STAMP)
     return (
-        _side_by_side(stored.select(*counted), latest.select(*counted), "right")
+        _old_and_new(stored.select(*counted), latest.select(*counted), "right")
         .where(_supersedes())
         .selectExpr(f"inline(array({entry('old', -1)}, {entry('new', 1)}))")
         .where("day IS NOT NULL")
@@ -94,7 +95,7 @@ def changed_columns(stored: DataFrame, latest: DataFrame) -> DataFrame:
     """One row per stored id and ``column_name`` in which its latest version differs."""
     names = ", ".join(f"if(old.{name} <=> new.{name}, NULL, '{name}')" for name in INCIDENT_VALUES)
     return (
-        _side_by_side(stored.select("id", *INCIDENT_VALUES), latest, "inner")
+        _old_and_new(stored.select("id", *INCIDENT_VALUES), latest, "inner")
         .selectExpr("id", f"explode(array({names})) AS column_name", "new.delivery_id")
         .where("column_name IS NOT NULL")
     )

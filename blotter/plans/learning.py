@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from blotter.operators.sampling import lottery_number
 from blotter.operators.skew import join_lookup
 from blotter.plans.audits import lacks_coordinates
 from blotter.plans.reports import THEFT, district_history
+from blotter.session import side_by_side
 from blotter.sources.tables import read_table
 from blotter.workspace import materialize, scratch_folder
 
@@ -30,18 +32,22 @@ CITY = Region()
 RECORD_FACTORS = ("district", "primary_type", "place_type")
 HELD_OUT_SHARE = 0.2
 _AREA_SIZE = Decimal("0.02")
+_VERSIONS = ("original", "cleaned")
 
 
 def train_missingness_model(raw: DataFrame, path: str) -> tuple[RateModel, float | None]:
     """A stored model of which raw rows lack coordinates, and the log loss of a trial fit on rows it didn't see."""
     held_out = (lottery_number("src_order", seed=0) < HELD_OUT_SHARE).alias("held_out")
     counts = materialize(raw.groupBy(*RECORD_FACTORS, lacks_coordinates().alias("lacks"), held_out).count(), "cases")
-    trial = RateModel.fit(counts.where("NOT held_out"), RECORD_FACTORS, "lacks")
-    tested = counts.where("held_out").withColumn("probability", trial.probability(RECORD_FACTORS))
-    [loss] = tested.agg(log_loss("lacks", "probability")).first()
-    model = RateModel.fit(counts, RECORD_FACTORS, "lacks")
-    model.save(raw.sparkSession, path)
-    return model, loss
+
+    def held_out_loss() -> float | None:
+        trial = RateModel.fit(counts.where("NOT held_out"), RECORD_FACTORS, "lacks")
+        tested = counts.where("held_out").withColumn("probability", trial.probability(RECORD_FACTORS))
+        return tested.agg(log_loss("lacks", "probability")).first()[0]
+
+    done = side_by_side(raw.sparkSession, model=partial(RateModel.fit, counts, RECORD_FACTORS, "lacks"), loss=held_out_loss)
+    done["model"].save(raw.sparkSession, path)
+    return done["model"], done["loss"]
 
 
 def compare_arrest_models(raw: DataFrame, block_points: DataFrame) -> DataFrame:
@@ -52,14 +58,21 @@ def compare_arrest_models(raw: DataFrame, block_points: DataFrame) -> DataFrame:
     cleaning drops. A ``rate_shift`` away from zero is bias that the cleaning adds, and
     ``mean_abs_shift`` is how far it moves single predictions.
     """
-    factors = {version: [f"{version}_{name}" for name in (*RECORD_FACTORS, "area")] for version in ("original", "cleaned")}
+    factors = {version: [f"{version}_{name}" for name in (*RECORD_FACTORS, "area")] for version in _VERSIONS}
     rows = materialize(_both_versions(raw, block_points), "versions")
     training = rows.where("NOT held_out")
-    examples = {"original": training, "cleaned": first_per_key(training.where("valid"), ["id"], ["src_order"])}
-    scored = rows.where("held_out").groupBy(*factors["original"], *factors["cleaned"], "arrested").count()
-    for version, names in factors.items():
-        cases = materialize(examples[version].groupBy(*names, "arrested").count(), "cases")
-        scored = scored.withColumn(version, RateModel.fit(cases, names, "arrested").probability(names))
+
+    def prediction(version: str, examples: DataFrame) -> Column:
+        cases = materialize(examples.groupBy(*factors[version], "arrested").count(), "cases")
+        return RateModel.fit(cases, factors[version], "arrested").probability(factors[version])
+
+    predictions = side_by_side(
+        raw.sparkSession,
+        original=lambda: prediction("original", training),
+        cleaned=lambda: prediction("cleaned", first_per_key(training.where("valid"), ["id"], ["src_order"])),
+    )
+    test_cases = rows.where("held_out").groupBy(*factors["original"], *factors["cleaned"], "arrested").count()
+    scored = test_cases.withColumns(predictions)
 
     def mean(value: str) -> Column:
         return F.expr(f"sum(count * {value}) / sum(count)")
@@ -129,4 +142,5 @@ def cleaning_model_bias(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def theft_forecast(spark: SparkSession, data_dir: str, category: str = THEFT) -> DataFrame:
     """A forecast of the latest week's daily thefts per district, beside the true counts and the rolling average."""
-    return backtest_last_week(district_history(read_table(spark, data_dir, "incidents"), category))
+    counts = district_history(read_table(spark, data_dir, "incidents"), category)
+    return backtest_last_week(materialize(counts, "daily_counts"))

@@ -97,7 +97,8 @@ def geocode_missing_by_block(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_block_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw rows without usable coordinates, with the median position of the other rows on their street block."""
-    places = repair.parse_places(read_table(spark, data_dir, "incident_rows"))
+    parsed = repair.parse_places(read_table(spark, data_dir, "incident_rows"))
+    places = materialize(parsed.select("src_order", "block_key", "latitude", "longitude", "usable"), "places")
     return repair.fill_from_blocks(places, repair.block_medians(places)).selectExpr(
         "src_order", "block_key", "coalesce(n_donors, 0) AS n_donors", "latitude", "longitude"
     )
@@ -151,8 +152,8 @@ def grid_cell_counts(spark: SparkSession, data_dir: str, cell_size: Decimal = De
 
 def incident_hex_ids(spark: SparkSession, data_dir: str, resolution: int = HEX_RESOLUTION) -> DataFrame:
     """The H3 cell of each incident with valid coordinates: a discrete area id that other map tools understand."""
-    points = read_table(spark, data_dir, "incidents").select("id", "latitude", "longitude")
-    return hexagons.with_hex_id(hexagons.with_lattice_cell(points, resolution), resolution).select("id", "hex_id")
+    placed = hexagons.with_lattice_cell(read_table(spark, data_dir, "incidents"), resolution)
+    return hexagons.with_hex_id(placed.select("id", *hexagons.LATTICE), resolution)
 
 
 def hex_area_counts(spark: SparkSession, data_dir: str, resolution: int = HEX_RESOLUTION) -> DataFrame:

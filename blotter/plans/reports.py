@@ -113,7 +113,7 @@ def block_rolling_report(spark: SparkSession, data_dir: str, category: str = THE
 def daily_top_districts(spark: SparkSession, data_dir: str, category: str = THEFT, k: int = TOP_GROUPS) -> DataFrame:
     """For every day of the history, the districts that had most thefts in the 30 days up to it."""
     counts = district_history(read_table(spark, data_dir, "incidents"), category)
-    counts_until = F.least(F.date_add("day", DEFAULT_SPAN.report_days - 1), counts.select(F.max("day")).scalar())
+    counts_until = F.least(F.date_add("day", DEFAULT_SPAN.report_days - 1), rolling.counted_days(counts)["last"])
     totals = (
         counts.withColumn("until", counts_until)
         .withColumn("as_of_date", F.explode(F.sequence("day", "until")))
@@ -145,7 +145,7 @@ def theft_spike_days(spark: SparkSession, data_dir: str, category: str = THEFT,
     spikes = (
         counts.withColumn("prior", F.coalesce(F.sum("daily_count").over(week_before), F.lit(0)))
         .withColumn("excess", F.col("daily_count") * week - F.col("prior"))
-        .where((F.col("excess") > 0) & (F.datediff("day", counts.select(F.min("day")).scalar()) >= week))
+        .where((F.col("excess") > 0) & (F.datediff("day", rolling.counted_days(counts)["first"]) >= week))
     )
     ranked = top_k(spikes, [F.desc("excess"), "day"], k, "spike_rank", within=["district"])
     return ranked.selectExpr("district", "spike_rank", "day AS crime_date", "daily_count", f"prior / {week} AS prior_avg_7d")

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators import versions
 from blotter.operators.curation import backfill_points, lacks_point
-from blotter.operators.rolling import DEFAULT_SPAN, daily_counts, trailing_days
+from blotter.operators.rolling import daily_counts
 from blotter.plans.reports import REPORT_SCHEMA, THEFT, district_report, in_report_order, of_category
 from blotter.sources.catalog import Database
 from blotter.sources.table_sets import Parts, TableSet, id_part, touched_parts
@@ -34,7 +36,7 @@ class IncidentStore:
         self.tables = TableSet(spark, folder, _SCHEMAS)
         self._keep_counts = keep_counts or self.tables.has("daily_counts")
         if self._keep_counts and self.tables.has("incidents") and not self.tables.has("daily_counts"):
-            self.tables.publish(**self._recounted(self.incidents()))
+            self.tables.publish(daily_counts=lambda: self._recounted(self.incidents()))
 
     def incidents(self) -> DataFrame:
         return self.tables.read("incidents")
@@ -51,39 +53,44 @@ class IncidentStore:
     def load(self, incidents: DataFrame) -> None:
         """Replace all rows. They have no version stamp, so any version from the feed supersedes them."""
         rows = incidents.select("id", *INCIDENT_VALUES, "location", F.lit("loaded").alias("last_change"))
-        written = self.tables.write_parts("incidents", rows, id_part(), replacing=self.tables.parts("incidents"))
-        self.tables.publish(incidents=written, **(self._recounted(incidents) if self._keep_counts else {}))
+        writes = {"incidents": lambda: self._rewritten(rows, self.tables.parts("incidents"))}
+        if self._keep_counts:
+            writes["daily_counts"] = lambda: self._recounted(incidents)
+        self.tables.publish(**writes)
 
     def merge(self, feed: DataFrame, load_id: str) -> None:
         """Apply one load of the feed. Loads may come in any order, and repeating one changes nothing."""
+        touched = touched_parts(versions.accepted_rows(feed), id_part())
+        stored, latest = self.tables.read("incidents", touched), versions.latest_versions(feed)
         faulty = feed.withColumn("reason", versions.feed_fault()).where(F.isnotnull("reason"))
-        update = {"quarantine": self.tables.write_part("quarantine", faulty, load_id)}
-        if touched := touched_parts(versions.accepted_rows(feed), id_part()):
-            stored, latest = self.tables.read("incidents", touched), versions.latest_versions(feed)
-            merged = versions.merge_versions(stored, latest)
-            update["incidents"] = self.tables.write_parts("incidents", merged, id_part(), replacing=touched)
-            if self._keep_counts:
-                update["daily_counts"] = self._adjusted_counts(versions.count_changes(stored, latest))
-        self.tables.publish(**update)
+        writes = {
+            "incidents": lambda: self._rewritten(versions.merge_versions(stored, latest), touched),
+            "quarantine": lambda: self.tables.write_part("quarantine", faulty, load_id),
+        }
+        if self._keep_counts:
+            writes["daily_counts"] = lambda: self._adjusted_counts(versions.count_changes(stored, latest))
+        self.tables.publish(**writes)
 
     def backfill(self) -> None:
         """Give points to the rows that lack one. If there are none, nothing is written."""
         if touched := touched_parts(self.incidents().where(lacks_point()), id_part()):
             marked = F.when(lacks_point(), "backfilled").otherwise(F.col("last_change"))
             rows = backfill_points(self.tables.read("incidents", touched).withColumn("last_change", marked))
-            self.tables.publish(incidents=self.tables.write_parts("incidents", rows, id_part(), replacing=touched))
+            self.tables.publish(incidents=lambda: self._rewritten(rows, touched, regroup=False))
 
     def refresh_report(self, category: str = THEFT) -> None:
         """Replace the stored rolling report, from the daily counts alone."""
         if not self._keep_counts:
             raise ValueError("A report needs a store that keeps daily counts")
-        counts = trailing_days(of_category(self.daily_counts(), category), "day", DEFAULT_SPAN.lookback_days)
-        self.tables.publish(report=self.tables.write_part("report", district_report(counts)))
+        report = district_report(of_category(self.daily_counts(), category))
+        self.tables.publish(report=lambda: self.tables.write_part("report", report))
+
+    def _rewritten(self, rows: DataFrame, parts: Iterable[str], regroup: bool = True) -> Parts:
+        return self.tables.write_parts("incidents", rows, id_part(), parts, regroup)
 
-    def _recounted(self, incidents: DataFrame) -> dict[str, Parts]:
-        counts = daily_counts(incidents.where(F.isnotnull("occurrence_date")), "occurrence_date", "primary_type", "district")
-        old = self.tables.parts("daily_counts")
-        return {"daily_counts": self.tables.write_parts("daily_counts", counts, F.year("day"), replacing=old)}
+    def _recounted(self, incidents: DataFrame) -> Parts:
+        counts = daily_counts(incidents, "occurrence_date", "primary_type", "district").where(F.isnotnull("day"))
+        return self.tables.write_parts("daily_counts", counts, F.year("day"), self.tables.parts("daily_counts"))
 
     def _adjusted_counts(self, changes: DataFrame) -> Parts:
         with cached(changes):

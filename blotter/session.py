@@ -1,13 +1,15 @@
-"""Session defaults, tuning settings and delivery of this package to Python workers."""
+"""Session defaults, tuning settings, concurrent actions and delivery of this package to Python workers."""
 
 from __future__ import annotations
 
 import io
 import zipfile
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from typing import Any
 
-from pyspark import SparkConf
+from pyspark import SparkConf, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 from blotter.sources.files import SharedPath
@@ -35,6 +37,16 @@ def row_limit(spark: SparkSession, name: str, default: int) -> int:
     return int(spark.conf.get(f"spark.blotter.{name}", str(default)))
 
 
+def side_by_side(spark: SparkSession, **actions: Callable[[], Any]) -> dict[str, Any]:
+    """Run independent actions at once, so that one's small stages don't leave the cluster idle.
+
+    Returns their results by name. If one fails, its error is raised once the others have ended.
+    """
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = {name: pool.submit(inheritable_thread_target(spark)(action)) for name, action in actions.items()}
+    return {name: future.result() for name, future in running.items()}
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers, once per application."""
     context = spark.sparkContext

@@ -31,6 +31,7 @@ class Dialect:
     time_as_text: str = "CAST({0} AS VARCHAR(30))"
     text_as_time: str = "CAST({0} AS TIMESTAMP)"
     units_per_character: int = 1
+    parallel_inserts: bool = True
 
 
 _DIALECTS = {
@@ -46,6 +47,7 @@ _DIALECTS = {
         time_as_text="CHAR(DATE({0})) || ' ' || TRIM(CHAR(HOUR({0}))) || SUBSTR(CAST({0} AS VARCHAR(30)), 14)",
         text_as_time="TIMESTAMP({0})",
         units_per_character=2,
+        parallel_inserts=False,
     ),
 }
 
@@ -74,7 +76,7 @@ class Connection:
         if not is_single_process(spark):
             raise RuntimeError(f"Set {SETTINGS_PREFIX}url to a database that all executors can reach")
         folder = SharedPath(spark, scratch_folder(spark, "derby")).uri.removeprefix("file:")
-        return cls(f"jdbc:derby:{folder}", {"create": "true"}, max_connections=1)
+        return cls(f"jdbc:derby:{folder}", {"create": "true"})
 
     @property
     def dialect(self) -> Dialect:
@@ -100,10 +102,11 @@ def read_query(spark: SparkSession, connection: Connection, sql: str, split_on:
 
 def replace_table(rows: DataFrame, connection: Connection, table: str) -> None:
     """Replace a table, definition included, with the column types that Spark chooses."""
+    writers = connection.max_connections if connection.dialect.parallel_inserts else 1
     (
         rows.write.format("jdbc")
         .options(**connection.properties, url=connection.url, dbtable=connection.quoted(table))
-        .options(batchsize=BATCH_ROWS, numPartitions=connection.max_connections)
+        .options(batchsize=BATCH_ROWS, numPartitions=writers)
         .save(mode="overwrite")
     )
 

@@ -7,11 +7,12 @@ see the old state. Nothing is deleted; ``superseded_folders`` tells a retention
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.session import side_by_side
 from blotter.sources.files import Journal, SharedPath
 from blotter.sources.tables import empty_table
 from blotter.workspace import unique_name
@@ -52,19 +53,26 @@ class TableSet:
         rows.write.parquet(f"{self._folder}/{folder}")
         return {**self.parts(table), part: folder}
 
-    def write_parts(self, table: str, rows: DataFrame, part: Column, replacing: Iterable[str]) -> Parts:
-        """Write ``rows`` divided by the integer ``part``, in place of the parts named in ``replacing``."""
+    def write_parts(
+        self, table: str, rows: DataFrame, part: Column, replacing: Iterable[str], regroup: bool = True
+    ) -> Parts:
+        """Write ``rows`` divided by the integer ``part``, in place of the parts named in ``replacing``.
+
+        Regrouping keeps every task from writing a small file to every part, and splits large parts.
+        Rows that come straight from ``read`` don't need that shuffle.
+        """
         folder = f"{table}/{unique_name('write')}"
         path = f"{self._folder}/{folder}"
-        rows.withColumn("part", part).hint("rebalance", "part").write.partitionBy("part").parquet(path)
+        rows = rows.withColumn("part", part)
+        (rows.hint("rebalance", "part") if regroup else rows).write.partitionBy("part").parquet(path)
         written = [name for name in SharedPath(self._spark, path).children() if name.startswith("part=")]
         replaced = set(replacing)
         kept = {name: old for name, old in self.parts(table).items() if name not in replaced}
         return kept | {name.removeprefix("part="): f"{folder}/{name}" for name in written}
 
-    def publish(self, **tables: Parts) -> None:
-        """Switch all the given tables to their newly written parts in one step."""
-        self._journal.append({**self._journal.latest, **tables})
+    def publish(self, **writes: Callable[[], Parts]) -> None:
+        """Do the writes, one per table, and then switch all those tables to their new parts in one step."""
+        self._journal.append({**self._journal.latest, **side_by_side(self._spark, **writes)})
 
     def superseded_folders(self) -> list[str]:
         """Folders that no current part lies in. They can be expired while no job is using the set."""

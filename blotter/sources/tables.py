@@ -38,19 +38,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table whose rows are costly to process, so that all cores get some.
-
-    A Parquet row group is scanned by a single task. A table with too few files and bytes to give
-    each core a row group is therefore redistributed; a large table is never shuffled here.
-    """
-    rows = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    n_files, n_bytes = SharedPath(spark, f"{data_dir}/{name}.parquet").files_and_bytes()
-    tasks = min(cores, n_bytes // _BYTES_WORTH_A_TASK)
-    return rows.repartition(tasks) if max(n_files, n_bytes // _ROW_GROUP_BYTES) < tasks else rows
-
-
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000) -> DataFrame:
     """Read a table as a stream: the files it has now, then those that are added to its folder."""
     path = f"{data_dir}/{name}.parquet"
@@ -64,6 +51,18 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     )
 
 
+def read_text_table(spark: SparkSession, data_dir: str, name: str, streaming: bool = False) -> DataFrame:
+    """Read a table whose rows are costly to process, so that all cores get some.
+
+    A Parquet row group is scanned by a single task. A table with too few files and bytes to give
+    each core a row group is therefore redistributed; a large table is never shuffled here.
+    """
+    rows = (stream_table if streaming else read_table)(spark, data_dir, name)
+    n_files, n_bytes = SharedPath(spark, f"{data_dir}/{name}.parquet").files_and_bytes()
+    tasks = min(spark.sparkContext.defaultParallelism, n_bytes // _BYTES_WORTH_A_TASK)
+    return rows.repartition(tasks) if max(n_files, n_bytes // _ROW_GROUP_BYTES) < tasks else rows
+
+
 def query_tables(spark: SparkSession, data_dir: str, sql: str) -> DataFrame:
     """The result of a Spark SQL query in which the tables of ``data_dir`` go by their names."""
     for file in SharedPath(spark, data_dir).children():

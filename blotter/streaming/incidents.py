@@ -38,8 +38,8 @@ def start_curation(raw: DataFrame, folder: str, interval: str | None = None) ->
         merged = curation.first_with_point(curation.valid_incidents(batch).unionByName(stored))
         invalid = curation.with_reason(batch).where(F.isnotnull("reason"))
         tables.publish(
-            incidents=tables.write_parts("incidents", merged, id_part(), replacing=touched),
-            quarantine=tables.write_part("quarantine", invalid, str(batch_id)),
+            incidents=lambda: tables.write_parts("incidents", merged, id_part(), replacing=touched),
+            quarantine=lambda: tables.write_part("quarantine", invalid, str(batch_id)),
         )
 
     return stream_writer(raw, folder, interval).foreachBatch(merge).start()

@@ -18,7 +18,7 @@ from blotter.plans.ingest import CORE_FIELDS
 from blotter.plans.mail_corpus import CHUNK_COLUMNS, CHUNK_SCHEMA, screen_files
 from blotter.sources import pages
 from blotter.sources.files import SharedPath
-from blotter.sources.tables import empty_table, stream_table
+from blotter.sources.tables import empty_table, read_text_table
 from blotter.streaming.runner import stream_writer
 from blotter.workspace import scratch_folder
 
@@ -94,12 +94,12 @@ def start_chunk_landing(
 def stream_api_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landing table of incident records after streaming the source's pages into it."""
     folder = scratch_folder(spark, "records")
-    start_record_landing(stream_table(spark, data_dir, "api_pages"), folder).awaitTermination()
+    start_record_landing(read_text_table(spark, data_dir, "api_pages", streaming=True), folder).awaitTermination()
     return RECORDS.accepted(spark, folder)
 
 
 def stream_mail_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chunk table after parsing, cleaning and chunking the mail files as a stream."""
     folder = scratch_folder(spark, "chunks")
-    start_chunk_landing(stream_table(spark, data_dir, "mail_files"), folder).awaitTermination()
+    start_chunk_landing(read_text_table(spark, data_dir, "mail_files", streaming=True), folder).awaitTermination()
     return CHUNKS.accepted(spark, folder)

@@ -11,9 +11,10 @@ from blotter.operators.rolling import DEFAULT_SPAN, daily_counts
 from blotter.plans.reports import REPORT_SCHEMA, THEFT, district_report, in_report_order, of_category
 from blotter.sources.table_sets import TableSet
 from blotter.sources.tables import stream_table
-from blotter.streaming.runner import stream_writer
+from blotter.streaming.runner import state_partitions, stream_writer
 from blotter.workspace import cached, scratch_folder
 
+_REPORT_STATE_PARTITIONS = 4
 _QUALITY_COUNTS = ("n_deliveries", "n_repeats", "n_missing_coordinates", "n_too_old")
 _QUALITY_SCHEMA = "received_date date, " + ", ".join(f"{name} bigint" for name in _QUALITY_COUNTS)
 
@@ -30,10 +31,11 @@ def start_rolling_report(
 
     def replace_report(counts: DataFrame, _batch_id: int) -> None:
         with cached(counts):
-            tables.publish(report=tables.write_part("report", district_report(counts)))
+            tables.publish(report=lambda: tables.write_part("report", district_report(counts)))
 
     counts = daily_counts(of_category(incidents, category), "occurrence_date", "district")
-    return stream_writer(counts, folder, interval).outputMode("complete").foreachBatch(replace_report).start()
+    with state_partitions(incidents.sparkSession, _REPORT_STATE_PARTITIONS):
+        return stream_writer(counts, folder, interval).outputMode("complete").foreachBatch(replace_report).start()
 
 
 def read_rolling_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,11 +61,12 @@ def start_feed_quality(feed: DataFrame, folder: str, interval: str | None = None
                 "bigint(is_new AND lacks_coordinates) AS n_missing_coordinates",
                 "bigint(is_new AND too_old) AS n_too_old",
             )
-            totals = added.unionByName(tables.read("quality")).groupBy("received_date")
+            by_day = added.unionByName(tables.read("quality")).groupBy("received_date")
+            totals = by_day.agg(*(F.sum(name).alias(name) for name in _QUALITY_COUNTS))
             new = deliveries.where("is_new").select("delivery_id", "received_date")
             tables.publish(
-                quality=tables.write_part("quality", totals.agg(*(F.sum(n).alias(n) for n in _QUALITY_COUNTS))),
-                seen=tables.write_part("seen", new, str(batch_id)),
+                quality=lambda: tables.write_part("quality", totals),
+                seen=lambda: tables.write_part("seen", new, str(batch_id)),
             )
 
     return stream_writer(feed, folder, interval).foreachBatch(add_batch).start()

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 
@@ -10,3 +13,19 @@ def stream_writer(rows: DataFrame, folder: str, interval: str | None) -> DataStr
     """A writer that runs a batch every ``interval``, like ``"1 minute"``, or without one catches up and stops."""
     writer = rows.writeStream.option("checkpointLocation", f"{folder}/checkpoint")
     return writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+
+
+@contextmanager
+def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """Give a query that is started in this block its own number of state partitions.
+
+    A query copies the session's shuffle partitions when it starts and commits a file for each of
+    them in every batch, which is wasteful where the session is sized for far more than the state.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, count)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from blotter.operators.components import connected_components
 from blotter.operators.ranking import first_rows
 from blotter.operators.sampling import stratified_sample
-from blotter.operators.skew import SLICE, join_lookup, split_heavy_keys
+from blotter.operators.skew import SLICE, in_slices, join_lookup, split_heavy_keys
 from blotter.operators.sketches import heavy_hitters
 from blotter.queries import find_queries
 from tests import brute_force
@@ -25,11 +25,14 @@ def test_slicing_heavy_keys_changes_no_result(spark, odd_dir, settings, name):
     check_result(name, find_queries()[name](spark, odd_dir), odd_dir)
 
 
-def test_slices_are_bounded_and_in_order(spark, settings):
+@pytest.mark.parametrize("broadcast_keys", [0, 10])
+def test_slices_are_bounded_and_in_order(spark, settings, monkeypatch, broadcast_keys):
+    monkeypatch.setattr("blotter.operators.skew.MAX_BROADCAST_KEYS", broadcast_keys)
     settings({"spark.blotter.sliceRows": 1000})
     rows = spark.range(30_000).selectExpr("if(id < 10000, -1, id) AS key", "hash(id) AS value")
-    light, heavy = split_heavy_keys(rows, ["key"], ["value"])
-    slices = sorted(rows_of(heavy.groupBy(SLICE).agg(F.count("*"), F.min("value"), F.max("value"))))
+    light, heavy = split_heavy_keys(rows, ["key"])
+    sliced = in_slices(heavy, ["key"], ["value"])
+    slices = sorted(rows_of(sliced.groupBy(SLICE).agg(F.count("*"), F.min("value"), F.max("value"))))
     assert light.count() == 20_000 and sum(s[1] for s in slices) == 10_000 and max(s[1] for s in slices) <= 1000
     assert all(earlier[3] <= later[2] for earlier, later in zip(slices, slices[1:]))
 

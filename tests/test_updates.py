@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from blotter.plans.updates import IncidentStore
-from blotter.sources.table_sets import TableSet
+from blotter.sources.files import Journal
 from blotter.sources.tables import read_table
 from tests.checks import check_result
 from tests.helpers import assert_same_rows, rows_of
@@ -41,10 +41,10 @@ def test_a_merge_moves_points_only_with_coordinates_and_can_be_repeated(stored,
 
 
 def test_a_stopped_merge_leaves_the_old_table(spark, stored, table, tmp_path, monkeypatch):
-    def stop(*_arguments, **_tables):
+    def stop(*_arguments):
         raise KeyboardInterrupt
 
-    monkeypatch.setattr(TableSet, "publish", stop)
+    monkeypatch.setattr(Journal, "append", stop)
     with pytest.raises(KeyboardInterrupt):
         stored.merge(table("incident_feed", [version(1, 1, 2, "b")]), "first")
     assert set(rows_of(IncidentStore(spark, str(tmp_path)).incidents().select("district"))) == {("a",)}
