@@ -34,6 +34,10 @@ SIGNOFFS = ("Best regards", "Regards", "Thanks", "Sincerely", "Thank you")
 _OTHER_CASES = {"i": "\u0130\u0131", "s": "\u017f", "k": "\u212a"}
 
 
+def _in_any_case(letters: Sequence[str]) -> str:
+    return "".join(letter + letter.upper() + _OTHER_CASES.get(letter, "") for letter in sorted(set(letters)))
+
+
 def _any_of(phrases: Sequence[str]) -> str:
     """A pattern for the phrases in any case.
 
@@ -43,9 +47,9 @@ def _any_of(phrases: Sequence[str]) -> str:
     openings = [phrase[:2].lower() for phrase in phrases]
     if not all(len(opening) == 2 and opening.isascii() and opening.isalpha() for opening in openings):
         return f"(?iu:{'|'.join(map(re.escape, phrases))})"
-    classes = ("".join(c + c.upper() + _OTHER_CASES.get(c, "") for c in sorted(set(letters))) for letters in zip(*openings))
-    endings = (f"(?<={phrase[:2]}){re.escape(phrase[2:])}" for phrase in phrases)
-    return "[{}][{}](?iu:{})".format(*classes, "|".join(endings))
+    first, second = map(_in_any_case, zip(*openings))
+    endings = "|".join(f"(?<={phrase[:2]}){re.escape(phrase[2:])}" for phrase in phrases)
+    return f"[{first}][{second}](?iu:{endings})"
 
 
 def cut_at(text: Column, *phrases: str) -> Column:

@@ -1,4 +1,4 @@
-"""Coordinates in degrees: validity, points, grid cells and distances."""
+"""Coordinates in degrees: validity, rounding, points and grid cells."""
 
 from __future__ import annotations
 
@@ -50,14 +50,6 @@ def grid_centre(index: Column, cell_size: Decimal) -> Column:
     return ((index + Decimal("0.5")) * cell_size).cast(COORDINATE)
 
 
-def distance_m(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -> Column:
-    """Great-circle distance by the haversine formula, which stays accurate for nearby points."""
-    north = F.sin(F.radians(lat_b - lat_a) / 2)
-    east = F.sin(F.radians(lon_b - lon_a) / 2)
-    haversine = north * north + F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * east * east
-    return F.asin(F.sqrt(F.when(haversine > 1, 1.0).otherwise(haversine))) * (2 * EARTH_RADIUS_M)
-
-
 def z_order(latitude: Column, longitude: Column) -> Column:
     """Place on a space-filling curve, null for invalid coordinates. Sorting by it groups nearby points."""
 

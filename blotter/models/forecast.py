@@ -38,25 +38,26 @@ def backtest_last_week(counts: DataFrame) -> DataFrame:
     city_weight = history @ 0.5 ** (ages / _SHARE_HALF_LIFE_DAYS)
     per_weight = _city_forecast(history) / city_weight if city_weight else np.zeros(WEEK)
 
-    def total(condition: str, weight: str = "1") -> str:
-        return f"sum(if({condition}, daily_count * {weight}, 0))"
-
-    days = (
-        f"struct(DATE'{start + timedelta(day)}' AS crime_date, {total(f'age = {-day}')} AS actual_count, {rate!r}d AS rate)"
-        for day, rate in enumerate(per_weight.tolist())
-    )
+    age, count = F.col("age"), F.col("daily_count")
+    weight = F.when(age.between(1, len(ages)), count * F.pow(0.5, age / _SHARE_HALF_LIFE_DAYS)).otherwise(0)
     return (
         counts.withColumn("age", F.datediff(F.lit(start), "day"))
         .groupBy("district")
         .agg(
-            F.max("age").alias("oldest"),
-            F.expr(f"{total(f'age BETWEEN 1 AND {WEEK}')} / {WEEK} AS baseline"),
-            F.expr(f"{total(f'age BETWEEN 1 AND {len(ages)}', f'pow(0.5, age / {_SHARE_HALF_LIFE_DAYS})')} AS weight"),
-            F.expr(f"array({', '.join(days)}) AS days"),
+            F.max(age).alias("oldest"),
+            F.sum(weight).alias("weight"),
+            (F.sum(F.when(age.between(1, WEEK), count).otherwise(0)) / WEEK).alias("baseline"),
+            F.map_from_entries(F.collect_list(F.when(age <= 0, F.struct(-age, count)))).alias("test_week"),
         )
         .where("oldest > 0")
-        .select("district", "baseline", "weight", F.inline("days"))
-        .selectExpr("crime_date", "district", "actual_count", "baseline", "weight * rate AS forecast")
+        .select("*", F.posexplode(F.lit(per_weight.tolist())).alias("ahead", "per_weight"))
+        .select(
+            F.date_add(F.lit(start), "ahead").alias("crime_date"),
+            "district",
+            F.expr("coalesce(test_week[ahead], 0) AS actual_count"),
+            "baseline",
+            F.expr("weight * per_weight AS forecast"),
+        )
     )
 
 

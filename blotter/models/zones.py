@@ -13,6 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.operators.columns import sql_array
 from blotter.sources.files import Journal
 
 _GRID_SIDE = 160
@@ -42,17 +43,19 @@ class Zones:
     centres: np.ndarray
 
     def assign(self, points: DataFrame) -> DataFrame:
-        """The points in the region with the ``zone_no``, ``centre_latitude`` and ``centre_longitude`` nearest to each."""
+        """The points in the region with the nearest ``zone_no``, ``centre_latitude`` and ``centre_longitude``."""
         north, east = self.region.km_per_degree
-        centres = self.centres.tolist() or [[0.0, 0.0]]
-        distances = ", ".join(f"pow((_lat - {lat!r}d) * {north}d, 2) + pow((_lon - {lon!r}d) * {east}d, 2)" for lat, lon in centres)
-        latitudes, longitudes = (", ".join(f"{degrees!r}d" for degrees in axis) for axis in zip(*centres))
+        inside = points.where(self.region.contains())
+        centres = self.centres.tolist()
+        if not centres:
+            inside, centres = inside.limit(0), [[0.0, 0.0]]
+        squares = (f"pow(_north - {lat * north!r}d, 2) + pow(_east - {lon * east!r}d, 2)" for lat, lon in centres)
+        latitudes, longitudes = map(sql_array, zip(*centres))
         return (
-            points.where(self.region.contains() & F.lit(len(self.centres) > 0))
-            .selectExpr("*", "double(latitude) AS _lat", "double(longitude) AS _lon")
-            .selectExpr(*points.columns, f"array({distances}) AS _distances")
-            .selectExpr(*points.columns, "int(array_position(_distances, array_min(_distances))) - 1 AS zone_no")
-            .selectExpr("*", f"array({latitudes})[zone_no] AS centre_latitude", f"array({longitudes})[zone_no] AS centre_longitude")
+            inside.selectExpr("*", f"latitude * {north}d AS _north", f"longitude * {east}d AS _east")
+            .selectExpr(*points.columns, f"array({', '.join(squares)}) AS _squares")
+            .selectExpr(*points.columns, "int(array_position(_squares, array_min(_squares))) - 1 AS zone_no")
+            .selectExpr("*", f"{latitudes}[zone_no] AS centre_latitude", f"{longitudes}[zone_no] AS centre_longitude")
         )
 
     def save(self, spark: SparkSession, folder: str) -> None:
@@ -117,7 +120,9 @@ def _first_centres(cells: np.ndarray, scale: np.ndarray, k: int, seed: int) -> n
     return min(fits, key=lambda fit: fit[0])[1] / scale + origin
 
 
-def _fit_cells(places: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> tuple[float, np.ndarray]:
+def _fit_cells(
+    places: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
+) -> tuple[float, np.ndarray]:
     """Cost and centres of a weighted k-means with k-means++ seeding (Arthur and Vassilvitskii, 2007)."""
     centres = np.empty((k, 2))
     odds, nearest_squared = weights, np.inf

@@ -32,5 +32,5 @@ def chunk_words(rows: DataFrame, text: str, windows: Windows = DEFAULT_WINDOWS)
         rows.withColumn("_line", squash_white_space(text_or_empty(F.col(text))))
         .withColumn("_words", words)
         .select(*others, F.posexplode(pieces).alias("chunk_index", "_piece"))
-        .select(*others, "chunk_index", F.size("_piece").alias("n_words"), F.concat_ws(" ", "_piece").alias("chunk_text"))
+        .selectExpr(*others, "chunk_index", "size(_piece) AS n_words", "concat_ws(' ', _piece) AS chunk_text")
     )

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 MAX_DISCOVERED_COLUMNS = 10_000
 
@@ -15,6 +14,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def sql_array(numbers: Iterable[float]) -> str:
+    """A constant array of doubles as SQL text, which is far quicker to build than a column per element."""
+    return "array(" + ", ".join(f"{float(number)!r}d" for number in numbers) + ")"
+
+
 def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Like ``withColumns``, but later filters reuse the values instead of computing them again.
 

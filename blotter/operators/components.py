@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.session import row_limit, ship_package
+from blotter.session import ship_package, tuning
 from blotter.workspace import materialize
 
 DEFAULT_FINISH_LINKS = 100_000
@@ -25,7 +25,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Nodes are numbers or text, and direction doesn't matter. A lone node can be given as a link to itself.
     """
-    finish_links = row_limit(links.sparkSession, "finishLinks", DEFAULT_FINISH_LINKS)
+    finish_links = tuning(links.sparkSession, "finishLinks", DEFAULT_FINISH_LINKS)
     links = materialize(links.toDF("a", "b"), "links")
     passes: list[DataFrame] = []
     while not passes or links.count() > finish_links:

@@ -69,19 +69,11 @@ def first_valid(typed: DataFrame, order: Sequence[str] = EXTRACT_ORDER) -> DataF
     return first_per_key(typed.where(F.isnull("reason")), ["id"], order)
 
 
-def valid_incidents(raw: DataFrame, order: Sequence[str] = EXTRACT_ORDER) -> DataFrame:
-    """The valid rows, typed, with the ``order`` columns that tell where each came from. Ids may repeat."""
-    return type_incidents(raw.select("id", *RAW_VALUES, *order)).where(F.isnull("reason")).select("id", *INCIDENT_VALUES, *order)
-
-
-def first_with_point(valid: DataFrame, order: Sequence[str] = EXTRACT_ORDER) -> DataFrame:
-    """The first row of each id with its ``location``, which is added after the shuffle to keep that narrow."""
-    return first_per_key(valid, ["id"], order).withColumn("location", make_point(F.col("latitude"), F.col("longitude")))
-
-
 def curate(raw: DataFrame, order: Sequence[str] = EXTRACT_ORDER) -> DataFrame:
-    """The typed incident table of a raw extract."""
-    return first_with_point(valid_incidents(raw, order), order)
+    """The typed incident table, with its points and the ``order`` columns that tell where each row came from."""
+    location = make_point(F.col("latitude"), F.col("longitude")).alias("location")
+    typed = type_incidents(raw.select("id", *RAW_VALUES, *order))
+    return first_valid(typed, order).select("id", *INCIDENT_VALUES, location, *order)
 
 
 def with_reason(raw: DataFrame) -> DataFrame:

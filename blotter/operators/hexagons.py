@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.operators.columns import as_own_step
+from blotter.operators.columns import as_own_step, sql_array
 from blotter.operators.proximity import with_position
 
 LATTICE = ("face", "i", "j")
@@ -82,8 +82,8 @@ def with_lattice_cell(points: DataFrame, resolution: int) -> DataFrame:
     j_axes = planes.imag / _J_AXIS.imag
 
     def along(axes: np.ndarray) -> str:
-        terms = (f"{name} * array({', '.join(f'{v!r}d' for v in values)})[face]" for name, values in zip("xyz", axes.T.tolist()))
-        return f"({' + '.join(terms)}) / _heights[face]"
+        x, y, z = map(sql_array, axes.T)
+        return f"(x * {x}[face] + y * {y}[face] + z * {z}[face]) / _heights[face]"
 
     heights = ", ".join(f"{a!r}d * x + {b!r}d * y + {c!r}d * z" for a, b, c in centres.tolist())
     # The nearest lattice point follows from the three families of lines that hexagon borders lie on.
@@ -137,7 +137,9 @@ def _base_cells() -> pa.Table:
     def sixths(step: complex) -> int:
         return round(cmath.phase(step) * 3 / math.pi) % 6
 
-    owned = [(face, i + j * _J_AXIS) for face in range(len(_FACES)) for i, j in (*_INNER_CELLS, *_EDGE_CELLS[face // 5])]
+    owned = [
+        (face, i + j * _J_AXIS) for face in range(len(_FACES)) for i, j in (*_INNER_CELLS, *_EDGE_CELLS[face // 5])
+    ]
     homes = sorted([*owned, *((face, 2) for face in _PENTAGON_OWNERS)], key=lambda home: -direction(*home)[2])
     home_directions = np.array([direction(*home) for home in homes])
     # A cell near an edge can descend from a base cell just beyond it. The last three are the corners.

@@ -34,4 +34,5 @@ def with_inferred_types(rows: DataFrame) -> DataFrame:
 
     texts = {name: null_if_missing(F.col(quoted(name))) for name in rows.columns}
     kinds = rows.agg(*map(safe_type, texts.values())).first()
-    return rows.select(*(texts[name].cast(_SPARK_TYPES.get(kind, "string")).alias(name) for name, kind in zip(texts, kinds)))
+    types = {name: _SPARK_TYPES.get(kind, "string") for name, kind in zip(texts, kinds)}
+    return rows.select(*(text.cast(types[name]).alias(name) for name, text in texts.items()))

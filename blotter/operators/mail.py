@@ -45,7 +45,8 @@ def parse_messages(files: DataFrame) -> DataFrame:
         .withColumn("part", first_part)
     )
     reason = F.when(F.isnull("n_bytes"), "unreadable").when(F.isnull("payload"), "nested_part")
-    return with_columns_once(split, payload=payload).select("path", "n_bytes", *HEADERS, "payload", reason.alias("reason"))
+    parsed = with_columns_once(split, payload=payload)
+    return parsed.select("path", "n_bytes", *HEADERS, "payload", reason.alias("reason"))
 
 
 def screen_messages(parsed: DataFrame, min_chars: int = MIN_CLEANED_CHARS) -> DataFrame:

@@ -33,7 +33,9 @@ class AreaIndex:
         edges = (
             shapes.select(F.col(name).alias("name"), "boundary")
             .selectExpr("name", f"explode(transform(boundary, (corner, i) -> {ends})) AS ends")
-            .selectExpr("name", "ends[0].latitude y1", "ends[0].longitude x1", "ends[1].latitude y2", "ends[1].longitude x2")
+            .selectExpr(
+                "name", "ends[0].latitude y1", "ends[0].longitude x1", "ends[1].latitude y2", "ends[1].longitude x2"
+            )
             .selectExpr(
                 "*",
                 f"y1 - {_TOLERANCE} AS south",
@@ -51,7 +53,9 @@ class AreaIndex:
             .agg(F.collect_list(F.struct("name", "west", "east", "edges")).alias("_areas"))
         )
 
-    def locate(self, points: DataFrame, result: str, latitude: str = "latitude", longitude: str = "longitude") -> DataFrame:
+    def locate(
+        self, points: DataFrame, result: str, latitude: str = "latitude", longitude: str = "longitude"
+    ) -> DataFrame:
         """Add ``result``: the area containing the point, edges included. The smallest name wins; null if none."""
         placed = points.withColumns({"_y": F.col(latitude).cast("double"), "_x": F.col(longitude).cast("double")})
         near_edges = join_lookup(placed.withColumn("_strip", self._strip("_y")), self._strips, "_strip")

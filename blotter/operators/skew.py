@@ -14,7 +14,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.session import row_limit
+from blotter.session import tuning
 from blotter.workspace import materialize
 
 SLICE = "_slice"
@@ -65,7 +65,7 @@ def in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str
 
 
 def _slice_rows(rows: DataFrame) -> int:
-    return row_limit(rows.sparkSession, "sliceRows", DEFAULT_SLICE_ROWS)
+    return tuning(rows.sparkSession, "sliceRows", DEFAULT_SLICE_ROWS)
 
 
 @dataclass(frozen=True, eq=False)

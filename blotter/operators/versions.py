@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,72 +35,53 @@ def latest_versions(feed: DataFrame) -> DataFrame:
     return latest.select("id", *INCIDENT_VALUES, *VERSION_STAMP)
 
 
-def _fields(side: str, names: tuple[str, ...]) -> Column:
-    return F.struct(*(f"{side}.{name}" for name in names))
-
-
-def _old_and_new(stored: DataFrame, latest: DataFrame, how: str) -> DataFrame:
-    old, new = stored.select("id", F.struct("*").alias("old")), latest.select("id", F.struct("*").alias("new"))
-    return old.join(new, "id", how)
+def newer_versions(stored: DataFrame, latest: DataFrame) -> DataFrame:
+    """The versions that supersede the stored row of their id, or have none, with that row as ``old``.
 
-
-def _supersedes() -> Column:
-    return F.isnotnull("new") & (F.isnull("old") | (_fields("new", VERSION_STAMP) > _fields("old", VERSION_STAMP)))
+    Stored rows carry the stamp of their version, so merges can be repeated and reordered.
+    """
+    paired = _with_old(latest, stored, "left")
+    return paired.where(F.isnull("old") | (F.struct(*VERSION_STAMP) > _old(VERSION_STAMP)))
 
 
-def merge_versions(stored: DataFrame, latest: DataFrame) -> DataFrame:
-    """``stored`` with newer versions put in and new ids added.
+def merged_rows(newer: DataFrame) -> DataFrame:
+    """The rows to store for ``newer_versions``.
 
-    Stored rows carry the stamp of their version, so merges can be repeated and reordered, and their
-    ``last_change``, which a version with equal values leaves alone. A row gets a new point only if
-    its coordinates change.
+    A row gets a new point only if its coordinates change, and a new ``last_change`` only if a value does.
     """
-    moved = ~_fields("new", ("latitude", "longitude")).eqNullSafe(_fields("old", ("latitude", "longitude")))
-    differs = ~_fields("new", INCIDENT_VALUES).eqNullSafe(_fields("old", INCIDENT_VALUES))
-    taken = F.col("taken")
-    return (
-        _old_and_new(stored, latest, "full")
-        .withColumn("taken", _supersedes())
-        .select(
-            "id",
-            *(F.expr(f"if(taken, new.{name}, old.{name}) AS {name}") for name in (*INCIDENT_VALUES, *VERSION_STAMP)),
-            F.when(taken & moved, make_point(F.col("new.latitude"), F.col("new.longitude")))
-            .otherwise(F.col("old.location"))
-            .alias("location"),
-            F.when(F.isnull("old"), "inserted")
-            .when(taken & differs, "updated")
-            .otherwise(F.col("old.last_change"))
-            .alias("last_change"),
-        )
-    )
+    new_point = make_point(F.col("latitude"), F.col("longitude"))
+    location = F.when(_differs(["latitude", "longitude"]), new_point).otherwise(F.col("old.location"))
+    change = F.when(F.isnull("old"), "inserted").when(_differs(INCIDENT_VALUES), "updated")
+    return newer.withColumns({"location": location, "last_change": F.coalesce(change, "old.last_change")}).drop("old")
 
 
-def count_changes(stored: DataFrame, latest: DataFrame) -> DataFrame:
-    """By how much ``merge_versions`` changes the ``daily_count`` of each day, category and district."""
+def count_changes(newer: DataFrame) -> DataFrame:
+    """For each of the ``newer_versions``, a ``daily_count`` of -1 where it was counted and of 1 where it is now."""
 
-    def entry(side: str, change: int) -> str:
-        return f"struct(to_date({side}.occurrence_date) AS day, {side}.primary_type, {side}.district, {change}L AS n)"
+    def entry(row: str, change: int) -> str:
+        return f"struct(to_date({row}occurrence_date) AS day, {row}primary_type, {row}district, {change}L AS n)"
 
-    counted = ("id", "occurrence_date", "primary_type", "district", *VERSION_STAMP)
-    return (
-        _old_and_new(stored.select(*counted), latest.select(*counted), "right")
-        .where(_supersedes())
-        .selectExpr(f"inline(array({entry('old', -1)}, {entry('new', 1)}))")
-        .where("day IS NOT NULL")
-        .groupBy("day", "primary_type", "district")
-        .agg(F.sum("n").alias("daily_count"))
-        .where("daily_count != 0")
-    )
+    entries = newer.selectExpr(f"inline(array({entry('old.', -1)}, {entry('', 1)}))")
+    return entries.withColumnRenamed("n", "daily_count").where("day IS NOT NULL")
 
 
 def changed_columns(stored: DataFrame, latest: DataFrame) -> DataFrame:
     """One row per stored id and ``column_name`` in which its latest version differs."""
-    names = ", ".join(f"if(old.{name} <=> new.{name}, NULL, '{name}')" for name in INCIDENT_VALUES)
-    return (
-        _old_and_new(stored.select("id", *INCIDENT_VALUES), latest, "inner")
-        .selectExpr("id", f"explode(array({names})) AS column_name", "new.delivery_id")
-        .where("column_name IS NOT NULL")
-    )
+    names = F.array_compact(F.array(*(F.when(_differs([name]), name) for name in INCIDENT_VALUES)))
+    paired = _with_old(latest, stored.select("id", *INCIDENT_VALUES), "inner")
+    return paired.select("id", F.explode(names).alias("column_name"), "delivery_id")
+
+
+def _with_old(latest: DataFrame, stored: DataFrame, how: str) -> DataFrame:
+    return latest.join(stored.select("id", F.struct("*").alias("old")), "id", how)
+
+
+def _old(names: Sequence[str]) -> Column:
+    return F.struct(*(f"old.{name}" for name in names))
+
+
+def _differs(names: Sequence[str]) -> Column:
+    return F.expr(" OR ".join(f"{name} IS DISTINCT FROM old.{name}" for name in names))
 
 
 def version_history(feed: DataFrame) -> DataFrame:

@@ -57,7 +57,8 @@ def missingness_independence_test(spark: SparkSession, data_dir: str) -> DataFra
 
 def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated numbers of different ids, case numbers, dates and blocks."""
-    return sketches.distinct_profile(read_table(spark, data_dir, "incident_rows"), ["id", "case_number", "date", "block"])
+    raw = read_table(spark, data_dir, "incident_rows")
+    return sketches.distinct_profile(raw, ["id", "case_number", "date", "block"])
 
 
 def approx_busiest_blocks(spark: SparkSession, data_dir: str, min_share: float = 0.001) -> DataFrame:

@@ -45,7 +45,9 @@ def train_missingness_model(raw: DataFrame, path: str) -> tuple[RateModel, float
         tested = counts.where("held_out").withColumn("probability", trial.probability(RECORD_FACTORS))
         return tested.agg(log_loss("lacks", "probability")).first()[0]
 
-    done = side_by_side(raw.sparkSession, model=partial(RateModel.fit, counts, RECORD_FACTORS, "lacks"), loss=held_out_loss)
+    done = side_by_side(
+        raw.sparkSession, model=partial(RateModel.fit, counts, RECORD_FACTORS, "lacks"), loss=held_out_loss
+    )
     done["model"].save(raw.sparkSession, path)
     return done["model"], done["loss"]
 
@@ -94,7 +96,11 @@ def _both_versions(raw: DataFrame, block_points: DataFrame) -> DataFrame:
     block_areas = best_block_points(block_points).select("block_key", area.alias("block_area"))
     originals = {f"original_{name}": F.col(name) for name in RECORD_FACTORS}
     typed = type_incidents(raw.where("arrest IN ('true', 'false')").withColumns(originals)).withColumns(
-        {"original_area": area, "block_key": block_key(F.col("block")), "place_type": null_if_missing(F.col("place_type"))}
+        {
+            "original_area": area,
+            "block_key": block_key(F.col("block")),
+            "place_type": null_if_missing(F.col("place_type")),
+        }
     )
     cleaned_area = F.coalesce("original_area", "block_area")
     return join_lookup(typed, block_areas, "block_key").select(

@@ -110,7 +110,9 @@ def chunk_by_words(spark: SparkSession, data_dir: str, windows: Windows = DEFAUL
     return chunking.chunk_words(_bodies(spark, data_dir), "body", windows)
 
 
-def chunk_setting_costs(spark: SparkSession, data_dir: str, settings: Sequence[Windows] = COMPARED_WINDOWS) -> DataFrame:
+def chunk_setting_costs(
+    spark: SparkSession, data_dir: str, settings: Sequence[Windows] = COMPARED_WINDOWS
+) -> DataFrame:
     """The chunks and tokens that each window and overlap would send to a model. Messages are tokenized once."""
 
     def cost(windows: Windows) -> Column:

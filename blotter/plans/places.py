@@ -73,7 +73,6 @@ def clustered_incident_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size and extent of each month after storing the incidents for fast searches by time and place."""
     path = scratch_folder(spark, "clustered")
     clustered.write_clustered(read_table(spark, data_dir, "incidents"), path)
-    extremes = (F.expr(f"{end}({axis}) AS {end}_{axis}") for axis in ("latitude", "longitude") for end in ("min", "max"))
     return (
         clustered.read_clustered(spark, path)
         .groupBy(clustered.MONTH)
@@ -81,7 +80,10 @@ def clustered_incident_table(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count("*").alias("n_incidents"),
             F.min("occurrence_date").alias("first_time"),
             F.max("occurrence_date").alias("last_time"),
-            *extremes,
+            F.min("latitude").alias("min_latitude"),
+            F.max("latitude").alias("max_latitude"),
+            F.min("longitude").alias("min_longitude"),
+            F.max("longitude").alias("max_longitude"),
         )
     )
 
@@ -109,7 +111,8 @@ def points_outside_city(spark: SparkSession, data_dir: str) -> DataFrame:
     districts = AreaIndex(read_table(spark, data_dir, "district_shapes"), "district")
     points = read_table(spark, data_dir, "incidents").select("id", "latitude", "longitude")
     located = districts.locate(points.where("latitude IS NOT NULL AND longitude IS NOT NULL"), "area")
-    swapped = districts.locate(located.where(F.isnull("area")), "swapped_area", latitude="longitude", longitude="latitude")
+    outside = located.where(F.isnull("area"))
+    swapped = districts.locate(outside, "swapped_area", latitude="longitude", longitude="latitude")
     return swapped.select(*points.columns, F.isnotnull("swapped_area").alias("fits_if_swapped"))
 
 
@@ -180,7 +183,8 @@ def incidents_near_stations(spark: SparkSession, data_dir: str, radius_m: float
         "district", "station_latitude AS latitude", "station_longitude AS longitude"
     )
     incidents = read_table(spark, data_dir, "incidents").select("primary_type", "latitude", "longitude")
-    counts = proximity.join_within(incidents, stations, radius_m).groupBy("district").agg(*_incident_counts())
+    nearby = proximity.join_within(incidents, stations, "district", radius_m)
+    counts = nearby.groupBy("district").agg(*_incident_counts())
     return stations.select("district").join(counts, "district", "left").fillna(0)
 
 

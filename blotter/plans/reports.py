@@ -106,7 +106,8 @@ def block_rolling_report(spark: SparkSession, data_dir: str, category: str = THE
     typed = type_incidents(read_table(spark, data_dir, "incident_rows")).withColumn("block_key", block)
     kept = first_valid(typed).where("block_key IS NOT NULL AND occurrence_date IS NOT NULL")
     events = materialize(kept.select(F.to_date("occurrence_date").alias("date"), "block_key"), "block_events")
-    counts = rolling.daily_counts(rolling.trailing_days(events, "date", DEFAULT_SPAN.lookback_days), "date", "block_key")
+    recent = rolling.trailing_days(events, "date", DEFAULT_SPAN.lookback_days)
+    counts = rolling.daily_counts(recent, "date", "block_key")
     return rolling.rolling_report(counts, "block_key").selectExpr(*_report_columns("block_key"))
 
 
@@ -148,4 +149,6 @@ def theft_spike_days(spark: SparkSession, data_dir: str, category: str = THEFT,
         .where((F.col("excess") > 0) & (F.datediff("day", rolling.counted_days(counts)["first"]) >= week))
     )
     ranked = top_k(spikes, [F.desc("excess"), "day"], k, "spike_rank", within=["district"])
-    return ranked.selectExpr("district", "spike_rank", "day AS crime_date", "daily_count", f"prior / {week} AS prior_avg_7d")
+    return ranked.selectExpr(
+        "district", "spike_rank", "day AS crime_date", "daily_count", f"prior / {week} AS prior_avg_7d"
+    )

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,9 +10,10 @@ from blotter.operators.curation import backfill_points, lacks_point
 from blotter.operators.rolling import daily_counts
 from blotter.plans.reports import REPORT_SCHEMA, THEFT, district_report, in_report_order, of_category
 from blotter.sources.catalog import Database
-from blotter.sources.table_sets import Parts, TableSet, id_part, touched_parts
+from blotter.sources.keyed_tables import KeyedTable
+from blotter.sources.table_sets import Parts, TableSet, touched_parts
 from blotter.sources.tables import INCIDENT_VALUES, SCHEMAS, read_table
-from blotter.workspace import cached, scratch_folder
+from blotter.workspace import materialize, scratch_folder
 
 _SCHEMAS = {
     "incidents": f"{SCHEMAS['incidents']}, updated_on timestamp_ntz, delivery_id bigint, last_change string",
@@ -27,19 +26,20 @@ _SCHEMAS = {
 class IncidentStore:
     """A stored incident table with one row per id, its quarantine and, if wanted, its daily counts.
 
-    Every update rewrites only the ranges of ids that it touches, and all tables change in one step,
-    so an update that is stopped leaves the old state and can simply be run again. ``last_change``
-    tells whether a row was ``loaded``, ``inserted``, ``updated`` or ``backfilled``.
+    A merge writes only the rows and counts that it changes, and all tables change in one step, so
+    one that is stopped leaves the old state and can simply be run again. ``last_change`` tells
+    whether a row was ``loaded``, ``inserted``, ``updated`` or ``backfilled``.
     """
 
     def __init__(self, spark: SparkSession, folder: str, keep_counts: bool = False):
         self.tables = TableSet(spark, folder, _SCHEMAS)
+        self._incidents = KeyedTable(self.tables, "incidents")
         self._keep_counts = keep_counts or self.tables.has("daily_counts")
         if self._keep_counts and self.tables.has("incidents") and not self.tables.has("daily_counts"):
             self.tables.publish(daily_counts=lambda: self._recounted(self.incidents()))
 
     def incidents(self) -> DataFrame:
-        return self.tables.read("incidents")
+        return self._incidents.read()
 
     def quarantine(self) -> DataFrame:
         return self.tables.read("quarantine")
@@ -53,30 +53,31 @@ class IncidentStore:
     def load(self, incidents: DataFrame) -> None:
         """Replace all rows. They have no version stamp, so any version from the feed supersedes them."""
         rows = incidents.select("id", *INCIDENT_VALUES, "location", F.lit("loaded").alias("last_change"))
-        writes = {"incidents": lambda: self._rewritten(rows, self.tables.parts("incidents"))}
+        writes = {"incidents": lambda: self._incidents.write_all(rows)}
         if self._keep_counts:
             writes["daily_counts"] = lambda: self._recounted(incidents)
         self.tables.publish(**writes)
 
     def merge(self, feed: DataFrame, load_id: str) -> None:
         """Apply one load of the feed. Loads may come in any order, and repeating one changes nothing."""
-        touched = touched_parts(versions.accepted_rows(feed), id_part())
-        stored, latest = self.tables.read("incidents", touched), versions.latest_versions(feed)
+        self._incidents.settle_if_due()
+        stored = self._incidents.lookup(versions.accepted_rows(feed))
+        newer = versions.newer_versions(stored, versions.latest_versions(feed))
         faulty = feed.withColumn("reason", versions.feed_fault()).where(F.isnotnull("reason"))
+        if self._keep_counts:
+            newer = materialize(newer, "newer_versions")
         writes = {
-            "incidents": lambda: self._rewritten(versions.merge_versions(stored, latest), touched),
+            "incidents": lambda: self._incidents.write_changes(versions.merged_rows(newer)),
             "quarantine": lambda: self.tables.write_part("quarantine", faulty, load_id),
         }
         if self._keep_counts:
-            writes["daily_counts"] = lambda: self._adjusted_counts(versions.count_changes(stored, latest))
+            writes["daily_counts"] = lambda: self._adjusted_counts(versions.count_changes(newer))
         self.tables.publish(**writes)
 
     def backfill(self) -> None:
         """Give points to the rows that lack one. If there are none, nothing is written."""
-        if touched := touched_parts(self.incidents().where(lacks_point()), id_part()):
-            marked = F.when(lacks_point(), "backfilled").otherwise(F.col("last_change"))
-            rows = backfill_points(self.tables.read("incidents", touched).withColumn("last_change", marked))
-            self.tables.publish(incidents=lambda: self._rewritten(rows, touched, regroup=False))
+        marked = F.when(lacks_point(), "backfilled").otherwise(F.col("last_change"))
+        self._incidents.update(lacks_point(), lambda rows: backfill_points(rows.withColumn("last_change", marked)))
 
     def refresh_report(self, category: str = THEFT) -> None:
         """Replace the stored rolling report, from the daily counts alone."""
@@ -85,24 +86,20 @@ class IncidentStore:
         report = district_report(of_category(self.daily_counts(), category))
         self.tables.publish(report=lambda: self.tables.write_part("report", report))
 
-    def _rewritten(self, rows: DataFrame, parts: Iterable[str], regroup: bool = True) -> Parts:
-        return self.tables.write_parts("incidents", rows, id_part(), parts, regroup)
-
     def _recounted(self, incidents: DataFrame) -> Parts:
         counts = daily_counts(incidents, "occurrence_date", "primary_type", "district").where(F.isnotnull("day"))
         return self.tables.write_parts("daily_counts", counts, F.year("day"), self.tables.parts("daily_counts"))
 
     def _adjusted_counts(self, changes: DataFrame) -> Parts:
-        with cached(changes):
-            years = touched_parts(changes, F.year("day"))
-            counts = (
-                self.tables.read("daily_counts", years)
-                .unionByName(changes)
-                .groupBy("day", "primary_type", "district")
-                .agg(F.sum("daily_count").alias("daily_count"))
-                .where("daily_count > 0")
-            )
-            return self.tables.write_parts("daily_counts", counts, F.year("day"), replacing=years)
+        years = touched_parts(changes, F.year("day"))
+        counts = (
+            self.tables.read("daily_counts", years)
+            .unionByName(changes)
+            .groupBy("day", "primary_type", "district")
+            .agg(F.sum("daily_count").alias("daily_count"))
+            .where("daily_count > 0")
+        )
+        return self.tables.write_parts("daily_counts", counts, F.year("day"), replacing=years)
 
 
 def _stored_copy(spark: SparkSession, data_dir: str, keep_counts: bool = False) -> IncidentStore:

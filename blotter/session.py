@@ -32,7 +32,7 @@ def build_session(name: str = "blotter", settings: Mapping[str, str] | None = No
     return SparkSession.builder.config(conf=conf).getOrCreate()
 
 
-def row_limit(spark: SparkSession, name: str, default: int) -> int:
+def tuning(spark: SparkSession, name: str, default: int) -> int:
     """The value of the tuning setting ``spark.blotter.<name>``. These change plans, never results."""
     return int(spark.conf.get(f"spark.blotter.{name}", str(default)))
 

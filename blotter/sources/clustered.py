@@ -40,9 +40,8 @@ def write_clustered(incidents: DataFrame, path: str) -> None:
     The id in the partitioning spreads a month or a single point that holds many rows over many files.
     """
     (
-        incidents.withColumns(
-            {MONTH: F.trunc(F.to_date("occurrence_date"), "month"), "_curve": z_order(F.col("latitude"), F.col("longitude"))}
-        )
+        incidents.withColumn(MONTH, F.trunc(F.to_date("occurrence_date"), "month"))
+        .withColumn("_curve", z_order(F.col("latitude"), F.col("longitude")))
         .repartitionByRange(MONTH, "_curve", "id")
         .sortWithinPartitions(MONTH, "_curve")
         .drop("_curve")

@@ -166,8 +166,9 @@ class TypedTable:
         return dialect.time_type if name in self._times else self.columns[name].upper()
 
     def _definition(self) -> str:
-        constraints = {self.key: " NOT NULL PRIMARY KEY"}
-        return ", ".join(f"{self.connection.quoted(n)} {self._sql_type(n)}{constraints.get(n, '')}" for n in self.columns)
+        definitions = {name: f"{self.connection.quoted(name)} {self._sql_type(name)}" for name in self.columns}
+        definitions[self.key] += " NOT NULL PRIMARY KEY"
+        return ", ".join(definitions.values())
 
     def _from_staging(self, name: str) -> str:
         dialect, column = self.connection.dialect, self.connection.quoted(name)

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.operators.columns import with_columns_once
+from blotter.operators.columns import quoted, with_columns_once
 from blotter.operators.skew import KeyOrder, Running
 from blotter.workspace import materialize
 
@@ -57,9 +57,13 @@ def page_records(pages: DataFrame) -> DataFrame:
     )
 
 
-def record_columns(names: Mapping[str, str]) -> list[Column]:
-    """A column for each key of ``record``, under the given name. Absent and empty values are null."""
-    return [F.nullif(F.col("record")[key], F.lit("")).alias(name) for key, name in names.items()]
+def with_record_columns(records: DataFrame, names: Mapping[str, str]) -> DataFrame:
+    """Replace ``record`` by a column for each key, under the given name. Absent and empty values are null."""
+    # One loop over the keys: a lookup per column would generate a method too large for the JVM to compile.
+    values = F.transform(F.lit(list(names)), lambda key: F.nullif(F.col("record")[key], F.lit("")))
+    others = [name for name in records.columns if name != "record"]
+    columns = (f"record[{place}] AS {quoted(name)}" for place, name in enumerate(names.values()))
+    return records.withColumn("record", values).selectExpr(*others, *columns)
 
 
 def fetch_progress(responses: DataFrame) -> DataFrame:
@@ -81,9 +85,11 @@ def fetch_progress(responses: DataFrame) -> DataFrame:
             F.count_if(F.col("status") == TOO_MANY_REQUESTS).alias("n_throttled"),
             F.count("n").alias("n_pages"),
             F.expr("sum(greatest(end - greatest(page_offset, reached), 0)) AS n_records"),
-            F.expr("coalesce(min(if(page_offset > next_offset, next_offset, NULL)), greatest(max(end), 0)) AS resume_offset"),
+            F.expr("min(if(page_offset > next_offset, next_offset, NULL)) AS first_gap"),
+            F.expr("greatest(max(end), 0) AS last_end"),
             F.expr("min(if(n = 0 AND page_offset >= next_offset, page_offset, NULL)) AS empty_from"),
         )
+        .withColumn("resume_offset", F.coalesce("first_gap", "last_end"))
         .selectExpr(
             "fetch_id",
             "n_responses",

@@ -10,7 +10,6 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from blotter.session import side_by_side
 from blotter.sources.files import Journal, SharedPath
@@ -19,19 +18,15 @@ from blotter.workspace import unique_name
 
 Parts = dict[str, str]
 
-# The layout of tables that are keyed by id. Existing tables must be reloaded if it is changed.
-_IDS_PER_RUN = 1 << 20
-_ID_PARTS = 1024
-
 
 class TableSet:
     """The tables of one job, given as a mapping from name to schema."""
 
     def __init__(self, spark: SparkSession, folder: str, schemas: Mapping[str, str]):
-        self._spark = spark
+        self.spark = spark
         self._folder = folder
         self._schemas = schemas
-        self._journal = Journal(spark, f"{folder}/journal")
+        self._journal = Journal(spark, f"{folder}/_journal")
 
     def has(self, table: str) -> bool:
         return table in self._journal.latest
@@ -39,13 +34,17 @@ class TableSet:
     def parts(self, table: str) -> Parts:
         return self._journal.latest.get(table, {})
 
+    def part_bytes(self, table: str, part: str) -> int:
+        folder = self.parts(table).get(part)
+        return SharedPath(self.spark, f"{self._folder}/{folder}").files_and_bytes()[1] if folder else 0
+
     def read(self, table: str, only: Iterable[str] | None = None) -> DataFrame:
         """The published rows of a table, or of ``only`` some of its parts."""
         parts = self.parts(table)
         folders = [f"{self._folder}/{parts[name]}" for name in (parts if only is None else only) if name in parts]
         if not folders:
-            return empty_table(self._spark, self._schemas[table])
-        return self._spark.read.schema(self._schemas[table]).parquet(*folders)
+            return empty_table(self.spark, self._schemas[table])
+        return self.spark.read.schema(self._schemas[table]).parquet(*folders)
 
     def write_part(self, table: str, rows: DataFrame, part: str = "all") -> Parts:
         """Write ``rows`` as one part, new or replaced, and return the table's parts to publish."""
@@ -65,30 +64,25 @@ class TableSet:
         path = f"{self._folder}/{folder}"
         rows = rows.withColumn("part", part)
         (rows.hint("rebalance", "part") if regroup else rows).write.partitionBy("part").parquet(path)
-        written = [name for name in SharedPath(self._spark, path).children() if name.startswith("part=")]
+        written = [name for name in SharedPath(self.spark, path).children() if name.startswith("part=")]
         replaced = set(replacing)
         kept = {name: old for name, old in self.parts(table).items() if name not in replaced}
         return kept | {name.removeprefix("part="): f"{folder}/{name}" for name in written}
 
     def publish(self, **writes: Callable[[], Parts]) -> None:
         """Do the writes, one per table, and then switch all those tables to their new parts in one step."""
-        self._journal.append({**self._journal.latest, **side_by_side(self._spark, **writes)})
+        self._journal.append({**self._journal.latest, **side_by_side(self.spark, **writes)})
 
     def superseded_folders(self) -> list[str]:
         """Folders that no current part lies in. They can be expired while no job is using the set."""
         superseded = []
         for table in self._schemas:
             in_use = {folder.split("/")[1] for folder in self.parts(table).values()}
-            written = SharedPath(self._spark, f"{self._folder}/{table}").children()
+            written = SharedPath(self.spark, f"{self._folder}/{table}").children()
             superseded += [f"{self._folder}/{table}/{name}" for name in written if name not in in_use]
         return superseded
 
 
-def id_part() -> Column:
-    """The part of an id. Neighbouring ids share one, so a load of recent incidents touches few parts."""
-    return F.expr(f"int(pmod(id div {_IDS_PER_RUN}, {_ID_PARTS}))")
-
-
 def touched_parts(rows: DataFrame, part: Column) -> list[str]:
     """Names of the parts that ``rows`` fall in. ``part`` must have a small, fixed range of values."""
     return [str(row[0]) for row in rows.select(part).distinct().collect()]

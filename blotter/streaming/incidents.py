@@ -1,6 +1,6 @@
 """Streams that keep one row per incident.
 
-The stored table is the only state: each batch is merged into the ranges of ids that it touches.
+The stored table is the only state: each batch looks up its ids there and writes the rows it changes.
 Merging gives the same table when it is repeated, so replaying a batch after a failure is harmless.
 """
 
@@ -13,7 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 from blotter.operators import curation
 from blotter.plans.curation import with_wkt
 from blotter.plans.updates import IncidentStore
-from blotter.sources.table_sets import TableSet, id_part, touched_parts
+from blotter.sources.keyed_tables import KeyedTable
+from blotter.sources.table_sets import TableSet
 from blotter.sources.tables import INCIDENT_VALUES, SCHEMAS, stream_table
 from blotter.streaming.runner import stream_writer
 from blotter.workspace import scratch_folder
@@ -31,14 +32,16 @@ def curated_tables(spark: SparkSession, folder: str) -> TableSet:
 def start_curation(raw: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
     """Keep the valid raw row with the lowest ``src_order`` of each id, whenever it arrives."""
     tables = curated_tables(raw.sparkSession, folder)
+    incidents = KeyedTable(tables, "incidents")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        touched = touched_parts(batch.where(F.isnotnull("id")), id_part())
-        stored = tables.read("incidents", touched).drop("location")
-        merged = curation.first_with_point(curation.valid_incidents(batch).unionByName(stored))
+        incidents.settle_if_due()
+        stored = incidents.lookup(batch).selectExpr("id", "src_order AS stored_order")
+        compared = curation.curate(batch).join(stored, "id", "left")
+        earlier = compared.where("stored_order IS NULL OR src_order < stored_order").drop("stored_order")
         invalid = curation.with_reason(batch).where(F.isnotnull("reason"))
         tables.publish(
-            incidents=lambda: tables.write_parts("incidents", merged, id_part(), replacing=touched),
+            incidents=lambda: incidents.write_changes(earlier),
             quarantine=lambda: tables.write_part("quarantine", invalid, str(batch_id)),
         )
 

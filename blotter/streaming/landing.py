@@ -63,18 +63,10 @@ def start_record_landing(responses: DataFrame, folder: str, interval: str | None
         .withColumns({"reason": pages.page_fault(), "body": F.when(F.isnull("records"), F.col("body"))})
         .select("*", F.posexplode_outer("records").alias("place", "record"))
         .where("reason IS NOT NULL OR record IS NOT NULL")
-        .select(
-            "response_id",
-            "fetch_id",
-            F.expr("page_offset + place AS record_offset"),
-            *pages.record_columns({name: name for name in CORE_FIELDS}),
-            "page_offset",
-            "status",
-            "body",
-            "reason",
-        )
+        .withColumn("record_offset", F.expr("page_offset + place"))
+        .select("response_id", "fetch_id", "record_offset", "record", "page_offset", "status", "body", "reason")
     )
-    return RECORDS.start(rows, folder, interval)
+    return RECORDS.start(pages.with_record_columns(rows, {name: name for name in CORE_FIELDS}), folder, interval)
 
 
 def start_chunk_landing(

@@ -51,9 +51,13 @@ def start_feed_quality(feed: DataFrame, folder: str, interval: str | None = None
     tables = _quality_tables(feed.sparkSession, folder)
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
-        if str(batch_id) in tables.parts("seen"):
+        first_day, last_day = batch.selectExpr("date(min(received_at))", "date(max(received_at))").first()
+        part = f"{last_day} batch {batch_id}"
+        if last_day is None or part in tables.parts("seen"):
             return
-        with cached(_mark_new(_deliveries(batch), tables.read("seen"))) as deliveries:
+        # A repeat keeps the time of its first arrival, so parts that end on an earlier day can't hold it.
+        seen = tables.read("seen", [name for name in tables.parts("seen") if name >= str(first_day)])
+        with cached(_mark_new(_deliveries(batch), seen)) as deliveries:
             added = deliveries.selectExpr(
                 "received_date",
                 "bigint(is_new) AS n_deliveries",
@@ -66,7 +70,7 @@ def start_feed_quality(feed: DataFrame, folder: str, interval: str | None = None
             new = deliveries.where("is_new").select("delivery_id", "received_date")
             tables.publish(
                 quality=lambda: tables.write_part("quality", totals),
-                seen=lambda: tables.write_part("seen", new, str(batch_id)),
+                seen=lambda: tables.write_part("seen", new, part),
             )
 
     return stream_writer(feed, folder, interval).foreachBatch(add_batch).start()
@@ -83,9 +87,7 @@ def _deliveries(batch: DataFrame) -> DataFrame:
 
 
 def _mark_new(deliveries: DataFrame, seen: DataFrame) -> DataFrame:
-    # A repeat keeps the time of its first arrival, so the scan can skip what was seen on earlier days.
-    known = seen.where(F.col("received_date") >= deliveries.select(F.min("received_date")).scalar())
-    marked = deliveries.join(known.select("delivery_id", F.lit(False).alias("is_new")), "delivery_id", "left")
+    marked = deliveries.join(seen.select("delivery_id", F.lit(False).alias("is_new")), "delivery_id", "left")
     return marked.fillna(True, ["is_new"])
 
 

@@ -11,6 +11,10 @@ from blotter.sources.tables import SCHEMAS
 from tests.helpers import make_table, write_tables
 from tests.odd_tables import odd_tables
 
+# A zone with daylight saving shows up any time that is not kept zone-less.
+ZONE = "America/New_York"
+QUICK_START = "-XX:+ExitOnOutOfMemoryError -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -20,11 +24,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         {
             "spark.master": "local[4]",
             "spark.driver.memory": "3g",
-            "spark.driver.extraJavaOptions": f"-XX:+ExitOnOutOfMemoryError -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Dderby.system.home={folder}",
+            "spark.driver.extraJavaOptions": f"{QUICK_START} -Duser.timezone={ZONE} -Dderby.system.home={folder}",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.shuffle.partitions": "4",
-            # A zone with daylight saving shows up any time that is not kept zone-less.
-            "spark.sql.session.timeZone": "America/New_York",
+            "spark.sql.session.timeZone": ZONE,
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
         },

@@ -39,6 +39,12 @@ def _log_loss(outcome: pd.Series, probability) -> float:
     return -np.log(np.where(outcome, probability, 1 - probability)).mean()
 
 
+def relative_forecast_error(result: pd.DataFrame) -> float:
+    """The forecast's squared error as a share of the baseline's."""
+    forecast, baseline = (((result[name] - result.actual_count) ** 2).sum() for name in ("forecast", "baseline"))
+    return forecast / baseline
+
+
 @law
 def approx_distinct_profile(result: pd.DataFrame, data_dir: str) -> None:
     raw = _table(data_dir, "incident_rows")
@@ -81,11 +87,12 @@ def approx_token_quantiles(result: pd.DataFrame, data_dir: str) -> None:
 def stratified_incident_sample(result: pd.DataFrame, data_dir: str) -> None:
     incidents = _table(data_dir, "incidents").drop(columns="location")
     assert result.id.is_unique and len(result.merge(incidents)) == len(result)
-    sizes = incidents.assign(drawn=incidents.id.isin(result.id)).groupby("district", dropna=False).drawn.agg(["sum", "size"])
+    sizes = incidents.id.isin(result.id).groupby(incidents.district, dropna=False).agg(["sum", "size"])
     assert ((sizes["sum"] - sizes["size"] / 10).abs() < 1).all()
     for name in ("id", "occurrence_date"):
         for threshold in incidents[name].quantile(np.linspace(0, 1, 50)):
-            assert abs((result[name] <= threshold).mean() - (incidents[name] <= threshold).mean()) <= 3 / len(result) ** 0.5
+            in_sample, in_table = ((rows[name] <= threshold).mean() for rows in (result, incidents))
+            assert abs(in_sample - in_table) <= 3 / len(result) ** 0.5
 
 
 @law
@@ -100,7 +107,8 @@ def incident_hex_ids(result: pd.DataFrame, data_dir: str) -> None:
 def hex_area_counts(result: pd.DataFrame, data_dir: str) -> None:
     incidents = _placed_incidents(data_dir)
     assert result.hex_id.is_unique and result.hex_id.str.fullmatch("89[0-9a-f]{9}ffff").all()
-    assert (result.n_incidents.sum(), result.n_thefts.sum()) == (len(incidents), (incidents.primary_type == "THEFT").sum())
+    assert result.n_incidents.sum() == len(incidents)
+    assert result.n_thefts.sum() == (incidents.primary_type == "THEFT").sum()
 
 
 @law
@@ -155,13 +163,16 @@ def cleaning_model_bias(result: pd.DataFrame, data_dir: str) -> None:
 
 @law
 def theft_forecast(result: pd.DataFrame, data_dir: str) -> None:
-    thefts = _table(data_dir, "incidents").query("primary_type == 'THEFT'").dropna(subset=["occurrence_date", "district"])
+    thefts = _table(data_dir, "incidents").query("primary_type == 'THEFT'").dropna(
+        subset=["occurrence_date", "district"]
+    )
     days = thefts.occurrence_date.dt.normalize()
     age = (days.max() - days).dt.days
     assert len(result) == 7 * thefts.district[age >= 7].nunique() and result.crime_date.max() == days.max().date()
-    actual, week_before = thefts.groupby([days.dt.date, "district"]).size(), thefts.district[age.between(7, 13)].value_counts()
+    actual = thefts.groupby([days.dt.date, "district"]).size()
+    week_before = thefts.district[age.between(7, 13)].value_counts()
     for day, district, actual_count, baseline, forecast in result.itertuples(index=False):
         assert actual_count == actual.get((day, district), 0)
         assert baseline == week_before.get(district, 0) / 7 and 0 <= forecast < np.inf
     if result.actual_count.sum() >= 300:
-        assert ((result.forecast - result.actual_count) ** 2).sum() < ((result.baseline - result.actual_count) ** 2).sum()
+        assert relative_forecast_error(result) < 1

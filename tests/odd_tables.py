@@ -12,7 +12,18 @@ from random import Random
 from blotter.functions.cleaning import DISCLAIMERS, SIGNOFFS
 
 HOT_SPOT = (41.8, -57.7)
-FAR_PLACES = [(90, 0), (89.9995, 170), (0, 180), (0, -179.9995), (0, 0), (-57.7, 41.8), (90.000001, 0), (None, 1), (1, None)]
+FAR_PLACES = [
+    (90, 0),
+    (89.9995, 170),
+    (0, 180),
+    (0, -179.9995),
+    (0, 0),
+    (-57.7, 41.8),
+    (90.000001, 0),
+    (None, 1),
+    (1, None),
+]
+MISSING = [None, "", "NA", "N/A", "NaN", "nan", "NULL", "null"]
 DISTRICTS = ["001", "001", "002", "10", "2", "003", "004", "005", "é", None]
 CATEGORIES = ["THEFT"] * 6 + ["FRAUD", "theft", "THEFT ", None]
 
@@ -50,7 +61,9 @@ def _time(random: Random) -> datetime:
     if random.random() < 0.05:
         return datetime(2024, 3, 10, 2, 30)  # An hour that clocks in North America skip.
     day = random.choice([day for day in range(60) if day not in (20, 21, 45)])
-    return datetime(2024, 2, 1) + timedelta(day, hours=random.choice([0, 12, 23]), microseconds=random.choice([0, 0, 1]))
+    return datetime(2024, 2, 1) + timedelta(
+        day, hours=random.choice([0, 12, 23]), microseconds=random.choice([0, 0, 1])
+    )
 
 
 def _place(random: Random) -> tuple:
@@ -79,7 +92,7 @@ def _location(random: Random) -> dict:
 
 def _raw_row(random: Random, place: int) -> dict:
     def mostly(usual, *odd):
-        return usual if random.random() < 0.85 else random.choice([*odd, None, "", "NA", "N/A", "NaN", "nan", "NULL", "null"])
+        return usual if random.random() < 0.85 else random.choice([*odd, *MISSING])
 
     time = _time(random)
     return {
@@ -100,7 +113,20 @@ def _raw_row(random: Random, place: int) -> dict:
         "district": mostly(random.choice(DISTRICTS), " 001\t", "\xa0002", " nan ", " NA", " ", "8.0", "D" * 11),
         "latitude": mostly(
             f"41.{random.randrange(10**6):06d}5",
-            *("90", "90.0000001", " -4.1e1 ", ".5", "5.", "-0.0000001", "41,5", "41.5°", "Infinity", "1e999", "1d", "\t41"),
+            *(
+                "90",
+                "90.0000001",
+                " -4.1e1 ",
+                ".5",
+                "5.",
+                "-0.0000001",
+                "41,5",
+                "41.5°",
+                "Infinity",
+                "1e999",
+                "1d",
+                "\t41",
+            ),
         ),
         "longitude": mostly(f"-57.{random.randrange(10**7)}", "-180", "+180.5", "0x10", "west"),
     }
@@ -112,7 +138,9 @@ def _feed(random: Random) -> list[dict]:
         {
             "delivery_id": number,
             "received_at": _time(random) + timedelta(20),
-            "id": random.choice([-5, random.randrange(880, 920) * 70_001 - 5, random.choice([None, random.randrange(50)])]),
+            "id": random.choice(
+                [-5, random.randrange(880, 920) * 70_001 - 5, random.choice([None, random.randrange(50)])]
+            ),
             "updated_on": _time(random) if random.random() < 0.9 else None,
             **(random.choice(few_values) if random.random() < 0.5 else _incident(random)),
         }
@@ -130,7 +158,15 @@ def _block_point(random: Random) -> dict:
 def _shapes() -> list[dict]:
     rings = {
         "002": [(41.78, -57.72), (41.78, -57.7), (41.8, -57.7), (41.82, -57.7), (41.82, -57.72)],
-        "001": [(41.78, -57.7), (41.78, -57.68), (41.79, -57.68), (41.79, -57.69), (41.81, -57.69), (41.8207, -57.6713), (41.82, -57.7)],
+        "001": [
+            (41.78, -57.7),
+            (41.78, -57.68),
+            (41.79, -57.68),
+            (41.79, -57.69),
+            (41.81, -57.69),
+            (41.8207, -57.6713),
+            (41.82, -57.7),
+        ],
         "10": [(-1.0, -1.0), (-1.0, 1.0), (1.0, 0.0)],
     }
     stations = {"002": HOT_SPOT, "001": (0.001, -179.999), "10": (10, 10)}
@@ -147,12 +183,33 @@ def _shapes() -> list[dict]:
 
 
 def _responses(random: Random, raw: list[dict]) -> list[dict]:
-    extras = [{}, {}, {"ward": 1.5}, {"origin": {"id": 1, "district": "x"}}, {"ID": [], "a.b`": True, "": None, "fetch_id": "x"}]
-    bad_bodies = [None, "", "<html>", '{"error":true}', "[1]", "[null]", "[{}] x", "[{}],[{}]", "[{'a':1}]", '[{"id":"1"},', "null"]
+    extras = [
+        {},
+        {},
+        {"ward": 1.5},
+        {"origin": {"id": 1, "district": "x"}},
+        {"ID": [], "a.b`": True, "": None, "fetch_id": "x"},
+    ]
+    bad_bodies = [
+        None,
+        "",
+        "<html>",
+        '{"error":true}',
+        "[1]",
+        "[null]",
+        "[{}] x",
+        "[{}],[{}]",
+        "[{'a':1}]",
+        '[{"id":"1"},',
+        "null",
+    ]
 
     def page() -> str:
         rows = random.choices(raw, k=random.choice([0, 0, 1, 5, 10]))
-        records = [{k: v for k, v in row.items() if v is not None or random.random() < 0.5} | random.choice(extras) for row in rows]
+        records = [
+            {k: v for k, v in row.items() if v is not None or random.random() < 0.5} | random.choice(extras)
+            for row in rows
+        ]
         return json.dumps(records, indent=random.choice([None, 1]))
 
     responses = [
@@ -188,7 +245,8 @@ def _extracts(random: Random, raw: list[dict]) -> list[dict]:
 def _message(random: Random, number: int) -> dict:
     def address() -> str:
         person = random.choice([0, number // 3, number // 3 + 1])
-        return random.choice(["p{}@example.org", "P{}@Example.org", '"Doe, J" <p{}@example.org>']).format(person or random.choice(["", number]))
+        spelling = random.choice(["p{}@example.org", "P{}@Example.org", '"Doe, J" <p{}@example.org>'])
+        return spelling.format(person or random.choice(["", number]))
 
     time = _time(random)
     date = f"{time.day} {time:%b %Y %H:%M:%S} {random.choice(['-0400', '+0530', '+0000 (UTC)'])}"
@@ -208,6 +266,7 @@ def _mail_file(random: Random, message: dict) -> dict:
     body = message["body"] or ""
     multipart = 'Content-Type: Multipart/Mixed; note="a;boundary=no";\n\tboundary="=_(x)+ \\"y"\n\n'
     line = '--=_(x)+ "y'
+    inner = "Content-Type: multipart/alternative; boundary=in\n\n--in\n\nx\n--in--"
     text = random.choice(
         [
             *[f"{headers}\n{body}"] * 6,
@@ -216,14 +275,20 @@ def _mail_file(random: Random, message: dict) -> dict:
             f"{headers}{multipart}intro\n{line} \nContent-Type: text/html\n\n{body}\n{line}\n\nsecond\n{line}--\n",
             f"{headers}{multipart}{line}\n\n{body}\n{line}not the end\n",
             f"{headers}{multipart}{body}",
-            f"{headers}{multipart}{line}\nContent-Type: multipart/alternative; boundary=in\n\n--in\n\nx\n--in--\n{line}--",
+            f"{headers}{multipart}{line}\n{inner}\n{line}--",
             f"{headers}Content-Type: message/rfc822\n\nFrom: inner\n\n{body}",
             f"{headers}Content-Type: message/rfc822\n\nContent-Type: message/rfc822\n\n\n{body}",
             "",
         ]
     )
     content = text.replace("\n", random.choice(["\n", "\r\n", "\r"])).encode()
-    content = content.replace(b"word", random.choice([b"word", b"wo\xffrd", b"w\xe2\x82o\xef\xbf\xbd\xed\xa0\x80\xc0\xaf"]))
+    content = content.replace(
+        b"word", random.choice([b"word", b"wo\xffrd", b"w\xe2\x82o\xef\xbf\xbd\xed\xa0\x80\xc0\xaf"])
+    )
     mailbox = random.choice(["ann/_sent/", "ann/.drafts/", "bö/in box/", ""])
     readable = random.random() < 0.97
-    return {"path": f"{mailbox}{message['message_id']}.", "content": content if readable else None, "modified_at": "2024-04-01"}
+    return {
+        "path": f"{mailbox}{message['message_id']}.",
+        "content": content if readable else None,
+        "modified_at": "2024-04-01",
+    }

@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from blotter.functions.tokens import Vocabulary, Windows
+from blotter.functions.tokens import Vocabulary, Windows, count_tokens
 from blotter.operators.chunking import chunk_tokens, chunk_words
 from tests.helpers import rows_of
 
@@ -45,5 +45,9 @@ def test_an_own_vocabulary_and_a_cut_inside_a_character(spark, tmp_path):
     assert rows_of(chunks) == [(0, 0, 4, "ab�"), (1, 4, 3, "��c")]
 
 
+def test_a_huge_run_of_white_space_does_not_fail_the_job(spark):
+    assert spark.range(1).select(count_tokens(F.expr("repeat(' ', 1500000) || 'x'"))).first()[0] == 1_500_000
+
+
 def test_a_model_name_selects_its_vocabulary():
     assert Vocabulary.for_model("gpt-3.5-turbo") == Vocabulary("cl100k_base")

@@ -52,10 +52,14 @@ def test_long_runs_of_delimiters_take_linear_time(spark):
     assert time.monotonic() - started < 60
 
 
-@pytest.mark.parametrize("name", ["strip_quoted_headers", "cut_disclaimers", "cut_signature_tails", "cut_signoffs", "clean_bodies"])
+@pytest.mark.parametrize(
+    "name", ["strip_quoted_headers", "cut_disclaimers", "cut_signature_tails", "cut_signoffs", "clean_bodies"]
+)
 def test_the_linear_patterns_agree_with_the_plain_ones_on_random_text(spark, tmp_path, name):
     random = Random(1)
-    tails = ["".join(random.choices(["\n", "\n", " ", "\t", "-", "_", "x"], k=random.randrange(9))) for _ in range(5000)]
+    tails = [
+        "".join(random.choices(["\n", "\n", " ", "\t", "-", "_", "x"], k=random.randrange(9))) for _ in range(5000)
+    ]
     bodies = [*tails, *(odd_text(random, random.randrange(12)) for _ in range(5000))]
     folder = write_tables(tmp_path, mail_messages=({"message_id": n, "body": body} for n, body in enumerate(bodies)))
     assert_matches_sql(find_queries()[name](spark, folder), folder, expected_sql()[name])

@@ -38,7 +38,12 @@ def test_extracts_are_matched_by_their_own_headers(spark, tmp_path):
     assert load.duplicate_rows == 1
     assert_same_rows(
         load.quarantine.drop("path"),
-        [(1, "bad_date", "soon,2"), (2, "bad_id", "NA,2.5"), (3, "too_many_fields", ",3,extra"), (5, "unclosed_quote", ',"open\n,5\n')],
+        [
+            (1, "bad_date", "soon,2"),
+            (2, "bad_id", "NA,2.5"),
+            (3, "too_many_fields", ",3,extra"),
+            (5, "unclosed_quote", ',"open\n,5\n'),
+        ],
     )
 
 
@@ -49,7 +54,9 @@ def test_a_load_replaces_the_schema_and_a_failed_one_changes_nothing(spark, tabl
     assert "old" not in load_extracts(second, database).table.columns
 
     with pytest.raises(Exception, match="disk failure"):
-        database.replace_table("raw_incidents", spark.range(3).selectExpr("if(id = 2, raise_error('disk failure'), id) AS n"))
+        database.replace_table(
+            "raw_incidents", spark.range(3).selectExpr("if(id = 2, raise_error('disk failure'), id) AS n")
+        )
     assert rows_of(database.table("raw_incidents").select("id", "new")) == [(2, "y")]
 
 

@@ -33,11 +33,15 @@ def test_the_first_valid_row_of_an_id_is_kept_and_the_rest_accounted_for(loaded)
     database, rejects = loaded
     assert_same_rows(
         curation.with_wkt(database.table("incidents")).select("id", "district", "location_wkt"),
-        [(1, "008", "POINT(41.878114 -87.629798)"), (2, None, "POINT(90.000000 -180.000000)"), (7, "8", "POINT(0.000000 0.000001)")],
+        [
+            (1, "008", "POINT(41.878114 -87.629798)"),
+            (2, None, "POINT(90.000000 -180.000000)"),
+            (7, "8", "POINT(0.000000 0.000001)"),
+        ],
     )
     assert set(rows_of(database.table("incidents").select("location.srid"))) == {(4326,)}
     assert rejects == dict.fromkeys(curation.REJECT_REASONS, 1)
-    assert rows_of(database.table("incidents_quarantine").where("reason = 'bad_coordinate'").select("latitude")) == [("bad",)]
+    assert ("bad", "bad_coordinate") in rows_of(database.table("incidents_quarantine").select("latitude", "reason"))
 
 
 def test_a_reload_replaces_the_rows_and_keeps_the_definition(spark, table, loaded):
@@ -52,7 +56,9 @@ def test_a_reload_replaces_the_rows_and_keeps_the_definition(spark, table, loade
 def test_a_run_that_fails_late_leaves_the_old_table(table, loaded):
     database, _ = loaded
     # Only the quarantine reads this column, so the failure comes after the typed rows are written.
-    broken = table("incident_rows", RAW[1:]).repartition(2).withColumn("beat", F.raise_error(F.lit("disk failure")).cast("string"))
+    broken = table("incident_rows", RAW[1:]).repartition(2).withColumn(
+        "beat", F.raise_error(F.lit("disk failure")).cast("string")
+    )
     with pytest.raises(Exception, match="disk failure"):
         curation.reload_curated(broken, database)
     assert (1, "008") in rows_of(database.table("incidents").select("id", "district"))

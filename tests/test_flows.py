@@ -25,7 +25,13 @@ def fail(*_arguments, **_options):
 
 
 def test_the_incident_flow_resumes_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
-    theft = {"date": "2024-05-01T10:00:00.000", "primary_type": "THEFT", "district": "001", "latitude": "1", "longitude": "1"}
+    theft = {
+        "date": "2024-05-01T10:00:00.000",
+        "primary_type": "THEFT",
+        "district": "001",
+        "latitude": "1",
+        "longitude": "1",
+    }
     records = [{"id": 1, **theft}, {"id": "1", **theft}, {"id": 2, **theft}, {"id": 3, **theft, "latitude": None}]
 
     def get(_url, parameters, _timeout_s):

@@ -21,7 +21,9 @@ def connection(spark):
 @pytest.fixture
 def publish(table, connection, tmp_path, request):
     def run(records):
-        published = publish_incidents(table("incidents", records), connection, request.node.name, str(tmp_path / "quarantine"))
+        published = publish_incidents(
+            table("incidents", records), connection, request.node.name, str(tmp_path / "quarantine")
+        )
         return published.select("id", "district", "occurrence_date")
 
     return run

@@ -13,11 +13,14 @@ from blotter.plans.learning import compare_arrest_models, train_missingness_mode
 from blotter.queries import expected_sql
 from blotter.sources.tables import read_table
 from tests.helpers import rows_of, run_sql
+from tests.laws import relative_forecast_error
 
 
 @pytest.mark.parametrize(("n_points", "n_zones"), [(1, 1), (3, 3), (9, 4)])
 def test_points_closer_than_the_seeding_grid_still_get_zones_of_their_own(spark, table, tmp_path, n_points, n_zones):
-    points = table("incidents", [{"id": n, "latitude": 41.801 + n / 1e6, "longitude": -57.701} for n in range(n_points)] * 2)
+    points = table(
+        "incidents", [{"id": n, "latitude": 41.801 + n / 1e6, "longitude": -57.701} for n in range(n_points)] * 2
+    )
     learn_zones(points, Region(), k=4).save(spark, str(tmp_path))
     assigned = Zones.load(spark, str(tmp_path), Region()).assign(points)
     assert {row.zone_no for row in assigned.collect()} == set(range(n_zones))
@@ -28,14 +31,16 @@ def test_predicted_districts_agree_with_the_true_boundaries(spark, data_dir, tmp
     assert train_district_model(incidents, str(tmp_path)).held_out_accuracy > 0.85
     truth = {row[0]: row[2] for row in rows_of(run_sql(data_dir, expected_sql()["district_boundary_check"]))}
     proposals = DistrictModel.load(spark, str(tmp_path)).predict(incidents.where("district IS NULL"))
-    hits = [district == truth[key] for key, district in rows_of(proposals.select("id", "predicted_district")) if truth[key]]
+    hits = [
+        district == truth[key] for key, district in rows_of(proposals.select("id", "predicted_district")) if truth[key]
+    ]
     assert len(hits) >= 100 and np.mean(hits) > 0.85
 
 
 def test_a_stored_rate_model_recovers_known_rates_and_takes_new_values(spark, tmp_path):
     cases = spark.sql(
-        """VALUES ('a', true, 900), ('a', false, 100), (NULL, true, 100), (NULL, false, 900), ('', true, 500), ('', false, 500)
-        AS cases(kind, outcome, count)"""
+        """VALUES ('a', true, 900), ('a', false, 100), (NULL, true, 100), (NULL, false, 900),
+        ('', true, 500), ('', false, 500) AS cases(kind, outcome, count)"""
     )
     RateModel.fit(cases, ["kind"], "outcome").save(spark, str(tmp_path))
     kinds = spark.sql("VALUES ('a'), (NULL), (''), ('new') AS kinds(kind)")
@@ -44,14 +49,24 @@ def test_a_stored_rate_model_recovers_known_rates_and_takes_new_values(spark, tm
 
 
 def test_the_missingness_model_reports_its_loss_on_unseen_rows(table, tmp_path):
-    rows = [{"src_order": n, "district": str(n // 500), "latitude": "1" if n >= 500 else "NA", "longitude": "1"} for n in range(1000)]
+    rows = [
+        {"src_order": n, "district": str(n // 500), "latitude": "1" if n >= 500 else "NA", "longitude": "1"}
+        for n in range(1000)
+    ]
     _, loss = train_missingness_model(table("incident_rows", rows), str(tmp_path))
     assert 0 < loss < np.log(2) / 4
 
 
 def test_cleaning_that_drops_arrests_in_one_district_shows_as_bias_there(table):
     def row(number, district, arrest, latitude):
-        return {"src_order": number, "id": number, "district": district, "arrest": arrest, "latitude": latitude, "longitude": "1"}
+        return {
+            "src_order": number,
+            "id": number,
+            "district": district,
+            "arrest": arrest,
+            "latitude": latitude,
+            "longitude": "1",
+        }
 
     kinds = [("fair", "true", "1"), ("fair", "false", "1"), ("lossy", "true", None), ("lossy", "false", "2")]
     raw = table("incident_rows", (row(number, *kind) for number, kind in enumerate(kinds * 300)))
@@ -64,13 +79,17 @@ def test_the_forecast_beats_the_rolling_average_without_seeing_the_test_week(spa
     weekday = [1, 1, 1, 1, 1.5, 1.7, 1]
     upsets = {188: 0, 191: 3}
     rows = [
-        (first_day + timedelta(day), str(size), int(random.poisson(size * weekday[day % 7] * (1 + day / 400) * upsets.get(day, 1))))
+        (
+            first_day + timedelta(day),
+            str(size),
+            int(random.poisson(size * weekday[day % 7] * (1 + day / 400) * upsets.get(day, 1))),
+        )
         for day in range(200)
         for size in range(5, 30)
     ]
     counts = spark.createDataFrame(pa.table(list(map(list, zip(*rows))), names=["day", "district", "daily_count"]))
     result = backtest_last_week(counts).toArrow().to_pandas()
-    assert ((result.forecast - result.actual_count) ** 2).sum() < 0.6 * ((result.baseline - result.actual_count) ** 2).sum()
+    assert relative_forecast_error(result) < 0.6
 
     surge = F.when(F.col("day") >= first_day + timedelta(193), 500).otherwise(F.col("daily_count"))
     with_surge = backtest_last_week(counts.withColumn("daily_count", surge)).toArrow().to_pandas()

@@ -35,7 +35,8 @@ def ids_of(responses) -> list[int]:
 
 
 @pytest.mark.parametrize(
-    ("n_records", "longest_page", "max_records", "n_expected"), [(20, 3, 12, 12), (7, 5, 12, 7), (20, 2, None, 20), (0, 5, None, 0)]
+    ("n_records", "longest_page", "max_records", "n_expected"),
+    [(20, 3, 12, 12), (7, 5, 12, 7), (20, 2, None, 20), (0, 5, None, 0)],
 )
 def test_short_pages_leave_no_gaps(spark, tmp_path, n_records, longest_page, max_records, n_expected):
     source = scripted_source(tmp_path / "log", n_records, longest_page, max_records=max_records)

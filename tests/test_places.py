@@ -22,24 +22,33 @@ def points(table, places):
 
 def test_edges_and_corners_belong_to_an_area_but_its_notch_does_not(table):
     rings = {"b": [(0, 0), (0.3, 0.1), (0, 0.2), (0.1, 0.1)], "a": [(0, 0), (0.3, 0.1), (0.3, -0.1)]}
-    shapes = [{"district": name, "boundary": [{"latitude": y, "longitude": x} for y, x in ring]} for name, ring in rings.items()]
+    shapes = [
+        {"district": name, "boundary": [{"latitude": y, "longitude": x} for y, x in ring]}
+        for name, ring in rings.items()
+    ]
     cases = {(0.2, 0.1): "b", (0.05, 0.1): None, (0.21, 0.07): "a", (0.21, 0.13): "b", (0.210001, 0.13): None}
     cases |= {(0.3, 0): "a", (0, 0.2): "b", (0.3, -0.2): None, (0, -0.1): None, (None, 0): None}
     located = AreaIndex(table("district_shapes", shapes), "district").locate(points(table, cases), "area")
     assert_same_rows(located.select("id", "area"), enumerate(cases.values()))
 
 
-def test_the_nearest_site_is_found_across_the_date_line_and_the_pole(table):
+@pytest.mark.parametrize("sites_per_row", [1, 256])
+def test_the_nearest_site_is_found_across_the_date_line_and_the_pole(table, monkeypatch, sites_per_row):
+    monkeypatch.setattr("blotter.operators.proximity.MAX_SITES_PER_ROW", sites_per_row)
     sites = [("east", 0, 179.9998), ("pole", 89.9997, 0), ("tie b", 10.0005, 10), ("tie a", 9.9995, 10)]
     blocks = table("block_points", (dict(zip(("block", "latitude", "longitude"), site)) for site in sites))
-    nearest = nearest_site(points(table, [(0, -179.9998), (89.9997, 180), (10, 10), (0, 179.9988)]), "id", blocks, "block", 100)
+    nearest = nearest_site(
+        points(table, [(0, -179.9998), (89.9997, 180), (10, 10), (0, 179.9988)]), "id", blocks, "block", 100
+    )
     assert_same_rows(nearest.select("id", "block"), enumerate(["east", "pole", "tie a", None]))
 
 
 def test_a_forerunner_is_strictly_earlier_and_within_the_horizon(table):
     start, week, tick = datetime(2024, 3, 9), timedelta(days=7), timedelta(microseconds=1)
     times = [start, start, start + week, start + 2 * week + tick, start + 2 * week + timedelta(seconds=2)]
-    events = table("incidents", ({"id": n, "occurrence_date": t, "latitude": 1, "longitude": 1} for n, t in enumerate(times)))
+    events = table(
+        "incidents", ({"id": n, "occurrence_date": t, "latitude": 1, "longitude": 1} for n, t in enumerate(times))
+    )
     expected = [(0, None, None), (1, None, None), (2, 0, 7 * 86400), (3, None, None), (4, 3, 1)]
     assert_same_rows(latest_nearby(events, "occurrence_date", 200, week), expected)
 

@@ -45,7 +45,9 @@ def test_districts_are_ranked_on_the_reported_days_and_tie_as_text(table):
 
 
 def test_another_span_widens_the_frame_and_halves_go_up(table):
-    rows = table("incidents", incidents(("01-01", "1", "X", 1), *((f"01-0{day}", "2", "X", day) for day in range(1, 9))))
+    rows = table(
+        "incidents", incidents(("01-01", "1", "X", 1), *((f"01-0{day}", "2", "X", day) for day in range(1, 9)))
+    )
     span = rolling.ReportSpan(report_days=1, frame_days=8)
     report = reports.district_report(reports.recent_district_counts(rows, "X", span), span)
     assert sorted(rows_of(report.drop("crime_date"))) == [("1", 0, 0.13), ("2", 8, 4.5)]

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from blotter.operators.components import connected_components
 from blotter.operators.ranking import first_rows
 from blotter.operators.sampling import stratified_sample
-from blotter.operators.skew import SLICE, in_slices, join_lookup, split_heavy_keys
 from blotter.operators.sketches import heavy_hitters
+from blotter.operators.skew import SLICE, in_slices, join_lookup, split_heavy_keys
 from blotter.queries import find_queries
 from tests import brute_force
 from tests.checks import check_result
@@ -18,7 +18,14 @@ from tests.helpers import physical_plan, rows_of
 
 
 @pytest.mark.parametrize(
-    "name", ["incident_version_history", "fetch_completeness_audit", "impute_block_medians", "near_repeat_thefts", "hotspot_regions"]
+    "name",
+    [
+        "incident_version_history",
+        "fetch_completeness_audit",
+        "impute_block_medians",
+        "near_repeat_thefts",
+        "hotspot_regions",
+    ],
 )
 def test_slicing_heavy_keys_changes_no_result(spark, odd_dir, settings, name):
     settings({"spark.blotter.sliceRows": 4, "spark.blotter.finishLinks": 0, "spark.sql.autoBroadcastJoinThreshold": -1})
@@ -58,7 +65,9 @@ def test_components_of_a_long_chain_a_hub_and_loners(spark, settings, finish_lin
     random = Random(0)
     links = [(n, n + 1) for n in range(300)] + [(1000, n) for n in range(1001, 1100)] + [(-1, -1)]
     links += [(random.randrange(2000, 2200), random.randrange(2000, 2200)) for _ in range(100)]
-    labels = rows_of(connected_components(spark.createDataFrame(pa.table(list(map(list, zip(*links))), names=["a", "b"]))))
+    labels = rows_of(
+        connected_components(spark.createDataFrame(pa.table(list(map(list, zip(*links))), names=["a", "b"])))
+    )
     assert len(labels) == len({node for link in links for node in link})
     found = {frozenset(node for node, other in labels if other == label) for _, label in labels}
     assert found == set(map(frozenset, brute_force.components(links)))
@@ -66,7 +75,9 @@ def test_components_of_a_long_chain_a_hub_and_loners(spark, settings, finish_lin
 
 @pytest.mark.parametrize(("n_without_id", "kept"), [(100, "true"), (19_990, "true"), (100, "id > 900")])
 def test_the_first_rows_are_exact_although_the_cutoff_is_estimated(spark, n_without_id, kept):
-    rows = spark.range(20_000).selectExpr("id AS place", f"if(id < {n_without_id}, NULL, greatest(hash(id) % 1000, 0)) AS id")
+    rows = spark.range(20_000).selectExpr(
+        "id AS place", f"if(id < {n_without_id}, NULL, greatest(hash(id) % 1000, 0)) AS id"
+    )
     first = first_rows(rows, ["id", "place"], 50, accept=lambda candidates: candidates.where(kept))
     expected = sorted(rows_of(rows.where(kept)), key=lambda row: (row[1] is None, row[1], row[0]))[:50]
     assert rows_of(first) == [(*row, number) for number, row in enumerate(expected, start=1)]

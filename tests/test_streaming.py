@@ -24,7 +24,9 @@ STREAMS = {
     "stream_latest_incidents": (
         "incident_feed",
         incidents.start_feed_merge,
-        lambda spark, folder: IncidentStore(spark, folder).incidents().select("id", *INCIDENT_VALUES, "delivery_id", "updated_on"),
+        lambda spark, folder: IncidentStore(spark, folder).incidents().select(
+            "id", *INCIDENT_VALUES, "delivery_id", "updated_on"
+        ),
     ),
     "stream_daily_counts": (
         "incident_feed",

@@ -1,5 +1,3 @@
-from pathlib import Path
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,7 +9,9 @@ from tests.helpers import assert_same_rows, rows_of
 
 OWN_POINT = {"latitude": 5, "longitude": 5, "srid": 4326}
 FAR_ID = 1 << 25
-STORED = [{"id": key, "district": "a", "latitude": 1, "longitude": 1, "location": OWN_POINT} for key in (1, 2, 3, FAR_ID)]
+STORED = [
+    {"id": key, "district": "a", "latitude": 1, "longitude": 1, "location": OWN_POINT} for key in (1, 2, 3, FAR_ID)
+]
 
 
 def version(delivery, key, day, district="a", latitude=1):
@@ -26,18 +26,24 @@ def stored(spark, table, tmp_path):
     return incidents
 
 
-def test_a_merge_moves_points_only_with_coordinates_and_can_be_repeated(stored, table):
-    feed = [version(1, 1, 2, "b"), version(2, 2, 2, latitude=2), version(3, 3, 2), version(4, 4, 2), version(5, 1, 3, latitude=91)]
-    expected = [(1, "b", 5, "updated"), (2, "a", 2, "updated"), (3, "a", 5, "loaded"), (4, "a", 1, "inserted"), (FAR_ID, "a", 5, "loaded")]
+@pytest.mark.parametrize(("recent_bytes", "untouched_parts"), [(0, 1), (1 << 20, 2)])
+def test_a_merge_moves_points_only_with_coordinates_and_can_be_repeated(
+    stored, table, settings, recent_bytes, untouched_parts
+):
+    settings({"spark.blotter.recentBytes": recent_bytes})
+    feed = [version(1, 1, 2, "b"), version(2, 2, 2, latitude=2), version(3, 3, 2), version(4, 4, 2)]
+    feed.append(version(5, 1, 3, latitude=91))
+    expected = [(1, "b", 5, "updated"), (2, "a", 2, "updated"), (3, "a", 5, "loaded"), (4, "a", 1, "inserted")]
+    expected.append((FAR_ID, "a", 5, "loaded"))
     before = set(stored.tables.parts("incidents").values())
     for load, name in ((feed, "first"), (feed, "first"), ([version(6, 3, 1, "stale")], "late")):
         stored.merge(table("incident_feed", load), name)
         assert_same_rows(stored.incidents().select("id", "district", "location.latitude", "last_change"), expected)
     assert rows_of(stored.quarantine().select("delivery_id", "reason")) == [(5, "out_of_range")]
-    assert len(before & set(stored.tables.parts("incidents").values())) == 1
+    assert len(before & set(stored.tables.parts("incidents").values())) == untouched_parts
 
-    in_use = {str(Path(file.removeprefix("file://")).parent.parent) for file in stored.incidents().inputFiles()}
-    assert len(stored.tables.superseded_folders()) == 3 and not in_use & set(stored.tables.superseded_folders())
+    superseded = stored.tables.superseded_folders()
+    assert superseded and not any(folder in file for folder in superseded for file in stored.incidents().inputFiles())
 
 
 def test_a_stopped_merge_leaves_the_old_table(spark, stored, table, tmp_path, monkeypatch):
@@ -59,12 +65,16 @@ def test_the_second_of_two_writers_fails_instead_of_undoing_the_first(spark, sto
 
 def test_a_second_backfill_writes_nothing(spark, table, tmp_path):
     stored = IncidentStore(spark, str(tmp_path))
-    stored.load(table("incidents", [{**STORED[0], "location": None}, STORED[1], {"id": 3, "latitude": 91, "longitude": 1}]))
+    stored.load(
+        table("incidents", [{**STORED[0], "location": None}, STORED[1], {"id": 3, "latitude": 91, "longitude": 1}])
+    )
+    stored.merge(table("incident_feed", [version(1, FAR_ID, 1, "b")]), "first")
     stored.backfill()
     parts = stored.tables.parts("incidents")
     stored.backfill()
     assert stored.tables.parts("incidents") == parts
-    assert_same_rows(stored.incidents().select("id", "district", "location.latitude"), [(1, "a", 1), (2, "a", 5), (3, None, None)])
+    expected = [(1, "a", 1), (2, "a", 5), (3, None, None), (FAR_ID, "b", 1)]
+    assert_same_rows(stored.incidents().select("id", "district", "location.latitude"), expected)
 
 
 def test_the_report_does_not_depend_on_how_the_feed_is_divided(spark, odd_dir, tmp_path):

@@ -34,7 +34,8 @@ def test_times_are_real_and_zone_less(spark):
 
 
 def test_the_strict_time_parser_fails_on_bad_text_but_not_on_missing(spark):
-    assert apply_to(spark, values.to_time_or_fail, ["2024-01-01 00:00:00", "", "NA"]) == [datetime(2024, 1, 1), None, None]
+    times = apply_to(spark, values.to_time_or_fail, ["2024-01-01 00:00:00", "", "NA"])
+    assert times == [datetime(2024, 1, 1), None, None]
     with pytest.raises(PySparkException, match="Not a date and time: soon"):
         spark.sql("SELECT 'soon' AS text").select(values.to_time_or_fail(F.col("text"))).collect()
 
