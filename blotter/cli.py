@@ -1,4 +1,4 @@
-"""The command line: the two whole flows, and any single query."""
+"""The command line: the whole flows, and any single query."""
 
 from __future__ import annotations
 
@@ -11,11 +11,15 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame
 
 from blotter.functions.tokens import DEFAULT_VOCABULARY, DEFAULT_WINDOWS, Vocabulary, Windows
+from blotter.plans.curation import reload_curated
 from blotter.plans.incident_flow import run_incident_flow
+from blotter.plans.ingest import RECORD_ORDER, load_extracts
 from blotter.plans.mail_corpus import run_mail_flow
 from blotter.plans.reports import THEFT
 from blotter.queries import find_queries
 from blotter.session import build_session
+from blotter.sources.catalog import Database
+from blotter.sources.extracts import read_extracts
 from blotter.sources.paged_api import PagedSource
 from blotter.sources.tables import query_tables
 
@@ -30,6 +34,14 @@ def _incidents(options: argparse.Namespace) -> None:
     print(json.dumps(run.figures))
 
 
+def _extracts(options: argparse.Namespace) -> None:
+    spark = build_session()
+    database = Database(spark, options.database, f"{options.output}/tables")
+    load = load_extracts(read_extracts(spark, options.folder), database)
+    rejects = reload_curated(load.table, database, order=RECORD_ORDER)
+    print(json.dumps({"duplicate_rows": load.duplicate_rows, "malformed": load.quarantine.count(), "rejects": rejects}))
+
+
 def _mail(options: argparse.Namespace) -> None:
     windows, vocabulary = Windows(options.window, options.overlap), Vocabulary(options.vocabulary)
     print(json.dumps(asdict(run_mail_flow(build_session(), options.root, options.output, windows, vocabulary))))
@@ -70,6 +82,12 @@ def _parser() -> argparse.ArgumentParser:
     incidents.add_argument("--connections", type=int, default=PagedSource.connections)
     incidents.set_defaults(run=_incidents)
 
+    extracts = commands.add_parser("extracts", help="load a folder of CSV extracts into the raw and the typed table")
+    extracts.add_argument("--folder", required=True)
+    extracts.add_argument("--output", required=True)
+    extracts.add_argument("--database", default="incidents")
+    extracts.set_defaults(run=_extracts)
+
     mail = commands.add_parser("mail", help="export a mail directory as a basic table and as token chunks")
     mail.add_argument("--root", required=True)
     mail.add_argument("--output", required=True)

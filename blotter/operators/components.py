@@ -65,6 +65,7 @@ def _label_remainder(links: DataFrame) -> DataFrame:
 
 
 def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each node with the smallest node of its component, so that a retried task gives the same labels."""
     parent: dict = {}
 
     def root(node):
@@ -76,7 +77,8 @@ def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         schema = batch.schema
         for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-            parent[root(a)] = root(b)
+            low, high = sorted((root(a), root(b)))
+            parent[high] = low
     if parent:
         nodes = list(parent)
         yield pa.record_batch([nodes, [root(node) for node in nodes]], schema=schema)

@@ -1,4 +1,4 @@
-"""The rules that turn raw incident rows, all text but the id, into typed ones."""
+"""The rules that turn raw incident rows, all text but the id and perhaps the date, into typed ones."""
 
 from __future__ import annotations
 
@@ -30,10 +30,11 @@ def type_incidents(raw: DataFrame) -> DataFrame:
 
     ``record_fault`` is the same without the rules on coordinates. Other columns pass through.
     """
+    date = F.col("date").cast("string")
     parsed = raw.withColumns(
         {
             "case_number": null_if_missing(F.col("case_number")),
-            "occurrence_date": to_time(F.col("date")),
+            "occurrence_date": to_time(date),
             "primary_type": null_if_missing(F.col("primary_type")),
             "district": normalize_code(F.col("district")),
             "_lat": to_number(F.col("latitude")),
@@ -48,7 +49,7 @@ def type_incidents(raw: DataFrame) -> DataFrame:
     )
     record_fault = (
         F.when(F.isnull("id"), "missing_id")
-        .when(F.isnull("occurrence_date") & ~is_missing(F.col("date")), "bad_date")
+        .when(F.isnull("occurrence_date") & ~is_missing(date), "bad_date")
         .when(too_long(), "too_long")
     )
     return (

@@ -134,6 +134,9 @@ def _base_cells() -> pa.Table:
         vector = centres[face] + (planes[face].conj() * place).real * _BASE_SPACING**2
         return vector / np.linalg.norm(vector)
 
+    def projected(face: int, vector: np.ndarray) -> complex:
+        return planes[face] @ vector / (centres[face] @ vector)
+
     def sixths(step: complex) -> int:
         return round(cmath.phase(step) * 3 / math.pi) % 6
 
@@ -152,8 +155,8 @@ def _base_cells() -> pa.Table:
         up = direction(face, place)
         number = int((home_directions @ up).argmax())
         home, home_place = homes[number]
-        beside = direction(face, place + 0.01)
-        turns = dict.fromkeys(["", *_DIGITS], sixths(planes[home] @ beside / (centres[home] @ beside) - home_place))
+        step_along_i = projected(home, direction(face, place + 0.01)) - projected(home, up)
+        turns = dict.fromkeys(["", *_DIGITS], sixths(step_along_i))
         if home_place == 2:
             # Around a pentagon, the first digit tells the face that a cell lies towards.
             start, end = (np.cross(up, centres[f]) for f in (home, face))

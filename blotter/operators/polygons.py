@@ -6,10 +6,10 @@ meets one index row with a handful of edges, and the points are neither multipli
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.operators.skew import join_lookup
+from blotter.workspace import materialize
 
 # About ten nanometres: enough to absorb the rounding of a decimal point that lies on a slanted edge.
 _TOLERANCE = 1e-13
@@ -45,21 +45,23 @@ class AreaIndex:
             )
         )
         edge = F.struct("y1", "x1", "y2", "x2", "south", "north", "west", "east")
-        self._strips = (
+        strips = (
             edges.withColumn("_strip", F.explode(F.sequence(self._strip("south"), self._strip("north"))))
             .groupBy("_strip", "name")
             .agg(F.min("west").alias("west"), F.max("east").alias("east"), F.collect_list(edge).alias("edges"))
             .groupBy("_strip")
             .agg(F.collect_list(F.struct("name", "west", "east", "edges")).alias("_areas"))
         )
+        # The planner can't foresee how many strips the edges span, so the index is written and thereby measured.
+        self._strips = materialize(strips, "area_index")
 
     def locate(
         self, points: DataFrame, result: str, latitude: str = "latitude", longitude: str = "longitude"
     ) -> DataFrame:
         """Add ``result``: the area containing the point, edges included. The smallest name wins; null if none."""
         placed = points.withColumns({"_y": F.col(latitude).cast("double"), "_x": F.col(longitude).cast("double")})
-        near_edges = join_lookup(placed.withColumn("_strip", self._strip("_y")), self._strips, "_strip")
+        near_edges = placed.withColumn("_strip", self._strip("_y")).join(self._strips, "_strip", "left")
         return near_edges.select(*points.columns, F.expr(_CONTAINING_AREA).alias(result))
 
-    def _strip(self, latitude: str):
+    def _strip(self, latitude: str) -> Column:
         return F.floor(F.col(latitude) / self._strip_degrees)

@@ -14,7 +14,9 @@ _SAMPLED_KEYS = 64
 def top_k(rows: DataFrame, order: Sequence[Column | str], k: int, rank: str, within: Sequence[str] = ()) -> DataFrame:
     """The first ``k`` rows in ``order``, overall or within each group, with their place in ``rank``."""
     if not within:
-        return rows.orderBy(*order).limit(k).withColumn(rank, F.row_number().over(Window.orderBy(*order)))
+        # The limit leaves a single partition of at most k rows, and that partition is what is numbered.
+        kept = Window.partitionBy(F.spark_partition_id()).orderBy(*order)
+        return rows.orderBy(*order).limit(k).withColumn(rank, F.row_number().over(kept))
     place = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
     return rows.withColumn(rank, place).where(F.col(rank) <= k)
 

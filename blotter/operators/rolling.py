@@ -38,7 +38,10 @@ def daily_counts(events: DataFrame, time: str, *groups: str) -> DataFrame:
 
 
 def trailing_days(events: DataFrame, time: str, days: int) -> DataFrame:
-    """Events on or after the latest day minus ``days``. The bound is a scalar that reaches the scan."""
+    """Events on or after the latest day minus ``days``.
+
+    This costs a second scan, and pays where groups are so many that counting would hardly shrink the history.
+    """
     start = F.date_sub(F.to_date(F.max(time)), days).cast(events.schema[time].dataType)
     return events.where(F.col(time) >= events.select(start).scalar())
 
@@ -111,8 +114,9 @@ def _recent_series(counts: DataFrame, group: str, within: Sequence[str], span: R
     count = F.when(F.isnotnull(group), F.col("daily_count"))
     recent = F.when(F.expr("day >= days[0]"), F.struct("day", count))
     return (
-        dated.groupBy(*within, group, "days")
+        dated.groupBy(*within, group)
         .agg(
+            F.first("days").alias("days"),
             F.map_from_entries(F.collect_list(recent)).alias("counts"),
             F.sum(count * _is_reported(span).cast("int")).alias("total"),
         )

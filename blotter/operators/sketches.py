@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # One task merges a sketch from every input partition, so their number must not grow with the data.
@@ -17,7 +17,7 @@ _HLL_BITS = 14
 def distinct_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column the exact ``n_values`` and ``approx_distinct``, with a standard error of 0.8 percent."""
 
-    def profile(name: str):
+    def profile(name: str) -> Column:
         # The sketch would skip empty strings, so it is given hashes.
         sketch = F.hll_sketch_agg(F.when(F.isnotnull(name), F.xxhash64(name)), _HLL_BITS)
         return F.struct(

@@ -88,6 +88,13 @@ def clustered_incident_table(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def clustered_time_place_search(spark: SparkSession, data_dir: str, search: Search = SPRING_IN_THE_CENTRE) -> DataFrame:
+    """The result of ``time_place_search`` from the clustered table, of which it reads only a small share."""
+    path = scratch_folder(spark, "clustered")
+    clustered.write_clustered(read_table(spark, data_dir, "incidents"), path)
+    return clustered.search_clustered(spark, path, search).drop("location")
+
+
 def geocode_missing_by_block(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw rows without usable coordinates, with the geocoder's best point for their street block."""
     places = repair.parse_places(read_table(spark, data_dir, "incident_rows"))

@@ -27,16 +27,18 @@ def of_category(incidents: DataFrame, category: str) -> DataFrame:
     return incidents.where(F.col("primary_type") == category)
 
 
-def recent_district_counts(incidents: DataFrame, category: str, span: ReportSpan = DEFAULT_SPAN) -> DataFrame:
-    """Daily counts per district for just the days that a report on the category needs."""
-    recent = rolling.trailing_days(of_category(incidents, category), "occurrence_date", span.lookback_days)
-    return rolling.daily_counts(recent, "occurrence_date", "district")
+def district_counts(incidents: DataFrame, category: str) -> DataFrame:
+    """Daily counts per district over the whole history.
+
+    Reports on the latest days start from these too. Finding the latest day first would take a second
+    scan and save nothing, since Spark can't skip Parquet row groups by a zone-less time.
+    """
+    return rolling.daily_counts(of_category(incidents, category), "occurrence_date", "district")
 
 
 def district_history(incidents: DataFrame, category: str) -> DataFrame:
-    """Daily counts per district over the whole history, for incidents that have a date and a district."""
-    placed = of_category(incidents, category).where("occurrence_date IS NOT NULL AND district IS NOT NULL")
-    return rolling.daily_counts(placed, "occurrence_date", "district")
+    """The ``district_counts`` of the incidents that have both a date and a district."""
+    return district_counts(incidents, category).where("day IS NOT NULL AND district IS NOT NULL")
 
 
 def district_report(counts: DataFrame, span: ReportSpan = DEFAULT_SPAN) -> DataFrame:
@@ -60,13 +62,13 @@ def _category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def theft_rolling_report(spark: SparkSession, data_dir: str, category: str = THEFT) -> DataFrame:
     """Daily thefts per district for the latest 30 days, zero-filled, with their seven-day rolling average."""
-    counts = recent_district_counts(read_table(spark, data_dir, "incidents"), category)
+    counts = district_counts(read_table(spark, data_dir, "incidents"), category)
     return in_report_order(district_report(counts))
 
 
 def top_district_series(spark: SparkSession, data_dir: str, category: str = THEFT) -> DataFrame:
     """The full rolling series of the five districts with most thefts: the table behind a trend chart."""
-    return busiest_district_series(recent_district_counts(read_table(spark, data_dir, "incidents"), category))
+    return busiest_district_series(district_counts(read_table(spark, data_dir, "incidents"), category))
 
 
 def daily_district_counts(spark: SparkSession, data_dir: str) -> DataFrame:

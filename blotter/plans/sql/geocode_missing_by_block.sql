@@ -1,11 +1,4 @@
-WITH best AS (
-    SELECT upper(trim(block, ' ')) AS block_key, latitude, longitude
-    FROM block_points
-    WHERE block NOT IN ('', 'NA', 'N/A', 'NaN', 'nan', 'NULL', 'null')
-      AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
-    QUALIFY row_number() OVER (PARTITION BY block_key ORDER BY score DESC NULLS LAST, latitude, longitude) = 1
-)
 SELECT src_order, id, block_key, best.latitude, best.longitude, best.latitude IS NOT NULL AS recovered
 FROM ({{typed_rows}})
-LEFT JOIN best USING (block_key)
+LEFT JOIN ({{best_block_points}}) best USING (block_key)
 WHERE coordinate_fault IS NOT NULL

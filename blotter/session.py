@@ -9,13 +9,15 @@ from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from typing import Any
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 from blotter.sources.files import SharedPath
 from blotter.workspace import scratch_folder
 
 DEFAULTS = {
+    # Recording the Python call site of every column expression makes plans several times slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -28,8 +30,7 @@ _shipped_to: set[str] = set()
 
 def build_session(name: str = "blotter", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with adaptive execution on. Master and sizing come from ``spark-submit`` or ``settings``."""
-    conf = SparkConf().setAppName(name).setAll(list({**DEFAULTS, **(settings or {})}.items()))
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    return SparkSession.builder.appName(name).config(map={**DEFAULTS, **(settings or {})}).getOrCreate()
 
 
 def tuning(spark: SparkSession, name: str, default: int) -> int:

@@ -59,6 +59,15 @@ class Database:
         yield written
         self._switch(table, folder, written)
 
+    def superseded_folders(self) -> list[str]:
+        """The folders of earlier and of failed loads. They can be expired while no job is using the database."""
+        return [
+            f"{self.location}/{table}/{name}"
+            for table, current in self._journal.latest.items()
+            for name in SharedPath(self._spark, f"{self.location}/{table}").children()
+            if f"{table}/{name}" != current
+        ]
+
     def _write(self, table: str, rows: DataFrame) -> tuple[str, DataFrame]:
         folder = f"{table}/{unique_name('load')}"
         return folder, store(rows, f"{self.location}/{folder}")
@@ -70,9 +79,14 @@ class Database:
             self._spark.sql(f"ALTER TABLE {name} SET LOCATION :at", {"at": path})
         else:
             if exists:
-                self._spark.sql(f"DROP TABLE {name}")
+                self._unregister(name)
             self._spark.catalog.createTable(name, path, "parquet", written.schema)
         self._journal.append({**self._journal.latest, table: folder})
 
+    def _unregister(self, name: str) -> None:
+        if self._spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} was not made by this library, and dropping it would delete its files")
+        self._spark.sql(f"DROP TABLE {name}")
+
     def _full_name(self, table: str) -> str:
         return f"{quoted(self.name)}.{quoted(table)}"

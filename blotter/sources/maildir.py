@@ -1,14 +1,15 @@
 """Every file of a directory tree, as a table in the layout of ``mail_files``.
 
 Spark's file sources skip empty files and names that start with ``_`` or ``.``, both common in
-mailboxes. Here executors list the tree level by level and then read the files, which are dealt out
-evenly whatever the sizes of the mailboxes. The root is a path or any URI that Arrow can open.
+mailboxes. Here executors share out the sub-trees to list and then read the files, which are dealt
+out evenly whatever the sizes of the mailboxes. The root is a path or any URI that Arrow can open.
 """
 
 from __future__ import annotations
 
 import os
 import posixpath
+from collections import deque
 from collections.abc import Iterator
 from functools import partial, reduce
 
@@ -16,13 +17,15 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from blotter.session import ship_package
 from blotter.sources.files import SharedPath
 from blotter.sources.tables import SCHEMAS
 from blotter.workspace import materialize
 
-_ENTRIES = "path string, is_folder boolean, modified_at timestamp_ntz"
+ENTRIES_PER_WALK = 1000
+_ENTRIES = pa.schema({"path": pa.string(), "is_folder": pa.bool_(), "modified_at": pa.timestamp("us")})
 _FILES_PER_TASK = 20_000
 _FILES_PER_BATCH = 128
 
@@ -32,9 +35,10 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     ship_package(spark)
     tasks = spark.sparkContext.defaultParallelism
     folders = spark.range(1).select(F.lit("").alias("path"))
+    schema = from_arrow_schema(_ENTRIES, prefer_timestamp_ntz=True)
     levels = []
     while not folders.isEmpty():
-        listing = folders.repartition(tasks, "path").mapInArrow(partial(_list_folders, _absolute(root)), _ENTRIES)
+        listing = folders.repartition(tasks, "path").mapInArrow(partial(_list_folders, _absolute(root)), schema)
         levels.append(materialize(listing, "listing"))
         folders = levels[-1].where("is_folder").select("path")
     return reduce(DataFrame.unionByName, levels).where("NOT is_folder").drop("is_folder")
@@ -63,16 +67,20 @@ def _absolute(root: str) -> str:
 
 
 def _list_folders(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The files under each folder. Of a large tree only the top is walked, and its folders are handed back."""
     system, base = fs.FileSystem.from_uri(root)
-    for folder in (folder for batch in batches for folder in batch["path"].to_pylist()):
-        entries = system.get_file_info(fs.FileSelector(posixpath.join(base, folder)))
-        yield pa.record_batch(
-            {
-                "path": pa.array([posixpath.join(folder, entry.base_name) for entry in entries], pa.string()),
-                "is_folder": pa.array([entry.type == fs.FileType.Directory for entry in entries], pa.bool_()),
-                "modified_at": pa.array([(entry.mtime_ns or 0) // 1000 for entry in entries], pa.timestamp("us")),
-            }
-        )
+    for top in (folder for batch in batches for folder in batch["path"].to_pylist()):
+        files, folders = [], deque([top])
+        while folders and len(files) + len(folders) <= ENTRIES_PER_WALK:
+            folder = folders.popleft()
+            for entry in system.get_file_info(fs.FileSelector(posixpath.join(base, folder))):
+                path = posixpath.join(folder, entry.base_name)
+                if entry.type == fs.FileType.Directory:
+                    folders.append(path)
+                else:
+                    files.append({"path": path, "is_folder": False, "modified_at": (entry.mtime_ns or 0) // 1000})
+        unwalked = [{"path": path, "is_folder": True} for path in folders]
+        yield pa.RecordBatch.from_pylist(files + unwalked, _ENTRIES)
 
 
 def _read_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from blotter.functions.values import percent
-from blotter.operators.rolling import DEFAULT_SPAN, daily_counts
-from blotter.plans.reports import REPORT_SCHEMA, THEFT, district_report, in_report_order, of_category
+from blotter.operators.rolling import DEFAULT_SPAN
+from blotter.plans.reports import REPORT_SCHEMA, THEFT, district_counts, district_report, in_report_order
 from blotter.sources.table_sets import TableSet
 from blotter.sources.tables import stream_table
 from blotter.streaming.runner import state_partitions, stream_writer
@@ -33,7 +33,7 @@ def start_rolling_report(
         with cached(counts):
             tables.publish(report=lambda: tables.write_part("report", district_report(counts)))
 
-    counts = daily_counts(of_category(incidents, category), "occurrence_date", "district")
+    counts = district_counts(incidents, category)
     with state_partitions(incidents.sparkSession, _REPORT_STATE_PARTITIONS):
         return stream_writer(counts, folder, interval).outputMode("complete").foreachBatch(replace_report).start()
 

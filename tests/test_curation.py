@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from blotter.operators.dedupe import require_unique_key
 from blotter.plans import curation
 from blotter.sources.catalog import Database
 from tests.helpers import assert_same_rows, rows_of
@@ -50,6 +51,7 @@ def test_a_reload_replaces_the_rows_and_keeps_the_definition(spark, table, loade
     assert database.table("incidents").count() == 3
     curation.reload_curated(table("incident_rows", RAW[1:2]), database)
     assert rows_of(spark.sql(f"SELECT id, district FROM {database.name}.incidents")) == [(1, "009")]
+    assert len(database.superseded_folders()) == 2
     assert ("steward", "records office") in rows_of(spark.sql(f"SHOW TBLPROPERTIES {database.name}.incidents"))
 
 
@@ -64,6 +66,20 @@ def test_a_run_that_fails_late_leaves_the_old_table(table, loaded):
     assert (1, "008") in rows_of(database.table("incidents").select("id", "district"))
 
 
+@pytest.mark.parametrize("ids", [[1, 2, 1], [1, None]])
+def test_a_repeated_or_missing_key_is_an_error(table, ids):
+    with pytest.raises(ValueError, match="unique and not null"):
+        require_unique_key(table("incidents", [{"id": key} for key in ids]), "id")
+
+
+def test_a_managed_table_of_another_shape_is_not_dropped(spark):
+    database = Database.scratch(spark)
+    spark.range(3).write.saveAsTable(f"{database.name}.theirs")
+    with pytest.raises(ValueError, match="would delete its files"):
+        database.replace_table("theirs", spark.sql("SELECT 'text' AS other"))
+    assert database.table("theirs").count() == 3
+
+
 def test_tables_are_found_again_by_a_catalog_that_never_saw_them(spark, loaded):
     database, _ = loaded
     assert Database(spark, f"{database.name}_again", database.location).table("incidents").count() == 3

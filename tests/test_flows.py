@@ -1,4 +1,4 @@
-"""The two whole flows and the command line. Source address and messages are made up for the tests."""
+"""The whole flows and the command line. Source address and messages are made up for the tests."""
 
 import json
 
@@ -86,6 +86,13 @@ def test_the_command_line(spark, data_dir, tmp_path, monkeypatch, capsys):
     cli.main(["mail", "--root", write_tree(tmp_path / "mail", MAIL), "--output", str(tmp_path / "out")])
     assert json.loads(capsys.readouterr().out)["chunk_rows"] == 1
 
+    extract = b"longitude,id,date,latitude\n2,1,2024-01-02T03:04:05,1\n3,1,,1\n3,2,,\n3,x,,\n"
+    folder = write_tree(tmp_path / "extracts", {"a.csv": extract})
+    cli.main(["extracts", "--folder", folder, "--output", str(tmp_path / "loaded"), "--database", "cli_test"])
+    assert json.loads(capsys.readouterr().out)["malformed"] == 1
+    typed = spark.sql("SELECT id, string(occurrence_date), longitude FROM cli_test.incidents")
+    assert rows_of(typed) == [(1, "2024-01-02 03:04:05", 2)]
+
     cli.main(["query", "reporting_gaps", "--tables", data_dir, "--output", str(tmp_path / "gaps")])
     check_result("reporting_gaps", spark.read.parquet(str(tmp_path / "gaps")), data_dir)
 

@@ -1,6 +1,6 @@
 """Reading a real directory tree. The messages are made up for the tests."""
 
-from blotter.sources.maildir import land_new_files, list_files, read_files, read_maildir
+from blotter.sources.maildir import ENTRIES_PER_WALK, land_new_files, list_files, read_files, read_maildir
 from tests.helpers import assert_same_rows, write_tree
 
 FILES = {
@@ -17,6 +17,11 @@ def test_no_file_is_missed_whatever_its_name(spark, tmp_path):
     assert_same_rows(read_maildir(spark, root).select("path", "content"), FILES.items())
 
 
+def test_a_tree_too_large_for_one_walk_is_shared_out(spark, tmp_path):
+    files = {f"{box}/inbox/{n}/message": b"" for box in ("ann", "bo") for n in range(ENTRIES_PER_WALK + 1)}
+    assert_same_rows(list_files(spark, write_tree(tmp_path, files)).select("path"), zip(files))
+
+
 def test_a_file_that_cannot_be_read_gives_null(spark, tmp_path):
     listing = list_files(spark, write_tree(tmp_path / "listed", {"a": b"1", "b": b"2"}))
     root_without_b = write_tree(tmp_path / "later", {"a": b"1"})

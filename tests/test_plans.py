@@ -19,10 +19,18 @@ def plan_of(spark, data_dir, settings):
     return lambda name: physical_plan(find_queries()[name](spark, data_dir))
 
 
-def test_the_report_pushes_category_and_look_back_into_a_narrow_scan(plan_of):
+def test_the_report_pushes_its_category_into_a_narrow_scan(plan_of):
     plan = plan_of("theft_rolling_report")
-    assert "EqualTo(primary_type,THEFT)" in plan and "GreaterThanOrEqual(occurrence_date,ScalarSubquery" in plan
-    assert not re.search("latitude|case_number|Python|Join", plan)
+    assert "EqualTo(primary_type,THEFT)" in plan and not re.search("latitude|case_number|Python|Join", plan)
+
+
+@pytest.mark.parametrize(
+    "name", ["theft_rolling_report", "top_districts_per_type", "rolling_calendar_history", "theft_spike_days"]
+)
+def test_the_days_of_a_report_come_from_its_counts_and_not_from_a_second_scan(spark, data_dir, name):
+    report = find_queries()[name](spark, data_dir)
+    report.collect()
+    assert "ReusedExchange [_groupingexpression" in physical_plan(report)
 
 
 def test_a_search_is_pushed_down_whole(plan_of):
@@ -38,7 +46,7 @@ def test_curation_parses_once_and_thins_repeats_before_its_only_shuffle(spark, d
 
 def test_mail_is_parsed_and_cleaned_once_without_python_or_a_shuffle(spark, data_dir):
     plan = physical_plan(screen_files(read_table(spark, data_dir, "mail_files")).where("reason IS NULL"))
-    assert plan.count("Sincerely") == 1 and not re.search("Exchange|Python|Arrow", plan)
+    assert plan.count("intended recipient") == 1 and not re.search("Exchange|Python|Arrow", plan)
 
 
 @pytest.mark.parametrize("name", ["chunk_documents", "mailbox_yield", "chunk_setting_costs", "approx_token_quantiles"])

@@ -39,7 +39,7 @@ def test_the_report_runs_over_observed_days_and_comes_in_order(spark, tmp_path):
 
 def test_districts_are_ranked_on_the_reported_days_and_tie_as_text(table):
     rows = table("incidents", SPARSE + incidents(("03-31", "10", "THEFT", 3), ("02-25", "0", "THEFT", 8)))
-    series = reports.busiest_district_series(reports.recent_district_counts(rows, "THEFT"))
+    series = reports.busiest_district_series(reports.district_counts(rows, "THEFT"))
     ranks = set(rows_of(series.select("district_rank", "district", "district_total")))
     assert ranks == {(1, "10", 3), (2, "2", 3), (3, "1", 1), (4, "0", 0)}
 
@@ -49,5 +49,5 @@ def test_another_span_widens_the_frame_and_halves_go_up(table):
         "incidents", incidents(("01-01", "1", "X", 1), *((f"01-0{day}", "2", "X", day) for day in range(1, 9)))
     )
     span = rolling.ReportSpan(report_days=1, frame_days=8)
-    report = reports.district_report(reports.recent_district_counts(rows, "X", span), span)
+    report = reports.district_report(reports.district_counts(rows, "X"), span)
     assert sorted(rows_of(report.drop("crime_date"))) == [("1", 0, 0.13), ("2", 8, 4.5)]
