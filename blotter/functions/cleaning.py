@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -44,6 +45,8 @@ def _any_of(phrases: Sequence[str]) -> str:
     Unicode case folding is slow, so plain character classes first rule out most positions by the
     phrases' opening letters, and a look-behind then tells which phrase to go on with.
     """
+    if not phrases:
+        return "(?!)"
     openings = [phrase[:2].lower() for phrase in phrases]
     if not all(len(opening) == 2 and opening.isascii() and opening.isalpha() for opening in openings):
         return f"(?iu:{'|'.join(map(re.escape, phrases))})"
@@ -54,7 +57,7 @@ def _any_of(phrases: Sequence[str]) -> str:
 
 def cut_at(text: Column, *phrases: str) -> Column:
     """The text before the earliest of the phrases."""
-    return F.regexp_replace(text, f"{_any_of(phrases)}(?s:.*)", "") if phrases else text
+    return F.regexp_replace(text, f"{_any_of(phrases)}(?s:.*)", "")
 
 
 def strip_quoted_headers(text: Column) -> Column:
@@ -66,9 +69,8 @@ def strip_quoted_headers(text: Column) -> Column:
 
 def cut_disclaimer(text: Column, phrases: Sequence[str] = DISCLAIMERS) -> Column:
     """Cut at each phrase in turn. A phrase that is wrapped over two lines is not found."""
-    for phrase in phrases:
-        text = cut_at(text, phrase)
-    return text
+    # Most texts have no footer, which one search tells in place of one per phrase.
+    return F.when(text.rlike(_any_of(phrases)), reduce(cut_at, phrases, text)).otherwise(text)
 
 
 def cut_signature_tail(text: Column) -> Column:

@@ -39,6 +39,15 @@ def as_own_step(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("inline(array(struct(*)))")
 
 
+def unpack(rows: DataFrame, array: str, names: Iterable[str]) -> DataFrame:
+    """Replace an array column by a named column for each element.
+
+    Many similar columns are best computed as one array, which keeps the generated code small.
+    """
+    others = [quoted(name) for name in rows.columns if name != array]
+    return rows.selectExpr(*others, *(f"{array}[{place}] AS {quoted(name)}" for place, name in enumerate(names)))
+
+
 def discover_names(names: DataFrame, first: Sequence[str] = ()) -> list[str]:
     """``first``, then the other distinct values of a one-column table, to be used as column names."""
     found = {row[0] for row in names.distinct().limit(MAX_DISCOVERED_COLUMNS + 1).collect()}

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from blotter.functions.geo import make_point, round_coordinate, valid_coordinates
 from blotter.functions.values import is_missing, normalize_code, null_if_missing, to_number, to_time
 from blotter.operators.columns import with_columns_once
-from blotter.operators.dedupe import first_per_key
 from blotter.sources.tables import INCIDENT_VALUES
 
 RAW_VALUES = ("case_number", "date", "primary_type", "district", "latitude", "longitude")
@@ -67,7 +66,9 @@ def type_incidents(raw: DataFrame) -> DataFrame:
 
 def first_valid(typed: DataFrame, order: Sequence[str] = EXTRACT_ORDER) -> DataFrame:
     """The first valid row of each id. Validity comes first, so a bad row never hides a good repeat."""
-    return first_per_key(typed.where(F.isnull("reason")), ["id"], order)
+    values = F.struct(*(name for name in typed.columns if name not in ("id", "reason", "record_fault")))
+    firsts = typed.where(F.isnull("reason")).groupBy("id").agg(F.min_by(values, F.struct(*order)).alias("first"))
+    return firsts.select("id", "first.*")
 
 
 def curate(raw: DataFrame, order: Sequence[str] = EXTRACT_ORDER) -> DataFrame:

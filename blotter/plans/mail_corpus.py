@@ -38,6 +38,14 @@ def message_chunks(
     return chunk_tokens(mail.accepted_messages(screened), "cleaned_body", windows, vocabulary).select(*CHUNK_COLUMNS)
 
 
+def chunks_and_skips(files: DataFrame, windows: Windows, vocabulary: Vocabulary) -> DataFrame:
+    """The chunks of the accepted messages and a row with a ``reason`` for each other file, from one pass."""
+    # A skipped file has no text, which gives exactly one empty chunk.
+    text = F.when(F.isnull("reason"), F.col("cleaned_body"))
+    chunks = chunk_tokens(screen_files(files).withColumn("cleaned_body", text), "cleaned_body", windows, vocabulary)
+    return chunks.select(*CHUNK_COLUMNS, "n_bytes", "reason")
+
+
 @dataclass(frozen=True)
 class MailExports:
     """The outputs under one folder: the CSV folders ``basic`` and ``chunks`` and the Parquet table ``skipped``."""
@@ -166,8 +174,7 @@ def mail_basic_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Date, sender, recipients and single-line body of every message, also exported as CSV."""
     exports = _scratch_exports(spark)
     parsed = store(mail.parse_messages(_files(spark, data_dir)), f"{exports.folder}/messages")
-    exports.write_skipped(parsed)
-    exports.write_basic(parsed)
+    side_by_side(spark, skipped=lambda: exports.write_skipped(parsed), basic=lambda: exports.write_basic(parsed))
     return mail.basic_messages(parsed)
 
 
@@ -184,10 +191,9 @@ def mail_chunk_corpus(
 ) -> DataFrame:
     """Overlapping token windows of every cleaned message, ready as model input, also exported as CSV."""
     exports = _scratch_exports(spark)
-    screened = store(screen_files(_files(spark, data_dir)).drop("payload"), f"{exports.folder}/messages")
-    exports.write_skipped(screened)
-    chunks = store(message_chunks(screened, windows, vocabulary), f"{exports.folder}/chunk_table")
-    exports.write_chunks(chunks)
+    rows = store(chunks_and_skips(_files(spark, data_dir), windows, vocabulary), f"{exports.folder}/chunk_table")
+    chunks = rows.where(F.isnull("reason")).select(*CHUNK_COLUMNS)
+    side_by_side(spark, skipped=lambda: exports.write_skipped(rows), chunks=lambda: exports.write_chunks(chunks))
     return chunks
 
 

@@ -106,8 +106,8 @@ def block_rolling_report(spark: SparkSession, data_dir: str, category: str = THE
     # Rows of other categories still compete for being an id's first, but carry no block through the shuffle.
     block = F.when(F.col("primary_type") == category, block_key(F.col("block")))
     typed = type_incidents(read_table(spark, data_dir, "incident_rows")).withColumn("block_key", block)
-    kept = first_valid(typed).where("block_key IS NOT NULL AND occurrence_date IS NOT NULL")
-    events = materialize(kept.select(F.to_date("occurrence_date").alias("date"), "block_key"), "block_events")
+    kept = first_valid(typed.selectExpr("id", "src_order", "reason", "to_date(occurrence_date) AS date", "block_key"))
+    events = materialize(kept.select("date", "block_key").dropna(), "block_events")
     recent = rolling.trailing_days(events, "date", DEFAULT_SPAN.lookback_days)
     counts = rolling.daily_counts(recent, "date", "block_key")
     return rolling.rolling_report(counts, "block_key").selectExpr(*_report_columns("block_key"))

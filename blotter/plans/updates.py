@@ -26,9 +26,9 @@ _SCHEMAS = {
 class IncidentStore:
     """A stored incident table with one row per id, its quarantine and, if wanted, its daily counts.
 
-    A merge writes only the rows and counts that it changes, and all tables change in one step, so
-    one that is stopped leaves the old state and can simply be run again. ``last_change`` tells
-    whether a row was ``loaded``, ``inserted``, ``updated`` or ``backfilled``.
+    A merge writes only the rows that it changes and moves their counts by one. All tables change in
+    one step, so a merge that is stopped leaves the old state and can simply be run again.
+    ``last_change`` tells whether a row was ``loaded``, ``inserted``, ``updated`` or ``backfilled``.
     """
 
     def __init__(self, spark: SparkSession, folder: str, keep_counts: bool = False):
@@ -64,15 +64,11 @@ class IncidentStore:
         stored = self._incidents.lookup(versions.accepted_rows(feed))
         newer = versions.newer_versions(stored, versions.latest_versions(feed))
         faulty = feed.withColumn("reason", versions.feed_fault()).where(F.isnotnull("reason"))
+        writes = {"quarantine": lambda: self.tables.write_part("quarantine", faulty, load_id)}
         if self._keep_counts:
             newer = materialize(newer, "newer_versions")
-        writes = {
-            "incidents": lambda: self._incidents.write_changes(versions.merged_rows(newer)),
-            "quarantine": lambda: self.tables.write_part("quarantine", faulty, load_id),
-        }
-        if self._keep_counts:
             writes["daily_counts"] = lambda: self._adjusted_counts(versions.count_changes(newer))
-        self.tables.publish(**writes)
+        self.tables.publish(incidents=lambda: self._incidents.write_changes(versions.merged_rows(newer)), **writes)
 
     def backfill(self) -> None:
         """Give points to the rows that lack one. If there are none, nothing is written."""

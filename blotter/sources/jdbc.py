@@ -3,6 +3,7 @@
 Spark commits each partition on its own, and a retried task inserts its rows again. So executors
 fill a staging table, and the target changes in one transaction inside the database, only after
 the row count has been checked. Times cross as text, out of reach of any JVM's time zone.
+The database's JDBC jar must be on the application's class path, as Spark's JDBC guide describes.
 """
 
 from __future__ import annotations
@@ -31,7 +32,6 @@ class Dialect:
     time_as_text: str = "CAST({0} AS VARCHAR(30))"
     text_as_time: str = "CAST({0} AS TIMESTAMP)"
     units_per_character: int = 1
-    parallel_inserts: bool = True
 
 
 _DIALECTS = {
@@ -47,7 +47,6 @@ _DIALECTS = {
         time_as_text="CHAR(DATE({0})) || ' ' || TRIM(CHAR(HOUR({0}))) || SUBSTR(CAST({0} AS VARCHAR(30)), 14)",
         text_as_time="TIMESTAMP({0})",
         units_per_character=2,
-        parallel_inserts=False,
     ),
 }
 
@@ -102,11 +101,10 @@ def read_query(spark: SparkSession, connection: Connection, sql: str, split_on:
 
 def replace_table(rows: DataFrame, connection: Connection, table: str) -> None:
     """Replace a table, definition included, with the column types that Spark chooses."""
-    writers = connection.max_connections if connection.dialect.parallel_inserts else 1
     (
         rows.write.format("jdbc")
         .options(**connection.properties, url=connection.url, dbtable=connection.quoted(table))
-        .options(batchsize=BATCH_ROWS, numPartitions=writers)
+        .options(batchsize=BATCH_ROWS, numPartitions=connection.max_connections)
         .save(mode="overwrite")
     )
 

@@ -19,6 +19,7 @@ from blotter.sources.table_sets import Parts, TableSet, touched_parts
 
 DEFAULT_RECENT_BYTES = 1 << 30
 _RECENT = "recent"
+_MAX_FILES_PER_TASK = 32
 
 # The layout of stored tables. They must be reloaded if it is changed.
 _IDS_PER_RUN = 1 << 20
@@ -46,7 +47,10 @@ class KeyedTable:
         return self._read(parts).join(wanted.select("id").distinct(), "id", "left_semi")
 
     def write_all(self, rows: DataFrame) -> Parts:
-        return self.tables.write_parts(self.name, rows, _id_part(), replacing=self.tables.parts(self.name))
+        """Replace all rows. Input that is roughly in id order, as it usually is, is written without a shuffle."""
+        parts_per_task = rows.groupBy(F.spark_partition_id()).agg(F.size(F.collect_set(_id_part())).alias("n"))
+        scattered = not parts_per_task.where(F.col("n") > _MAX_FILES_PER_TASK).isEmpty()
+        return self.tables.write_parts(self.name, rows, _id_part(), self.tables.parts(self.name), regroup=scattered)
 
     def write_changes(self, changed: DataFrame) -> Parts:
         """Add rows with different ids, each replacing the stored row of its id if there is one."""

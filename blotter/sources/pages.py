@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.operators.columns import quoted, with_columns_once
+from blotter.operators.columns import unpack, with_columns_once
 from blotter.operators.skew import KeyOrder, Running
 from blotter.workspace import materialize
 
@@ -59,11 +59,9 @@ def page_records(pages: DataFrame) -> DataFrame:
 
 def with_record_columns(records: DataFrame, names: Mapping[str, str]) -> DataFrame:
     """Replace ``record`` by a column for each key, under the given name. Absent and empty values are null."""
-    # One loop over the keys: a lookup per column would generate a method too large for the JVM to compile.
-    values = F.transform(F.lit(list(names)), lambda key: F.nullif(F.col("record")[key], F.lit("")))
-    others = [name for name in records.columns if name != "record"]
-    columns = (f"record[{place}] AS {quoted(name)}" for place, name in enumerate(names.values()))
-    return records.withColumn("record", values).selectExpr(*others, *columns)
+    values = F.transform(F.lit(list(names)), lambda key: F.col("record")[key])
+    present = F.transform(values, lambda value: F.when(value != "", value))
+    return unpack(records.withColumn("record", present), "record", names.values())
 
 
 def fetch_progress(responses: DataFrame) -> DataFrame:

@@ -58,7 +58,7 @@ class TableSet:
         """Write ``rows`` divided by the integer ``part``, in place of the parts named in ``replacing``.
 
         Regrouping keeps every task from writing a small file to every part, and splits large parts.
-        Rows that come straight from ``read`` don't need that shuffle.
+        Rows that are grouped already, like those from ``read``, don't need that shuffle.
         """
         folder = f"{table}/{unique_name('write')}"
         path = f"{self._folder}/{folder}"

@@ -20,8 +20,7 @@ from blotter.streaming.runner import stream_writer
 from blotter.workspace import scratch_folder
 
 
-def curated_tables(spark: SparkSession, folder: str) -> TableSet:
-    """The tables of ``start_curation``: ``incidents`` and ``quarantine``."""
+def _curated_tables(spark: SparkSession, folder: str) -> TableSet:
     schemas = {
         "incidents": f"{SCHEMAS['incidents']}, src_order bigint",
         "quarantine": f"{SCHEMAS['incident_rows']}, reason string",
@@ -31,7 +30,7 @@ def curated_tables(spark: SparkSession, folder: str) -> TableSet:
 
 def start_curation(raw: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
     """Keep the valid raw row with the lowest ``src_order`` of each id, whenever it arrives."""
-    tables = curated_tables(raw.sparkSession, folder)
+    tables = _curated_tables(raw.sparkSession, folder)
     incidents = KeyedTable(tables, "incidents")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
@@ -48,6 +47,14 @@ def start_curation(raw: DataFrame, folder: str, interval: str | None = None) ->
     return stream_writer(raw, folder, interval).foreachBatch(merge).start()
 
 
+def read_curated(spark: SparkSession, folder: str) -> DataFrame:
+    return KeyedTable(_curated_tables(spark, folder), "incidents").read()
+
+
+def read_invalid_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return _curated_tables(spark, folder).read("quarantine")
+
+
 def start_feed_merge(
     feed: DataFrame, folder: str, interval: str | None = None, keep_counts: bool = False
 ) -> StreamingQuery:
@@ -64,7 +71,7 @@ def stream_curate_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed incident table after validating and de-duplicating the raw rows as a stream."""
     folder = scratch_folder(spark, "curated")
     start_curation(stream_table(spark, data_dir, "incident_rows"), folder).awaitTermination()
-    return with_wkt(curated_tables(spark, folder).read("incidents"))
+    return with_wkt(read_curated(spark, folder))
 
 
 def stream_latest_incidents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from blotter.functions.tokens import DEFAULT_VOCABULARY, DEFAULT_WINDOWS, Vocabulary, Windows
-from blotter.operators.chunking import chunk_tokens
 from blotter.plans.ingest import CORE_FIELDS
-from blotter.plans.mail_corpus import CHUNK_COLUMNS, CHUNK_SCHEMA, screen_files
+from blotter.plans.mail_corpus import CHUNK_SCHEMA, chunks_and_skips
 from blotter.sources import pages
 from blotter.sources.files import SharedPath
 from blotter.sources.tables import empty_table, read_text_table
@@ -77,10 +76,7 @@ def start_chunk_landing(
     vocabulary: Vocabulary = DEFAULT_VOCABULARY,
 ) -> StreamingQuery:
     """Append the chunks of each arriving mail file to ``CHUNKS``, or the file as a reject with its reason."""
-    # A skipped file passes through as one empty chunk, which becomes its row among the rejects.
-    text = F.when(F.isnull("reason"), F.col("cleaned_body"))
-    chunks = chunk_tokens(screen_files(files).withColumn("cleaned_body", text), "cleaned_body", windows, vocabulary)
-    return CHUNKS.start(chunks.select(*CHUNK_COLUMNS, "n_bytes", "reason"), folder, interval)
+    return CHUNKS.start(chunks_and_skips(files, windows, vocabulary), folder, interval)
 
 
 def stream_api_pages(spark: SparkSession, data_dir: str) -> DataFrame:

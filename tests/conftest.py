@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from blotter.session import build_session
 from blotter.sources.tables import SCHEMAS
-from tests.helpers import make_table, write_tables
+from tests.helpers import TASK_ATTEMPTS, make_table, write_tables
 from tests.odd_tables import odd_tables
 
 # A zone with daylight saving shows up any time that is not kept zone-less.
@@ -22,10 +22,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = build_session(
         "tests",
         {
-            "spark.master": "local[4]",
+            "spark.master": f"local[4, {TASK_ATTEMPTS}]",
             "spark.driver.memory": "3g",
             "spark.driver.extraJavaOptions": f"{QUICK_START} -Duser.timezone={ZONE} -Dderby.system.home={folder}",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": ZONE,
             "spark.sql.warehouse.dir": str(folder / "warehouse"),

@@ -17,6 +17,9 @@ from pyspark.sql.types import StructType
 
 from blotter.sources.tables import SCHEMAS
 
+# Failed tasks are tried again, as they are on a cluster.
+TASK_ATTEMPTS = 2
+
 
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     table = table if isinstance(table, pa.Table) else table.toArrow()

@@ -8,7 +8,7 @@ import requests
 
 from blotter.sources import paged_api, pages
 from blotter.sources.paged_api import PagedSource, download
-from tests.helpers import rows_of
+from tests.helpers import TASK_ATTEMPTS, rows_of
 
 
 def scripted_source(log, n_records, longest_page=5, failures=None, **options) -> PagedSource:
@@ -53,7 +53,7 @@ def test_failures_are_retried_at_the_same_offset_and_logged(spark, tmp_path):
 
 def test_a_lasting_failure_stops_the_download_and_a_restart_keeps_what_landed(spark, tmp_path):
     log, landing = tmp_path / "log", str(tmp_path / "pages")
-    source = scripted_source(log, 17, failures={15: [500] * 3}, max_attempts=3)
+    source = scripted_source(log, 17, failures={15: [500] * 3 * TASK_ATTEMPTS}, max_attempts=3)
     with pytest.raises(Exception, match="No page at offset 15 in 3 attempts"):
         download(spark, source, landing)
     assert ids_of(download(spark, source, landing)) == list(range(17))

@@ -40,13 +40,15 @@ def test_a_search_is_pushed_down_whole(plan_of):
 
 def test_curation_parses_once_and_thins_repeats_before_its_only_shuffle(spark, data_dir):
     plan = physical_plan(curate(read_table(spark, data_dir, "incident_rows")))
-    assert plan.count("Exchange") == 1 and re.search(r"(?s)Exchange.*WindowGroupLimit[^\n]*Partial", plan)
+    assert plan.count("Exchange") == 1 and re.search(r"(?s)Exchange.*partial_min_by", plan)
     assert plan.count("RLIKE(latitude") == 1 and not re.search("description|Python", plan)
 
 
 def test_mail_is_parsed_and_cleaned_once_without_python_or_a_shuffle(spark, data_dir):
-    plan = physical_plan(screen_files(read_table(spark, data_dir, "mail_files")).where("reason IS NULL"))
-    assert plan.count("intended recipient") == 1 and not re.search("Exchange|Python|Arrow", plan)
+    screened = screen_files(read_table(spark, data_dir, "mail_files"))
+    plan = physical_plan(screened.where("reason IS NULL"))
+    assert plan.count("regexp_replace(") == physical_plan(screened).count("regexp_replace(")
+    assert plan.count("reverse(regexp_replace(reverse(") == 1 and not re.search("Exchange|Python|Arrow", plan)
 
 
 @pytest.mark.parametrize("name", ["chunk_documents", "mailbox_yield", "chunk_setting_costs", "approx_token_quantiles"])

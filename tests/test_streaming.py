@@ -12,6 +12,7 @@ from blotter.plans.updates import IncidentStore
 from blotter.sources.tables import INCIDENT_VALUES, stream_table
 from blotter.streaming import incidents, landing, monitors
 from tests.checks import check_result
+from tests.helpers import make_table, rows_of
 
 STREAMS = {
     "stream_api_pages": ("api_pages", landing.start_record_landing, landing.RECORDS.accepted),
@@ -19,7 +20,7 @@ STREAMS = {
     "stream_curate_incidents": (
         "incident_rows",
         incidents.start_curation,
-        lambda spark, folder: with_wkt(incidents.curated_tables(spark, folder).read("incidents")),
+        lambda spark, folder: with_wkt(incidents.read_curated(spark, folder)),
     ),
     "stream_latest_incidents": (
         "incident_feed",
@@ -39,7 +40,8 @@ STREAMS = {
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_batches_order_restarts_and_replays_do_not_matter(spark, odd_dir, tmp_path, name):
+def test_batches_order_restarts_and_replays_do_not_matter(spark, odd_dir, tmp_path, settings, name):
+    settings({"spark.blotter.recentBytes": 0})
     source, start, read_result = STREAMS[name]
     rows = pq.read_table(f"{odd_dir}/{source}.parquet")
     order = Random(0).sample(range(len(rows)), len(rows))
@@ -67,3 +69,19 @@ def test_rejected_responses_keep_their_body_and_a_reason(spark, odd_dir, tmp_pat
     rejected = landing.RECORDS.rejected(spark, str(tmp_path)).collect()
     reasons = {(None, "no_answer"), (429, "throttled"), (500, "http_error"), (200, "bad_body")}
     assert {(row.status, row.reason) for row in rejected} == reasons and "<html>" in {row.body for row in rejected}
+
+
+def test_a_running_stream_publishes_after_every_batch(spark, tmp_path):
+    inbox, folder = tmp_path / "incident_rows.parquet", str(tmp_path / "job")
+    inbox.mkdir()
+    query = incidents.start_curation(stream_table(spark, str(tmp_path), "incident_rows"), folder, interval="1 second")
+    try:
+        for src_order, latitude, kept in ((1, "bad", []), (5, "1", [(5,)]), (9, "1", [(5,)]), (3, "1", [(3,)])):
+            row = {"src_order": src_order, "id": 1, "latitude": latitude, "longitude": "1"}
+            pq.write_table(make_table("incident_rows", [row]), tmp_path / f"{src_order}.parquet")
+            (inbox / f"{src_order}.parquet").hardlink_to(tmp_path / f"{src_order}.parquet")
+            query.processAllAvailable()
+            assert rows_of(incidents.read_curated(spark, folder).select("src_order")) == kept
+    finally:
+        query.stop()
+    assert rows_of(incidents.read_invalid_rows(spark, folder).select("src_order", "reason")) == [(1, "bad_coordinate")]
