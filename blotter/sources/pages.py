@@ -18,25 +18,25 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "end of the response body"
 
 
-def _with_records(responses: DataFrame, value_type: str) -> DataFrame:
+def _with_records(responses: DataFrame) -> DataFrame:
     # Left to itself, from_json takes a lone object for an array and ignores what follows the array.
     # Parsing the body as the first of two elements rejects both.
     wrapped = F.concat(F.lit("["), F.when(F.col("status") == OK, F.col("body")), F.lit(f',[{{"{_END_MARK}":0}}]]'))
     is_page = f"""size(_pair) = 2 AND get(get(_pair, 1), 0)['{_END_MARK}'] IS NOT NULL
         AND forall(_pair[0], record -> record IS NOT NULL)"""
     return (
-        responses.withColumn("_pair", F.from_json(wrapped, f"array<array<map<string,{value_type}>>>", _STRICT_JSON))
+        responses.withColumn("_pair", F.from_json(wrapped, "array<array<map<string,string>>>", _STRICT_JSON))
         .withColumn("records", F.expr(f"if({is_page}, _pair[0], NULL)"))
         .drop("_pair")
     )
 
 
-def parse_pages(responses: DataFrame, value_type: str = "string") -> DataFrame:
+def parse_pages(responses: DataFrame) -> DataFrame:
     """Add ``records``, an array of maps; null unless the status is 200 and the body one array of objects.
 
-    As strings, values of other JSON kinds are given as their JSON text; ``variant`` keeps the kinds.
+    Values that are not strings are given as their JSON text.
     """
-    return with_columns_once(_with_records(responses, value_type), records=F.col("records"))
+    return with_columns_once(_with_records(responses), records=F.col("records"))
 
 
 def page_fault() -> Column:
@@ -69,7 +69,7 @@ def fetch_progress(responses: DataFrame) -> DataFrame:
 
     Pages are treated as ranges of offsets, so no record is exploded. The responses may be parsed already.
     """
-    parsed = responses if "records" in responses.columns else _with_records(responses, "string")
+    parsed = responses if "records" in responses.columns else _with_records(responses)
     pages = parsed.selectExpr("fetch_id", "response_id", "status", "page_offset", "array_size(records) AS n")
     # At one offset longer pages come first, so an empty one sees all that was delivered there.
     by_offset = KeyOrder(["fetch_id"], ["page_offset", F.negative("n"), "response_id"])
@@ -102,20 +102,20 @@ def fetch_progress(responses: DataFrame) -> DataFrame:
 
 def field_census(responses: DataFrame) -> DataFrame:
     """Per top-level key, how many records hold a value of each JSON kind and how many lack the key."""
+    # Every string, keys included, gets an "s" put in front. Then a parsed value's first character tells its kind.
+    tagged = responses.withColumn("body", F.regexp_replace("body", r'(?s)"((?:[^"\\]+|\\.)*+"?)', '"s$1'))
     kinds = {
-        "n_string": "kind = 'STRING'",
-        "n_number": "kind IN ('BIGINT', 'DOUBLE') OR kind LIKE 'DECIMAL%'",
-        "n_boolean": "kind = 'BOOLEAN'",
-        "n_nested": "kind LIKE 'OBJECT%' OR kind LIKE 'ARRAY%'",
-        "n_null": "kind = 'VOID' OR kind IS NULL",
+        "n_string": "initial = 's'",
+        "n_number": "initial = '-' OR initial BETWEEN '0' AND '9'",
+        "n_boolean": "initial IN ('t', 'f')",
+        "n_nested": "initial IN ('{', '[')",
+        "n_null": "initial IS NULL",
     }
-    # A key that an object repeats counts once. The entry without a key counts the records themselves.
-    entries = """if(size(array_distinct(map_keys(record))) = size(record), map_entries(record),
-        transform(array_distinct(map_keys(record)), key -> struct(key, record[key] AS value)))"""
+    # A key that an object repeats counts once. The null key that is added counts the records themselves.
     fields = (
-        page_records(parse_pages(responses, "variant"))
-        .selectExpr(f"inline(array_append({entries}, NULL))")
-        .selectExpr("key AS field_name", "schema_of_variant(value) AS kind")
+        page_records(parse_pages(tagged))
+        .selectExpr("record", "explode(array_append(array_distinct(map_keys(record)), NULL)) AS key")
+        .selectExpr("substring(key, 2) AS field_name", "left(record[key], 1) AS initial")
         .groupBy("field_name")
         .agg(*(F.expr(f"count_if({test}) AS {name}") for name, test in kinds.items()), F.count("*").alias("n"))
     )

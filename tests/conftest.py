@@ -13,7 +13,7 @@ from tests.odd_tables import odd_tables
 
 # A zone with daylight saving shows up any time that is not kept zone-less.
 ZONE = "America/New_York"
-QUICK_START = "-XX:+ExitOnOutOfMemoryError -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+QUICK_START = "-XX:+ExitOnOutOfMemoryError -XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
 
 @pytest.fixture(scope="session")
@@ -25,6 +25,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.master": f"local[4, {TASK_ATTEMPTS}]",
             "spark.driver.memory": "3g",
             "spark.driver.extraJavaOptions": f"{QUICK_START} -Duser.timezone={ZONE} -Dderby.system.home={folder}",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": ZONE,
             "spark.sql.warehouse.dir": str(folder / "warehouse"),

@@ -1,5 +1,8 @@
+import csv
+import io
 from datetime import datetime
 from itertools import product
+from random import Random
 
 import pyarrow as pa
 import pytest
@@ -8,7 +11,7 @@ from blotter.operators.inference import with_inferred_types
 from blotter.plans.ingest import load_extracts, write_snapshot
 from blotter.sources.catalog import Database
 from blotter.sources.csv_folders import export_csv, read_csv
-from blotter.sources.extracts import read_extracts
+from blotter.sources.extracts import read_extracts, split_records
 from tests.helpers import assert_same_rows, rows_of
 
 
@@ -83,3 +86,16 @@ def test_a_snapshot_holds_every_key_and_reports_what_went_wrong(spark, table, tm
 def test_without_records_no_snapshot_is_written(table, tmp_path):
     assert write_snapshot(table("api_pages", [response(1, 0, 200, "[]")]), str(tmp_path)) == []
     assert not (tmp_path / "snapshot").exists()
+
+
+def test_extracts_are_split_as_the_csv_module_splits_them(table):
+    random = Random(0)
+    pieces = ["a", ",", '"', '"', "\n", "\r\n", "\\", " "]
+    contents = {"".join(random.choices(pieces, k=random.randrange(12))) for _ in range(5000)}
+    records = split_records(table("incident_files", ({"path": content, "content": content} for content in contents)))
+    expected = [
+        (content, number, fields)
+        for content in contents
+        for number, fields in enumerate(filter(None, csv.reader(io.StringIO(content, newline=""))))
+    ]
+    assert_same_rows(records.select("path", "record_no", "fields"), expected)
