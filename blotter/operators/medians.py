@@ -11,19 +11,19 @@ from blotter.operators.skew import SLICE, in_slices, split_heavy_keys
 from blotter.workspace import materialize
 
 
-def exact_medians(rows: DataFrame, keys: Sequence[str], values: Sequence[str], row_id: str) -> DataFrame:
+def exact_medians(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     """Per key ``n_values`` and the median of each of the ``values`` columns. None of them may hold nulls.
 
     Spark's ``median`` holds all of a group's values in one task's memory, so it only gets the
-    ordinary groups. Heavy ones are sorted across the cluster, with ``row_id`` dividing runs of equal
-    values, and only the slices that hold the middle are looked at again.
+    ordinary groups. Heavy ones are sorted across the cluster, and only the slices that hold the
+    middle are looked at again.
     """
     light, heavy = split_heavy_keys(rows, keys)
     medians = light.groupBy(*keys).agg(F.count("*").alias("n_values"), *(F.median(name).alias(name) for name in values))
     if heavy is None:
         return medians
     series = [*keys, "_name"]
-    sliced = in_slices(heavy.unpivot([*keys, row_id], list(values), "_name", "_value"), series, ["_value", row_id])
+    sliced = in_slices(heavy.unpivot(list(keys), list(values), "_name", "_value"), series, ["_value"])
     picked = _medians_of_slices(sliced, series, "_value")
     return medians.unionByName(picked.groupBy(*keys, "n_values").pivot("_name", list(values)).max("median"))
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from blotter.functions.geo import EARTH_RADIUS_M
 from blotter.operators.dedupe import first_per_key
 from blotter.operators.proximity import cube, cubes_within, with_position
-from blotter.operators.skew import SLICE, in_slices, split_heavy_keys
+from blotter.operators.skew import SLICE, in_slices, rows_per_slice, split_heavy_keys
 from blotter.session import ship_package
 from blotter.workspace import materialize
 
@@ -75,7 +75,7 @@ def _search_slices(heavy: DataFrame, search: Callable[..., DataFrame]) -> Iterat
     reach = 1
     while not asking.isEmpty():
         asked = asking.withColumn("step", F.explode(F.expr(f"sequence(step, step + {reach - 1})")))
-        replies = search(asked.unionByName(offered), "tile", "step")
+        replies = search(_in_lanes(asked, offered), "tile", "step", "lane")
         best = replies if reach == 1 else first_per_key(replies, ["id"], [F.desc("settled"), "step"])
         best = materialize(best, "near_repeats")
         yield best.where("settled")
@@ -83,10 +83,21 @@ def _search_slices(heavy: DataFrame, search: Callable[..., DataFrame]) -> Iterat
         reach *= 8
 
 
+def _in_lanes(asked: DataFrame, offered: DataFrame) -> DataFrame:
+    """Both sides with a ``lane``. A slice that very many events ask is copied, and they share the copies."""
+    n_lanes = F.ceil(F.count("*") / rows_per_slice(asked)).alias("n_lanes")
+    demand = materialize(asked.groupBy("tile", "step").agg(n_lanes), "demand")
+    asked = asked.join(demand, ["tile", "step"]).withColumn("lane", F.expr("pmod(xxhash64(id), n_lanes)"))
+    offered = offered.join(demand, ["tile", "step"]).withColumn("lane", F.expr("explode(sequence(0, n_lanes - 1))"))
+    return asked.unionByName(offered).drop("n_lanes")
+
+
 def _answer(group: pa.Table, max_chord_m: float, horizon_us: int) -> pa.Table:
     """The asking rows of one group with their answers. ``settled`` means that older slices can't matter."""
     asking = group.filter(group["asks"])
-    offered = group.filter(group["offers"]).sort_by([("time", "descending"), ("id", "ascending")])
+    # Of the events at one place and instant only the lowest id can be an answer.
+    offered = group.filter(group["offers"]).group_by(["time", *"xyz"], use_threads=False).aggregate([("id", "min")])
+    offered = offered.sort_by([("time", "descending"), ("id_min", "ascending")])
     asked_age, offered_age = (-rows["time"].cast(pa.int64()).to_numpy() for rows in (asking, offered))
     start = np.searchsorted(offered_age, asked_age, side="right")
     stop = np.searchsorted(offered_age, asked_age + horizon_us, side="right")
@@ -97,7 +108,7 @@ def _answer(group: pa.Table, max_chord_m: float, horizon_us: int) -> pa.Table:
     seconds = np.zeros(len(match), np.int64)
     seconds[found] = (offered_age[match[found]] - asked_age[found]) // 1_000_000
     return (
-        asking.append_column("previous_id", offered["id"].take(pa.array(match, mask=~found)))
+        asking.append_column("previous_id", offered["id_min"].take(pa.array(match, mask=~found)))
         .append_column("seconds_since", pa.array(seconds, mask=~found))
         .append_column("settled", pa.array(found | (stop < len(offered)) | (len(offered) == 0)))
     )

@@ -34,7 +34,7 @@ def best_block_points(block_points: DataFrame) -> DataFrame:
 def block_medians(places: DataFrame) -> DataFrame:
     """Per ``block_key`` the exact median of each coordinate over its ``n_donors`` usable rows."""
     donors = places.where("usable AND block_key IS NOT NULL")
-    return exact_medians(donors, ["block_key"], _AXES, "src_order").withColumnRenamed("n_values", "n_donors")
+    return exact_medians(donors, ["block_key"], _AXES).withColumnRenamed("n_values", "n_donors")
 
 
 def fill_from_blocks(places: DataFrame, points: DataFrame) -> DataFrame:

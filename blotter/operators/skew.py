@@ -38,7 +38,7 @@ def split_heavy_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, D
 
     A key is heavy if a sample puts it above ``spark.blotter.sliceRows`` rows.
     """
-    spark, slice_rows = rows.sparkSession, _slice_rows(rows)
+    spark, slice_rows = rows.sparkSession, rows_per_slice(rows)
     fraction = min(1.0, _SAMPLES_PER_SLICE / slice_rows)
     sampled = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
     heavy_keys = sampled.where(F.col("count") > slice_rows * fraction).select(*keys)
@@ -59,12 +59,14 @@ def in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str
     A slice has at most ``spark.blotter.sliceRows`` rows. The result is written down, because range
     bounds come from a sample and would differ if they had to be computed again.
     """
-    ordered = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
-    number = F.expr(f"monotonically_increasing_id() div {_slice_rows(rows)}")
+    # Range partitioning never separates equal rows, so copies are told apart by the partition they come from.
+    spread = rows.withColumn("_source", F.spark_partition_id()).repartitionByRange(*keys, *order, "_source")
+    ordered = spread.drop("_source").sortWithinPartitions(*keys, *order)
+    number = F.expr(f"monotonically_increasing_id() div {rows_per_slice(rows)}")
     return materialize(ordered.withColumn(SLICE, number), "slices")
 
 
-def _slice_rows(rows: DataFrame) -> int:
+def rows_per_slice(rows: DataFrame) -> int:
     return tuning(rows.sparkSession, "sliceRows", DEFAULT_SLICE_ROWS)
 
 

@@ -12,7 +12,7 @@ from blotter.plans.reports import REPORT_SCHEMA, THEFT, district_counts, distric
 from blotter.sources.table_sets import TableSet
 from blotter.sources.tables import stream_table
 from blotter.streaming.runner import state_partitions, stream_writer
-from blotter.workspace import cached, scratch_folder
+from blotter.workspace import cached, materialize, scratch_folder
 
 _REPORT_STATE_PARTITIONS = 4
 _QUALITY_COUNTS = ("n_deliveries", "n_repeats", "n_missing_coordinates", "n_too_old")
@@ -43,7 +43,7 @@ def read_rolling_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _quality_tables(spark: SparkSession, folder: str) -> TableSet:
-    return TableSet(spark, folder, {"seen": "delivery_id bigint, received_date date", "quality": _QUALITY_SCHEMA})
+    return TableSet(spark, folder, {"seen": "delivery_id bigint", "quality": _QUALITY_SCHEMA})
 
 
 def start_feed_quality(feed: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
@@ -57,21 +57,12 @@ def start_feed_quality(feed: DataFrame, folder: str, interval: str | None = None
             return
         # A repeat keeps the time of its first arrival, so parts that end on an earlier day can't hold it.
         seen = tables.read("seen", [name for name in tables.parts("seen") if name >= str(first_day)])
-        with cached(_mark_new(_deliveries(batch), seen)) as deliveries:
-            added = deliveries.selectExpr(
-                "received_date",
-                "bigint(is_new) AS n_deliveries",
-                "count - bigint(is_new) AS n_repeats",
-                "bigint(is_new AND lacks_coordinates) AS n_missing_coordinates",
-                "bigint(is_new AND too_old) AS n_too_old",
-            )
-            by_day = added.unionByName(tables.read("quality")).groupBy("received_date")
-            totals = by_day.agg(*(F.sum(name).alias(name) for name in _QUALITY_COUNTS))
-            new = deliveries.where("is_new").select("delivery_id", "received_date")
-            tables.publish(
-                quality=lambda: tables.write_part("quality", totals),
-                seen=lambda: tables.write_part("seen", new, part),
-            )
+        deliveries = materialize(_mark_new(_deliveries(batch), seen), "deliveries")
+        totals = _add_to_totals(tables.read("quality"), deliveries)
+        tables.publish(
+            quality=lambda: tables.write_part("quality", totals),
+            seen=lambda: tables.write_part("seen", deliveries.where("is_new").select("delivery_id"), part),
+        )
 
     return stream_writer(feed, folder, interval).foreachBatch(add_batch).start()
 
@@ -91,6 +82,18 @@ def _mark_new(deliveries: DataFrame, seen: DataFrame) -> DataFrame:
     return marked.fillna(True, ["is_new"])
 
 
+def _add_to_totals(totals: DataFrame, deliveries: DataFrame) -> DataFrame:
+    added = deliveries.selectExpr(
+        "received_date",
+        "bigint(is_new) AS n_deliveries",
+        "count - bigint(is_new) AS n_repeats",
+        "bigint(is_new AND lacks_coordinates) AS n_missing_coordinates",
+        "bigint(is_new AND too_old) AS n_too_old",
+    )
+    sums = (F.sum(name).alias(name) for name in _QUALITY_COUNTS)
+    return totals.unionByName(added).groupBy("received_date").agg(*sums)
+
+
 def read_feed_quality(spark: SparkSession, folder: str) -> DataFrame:
     share = percent(F.col("n_missing_coordinates"), F.col("n_deliveries")).alias("missing_pct")
     quality = _quality_tables(spark, folder).read("quality")

@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from blotter.operators import near_repeats
 from blotter.operators.components import connected_components
 from blotter.operators.ranking import first_rows
 from blotter.operators.sampling import stratified_sample
@@ -14,7 +15,7 @@ from blotter.operators.skew import SLICE, in_slices, join_lookup, split_heavy_ke
 from blotter.queries import find_queries
 from tests import brute_force
 from tests.checks import check_result
-from tests.helpers import physical_plan, rows_of
+from tests.helpers import physical_plan, rows_of, write_tables
 
 
 @pytest.mark.parametrize(
@@ -32,6 +33,37 @@ def test_slicing_heavy_keys_changes_no_result(spark, odd_dir, settings, name):
     check_result(name, find_queries()[name](spark, odd_dir), odd_dir)
 
 
+def test_thefts_that_share_one_instant_do_not_end_up_in_one_group(spark, tmp_path, settings, monkeypatch):
+    settings({"spark.blotter.sliceRows": 50})
+    answer = near_repeats._answer
+
+    def answer_if_small(group, *limits):
+        if len(group) > 200:
+            raise MemoryError
+        return answer(group, *limits)
+
+    monkeypatch.setattr(near_repeats, "_answer", answer_if_small)
+    random = Random(0)
+    thefts = (
+        {
+            "id": number,
+            "primary_type": "THEFT",
+            "occurrence_date": f"2024-01-{15 if number < 1000 else random.randint(10, 20)}",
+            "latitude": 41.8 + random.randrange(9) / 1000,
+            "longitude": -57.7,
+        }
+        for number in range(1100)
+    )
+    folder = write_tables(tmp_path, incidents=thefts)
+    check_result("near_repeat_thefts", find_queries()["near_repeat_thefts"](spark, folder), folder)
+
+
+def test_copies_of_one_row_are_sorted_by_several_tasks(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    copies = spark.range(0, 8000, 1, 8).selectExpr("id div 8000 AS key", "id div 8000 AS value")
+    assert max(count for _, count in rows_of(in_slices(copies, ["key"], ["value"]).groupBy(SLICE).count())) <= 4000
+
+
 @pytest.mark.parametrize("broadcast_keys", [0, 10])
 def test_slices_are_bounded_and_in_order(spark, settings, monkeypatch, broadcast_keys):
     monkeypatch.setattr("blotter.operators.skew.MAX_BROADCAST_KEYS", broadcast_keys)
