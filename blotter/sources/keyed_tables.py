@@ -19,7 +19,10 @@ from blotter.sources.table_sets import Parts, TableSet, touched_parts
 
 DEFAULT_RECENT_BYTES = 1 << 30
 _RECENT = "recent"
+# A small table whose ids lie far apart is kept as this one part, not as a thousand tiny ones.
+_WHOLE = "whole"
 _MAX_FILES_PER_TASK = 32
+_ROWS_WORTH_A_PART = 20_000
 
 # The layout of stored tables. They must be reloaded if it is changed.
 _IDS_PER_RUN = 1 << 20
@@ -43,13 +46,19 @@ class KeyedTable:
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The stored rows whose id occurs in ``wanted``, read only from the parts that can hold them."""
-        parts = self._settled_parts() and touched_parts(wanted, _id_part())
+        parts = self._settled_parts()
+        if len(parts) > 1:
+            parts = touched_parts(wanted, _id_part())
         return self._read(parts).join(wanted.select("id").distinct(), "id", "left_semi")
 
     def write_all(self, rows: DataFrame) -> Parts:
         """Replace all rows. Input that is roughly in id order, as it usually is, is written without a shuffle."""
-        parts_per_task = rows.groupBy(F.spark_partition_id()).agg(F.size(F.collect_set(_id_part())).alias("n"))
-        scattered = not parts_per_task.where(F.col("n") > _MAX_FILES_PER_TASK).isEmpty()
+        tasks = rows.groupBy(F.spark_partition_id()).agg(
+            F.count("*").alias("n_rows"), F.size(F.collect_set(_id_part())).alias("n_parts")
+        )
+        n_rows, scattered = tasks.agg(F.sum("n_rows"), F.max("n_parts") > _MAX_FILES_PER_TASK).first()
+        if scattered and n_rows < _ID_PARTS * _ROWS_WORTH_A_PART:
+            return {_WHOLE: self.tables.write_part(self.name, rows, _WHOLE)[_WHOLE]}
         return self.tables.write_parts(self.name, rows, _id_part(), self.tables.parts(self.name), regroup=scattered)
 
     def write_changes(self, changed: DataFrame) -> Parts:
@@ -71,6 +80,9 @@ class KeyedTable:
             self._rewrite([], lambda rows: rows)
 
     def _rewrite(self, parts: Iterable[str], change: Callable[[DataFrame], DataFrame]) -> None:
+        if _WHOLE in self._settled_parts():
+            self.tables.publish(**{self.name: lambda: self.write_all(change(self.read()))})
+            return
         folding = self._has_recent()
         touched = {*parts, *(touched_parts(self._recent(), _id_part()) if folding else ())}
         rows = change(self._read(touched))

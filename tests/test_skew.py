@@ -33,6 +33,11 @@ def test_slicing_heavy_keys_changes_no_result(spark, odd_dir, settings, name):
     check_result(name, find_queries()[name](spark, odd_dir), odd_dir)
 
 
+def test_crowded_sites_change_no_nearest_block(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr("blotter.operators.proximity.MAX_SITES_PER_ROW", 2)
+    check_result("snap_to_nearest_block", find_queries()["snap_to_nearest_block"](spark, odd_dir), odd_dir)
+
+
 def test_thefts_that_share_one_instant_do_not_end_up_in_one_group(spark, tmp_path, settings, monkeypatch):
     settings({"spark.blotter.sliceRows": 50})
     answer = near_repeats._answer

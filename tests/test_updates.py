@@ -77,6 +77,16 @@ def test_a_second_backfill_writes_nothing(spark, table, tmp_path):
     assert_same_rows(stored.incidents().select("id", "district", "location.latitude"), expected)
 
 
+def test_a_small_table_with_far_apart_ids_stays_in_one_part(spark, table, tmp_path):
+    stored = IncidentStore(spark, str(tmp_path))
+    stored.load(table("incidents", ({"id": n << 20, "latitude": 1, "longitude": 1} for n in range(1000))))
+    stored.merge(table("incident_feed", [version(1, 0, 1), version(2, 1, 1)]), "first")
+    stored.backfill()
+    assert len(stored.tables.parts("incidents")) == 1
+    changes = stored.incidents().groupBy("last_change").count()
+    assert_same_rows(changes, [("inserted", 1), ("backfilled", 1000)])
+
+
 def test_the_report_does_not_depend_on_how_the_feed_is_divided(spark, odd_dir, tmp_path):
     IncidentStore(spark, str(tmp_path)).load(read_table(spark, odd_dir, "incidents"))
     feed = read_table(spark, odd_dir, "incident_feed")
