@@ -44,7 +44,8 @@ def _extracts(options: argparse.Namespace) -> None:
 
 def _mail(options: argparse.Namespace) -> None:
     windows, vocabulary = Windows(options.window, options.overlap), Vocabulary(options.vocabulary)
-    print(json.dumps(asdict(run_mail_flow(build_session(), options.root, options.output, windows, vocabulary))))
+    run = run_mail_flow(build_session(), options.root, options.output, windows, vocabulary, options.max_messages)
+    print(json.dumps(asdict(run)))
 
 
 def _query(options: argparse.Namespace) -> None:
@@ -94,6 +95,7 @@ def _parser() -> argparse.ArgumentParser:
     mail.add_argument("--window", type=int, default=DEFAULT_WINDOWS.size)
     mail.add_argument("--overlap", type=int, default=DEFAULT_WINDOWS.overlap)
     mail.add_argument("--vocabulary", default=DEFAULT_VOCABULARY.name)
+    mail.add_argument("--max-messages", type=int, help="stop after this many cleaned messages, in order of path")
     mail.set_defaults(run=_mail)
 
     query = commands.add_parser("query", help="run one query on a folder of Parquet tables")

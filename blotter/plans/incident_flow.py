@@ -45,7 +45,7 @@ def run_incident_flow(
     finished stage; called after a complete run, it starts afresh and replaces the tables.
     """
     is_live = isinstance(source, PagedSource)
-    origin = (source.url, source.order, source.max_records) if is_live else "logged responses"
+    origin = (source.url, source.order, source.max_records) if is_live else source
     progress = Progress(spark, output, {"source": origin, "category": category, "database": database_name})
     database = Database(spark, database_name, f"{output}/tables")
 

@@ -16,7 +16,7 @@ from blotter.operators.ranking import first_rows, top_k
 from blotter.plans.progress import Progress
 from blotter.session import side_by_side
 from blotter.sources.csv_folders import read_csv, write_csv
-from blotter.sources.maildir import read_maildir
+from blotter.sources.maildir import list_files, read_files
 from blotter.sources.tables import read_table, read_text_table
 from blotter.workspace import scratch_folder, store
 
@@ -33,6 +33,10 @@ def screen_files(files: DataFrame) -> DataFrame:
     return mail.screen_messages(mail.parse_messages(files))
 
 
+def cleaned_messages(files: DataFrame) -> DataFrame:
+    return mail.accepted_messages(screen_files(files))
+
+
 def message_chunks(
     screened: DataFrame, windows: Windows = DEFAULT_WINDOWS, vocabulary: Vocabulary = DEFAULT_VOCABULARY
 ) -> DataFrame:
@@ -98,18 +102,19 @@ def run_mail_flow(
     output: str,
     windows: Windows = DEFAULT_WINDOWS,
     vocabulary: Vocabulary = DEFAULT_VOCABULARY,
+    max_messages: int | None = None,
 ) -> MailRun:
     """Write all ``MailExports`` for a mail root, or a table of its files, and check them by reading them back.
 
     Files are read and cleaned once, into ``<output>/messages``. After a failure, a second call does
     only the unfinished exports, from that same table, so they agree even if the mailbox has changed.
+    For a trial, ``max_messages`` stops at the file, in order of path, that gives that many cleaned messages.
     """
-    origin = source if isinstance(source, str) else "table of files"
-    progress = Progress(spark, output, {"source": origin, "windows": windows, "vocabulary": vocabulary})
-    exports = MailExports(spark, output)
+    settings = {"source": source, "windows": windows, "vocabulary": vocabulary, "max_messages": max_messages}
+    progress, exports = Progress(spark, output, settings), MailExports(spark, output)
 
     def parse() -> None:
-        files = read_maildir(spark, source) if isinstance(source, str) else source
+        files = _source_files(spark, source, max_messages)
         screen_files(files).write.parquet(f"{output}/messages", mode="overwrite")
 
     progress.stage("messages", parse)
@@ -139,6 +144,18 @@ def run_mail_flow(
     return run
 
 
+def _source_files(spark: SparkSession, source: str | DataFrame, max_messages: int | None) -> DataFrame:
+    def with_content(listed: DataFrame) -> DataFrame:
+        return read_files(listed, source) if isinstance(source, str) else listed
+
+    listing = list_files(spark, source) if isinstance(source, str) else source
+    if max_messages is not None:
+        first = first_rows(listing, ["path"], max_messages, lambda listed: cleaned_messages(with_content(listed)))
+        if last := first.where(F.col("row_no") == max_messages).select("path").first():
+            listing = listing.where(F.col("path") <= last.path)
+    return with_content(listing)
+
+
 def _verified(counts: DataFrame, name: str, n_written: int) -> dict[str, int]:
     found = counts.first().asDict()
     if found[name] != n_written:
@@ -219,8 +236,7 @@ def mail_export_preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataF
 
 def first_accepted_mail(spark: SparkSession, data_dir: str, n: int = 2000) -> DataFrame:
     """A repeatable trial corpus: the first ``n`` messages by path that survive parsing and cleaning."""
-    first = first_rows(_files(spark, data_dir), ["path"], n, lambda files: mail.accepted_messages(screen_files(files)))
-    return first.select("row_no", "path", "cleaned_body")
+    return first_rows(_files(spark, data_dir), ["path"], n, cleaned_messages).select("row_no", "path", "cleaned_body")
 
 
 def mailbox_yield(spark: SparkSession, data_dir: str, windows: Windows = DEFAULT_WINDOWS) -> DataFrame:

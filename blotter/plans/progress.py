@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
 from collections.abc import Callable, Mapping
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from blotter.sources.files import Journal
 
@@ -18,7 +19,7 @@ class Progress:
 
     def __init__(self, spark: SparkSession, folder: str, settings: Mapping[str, Any]):
         self._journal = Journal(spark, f"{folder}/_progress")
-        self._settings = {name: str(value) for name, value in settings.items()}
+        self._settings = {name: _described(value) for name, value in settings.items()}
         last = self._journal.latest
         resumes = last.get("settings") == self._settings and not last.get("complete")
         self.results: dict[str, Any] = dict(last["results"]) if resumes else {}
@@ -31,7 +32,7 @@ class Progress:
         if name not in self.results:
             self.results[name] = work()
             self._record(complete=False)
-            logger.info("Finished %s: %s", name, self.results[name])
+            logger.info("Finished %s %s", name, self.results[name] or "")
         return self.results[name]
 
     def finish(self) -> None:
@@ -39,3 +40,10 @@ class Progress:
 
     def _record(self, complete: bool) -> None:
         self._journal.append({"settings": self._settings, "results": self.results, "complete": complete})
+
+
+def _described(setting: Any) -> str:
+    """A setting as text. A table stands for the files that it reads, so a run on other input starts afresh."""
+    if isinstance(setting, DataFrame):
+        return hashlib.sha256("\n".join(sorted(setting.inputFiles())).encode()).hexdigest()
+    return str(setting)

@@ -1,6 +1,7 @@
 """The whole flows and the command line. Source address and messages are made up for the tests."""
 
 import json
+from functools import partial
 
 import pytest
 
@@ -10,6 +11,7 @@ from blotter.plans import incident_flow, mail_corpus
 from blotter.plans.mail_corpus import MailExports, MailRun, run_mail_flow
 from blotter.plans.progress import Progress
 from blotter.sources.paged_api import PagedSource
+from blotter.sources.tables import read_table
 from tests.checks import check_result
 from tests.helpers import rows_of, write_tree
 
@@ -63,6 +65,12 @@ def test_only_an_unfinished_run_with_the_same_settings_is_resumed(spark, tmp_pat
     assert first_stage(4, "b")[0] == 4
 
 
+def test_a_run_on_another_table_is_not_resumed(spark, data_dir, odd_dir, tmp_path):
+    sources = [read_table(spark, folder, "api_pages") for folder in (data_dir, data_dir, odd_dir)]
+    runs = (Progress(spark, str(tmp_path), {"source": source}) for source in sources)
+    assert [run.stage("first", partial(int, number)) for number, run in enumerate(runs)] == [0, 0, 2]
+
+
 def test_the_mail_flow_redoes_only_unfinished_exports(spark, tmp_path, monkeypatch):
     root, output = write_tree(tmp_path / "mail", MAIL), tmp_path / "out"
     with monkeypatch.context() as broken, pytest.raises(RuntimeError, match="on fire"):
@@ -70,12 +78,18 @@ def test_the_mail_flow_redoes_only_unfinished_exports(spark, tmp_path, monkeypat
         run_mail_flow(spark, root, str(output), Windows(4, 1))
     assert (output / "chunks" / "_SUCCESS").exists() and not (output / "basic").exists()
 
-    monkeypatch.setattr(mail_corpus, "read_maildir", fail)
+    monkeypatch.setattr(mail_corpus, "list_files", fail)
     monkeypatch.setattr(MailExports, "write_chunks", fail)
     account = MailRun(n_files=3, rejected_files=1, basic_rows=2, short_messages=1, cleaned_messages=1, chunk_rows=2)
     assert run_mail_flow(spark, root, str(output), Windows(4, 1)) == account
 
 
+def test_a_trial_run_stops_after_enough_cleaned_messages(spark, tmp_path):
+    root = write_tree(tmp_path / "mail", MAIL | {"bo/1.": MAIL["ann/1."], "bo/2.": MAIL["ann/1."]})
+    run = run_mail_flow(spark, root, str(tmp_path / "out"), max_messages=2)
+    assert (run.n_files, run.cleaned_messages) == (4, 2)
+
+
 def test_counts_that_do_not_add_up_are_an_error():
     with pytest.raises(RuntimeError, match="account for every file"):
         MailRun(n_files=3, rejected_files=1, basic_rows=1, short_messages=0, cleaned_messages=1, chunk_rows=1)
