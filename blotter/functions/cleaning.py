@@ -84,6 +84,7 @@ def cut_signature_tail(text: Column) -> Column:
 
 
 def cut_signoff(text: Column, phrases: Sequence[str] = SIGNOFFS) -> Column:
+    """Cut at the earliest sign-off, which empties a text that opens with one."""
     return cut_at(text, *phrases)
 
 

@@ -33,6 +33,7 @@ def round_coordinate(degrees: Column) -> Column:
 
 
 def make_point(latitude: Column, longitude: Column, srid: int = WGS84_SRID) -> Column:
+    """A point as a plain struct, since Spark's own geometry types are switched off by default."""
     return F.struct(latitude.alias("latitude"), longitude.alias("longitude"), F.lit(srid).alias("srid"))
 
 

@@ -40,6 +40,7 @@ def decode_text(content: Column) -> Column:
 
 
 def header_lines(message: Column) -> Column:
+    """The lines at the top of a decoded message or part that are headers; empty if there are none."""
     return F.regexp_extract(message, _HEADER_LINES, 0)
 
 

@@ -58,6 +58,8 @@ def _predict_cells(cells: DataFrame, leaders: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class DistrictModel:
+    """The leading district of each cell at each level. The accuracy is known only after training."""
+
     leaders: DataFrame
     held_out_accuracy: float | None = None
 

@@ -1,7 +1,7 @@
 """Compact zones by k-means.
 
 Each Lloyd iteration is a scan of all points with an aggregation to one row per zone. To need only
-one or two of them, the iterations start from centres fitted to a fixed grid of point counts.
+a few of them, the iterations start from centres fitted to a fixed grid of point counts.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from blotter.operators.columns import sql_array
 from blotter.sources.files import Journal
 
-_GRID_SIDE = 160
+_GRID_SIDE = 64
 _RESTARTS = 3
 _MAX_SCANS = 200
 
@@ -72,52 +72,51 @@ def learn_zones(points: DataFrame, region: Region, k: int, tolerance_km: float =
     scale = np.array(region.km_per_degree)
     zones = Zones(region, _first_centres(_grid_summary(points, region), scale, k, seed))
     for _ in range(_MAX_SCANS):
-        numbers, means, lowest, highest = _zone_summary(zones.assign(points))
+        summary = _zone_summary(zones.assign(points))
+        means, lowest, highest = (_positions(summary, kind) for kind in ("mean", "lowest", "highest"))
         # A zone that came out empty is replaced by splitting another between two of its points.
         split = np.flatnonzero((lowest != highest).any(axis=1))[: k - len(means)]
-        shift_km = np.linalg.norm((means - zones.centres[numbers]) * scale, axis=1).max(initial=0)
-        if len(means) == len(zones.centres) and not split.size and shift_km <= tolerance_km:
+        shifts_km = np.linalg.norm((means - zones.centres[summary["zone_no"].to_numpy()]) * scale, axis=1)
+        if len(means) == len(zones.centres) and not split.size and (shifts_km <= tolerance_km).all():
             return zones
         means[split] = lowest[split]
         zones = Zones(region, np.vstack([means, highest[split]]))
     raise RuntimeError(f"The zones still moved after {_MAX_SCANS} scans")
 
 
-def _as_matrix(few_rows: DataFrame) -> np.ndarray:
-    return np.column_stack([column.to_numpy().astype(float) for column in few_rows.toArrow().columns])
+def _size_and_mean() -> list[Column]:
+    mean = F.expr("struct(avg(double(latitude)) AS lat, avg(double(longitude)) AS lon)")
+    return [F.count("*").alias("size"), mean.alias("mean")]
 
 
-def _mean_position() -> list[Column]:
-    return [F.expr(f"avg(double({axis})) AS mean_{axis}") for axis in ("latitude", "longitude")]
+def _positions(summary: pa.Table, kind: str) -> np.ndarray:
+    return np.column_stack([summary[f"{kind}.lat"], summary[f"{kind}.lon"]])
 
 
-def _grid_summary(points: DataFrame, region: Region) -> np.ndarray:
-    """Mean latitude, mean longitude and number of points for each cell of a fixed grid, in a fixed order."""
+def _grid_summary(points: DataFrame, region: Region) -> pa.Table:
+    """The ``size`` and ``mean`` position of each occupied cell of a fixed grid, in a fixed order."""
     row = F.expr(f"width_bucket(double(latitude), {region.south}, {region.north}, {_GRID_SIDE}) AS row")
     column = F.expr(f"width_bucket(double(longitude), {region.west}, {region.east}, {_GRID_SIDE}) AS col")
-    cells = _as_matrix(points.groupBy(row, column).agg(*_mean_position(), F.count("*")))
-    return cells[np.lexsort((cells[:, 1], cells[:, 0])), 2:]
+    cells = points.groupBy(row, column).agg(*_size_and_mean())
+    return cells.toArrow().sort_by([("row", "ascending"), ("col", "ascending")]).flatten()
 
 
-def _zone_summary(assigned: DataFrame) -> tuple[np.ndarray, ...]:
-    """For the non-empty zones, largest first: number, mean position, and lowest and highest point."""
+def _zone_summary(assigned: DataFrame) -> pa.Table:
+    """The ``size``, ``mean`` position and ``lowest`` and ``highest`` point of each non-empty zone, largest first."""
     point = F.expr("struct(double(latitude) AS lat, double(longitude) AS lon)")
-    summary = assigned.groupBy("zone_no").agg(
-        F.count("*").alias("n"), *_mean_position(), F.min(point).alias("low"), F.max(point).alias("high")
-    )
-    columns = ("n", "zone_no", "mean_latitude", "mean_longitude", "low.lat a", "low.lon b", "high.lat c", "high.lon d")
-    zones = _as_matrix(summary.selectExpr(*columns))
-    zones = zones[np.lexsort((zones[:, 1], -zones[:, 0]))]
-    return zones[:, 1].astype(int), zones[:, 2:4], zones[:, 4:6], zones[:, 6:8]
-
-
-def _first_centres(cells: np.ndarray, scale: np.ndarray, k: int, seed: int) -> np.ndarray:
-    if len(cells) <= k:
-        return cells[:, :2]
-    origin = cells[:, :2].mean(axis=0)
+    extremes = F.min(point).alias("lowest"), F.max(point).alias("highest")
+    zones = assigned.groupBy("zone_no").agg(*_size_and_mean(), *extremes)
+    return zones.toArrow().sort_by([("size", "descending"), ("zone_no", "ascending")]).flatten()
+
+
+def _first_centres(cells: pa.Table, scale: np.ndarray, k: int, seed: int) -> np.ndarray:
+    means = _positions(cells, "mean")
+    if len(means) <= k:
+        return means
     random = np.random.default_rng(seed)
-    fits = (_fit_cells((cells[:, :2] - origin) * scale, cells[:, 2], k, random) for _ in range(_RESTARTS))
-    return min(fits, key=lambda fit: fit[0])[1] / scale + origin
+    fits = (_fit_cells(means * scale, cells["size"].to_numpy(), k, random) for _ in range(_RESTARTS))
+    _, centres = min(fits, key=lambda fit: fit[0])
+    return centres / scale
 
 
 def _fit_cells(

@@ -101,6 +101,7 @@ class KeyOrder:
     order: Sequence[Column | str]
 
     def slice(self, rows: DataFrame) -> DataFrame:
+        """The rows, with a ``SLICE`` column if any key is heavy; it is null for the other keys."""
         light, heavy = split_heavy_keys(rows, self.keys)
         if heavy is None:
             return light

@@ -26,6 +26,7 @@ def feed_fault() -> Column:
 
 
 def accepted_rows(feed: DataFrame) -> DataFrame:
+    """The feed rows without a ``feed_fault``, as a filter that reaches the scan."""
     return feed.where(F.isnotnull("id") & valid_coordinates())
 
 

@@ -34,12 +34,14 @@ def screen_files(files: DataFrame) -> DataFrame:
 
 
 def cleaned_messages(files: DataFrame) -> DataFrame:
+    """Headers and ``cleaned_body`` of the files that survive parsing and cleaning."""
     return mail.accepted_messages(screen_files(files))
 
 
 def message_chunks(
     screened: DataFrame, windows: Windows = DEFAULT_WINDOWS, vocabulary: Vocabulary = DEFAULT_VOCABULARY
 ) -> DataFrame:
+    """One row per token window of each message that ``screen_files`` accepted."""
     return chunk_tokens(mail.accepted_messages(screened), "cleaned_body", windows, vocabulary).select(*CHUNK_COLUMNS)
 
 
@@ -59,9 +61,11 @@ class MailExports:
     folder: str
 
     def write_basic(self, parsed: DataFrame) -> int:
+        """Replace the basic export and return its number of rows."""
         return self._write_counted(mail.basic_messages(parsed), "basic")
 
     def write_chunks(self, chunks: DataFrame) -> int:
+        """Replace the chunk export and return its number of rows."""
         return self._write_counted(chunks, "chunks")
 
     def write_skipped(self, checked: DataFrame) -> DataFrame:

@@ -36,6 +36,7 @@ class Progress:
         return self.results[name]
 
     def finish(self) -> None:
+        """Mark the run complete, so that the next one starts from the first stage."""
         self._record(complete=True)
 
     def _record(self, complete: bool) -> None:

@@ -145,6 +145,7 @@ class TypedTable:
         return n_rows
 
     def read(self, spark: SparkSession) -> DataFrame:
+        """The table's rows, fetched by a SQL query over ranges of the key."""
         quoted, as_text = self.connection.quoted, self.connection.dialect.time_as_text
         values = (
             f"{as_text.format(quoted(name))} AS {quoted(name)}" if name in self._times else quoted(name)

@@ -75,6 +75,7 @@ class KeyedTable:
             self._rewrite(touched, change)
 
     def settle_if_due(self) -> None:
+        """Fold the recent changes into the table if they have outgrown their limit. Call it before a merge."""
         limit = tuning(self.tables.spark, "recentBytes", DEFAULT_RECENT_BYTES)
         if self.tables.part_bytes(self.name, _RECENT) > limit:
             self._rewrite([], lambda rows: rows)

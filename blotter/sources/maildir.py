@@ -51,6 +51,7 @@ def read_files(listing: DataFrame, root: str) -> DataFrame:
 
 
 def read_maildir(spark: SparkSession, root: str) -> DataFrame:
+    """The ``path``, ``content`` and ``modified_at`` of every file under ``root``."""
     return read_files(list_files(spark, root), root)
 
 

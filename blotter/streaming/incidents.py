@@ -48,10 +48,12 @@ def start_curation(raw: DataFrame, folder: str, interval: str | None = None) ->
 
 
 def read_curated(spark: SparkSession, folder: str) -> DataFrame:
+    """The typed table of ``start_curation`` as of its last batch."""
     return KeyedTable(_curated_tables(spark, folder), "incidents").read()
 
 
 def read_invalid_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw rows that ``start_curation`` has quarantined, each with its reason."""
     return _curated_tables(spark, folder).read("quarantine")
 
 

@@ -30,6 +30,7 @@ class Landing:
     rejected_schema: str
 
     def start(self, rows: DataFrame, folder: str, interval: str | None) -> StreamingQuery:
+        """Append a stream to the table in ``folder``. Rows with a ``reason`` are the rejected ones."""
         outcome = F.when(F.isnull("reason"), "accepted").otherwise("rejected")
         writer = stream_writer(rows.withColumn("outcome", outcome), folder, interval)
         return writer.partitionBy("outcome").format("parquet").start(f"{folder}/table")

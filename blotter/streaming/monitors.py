@@ -39,6 +39,7 @@ def start_rolling_report(
 
 
 def read_rolling_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The report of ``start_rolling_report`` as of its last batch."""
     return in_report_order(_report_tables(spark, folder).read("report"))
 
 
@@ -95,6 +96,7 @@ def _add_to_totals(totals: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 
 def read_feed_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The figures of ``start_feed_quality`` as of its last batch."""
     share = percent(F.col("n_missing_coordinates"), F.col("n_deliveries")).alias("missing_pct")
     quality = _quality_tables(spark, folder).read("quality")
     return quality.select("received_date", "n_deliveries", "n_repeats", "n_missing_coordinates", share, "n_too_old")

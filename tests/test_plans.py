@@ -66,3 +66,11 @@ def test_scratch_space_on_a_cluster_is_the_shared_folder_or_nothing():
     assert workspace.scratch_folder(session, "links").startswith("hdfs:///shared/blotter/application_1/links_")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.scratch_folder(cluster_session({}), "links")
+
+
+def test_only_a_local_session_is_given_a_folder_and_keeps_it(monkeypatch, tmp_path):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    folders = [None]
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append)
+    session = SimpleNamespace(sparkContext=context, conf={})
+    assert workspace.shared_folder(session) == workspace.shared_folder(session) == str(next(tmp_path.iterdir()))
