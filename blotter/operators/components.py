@@ -2,38 +2,30 @@
 
 In each pass every node joins the neighbour with the lowest hash, which shrinks the graph by a
 constant factor whatever its diameter. Choosing is an aggregation and relabelling a plain join, so
-neither a hub nor a giant component ends up in one task. Once the contracted graph is down to
-``spark.blotter.finishLinks`` links, one task labels what is left.
+neither a hub nor a giant component ends up in one task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.session import ship_package, tuning
 from blotter.workspace import materialize
 
-DEFAULT_FINISH_LINKS = 100_000
-
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Each ``node`` of a two-column table of links with its ``component``, named by one of its nodes.
 
     Nodes are numbers or text, and direction doesn't matter. A lone node can be given as a link to itself.
     """
-    finish_links = tuning(links.sparkSession, "finishLinks", DEFAULT_FINISH_LINKS)
     links = materialize(links.toDF("a", "b"), "links")
     passes: list[DataFrame] = []
-    while not passes or links.count() > finish_links:
+    while not passes or not links.isEmpty():
         leaders = materialize(_choose_leaders(links, seed=len(passes)), "leaders")
         links = materialize(_contract(links, leaders), "links")
         passes.append(leaders)
 
-    labels = _label_remainder(links)
+    labels = passes.pop().toDF("node", "component")
     for leaders in reversed(passes):
         labels = leaders.join(labels.toDF("leader", "component"), "leader", "left").select(
             "node", F.coalesce("component", "leader").alias("component")
@@ -57,28 +49,3 @@ def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
         .selectExpr("least(leader_a, leader_b) AS a", "greatest(leader_a, leader_b) AS b")
         .distinct()
     )
-
-
-def _label_remainder(links: DataFrame) -> DataFrame:
-    ship_package(links.sparkSession)
-    return links.coalesce(1).mapInArrow(_union_find, links.schema).toDF("node", "component")
-
-
-def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each node with the smallest node of its component, so that a retried task gives the same labels."""
-    parent: dict = {}
-
-    def root(node):
-        while parent.setdefault(node, node) != node:
-            parent[node] = node = parent[parent[node]]
-        return node
-
-    schema = None
-    for batch in batches:
-        schema = batch.schema
-        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-            low, high = sorted((root(a), root(b)))
-            parent[high] = low
-    if parent:
-        nodes = list(parent)
-        yield pa.record_batch([nodes, [root(node) for node in nodes]], schema=schema)

@@ -29,7 +29,7 @@ from tests.helpers import physical_plan, rows_of, write_tables
     ],
 )
 def test_slicing_heavy_keys_changes_no_result(spark, odd_dir, settings, name):
-    settings({"spark.blotter.sliceRows": 4, "spark.blotter.finishLinks": 0, "spark.sql.autoBroadcastJoinThreshold": -1})
+    settings({"spark.blotter.sliceRows": 4, "spark.sql.autoBroadcastJoinThreshold": -1})
     check_result(name, find_queries()[name](spark, odd_dir), odd_dir)
 
 
