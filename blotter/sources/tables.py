@@ -52,13 +52,19 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
 
 
 def read_text_table(spark: SparkSession, data_dir: str, name: str, streaming: bool = False) -> DataFrame:
-    """Read a table whose rows are costly to process, so that all cores get some.
+    """Read a table whose rows are costly to process, so that all cores get some."""
+    rows = (stream_table if streaming else read_table)(spark, data_dir, name)
+    return spread_over_cores(rows, f"{data_dir}/{name}.parquet")
+
 
-    A Parquet row group is scanned by a single task. A table with too few files and bytes to give
-    each core a row group is therefore redistributed; a large table is never shuffled here.
+def spread_over_cores(rows: DataFrame, path: str) -> DataFrame:
+    """The ``rows`` that were read from ``path``, redistributed if they would leave cores idle.
+
+    A Parquet row group is scanned by a single task, and a small table has too few files and bytes to
+    give each core one. A large table is never shuffled here.
     """
-    rows = (stream_table if streaming else read_table)(spark, data_dir, name)
-    n_files, n_bytes = SharedPath(spark, f"{data_dir}/{name}.parquet").files_and_bytes()
+    spark = rows.sparkSession
+    n_files, n_bytes = SharedPath(spark, path).files_and_bytes()
     tasks = min(spark.sparkContext.defaultParallelism, n_bytes // _BYTES_WORTH_A_TASK)
     return rows.repartition(tasks) if max(n_files, n_bytes // _ROW_GROUP_BYTES) < tasks else rows
 
