@@ -1,78 +1,87 @@
 """A week's forecast of daily counts per district: city level × weekday factor × district share.
 
 Single districts are too noisy to show a weekly cycle or a change of level, so both are estimated
-on the city's total, with trimmed means that disregard spike days and outages.
+on the city's total, with trimmed means that disregard spike days and outages. Weekday factors and
+shares come from the whole history, in which older days weigh less for the shares.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.sources.tables import empty_table
 
 WEEK = 7
-_HISTORY_WEEKS = 52
 _LEVEL_DAYS = 14
 _SHARE_HALF_LIFE_DAYS = 90
 _TRIMMED_SHARE = 0.2
+_LEAST_FACTOR = 0.05
 _SCHEMA = "crime_date date, district string, actual_count bigint, baseline double, forecast double"
 
 
 def backtest_last_week(counts: DataFrame) -> DataFrame:
-    """Forecast the last seven days of ``(day, district, daily_count)`` from the days before them.
+    """Forecast the last seven days of ``(day, district, daily_count)`` from all days before them.
 
     Each row has the ``actual_count``, the ``forecast`` and the ``baseline`` to beat, which is the
     rolling average at the end of the week before.
     """
-    n_days = WEEK * (_HISTORY_WEEKS + 1)
-    city = dict(counts.groupBy("day").sum("daily_count").orderBy(F.desc("day")).limit(n_days).collect())
-    if not city:
+    first_day, last_day = counts.agg(F.min("day"), F.max("day")).first()
+    if last_day is None or (last_day - first_day).days < WEEK:
         return empty_table(counts.sparkSession, _SCHEMA)
-    start = max(city) - timedelta(WEEK - 1)
-    ages = np.arange(1, min((start - min(city)).days, n_days - WEEK) + 1)
-    history = np.array([city.get(start - timedelta(int(age)), 0) for age in ages], float)
-    city_weight = history @ 0.5 ** (ages / _SHARE_HALF_LIFE_DAYS)
-    per_weight = _city_forecast(history) / city_weight if city_weight else np.zeros(WEEK)
-
+    start = last_day - timedelta(WEEK - 1)
     age, count = F.col("age"), F.col("daily_count")
-    weight = F.when(age.between(1, len(ages)), count * F.pow(0.5, age / _SHARE_HALF_LIFE_DAYS)).otherwise(0)
+    weight = F.when(age > 0, count * F.pow(0.5, age / _SHARE_HALF_LIFE_DAYS))
+    aged = counts.withColumn("age", F.datediff(F.lit(start), "day")).withColumn("weight", weight)
+    city = _city_forecast(aged.where(age > 0), n_days=(start - first_day).days)
+    share = F.coalesce(F.try_divide("weight", aged.select(F.sum("weight")).scalar()), F.lit(0))
     return (
-        counts.withColumn("age", F.datediff(F.lit(start), "day"))
-        .groupBy("district")
+        aged.groupBy("district")
         .agg(
-            F.max(age).alias("oldest"),
-            F.sum(weight).alias("weight"),
+            F.sum("weight").alias("weight"),
             (F.sum(F.when(age.between(1, WEEK), count).otherwise(0)) / WEEK).alias("baseline"),
             F.map_from_entries(F.collect_list(F.when(age <= 0, F.struct(-age, count)))).alias("test_week"),
         )
-        .where("oldest > 0")
-        .select("*", F.posexplode(F.lit(per_weight.tolist())).alias("ahead", "per_weight"))
+        .where("weight IS NOT NULL")
+        .select("*", F.posexplode(F.lit(city)).alias("ahead", "city_count"))
         .select(
             F.date_add(F.lit(start), "ahead").alias("crime_date"),
             "district",
             F.expr("coalesce(test_week[ahead], 0) AS actual_count"),
             "baseline",
-            F.expr("weight * per_weight AS forecast"),
+            (share * F.col("city_count")).alias("forecast"),
         )
     )
 
 
-def _city_forecast(history: np.ndarray) -> np.ndarray:
-    """The next seven days from the daily totals before them, which are given latest first."""
-    weeks = history[: len(history) // WEEK * WEEK].reshape(-1, WEEK)
-    weeks = weeks[weeks.any(axis=1)]
+def _city_forecast(history: DataFrame, n_days: int) -> list[float]:
+    """The city's next seven days, from counts whose ``age`` runs from 1 to ``n_days``."""
+    # A week is the totals of its days, latest first, so a day's place in it tells its weekday.
+    day_totals = (F.expr(f"sum(if((age - 1) % {WEEK} = {place}, daily_count, 0))") for place in range(WEEK))
+    days = (
+        history.groupBy(F.expr(f"(age - 1) div {WEEK}").alias("week"))
+        .agg(F.array(*day_totals).alias("totals"), (F.sum("daily_count") / WEEK).alias("mean"))
+        .select("week", "mean", F.posexplode("totals").alias("place", "total"))
+    )
+    shapes = days.where(f"week < {n_days // WEEK} AND mean > 0").selectExpr("place", "total / mean AS shape")
     # One flat week is added, which pulls the factors towards 1 while the history is short.
-    shapes = np.vstack([weeks / weeks.mean(axis=1, keepdims=True), np.ones(WEEK)])
-    factors = np.maximum(_trimmed_mean(shapes), 0.05)
-    recent = history[:_LEVEL_DAYS]
-    level = _trimmed_mean(recent / np.resize(factors, len(recent)))
-    return level * factors[::-1]
+    flat_week = history.sparkSession.range(WEEK).selectExpr("int(id)", "1.0d")
+    by_place = _trimmed_means(shapes.union(flat_week), F.col("place"), F.col("shape"))
+    factors = [max(by_place[place], _LEAST_FACTOR) for place in range(WEEK)]
 
+    latest = history.sparkSession.range(min(n_days, _LEVEL_DAYS)).selectExpr(f"id div {WEEK}", f"int(id % {WEEK})")
+    latest = latest.toDF("week", "place").join(days, ["week", "place"], "left").fillna(0)
+    [level] = _trimmed_means(latest, F.col("week") >= 0, F.col("total") / F.lit(factors)[F.col("place")]).values()
+    return [level * factor for factor in reversed(factors)]
 
-def _trimmed_mean(values: np.ndarray) -> np.ndarray:
-    cut = int(len(values) * _TRIMMED_SHARE)
-    return np.sort(values, axis=0)[cut : len(values) - cut].mean(axis=0)
+
+def _trimmed_means(rows: DataFrame, key: Column, value: Column) -> dict:
+    """For each of a few keys, the mean of its values without the lowest and the highest."""
+    in_order = Window.partitionBy("key").orderBy("value")
+    ranked = rows.select(key.alias("key"), value.alias("value")).withColumns(
+        {"rank": F.row_number().over(in_order), "n": F.count("*").over(Window.partitionBy("key"))}
+    )
+    middle = ranked.where(f"least(rank, n + 1 - rank) > floor(n * {_TRIMMED_SHARE})")
+    return dict(middle.groupBy("key").avg("value").collect())

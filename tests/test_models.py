@@ -74,6 +74,13 @@ def test_cleaning_that_drops_arrests_in_one_district_shows_as_bias_there(table):
     assert shifts["lossy"] < -0.2 and abs(shifts["fair"]) < 0.05
 
 
+def test_thefts_of_any_age_count_in_the_forecast(spark):
+    steady = [(date(2025, 6, 30) - timedelta(age), "steady", 10) for age in range(800)]
+    counts = spark.createDataFrame([*steady, (date(2024, 1, 1), "old", 3000)], "day date, district string, daily_count long")
+    forecasts = dict(rows_of(backtest_last_week(counts).groupBy("district").min("forecast")))
+    assert forecasts["old"] > 0.1 and forecasts["old"] + forecasts["steady"] == pytest.approx(10)
+
+
 def test_the_forecast_beats_the_rolling_average_without_seeing_the_test_week(spark):
     random, first_day = np.random.default_rng(0), date(2024, 1, 1)
     weekday = [1, 1, 1, 1, 1.5, 1.7, 1]
