@@ -112,13 +112,14 @@ def run_mail_flow(
 
     Files are read and cleaned once, into ``<output>/messages``. After a failure, a second call does
     only the unfinished exports, from that same table, so they agree even if the mailbox has changed.
+    Entries of the tree that are no files, and folders that can't be listed, are in ``<output>/unlisted``.
     For a trial, ``max_messages`` stops at the file, in order of path, that gives that many cleaned messages.
     """
     settings = {"source": source, "windows": windows, "vocabulary": vocabulary, "max_messages": max_messages}
     progress, exports = Progress(spark, output, settings), MailExports(spark, output)
 
     def parse() -> None:
-        files = _source_files(spark, source, max_messages)
+        files = _source_files(spark, source, max_messages, skipped_to=f"{output}/unlisted")
         screen_files(files).write.parquet(f"{output}/messages", mode="overwrite")
 
     progress.stage("messages", parse)
@@ -148,11 +149,11 @@ def run_mail_flow(
     return run
 
 
-def _source_files(spark: SparkSession, source: str | DataFrame, max_messages: int | None) -> DataFrame:
+def _source_files(spark: SparkSession, source: str | DataFrame, max_messages: int | None, skipped_to: str) -> DataFrame:
     def with_content(listed: DataFrame) -> DataFrame:
         return read_files(listed, source) if isinstance(source, str) else listed
 
-    listing = list_files(spark, source) if isinstance(source, str) else source
+    listing = list_files(spark, source, skipped_to) if isinstance(source, str) else source
     if max_messages is not None:
         first = first_rows(listing, ["path"], max_messages, lambda listed: cleaned_messages(with_content(listed)))
         if last := first.where(F.col("row_no") == max_messages).select("path").first():

@@ -1,53 +1,33 @@
-"""Every file of a directory tree, as a table in the layout of ``mail_files``.
+"""Every file of a mail directory, as a table in the layout of ``mail_files``.
 
-Spark's file sources skip empty files and names that start with ``_`` or ``.``, both common in
-mailboxes. Here executors share out the sub-trees to list and then read the files, which are dealt
-out evenly whatever the sizes of the mailboxes. The root is a path or any URI that Arrow can open.
+Files are dealt out evenly to the executors, whatever the sizes of the mailboxes.
 """
 
 from __future__ import annotations
 
-import os
-import posixpath
-from collections import deque
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import partial
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from blotter.session import ship_package
 from blotter.sources.files import SharedPath
 from blotter.sources.tables import SCHEMAS
-from blotter.workspace import materialize
+from blotter.sources.trees import Tree, files_only, list_tree
 
-ENTRIES_PER_WALK = 1000
-_ENTRIES = pa.schema({"path": pa.string(), "is_folder": pa.bool_(), "modified_at": pa.timestamp("us")})
 _FILES_PER_TASK = 20_000
 _FILES_PER_BATCH = 128
 
 
-def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """The ``path``, relative to the root, and the ``modified_at`` of each file."""
-    ship_package(spark)
-    tasks = spark.sparkContext.defaultParallelism
-    folders = spark.range(1).select(F.lit("").alias("path"))
-    schema = from_arrow_schema(_ENTRIES, prefer_timestamp_ntz=True)
-    levels = []
-    while not folders.isEmpty():
-        listing = folders.repartition(tasks, "path").mapInArrow(partial(_list_folders, _absolute(root)), schema)
-        levels.append(materialize(listing, "listing"))
-        folders = levels[-1].where("is_folder").select("path")
-    return reduce(DataFrame.unionByName, levels).where("NOT is_folder").drop("is_folder")
+def list_files(spark: SparkSession, root: str, skipped_to: str | None = None) -> DataFrame:
+    """A listing for ``read_files``. Links to folders, and folders that can't be listed, go to ``skipped_to``."""
+    return files_only(list_tree(spark, root), skipped_to).select("path", "raw_path", "modified_at")
 
 
 def read_files(listing: DataFrame, root: str) -> DataFrame:
-    """Add each listed file's ``content``, which is null if it can't be read."""
+    """The ``path``, ``content`` and ``modified_at`` of each listed file. The content is null if it can't be read."""
     tasks = max(listing.sparkSession.sparkContext.defaultParallelism, listing.count() // _FILES_PER_TASK)
-    return listing.repartition(tasks, "path").mapInArrow(partial(_read_files, _absolute(root)), SCHEMAS["mail_files"])
+    return listing.repartition(tasks, "path").mapInArrow(partial(_read_files, Tree(root)), SCHEMAS["mail_files"])
 
 
 def read_maildir(spark: SparkSession, root: str) -> DataFrame:
@@ -63,39 +43,16 @@ def land_new_files(spark: SparkSession, root: str, table: str) -> None:
     read_files(listing, root).write.parquet(table, mode="append")
 
 
-def _absolute(root: str) -> str:
-    return root if ":/" in root else os.path.abspath(root)
-
-
-def _list_folders(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The files under each folder. Of a large tree only the top is walked, and its folders are handed back."""
-    system, base = fs.FileSystem.from_uri(root)
-    for top in (folder for batch in batches for folder in batch["path"].to_pylist()):
-        files, folders = [], deque([top])
-        while folders and len(files) + len(folders) <= ENTRIES_PER_WALK:
-            folder = folders.popleft()
-            for entry in system.get_file_info(fs.FileSelector(posixpath.join(base, folder))):
-                path = posixpath.join(folder, entry.base_name)
-                if entry.type == fs.FileType.Directory:
-                    folders.append(path)
-                else:
-                    files.append({"path": path, "is_folder": False, "modified_at": (entry.mtime_ns or 0) // 1000})
-        unwalked = [{"path": path, "is_folder": True} for path in folders]
-        yield pa.RecordBatch.from_pylist(files + unwalked, _ENTRIES)
-
-
-def _read_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    system, base = fs.FileSystem.from_uri(root)
-
-    def read(path: str) -> bytes | None:
+def _read_files(tree: Tree, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(path: bytes) -> bytes | None:
         try:
-            with system.open_input_stream(posixpath.join(base, path), compression=None) as stream:
-                return stream.read()
+            with tree.open(path) as file:
+                return file.read()
         except OSError:
             return None
 
     for batch in batches:
         for start in range(0, len(batch), _FILES_PER_BATCH):
             files = batch.slice(start, _FILES_PER_BATCH)
-            contents = pa.array([read(path) for path in files["path"].to_pylist()], pa.binary())
-            yield files.add_column(1, "content", contents)
+            contents = pa.array([read(path) for path in files["raw_path"].to_pylist()], pa.binary())
+            yield pa.record_batch({"path": files["path"], "content": contents, "modified_at": files["modified_at"]})

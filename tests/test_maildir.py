@@ -1,6 +1,12 @@
 """Reading a real directory tree. The messages are made up for the tests."""
 
-from blotter.sources.maildir import ENTRIES_PER_WALK, land_new_files, list_files, read_files, read_maildir
+import os
+from pathlib import Path
+
+import pyarrow as pa
+
+from blotter.sources.maildir import land_new_files, list_files, read_files, read_maildir
+from blotter.sources.trees import ENTRIES_PER_WALK, Tree, _list_folders
 from tests.helpers import assert_same_rows, write_tree
 
 FILES = {
@@ -33,3 +39,27 @@ def test_only_new_files_are_landed(spark, tmp_path):
     for files in ({"a": b"1"}, {"b": b"2"}):
         land_new_files(spark, write_tree(tmp_path / "root", files), landed)
     assert_same_rows(spark.read.parquet(landed).select("path", "content"), [("a", b"1"), ("b", b"2")])
+
+
+def test_odd_names_links_and_unlistable_folders_give_each_real_file_once(spark, tmp_path, monkeypatch):
+    root = write_tree(tmp_path / "root", {"ann/1": b"one", os.fsdecode(b"caf\xe9/caf\xe9"): b"two"})
+    Path(root, "ann", "up").symlink_to("..")
+    Path(root, "loop").symlink_to("loop")
+    os.mkfifo(f"{root}/pipe")
+    # No user can list a folder whose path is longer than the system allows.
+    with monkeypatch.context() as moved:
+        moved.chdir(root)
+        for _ in range(20):
+            os.mkdir("d" * 250)
+            os.chdir("d" * 250)
+
+    listing = list_files(spark, root, skipped_to=str(tmp_path / "skipped"))
+    assert_same_rows(read_files(listing, root).drop("modified_at"), [("ann/1", b"one"), (r"caf\xe9/caf\xe9", b"two")])
+    reasons = spark.read.parquet(str(tmp_path / "skipped")).groupBy("reason").count()
+    assert_same_rows(reasons, [("special", 3), ("unlisted_folder", 1)])
+
+
+def test_a_flat_folder_is_listed_in_bounded_batches(tmp_path):
+    tree = Tree(write_tree(tmp_path, {str(number): b"" for number in range(2 * ENTRIES_PER_WALK + 1)}))
+    batches = _list_folders(tree, iter([pa.record_batch({"raw_path": [b""]})]))
+    assert list(map(len, batches)) == [ENTRIES_PER_WALK, ENTRIES_PER_WALK, 1]
