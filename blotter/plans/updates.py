@@ -13,11 +13,11 @@ from blotter.sources.catalog import Database
 from blotter.sources.keyed_tables import KeyedTable
 from blotter.sources.table_sets import Parts, TableSet, touched_parts
 from blotter.sources.tables import INCIDENT_VALUES, SCHEMAS, read_table
-from blotter.workspace import materialize, scratch_folder
+from blotter.workspace import scratch_folder
 
 _SCHEMAS = {
     "incidents": f"{SCHEMAS['incidents']}, updated_on timestamp_ntz, delivery_id bigint, last_change string",
-    "quarantine": f"{SCHEMAS['incident_feed']}, reason string",
+    "quarantine": f"{SCHEMAS['incident_feed']}, reason string, load_id string",
     "daily_counts": "day date, primary_type string, district string, daily_count bigint",
     "report": REPORT_SCHEMA,
 }
@@ -64,9 +64,9 @@ class IncidentStore:
         stored = self._incidents.lookup(versions.accepted_rows(feed))
         newer = versions.newer_versions(stored, versions.latest_versions(feed))
         faulty = feed.withColumn("reason", versions.feed_fault()).where(F.isnotnull("reason"))
-        writes = {"quarantine": lambda: self.tables.write_part("quarantine", faulty, load_id)}
+        writes = {"quarantine": lambda: self.tables.append_once("quarantine", faulty, load_id)}
         if self._keep_counts:
-            newer = materialize(newer, "newer_versions")
+            newer = self.tables.write_scratch(newer)
             writes["daily_counts"] = lambda: self._adjusted_counts(versions.count_changes(newer))
         self.tables.publish(incidents=lambda: self._incidents.write_changes(versions.merged_rows(newer)), **writes)
 

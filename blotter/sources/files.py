@@ -37,6 +37,13 @@ class SharedPath:
         summary = self._fs.getContentSummary(self._path)
         return summary.getFileCount(), summary.getLength()
 
+    def modified_at(self) -> int:
+        return self._fs.getFileStatus(self._path).getModificationTime()
+
+    def remove(self) -> None:
+        """Delete a folder with all in it. Only for folders that the caller itself made."""
+        self._fs.delete(self._path, True)
+
     def read(self) -> bytes:
         stream = self._fs.open(self._path)
         try:

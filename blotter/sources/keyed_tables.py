@@ -1,14 +1,16 @@
 """A large table with one row per id that takes frequent small changes.
 
-Rewriting the table for every batch would cost its whole size each time. So changed rows are kept
-in one small part that overrides the rest when the table is read. Only when that part outgrows
-``spark.blotter.recentBytes`` is it folded in, by rewriting the ranges of ids that it touches.
+Rewriting the table for every batch would cost its whole size each time. So a batch writes just its
+changed rows, as a delta that overrides older rows when the table is read. When there are many deltas
+they are merged into one. Only when they outgrow ``spark.blotter.recentBytes`` are they folded in, by
+rewriting the ranges of ids that they touch.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +20,7 @@ from blotter.session import tuning
 from blotter.sources.table_sets import Parts, TableSet, touched_parts
 
 DEFAULT_RECENT_BYTES = 1 << 30
-_RECENT = "recent"
+_DELTA = "delta "
 # A small table whose ids lie far apart is kept as this one part, not as a thousand tiny ones.
 _WHOLE = "whole"
 _MAX_FILES_PER_TASK = 32
@@ -63,11 +65,7 @@ class KeyedTable:
 
     def write_changes(self, changed: DataFrame) -> Parts:
         """Add rows with different ids, each replacing the stored row of its id if there is one."""
-        if self._has_recent():
-            earlier = self._recent().withColumn("_age", F.lit(1))
-            both = changed.withColumn("_age", F.lit(0)).unionByName(earlier)
-            changed = first_per_key(both, ["id"], ["_age"]).drop("_age")
-        return self.tables.write_part(self.name, changed, _RECENT)
+        return self.tables.write_part(self.name, changed, f"{_DELTA}{len(self._deltas()):06}")
 
     def update(self, where: Column, change: Callable[[DataFrame], DataFrame]) -> None:
         """Pass the parts that have a row to change through ``change``, which must keep ids and other rows."""
@@ -75,36 +73,43 @@ class KeyedTable:
             self._rewrite(touched, change)
 
     def settle_if_due(self) -> None:
-        """Fold the recent changes into the table if they have outgrown their limit. Call it before a merge."""
-        limit = tuning(self.tables.spark, "recentBytes", DEFAULT_RECENT_BYTES)
-        if self.tables.part_bytes(self.name, _RECENT) > limit:
+        """Fold or merge the deltas if they have outgrown their limits. Call it before a merge."""
+        tables, deltas = self.tables, self._deltas()
+        limit = tuning(tables.spark, "recentBytes", DEFAULT_RECENT_BYTES)
+        if sum(tables.part_bytes(self.name, delta) for delta in deltas) > limit:
             self._rewrite([], lambda rows: rows)
+        elif len(deltas) >= tables.max_batch_parts:
+            tables.publish(**{self.name: lambda: tables.write_part(self.name, self._recent(), deltas[0], deltas)})
 
     def _rewrite(self, parts: Iterable[str], change: Callable[[DataFrame], DataFrame]) -> None:
         if _WHOLE in self._settled_parts():
             self.tables.publish(**{self.name: lambda: self.write_all(change(self.read()))})
             return
-        folding = self._has_recent()
-        touched = {*parts, *(touched_parts(self._recent(), _id_part()) if folding else ())}
+        deltas = self._deltas()
+        touched = {*parts, *(touched_parts(self._recent(), _id_part()) if deltas else ())}
         rows = change(self._read(touched))
 
         def write() -> Parts:
-            return self.tables.write_parts(self.name, rows, _id_part(), [*touched, _RECENT], regroup=folding)
+            return self.tables.write_parts(self.name, rows, _id_part(), [*touched, *deltas], regroup=bool(deltas))
 
         self.tables.publish(**{self.name: write})
 
     def _read(self, settled_parts: Iterable[str]) -> DataFrame:
         settled = self.tables.read(self.name, settled_parts)
-        if not self._has_recent():
+        if not self._deltas():
             return settled
-        recent = self._recent()
-        return settled.join(recent, "id", "left_anti").unionByName(recent)
+        changed_ids = self.tables.read(self.name, self._deltas()).select("id")
+        return settled.join(changed_ids, "id", "left_anti").unionByName(self._recent())
 
     def _settled_parts(self) -> list[str]:
-        return [part for part in self.tables.parts(self.name) if part != _RECENT]
+        return [part for part in self.tables.parts(self.name) if not part.startswith(_DELTA)]
 
-    def _has_recent(self) -> bool:
-        return _RECENT in self.tables.parts(self.name)
+    def _deltas(self) -> list[str]:
+        """Their names, oldest first."""
+        return sorted(part for part in self.tables.parts(self.name) if part.startswith(_DELTA))
 
     def _recent(self) -> DataFrame:
-        return self.tables.read(self.name, [_RECENT])
+        """The newest row of each id that the deltas hold."""
+        deltas = [self.tables.read(self.name, [name]).withColumn("_delta", F.lit(name)) for name in self._deltas()]
+        rows = reduce(DataFrame.union, deltas)
+        return (first_per_key(rows, ["id"], [F.desc("_delta")]) if len(deltas) > 1 else rows).drop("_delta")

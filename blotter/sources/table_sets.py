@@ -2,22 +2,29 @@
 
 A table consists of named parts. An update writes new folders for just the parts it changes, and
 then lists the current folder of every part in one journal entry. Until that entry exists, readers
-see the old state. Nothing is deleted; ``superseded_folders`` tells a retention job what can go.
+see the old state. A job can ``expire`` the old folders that it wrote itself, and ``superseded_folders``
+tells a retention job about those of earlier runs.
 """
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from blotter.session import side_by_side
+from blotter.session import side_by_side, tuning
 from blotter.sources.files import Journal, SharedPath
 from blotter.sources.tables import empty_table
-from blotter.workspace import unique_name
+from blotter.workspace import store, unique_name
 
 Parts = dict[str, str]
 
+DEFAULT_MAX_BATCH_PARTS = 16
+DEFAULT_GRACE_SECONDS = 3600
+_SCRATCH = "scratch"
+
 
 class TableSet:
     """The tables of one job, given as a mapping from name to schema."""
@@ -27,6 +34,13 @@ class TableSet:
         self._folder = folder
         self._schemas = schemas
         self._journal = Journal(spark, f"{folder}/_journal")
+        # The folders that this object wrote, each with the last time at which it was in use.
+        self._written: dict[str, float] = {}
+
+    @property
+    def max_batch_parts(self) -> int:
+        """How many parts a table may gather from batches before some are merged."""
+        return max(tuning(self.spark, "maxBatchParts", DEFAULT_MAX_BATCH_PARTS), 1)
 
     def has(self, table: str) -> bool:
         return table in self._journal.latest
@@ -46,11 +60,29 @@ class TableSet:
             return empty_table(self.spark, self._schemas[table])
         return self.spark.read.schema(self._schemas[table]).parquet(*folders)
 
-    def write_part(self, table: str, rows: DataFrame, part: str = "all") -> Parts:
-        """Write ``rows`` as one part, new or replaced, and return the table's parts to publish."""
-        folder = f"{table}/{unique_name('write')}"
+    def write_part(self, table: str, rows: DataFrame, part: str = "all", replacing: Iterable[str] = ()) -> Parts:
+        """Write ``rows`` as one part, in place of those in ``replacing``, and return the table's parts to publish."""
+        folder = self._new_folder(table)
         rows.write.parquet(f"{self._folder}/{folder}")
-        return {**self.parts(table), part: folder}
+        return self._without(table, replacing) | {part: folder}
+
+    def append_part(self, table: str, rows: DataFrame, part: str) -> Parts:
+        """Add ``rows`` as a part. When there are many, it takes in the smaller half, and the greatest name of those."""
+        parts = list(self.parts(table))
+        if len(parts) < self.max_batch_parts:
+            return self.write_part(table, rows, part)
+        smaller = sorted(parts, key=lambda name: self.part_bytes(table, name))[: (len(parts) + 1) // 2]
+        return self.write_part(table, self.read(table, smaller).unionByName(rows), max(part, *smaller), smaller)
+
+    def append_once(self, table: str, rows: DataFrame, load_id: str) -> Parts:
+        """Add ``rows`` to a table with a column ``load_id``, unless it holds that load already."""
+        if load_id in self.parts(table) or not self.read(table).where(F.col("load_id") == load_id).isEmpty():
+            return self.parts(table)
+        return self.append_part(table, rows.withColumn("load_id", F.lit(load_id)), load_id)
+
+    def write_scratch(self, rows: DataFrame) -> DataFrame:
+        """Write an interim result of an update where ``expire`` finds it, and return a scan of it."""
+        return store(rows, f"{self._folder}/{self._new_folder(_SCRATCH)}")
 
     def write_parts(
         self, table: str, rows: DataFrame, part: Column, replacing: Iterable[str], regroup: bool = True
@@ -60,27 +92,51 @@ class TableSet:
         Regrouping keeps every task from writing a small file to every part, and splits large parts.
         Rows that are grouped already, like those from ``read``, don't need that shuffle.
         """
-        folder = f"{table}/{unique_name('write')}"
+        folder = self._new_folder(table)
         path = f"{self._folder}/{folder}"
         rows = rows.withColumn("part", part)
         (rows.hint("rebalance", "part") if regroup else rows).write.partitionBy("part").parquet(path)
         written = [name for name in SharedPath(self.spark, path).children() if name.startswith("part=")]
-        replaced = set(replacing)
-        kept = {name: old for name, old in self.parts(table).items() if name not in replaced}
-        return kept | {name.removeprefix("part="): f"{folder}/{name}" for name in written}
+        return self._without(table, replacing) | {name.removeprefix("part="): f"{folder}/{name}" for name in written}
 
     def publish(self, **writes: Callable[[], Parts]) -> None:
         """Do the writes, one per table, and then switch all those tables to their new parts in one step."""
+        used_so_far = self._in_use()
         self._journal.append({**self._journal.latest, **side_by_side(self.spark, **writes)})
+        self._written.update(dict.fromkeys(used_so_far & self._written.keys(), time.monotonic()))
+
+    def expire(self) -> None:
+        """Delete the old copies and interim results that this object wrote.
+
+        A folder is spared for ``spark.blotter.graceSeconds`` after its last use, for readers that are still on it.
+        """
+        deadline = time.monotonic() - tuning(self.spark, "graceSeconds", DEFAULT_GRACE_SECONDS)
+        for folder in self._written.keys() - self._in_use():
+            if self._written[folder] <= deadline:
+                SharedPath(self.spark, f"{self._folder}/{folder}").remove()
+                del self._written[folder]
 
     def superseded_folders(self) -> list[str]:
         """Folders that no current part lies in. They can be expired while no job is using the set."""
-        superseded = []
-        for table in self._schemas:
-            in_use = {folder.split("/")[1] for folder in self.parts(table).values()}
-            written = SharedPath(self.spark, f"{self._folder}/{table}").children()
-            superseded += [f"{self._folder}/{table}/{name}" for name in written if name not in in_use]
-        return superseded
+        in_use = self._in_use()
+        return [
+            f"{self._folder}/{table}/{name}"
+            for table in (*self._schemas, _SCRATCH)
+            for name in SharedPath(self.spark, f"{self._folder}/{table}").children()
+            if f"{table}/{name}" not in in_use
+        ]
+
+    def _new_folder(self, table: str) -> str:
+        folder = f"{table}/{unique_name('write')}"
+        self._written[folder] = time.monotonic()
+        return folder
+
+    def _without(self, table: str, parts: Iterable[str]) -> Parts:
+        dropped = set(parts)
+        return {name: folder for name, folder in self.parts(table).items() if name not in dropped}
+
+    def _in_use(self) -> set[str]:
+        return {folder.partition("/part=")[0] for table in self._schemas for folder in self.parts(table).values()}
 
 
 def touched_parts(rows: DataFrame, part: Column) -> list[str]:

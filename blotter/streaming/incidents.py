@@ -23,7 +23,7 @@ from blotter.workspace import scratch_folder
 def _curated_tables(spark: SparkSession, folder: str) -> TableSet:
     schemas = {
         "incidents": f"{SCHEMAS['incidents']}, src_order bigint",
-        "quarantine": f"{SCHEMAS['incident_rows']}, reason string",
+        "quarantine": f"{SCHEMAS['incident_rows']}, reason string, load_id string",
     }
     return TableSet(spark, folder, schemas)
 
@@ -36,13 +36,14 @@ def start_curation(raw: DataFrame, folder: str, interval: str | None = None) ->
     def merge(batch: DataFrame, batch_id: int) -> None:
         incidents.settle_if_due()
         stored = incidents.lookup(batch).selectExpr("id", "src_order AS stored_order")
-        compared = curation.curate(batch).join(stored, "id", "left")
+        compared = curation.curate(batch).drop("valid_rows").join(stored, "id", "left")
         earlier = compared.where("stored_order IS NULL OR src_order < stored_order").drop("stored_order")
         invalid = curation.with_reason(batch).where(F.isnotnull("reason"))
         tables.publish(
             incidents=lambda: incidents.write_changes(earlier),
-            quarantine=lambda: tables.write_part("quarantine", invalid, str(batch_id)),
+            quarantine=lambda: tables.append_once("quarantine", invalid, f"batch_{batch_id}"),
         )
+        tables.expire()
 
     return stream_writer(raw, folder, interval).foreachBatch(merge).start()
 
@@ -65,6 +66,7 @@ def start_feed_merge(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         stored.merge(batch, load_id=f"batch_{batch_id}")
+        stored.tables.expire()
 
     return stream_writer(feed, folder, interval).foreachBatch(merge).start()
 

@@ -12,7 +12,7 @@ from blotter.plans.reports import REPORT_SCHEMA, THEFT, district_counts, distric
 from blotter.sources.table_sets import TableSet
 from blotter.sources.tables import stream_table
 from blotter.streaming.runner import state_partitions, stream_writer
-from blotter.workspace import cached, materialize, scratch_folder
+from blotter.workspace import cached, scratch_folder
 
 _REPORT_STATE_PARTITIONS = 4
 _QUALITY_COUNTS = ("n_deliveries", "n_repeats", "n_missing_coordinates", "n_too_old")
@@ -32,6 +32,7 @@ def start_rolling_report(
     def replace_report(counts: DataFrame, _batch_id: int) -> None:
         with cached(counts):
             tables.publish(report=lambda: tables.write_part("report", district_report(counts)))
+        tables.expire()
 
     counts = district_counts(incidents, category)
     with state_partitions(incidents.sparkSession, _REPORT_STATE_PARTITIONS):
@@ -54,16 +55,17 @@ def start_feed_quality(feed: DataFrame, folder: str, interval: str | None = None
     def add_batch(batch: DataFrame, batch_id: int) -> None:
         first_day, last_day = batch.selectExpr("date(min(received_at))", "date(max(received_at))").first()
         part = f"{last_day} batch {batch_id}"
-        if last_day is None or part in tables.parts("seen"):
+        if last_day is None or part in tables.parts("quality"):
             return
         # A repeat keeps the time of its first arrival, so parts that end on an earlier day can't hold it.
         seen = tables.read("seen", [name for name in tables.parts("seen") if name >= str(first_day)])
-        deliveries = materialize(_mark_new(_deliveries(batch), seen), "deliveries")
+        deliveries = tables.write_scratch(_mark_new(_deliveries(batch), seen))
         totals = _add_to_totals(tables.read("quality"), deliveries)
         tables.publish(
-            quality=lambda: tables.write_part("quality", totals),
-            seen=lambda: tables.write_part("seen", deliveries.where("is_new").select("delivery_id"), part),
+            quality=lambda: tables.write_part("quality", totals, part, replacing=tables.parts("quality")),
+            seen=lambda: tables.append_part("seen", deliveries.where("is_new").select("delivery_id"), part),
         )
+        tables.expire()
 
     return stream_writer(feed, folder, interval).foreachBatch(add_batch).start()
 

@@ -41,7 +41,7 @@ STREAMS = {
 
 @pytest.mark.parametrize("name", STREAMS)
 def test_batches_order_restarts_and_replays_do_not_matter(spark, odd_dir, tmp_path, settings, name):
-    settings({"spark.blotter.recentBytes": 0})
+    settings({"spark.blotter.recentBytes": 0, "spark.blotter.maxBatchParts": 2})
     source, start, read_result = STREAMS[name]
     rows = pq.read_table(f"{odd_dir}/{source}.parquet")
     order = Random(0).sample(range(len(rows)), len(rows))

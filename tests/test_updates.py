@@ -30,7 +30,7 @@ def stored(spark, table, tmp_path):
 def test_a_merge_moves_points_only_with_coordinates_and_can_be_repeated(
     stored, table, settings, recent_bytes, untouched_parts
 ):
-    settings({"spark.blotter.recentBytes": recent_bytes})
+    settings({"spark.blotter.recentBytes": recent_bytes, "spark.blotter.maxBatchParts": 2})
     feed = [version(1, 1, 2, "b"), version(2, 2, 2, latitude=2), version(3, 3, 2), version(4, 4, 2)]
     feed.append(version(5, 1, 3, latitude=91))
     expected = [(1, "b", 5, "updated"), (2, "a", 2, "updated"), (3, "a", 5, "loaded"), (4, "a", 1, "inserted")]
@@ -46,6 +46,35 @@ def test_a_merge_moves_points_only_with_coordinates_and_can_be_repeated(
     assert superseded and not any(folder in file for folder in superseded for file in stored.incidents().inputFiles())
 
 
+def test_a_merge_of_one_row_after_a_large_one_writes_one_row(spark, stored, table, tmp_path):
+    stored.merge(table("incident_feed", [version(key, key, 1) for key in range(10, 500)]), "large")
+    before = set(tmp_path.glob("incidents/*"))
+    stored.merge(table("incident_feed", [version(500, 10, 2, "b")]), "small")
+    assert spark.read.parquet(*map(str, set(tmp_path.glob("incidents/*")) - before)).count() == 1
+    assert_same_rows(stored.incidents().groupBy("district").count(), [("a", 493), ("b", 1)])
+
+
+def test_parts_stay_few_over_many_batches_and_one_call_expires_the_rest(spark, table, tmp_path, settings):
+    settings({"spark.blotter.maxBatchParts": 3})
+    IncidentStore(spark, str(tmp_path)).load(table("incidents", STORED))
+    [from_earlier_run] = tmp_path.glob("incidents/*")
+    stored = IncidentStore(spark, str(tmp_path), keep_counts=True)
+    stored.load(table("incidents", STORED[:1]))
+    for day in (1, 2, 3, 4, 5, 1):
+        feed = [version(day, 1, day, str(day)), version(day + 10, day + 10, 1), version(day + 20, None, 1)]
+        stored.merge(table("incident_feed", feed), f"day_{day}")
+        assert len(stored.tables.parts("incidents")) <= 4 and len(stored.tables.parts("quarantine")) <= 3
+
+    superseded = stored.tables.superseded_folders()
+    stored.tables.expire()
+    assert stored.tables.superseded_folders() == superseded
+    settings({"spark.blotter.graceSeconds": 0})
+    stored.tables.expire()
+    assert stored.tables.superseded_folders() == [str(from_earlier_run)]
+    assert_same_rows(stored.incidents().select("id", "district"), [(1, "5"), *((key, "a") for key in range(11, 16))])
+    assert_same_rows(stored.quarantine().select("delivery_id"), zip(range(21, 26)))
+
+
 def test_a_stopped_merge_leaves_the_old_table(spark, stored, table, tmp_path, monkeypatch):
     def stop(*_arguments):
         raise KeyboardInterrupt
