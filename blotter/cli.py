@@ -5,23 +5,29 @@ from __future__ import annotations
 import argparse
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame
 
 from blotter.functions.tokens import DEFAULT_VOCABULARY, DEFAULT_WINDOWS, Vocabulary, Windows
+from blotter.plans.coordinate_flow import SHARES_TABLE, run_coordinate_repair
 from blotter.plans.curation import reload_curated
+from blotter.plans.extract_flows import load_monthly_table, run_database_flow
 from blotter.plans.incident_flow import run_incident_flow
 from blotter.plans.ingest import RECORD_ORDER, load_extracts
 from blotter.plans.mail_corpus import run_mail_flow
+from blotter.plans.model_chunks import export_model_chunks
 from blotter.plans.reports import THEFT
 from blotter.queries import find_queries
 from blotter.session import build_session
 from blotter.sources.catalog import Database
-from blotter.sources.extracts import read_extracts
+from blotter.sources.extract_files import read_extracts
+from blotter.sources.jdbc import Connection
+from blotter.sources.maildir import land_new_files
 from blotter.sources.paged_api import PagedSource
-from blotter.sources.tables import query_tables
+from blotter.sources.tables import query_tables, stream_table
+from blotter.streaming.landing import start_chunk_landing
 
 
 def _incidents(options: argparse.Namespace) -> None:
@@ -34,20 +40,63 @@ def _incidents(options: argparse.Namespace) -> None:
     print(json.dumps(run.figures))
 
 
+def _database(options: argparse.Namespace) -> Database:
+    return Database(build_session(), options.database, f"{options.output}/tables")
+
+
+def _extract_files(options: argparse.Namespace) -> DataFrame:
+    return read_extracts(build_session(), options.folder, skipped_to=f"{options.output}/skipped_files")
+
+
 def _extracts(options: argparse.Namespace) -> None:
-    spark = build_session()
-    database = Database(spark, options.database, f"{options.output}/tables")
-    load = load_extracts(read_extracts(spark, options.folder), database)
-    rejects = reload_curated(load.table, database, order=RECORD_ORDER)
-    print(json.dumps({"duplicate_rows": load.duplicate_rows, "malformed": load.quarantine.count(), "rejects": rejects}))
+    database = _database(options)
+    load = load_extracts(_extract_files(options), database, options.infer_types, options.strict_dates)
+    figures = {"duplicate_rows": load.duplicate_rows, "malformed": load.quarantine.count()}
+    if not options.infer_types:  # Curation needs the text: as a number, district 008 would be 8.
+        figures["rejects"] = reload_curated(load.table, database, order=RECORD_ORDER, by_month=True)
+    print(json.dumps(figures))
+
+
+def _monthly(options: argparse.Namespace) -> None:
+    print(json.dumps(asdict(load_monthly_table(build_session(), options.csv, _database(options), options.category))))
+
+
+def _relational(options: argparse.Namespace) -> None:
+    connection = Connection.from_settings(build_session())
+    run = run_database_flow(_extract_files(options), connection, f"{options.output}/quarantine", options.category)
+    run.report.write.parquet(f"{options.output}/report", mode="overwrite")
+    print(json.dumps({**asdict(run.account), "duplicate_rows": run.duplicate_rows}))
+
+
+def _coordinates(options: argparse.Namespace) -> None:
+    database = _database(options)
+    run_coordinate_repair(*map(build_session().read.parquet, (options.raw, options.blocks, options.districts)), database)
+    database.table(SHARES_TABLE).orderBy("n_incidents", ascending=False).show()
+
+
+def _chunking(options: argparse.Namespace) -> tuple[Windows, Vocabulary]:
+    vocabulary = Vocabulary.for_model(options.model) if options.model else Vocabulary(options.vocabulary)
+    return Windows(options.window, options.overlap), vocabulary
 
 
 def _mail(options: argparse.Namespace) -> None:
-    windows, vocabulary = Windows(options.window, options.overlap), Vocabulary(options.vocabulary)
-    run = run_mail_flow(build_session(), options.root, options.output, windows, vocabulary, options.max_messages)
+    run = run_mail_flow(build_session(), options.root, options.output, *_chunking(options), options.max_messages)
     print(json.dumps(asdict(run)))
 
 
+def _new_mail(options: argparse.Namespace) -> None:
+    spark = build_session()
+    land_new_files(spark, options.root, f"{options.output}/mail_files.parquet")
+    files = stream_table(spark, options.output, "mail_files")
+    start_chunk_landing(files, f"{options.output}/chunks", None, *_chunking(options)).awaitTermination()
+
+
+def _model_chunks(options: argparse.Namespace) -> None:
+    catalogue = {model: Vocabulary.for_model(model) for model in options.models}
+    messages, windows = build_session().read.parquet(options.messages), Windows(options.window, options.overlap)
+    print(json.dumps(export_model_chunks(messages, options.output, options.models, catalogue, windows)))
+
+
 def _query(options: argparse.Namespace) -> None:
     _deliver(find_queries()[options.name](build_session(), options.tables), options)
 
@@ -72,31 +121,54 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="blotter", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    incidents = commands.add_parser("incidents", help="download, audit, load, curate and report incidents")
+    def add_flow(name: str, run: Callable[[argparse.Namespace], None], purpose: str) -> argparse.ArgumentParser:
+        flow = commands.add_parser(name, help=purpose)
+        flow.add_argument("--output", required=True)
+        flow.set_defaults(run=run)
+        return flow
+
+    incidents = add_flow("incidents", _incidents, "download, audit, load, curate and report incidents")
     source = incidents.add_mutually_exclusive_group(required=True)
     source.add_argument("--url", help="a JSON source that is paged by $limit and $offset")
     source.add_argument("--responses", help="a Parquet table of its logged responses")
-    incidents.add_argument("--output", required=True)
-    incidents.add_argument("--category", default=THEFT)
-    incidents.add_argument("--database", default="incidents")
     incidents.add_argument("--max-records", type=int, help="download only the first records by id")
     incidents.add_argument("--connections", type=int, default=PagedSource.connections)
-    incidents.set_defaults(run=_incidents)
 
-    extracts = commands.add_parser("extracts", help="load a folder of CSV extracts into the raw and the typed table")
+    extracts = add_flow("extracts", _extracts, "load a folder of CSV extracts into the raw and the typed table")
     extracts.add_argument("--folder", required=True)
-    extracts.add_argument("--output", required=True)
-    extracts.add_argument("--database", default="incidents")
-    extracts.set_defaults(run=_extracts)
-
-    mail = commands.add_parser("mail", help="export a mail directory as a basic table and as token chunks")
-    mail.add_argument("--root", required=True)
-    mail.add_argument("--output", required=True)
-    mail.add_argument("--window", type=int, default=DEFAULT_WINDOWS.size)
-    mail.add_argument("--overlap", type=int, default=DEFAULT_WINDOWS.overlap)
-    mail.add_argument("--vocabulary", default=DEFAULT_VOCABULARY.name)
+    extracts.add_argument("--infer-types", action="store_true", help="load only the raw table, with inferred types")
+    extracts.add_argument("--strict-dates", action="store_true", help="fail on a bad date instead of quarantining it")
+
+    monthly = add_flow("monthly", _monthly, "load a CSV file of any size into a table by month, and report")
+    monthly.add_argument("--csv", required=True)
+
+    relational = add_flow("relational", _relational, "load CSV extracts into spark.blotter.jdbc.url, and report")
+    relational.add_argument("--folder", required=True)
+
+    coordinates = add_flow("coordinates", _coordinates, "check and repair coordinates, and assign area ids")
+    for table in ("--raw", "--blocks", "--districts"):
+        coordinates.add_argument(table, required=True, help="a Parquet table")
+
+    for flow in (incidents, monthly, relational):
+        flow.add_argument("--category", default=THEFT)
+    for flow in (incidents, extracts, monthly, coordinates):
+        flow.add_argument("--database", default="incidents", help="its name in Spark's catalog")
+
+    mail = add_flow("mail", _mail, "export a mail directory as a basic table and as token chunks")
     mail.add_argument("--max-messages", type=int, help="stop after this many cleaned messages, in order of path")
-    mail.set_defaults(run=_mail)
+    new_mail = add_flow("new-mail", _new_mail, "add the chunks of mail that has arrived since the last call")
+    for flow in (mail, new_mail):
+        flow.add_argument("--root", required=True)
+        tokens = flow.add_mutually_exclusive_group()
+        tokens.add_argument("--vocabulary", default=DEFAULT_VOCABULARY.name)
+        tokens.add_argument("--model", help="use the vocabulary of this model")
+
+    model_chunks = add_flow("model-chunks", _model_chunks, "chunk a table of messages for several models")
+    model_chunks.add_argument("--messages", required=True, help="a Parquet table of message_id and body")
+    model_chunks.add_argument("--models", nargs="+", required=True)
+    for flow in (mail, new_mail, model_chunks):
+        flow.add_argument("--window", type=int, default=DEFAULT_WINDOWS.size)
+        flow.add_argument("--overlap", type=int, default=DEFAULT_WINDOWS.overlap)
 
     query = commands.add_parser("query", help="run one query on a folder of Parquet tables")
     query.add_argument("name", choices=sorted(find_queries()), metavar="name")

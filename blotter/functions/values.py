@@ -29,8 +29,8 @@ def text_or_empty(text: Column) -> Column:
 
 
 def to_integer(text: Column) -> Column:
-    """A 64-bit integer written in digits."""
-    return F.when(text.rlike(INTEGER_TEXT), text.try_cast("bigint"))
+    """A 64-bit integer written in digits, without padding."""
+    return F.when(text.rlike(r"\A[+-]?\d++\z"), text.try_cast("bigint"))
 
 
 def to_number(text: Column) -> Column:

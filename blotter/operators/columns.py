@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-MAX_DISCOVERED_COLUMNS = 10_000
+MAX_DISCOVERED_COLUMNS = 500
+OTHER_FIELDS = "other_fields"
 
 
 def quoted(name: str) -> str:
@@ -48,12 +51,37 @@ def unpack(rows: DataFrame, array: str, names: Iterable[str]) -> DataFrame:
     return rows.selectExpr(*others, *(f"{array}[{place}] AS {quoted(name)}" for place, name in enumerate(names)))
 
 
-def discover_names(names: DataFrame, first: Sequence[str] = ()) -> list[str]:
-    """``first``, then the other distinct values of a one-column table, to be used as column names."""
-    found = {row[0] for row in names.distinct().limit(MAX_DISCOVERED_COLUMNS + 1).collect()}
-    if len(found) > MAX_DISCOVERED_COLUMNS:
-        raise ValueError(f"The input has over {MAX_DISCOVERED_COLUMNS} field names; it is not one table")
-    return [*first, *sorted(found.difference(first))]
+@dataclass(frozen=True)
+class FieldLayout:
+    """The column ``names`` of fields that were found in the data.
+
+    A table can't be arbitrarily wide. If the input has more fields than ``MAX_DISCOVERED_COLUMNS``, the
+    rarest share the column ``OTHER_FIELDS``, as a JSON list of name and value pairs.
+    """
+
+    names: Mapping[str, str]
+    has_others: bool = False
+
+    @classmethod
+    def discover(cls, seen: DataFrame, first: Sequence[str] = (), reserved: Iterable[str] = ()) -> FieldLayout:
+        """The layout for ``first`` and the other values of a one-column table, avoiding ``reserved`` names."""
+        counts = seen.toDF("field").where(~F.col("field").isin(list(first))).groupBy("field").count()
+        found = [row.field for row in counts.orderBy(F.desc("count"), "field").take(MAX_DISCOVERED_COLUMNS + 1)]
+        has_others = len(found) > MAX_DISCOVERED_COLUMNS
+        fields = [*first, *sorted(found[:MAX_DISCOVERED_COLUMNS])]
+        return cls(column_names(fields, [*reserved, OTHER_FIELDS] if has_others else reserved), has_others)
+
+    @property
+    def columns(self) -> list[str]:
+        return [*self.names.values(), OTHER_FIELDS] if self.has_others else list(self.names.values())
+
+    def with_others(self, values: Column, all_names: Column, all_values: Column) -> Column:
+        """The ``values`` of the named fields, followed by that of ``OTHER_FIELDS`` if there is such a column."""
+        if not self.has_others:
+            return values
+        pairs = F.zip_with(all_names, all_values, lambda name, value: F.array(name, value))
+        others = F.filter(pairs, lambda pair: ~pair[0].isin(list(self.names)) & F.isnotnull(pair[1]))
+        return F.array_append(values, F.nullif(F.to_json(others), F.lit("[]")))
 
 
 def column_names(fields: Iterable[str], reserved: Iterable[str] = ()) -> dict[str, str]:

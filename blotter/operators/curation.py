@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from blotter.functions.geo import make_point, round_coordinate, valid_coordinates
 from blotter.functions.values import is_missing, normalize_code, null_if_missing, to_number, to_time
-from blotter.operators.columns import with_columns_once
+from blotter.operators.columns import quoted, with_columns_once
+from blotter.operators.membership import with_maybe_among
 from blotter.sources.tables import INCIDENT_VALUES
+from blotter.workspace import materialize
 
 RAW_VALUES = ("case_number", "date", "primary_type", "district", "latitude", "longitude")
 EXTRACT_ORDER = ("src_order",)
@@ -64,32 +66,45 @@ def type_incidents(raw: DataFrame) -> DataFrame:
     )
 
 
-def first_valid(typed: DataFrame, order: Sequence[str] = EXTRACT_ORDER) -> DataFrame:
-    """The first valid row of each id. Validity comes first, so a bad row never hides a good repeat."""
-    values = F.struct(*(name for name in typed.columns if name not in ("id", "reason", "record_fault")))
-    firsts = typed.where(F.isnull("reason")).groupBy("id").agg(F.min_by(values, F.struct(*order)).alias("first"))
-    return firsts.select("id", "first.*")
+def first_valid(typed: DataFrame, order: Sequence[str] = EXTRACT_ORDER, rules: str = "reason") -> DataFrame:
+    """The first valid row of each id, and its number of ``valid_rows``. A bad row never hides a good repeat.
+
+    ``rules`` is the column of ``type_incidents`` that tells which rows are invalid.
+    """
+    values = F.struct(*(name for name in typed.columns if name not in ("id", rules, "record_fault")))
+    first = F.min_by(values, F.struct(*order)).alias("first")
+    firsts = typed.where(F.isnull(rules)).groupBy("id").agg(first, F.count("*").alias("valid_rows"))
+    return firsts.select("id", "first.*", "valid_rows")
 
 
 def curate(raw: DataFrame, order: Sequence[str] = EXTRACT_ORDER) -> DataFrame:
-    """The typed incident table, with its points and the ``order`` columns that tell where each row came from."""
+    """The typed incident table with its points. ``order`` and ``valid_rows`` tell where each row came from."""
     location = make_point(F.col("latitude"), F.col("longitude")).alias("location")
     typed = type_incidents(raw.select("id", *RAW_VALUES, *order))
-    return first_valid(typed, order).select("id", *INCIDENT_VALUES, location, *order)
+    return first_valid(typed, order).select("id", *INCIDENT_VALUES, location, *order, "valid_rows")
 
 
-def with_reason(raw: DataFrame) -> DataFrame:
-    """Raw rows as they are, with the first rule that each breaks in ``reason``."""
-    return type_incidents(raw.select("id", *RAW_VALUES, F.struct("*").alias("_raw"))).select("_raw.*", "reason")
+def with_reason(raw: DataFrame, rules: str = "reason") -> DataFrame:
+    """Raw rows as they are, with the first of the ``rules`` that each breaks in ``reason``."""
+    typed = type_incidents(raw.select("id", *RAW_VALUES, F.struct("*").alias("_raw")))
+    return typed.select("_raw.*", F.col(rules).alias("reason"))
 
 
-def rejects(raw: DataFrame, kept: DataFrame, order: Sequence[str] = EXTRACT_ORDER) -> DataFrame:
-    """The raw rows that are not among ``kept``, with a ``reason``.
+def rejects(raw: DataFrame, kept: DataFrame, order: Sequence[str] = EXTRACT_ORDER, rules: str = "reason") -> DataFrame:
+    """The raw rows that ``first_valid`` did not keep, with a ``reason``.
 
-    Rows are matched on their place in the extract, which is unique, so a hot id can't skew the join.
+    Invalid rows are known by themselves. Of the others, only those whose id may repeat reach the join
+    that tells which of them was kept, so the raw table is never shuffled whole.
     """
-    dropped = raw.join(kept.select(*order), list(order), "left_anti")
-    return with_reason(dropped).withColumn("reason", F.coalesce("reason", F.lit("duplicate")))
+    repeated = kept.where("valid_rows > 1").select("id", F.struct(*order).alias("_kept"))
+    repeated = materialize(repeated, "repeated_ids")
+    flagged = with_maybe_among(with_reason(raw, rules), repeated, "id", repeated.count(), "_may_repeat")
+    return (
+        flagged.where("reason IS NOT NULL OR _may_repeat")
+        .join(repeated, "id", "left")
+        .where(F.isnotnull("reason") | (F.struct(*order) != F.col("_kept")))
+        .select(*map(quoted, raw.columns), F.coalesce("reason", F.lit("duplicate")).alias("reason"))
+    )
 
 
 def lacks_point() -> Column:

@@ -28,13 +28,6 @@ def duplicate_audit(rows: DataFrame, keys: Sequence[str] = ("id",)) -> DataFrame
     )
 
 
-def require_unique_key(rows: DataFrame, key: str) -> None:
-    """Fail unless ``key`` is a primary key, which a Parquet table can't enforce by itself."""
-    offenders = rows.groupBy(key).count().where(F.isnull(key) | (F.col("count") > 1))
-    if offender := offenders.first():
-        raise ValueError(f"{key} must be unique and not null, but {offender['count']} rows have {offender[key]}")
-
-
 def duplicate_conflicts(rows: DataFrame, key: str, values: Sequence[str], order: str) -> DataFrame:
     """For each repeated key: its rows, its different combinations of ``values`` and its span in ``order``."""
     first, last = f"first_{order}", f"last_{order}"

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions.values import INTEGER_TEXT, NUMBER_TEXT, is_missing, null_if_missing, to_integer
+from blotter.functions.values import INTEGER_TEXT, NUMBER_TEXT, is_missing, null_if_missing
 from blotter.operators.columns import quoted
 
 # From the narrowest type to the widest, each with its bit in the set of types that a value fits.
 _BITS = {"empty": 8, "integer": 4, "float": 2, "boolean": 1}
 _SPARK_TYPES = {"integer": "bigint", "float": "double", "boolean": "boolean"}
+_CELL = "struct<column_name string, stored_type string, text string, number double>"
 
 
 def narrowest_type(text: Column) -> Column:
@@ -25,14 +28,47 @@ def narrowest_type(text: Column) -> Column:
     return F.coalesce(*(F.when(fits.bitwiseAND(bit) > 0, name) for name, bit in _BITS.items()), F.lit("text"))
 
 
-def with_inferred_types(rows: DataFrame) -> DataFrame:
-    """A table of text columns with each cast to its narrowest type. Integers beyond 64 bits stay text."""
+def with_inferred_types(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """The table with some text columns, or all, cast to their narrowest type. Those that overflow it stay text."""
 
     def safe_type(text: Column) -> Column:
         kind = narrowest_type(text)
-        return F.when((kind != "integer") | (F.count(to_integer(text)) == F.count(text)), kind)
+        too_many_digits = F.count(text.try_cast("bigint")) < F.count(text)
+        too_large = F.max(F.abs(text.try_cast("double"))) == float("inf")
+        return F.when(((kind == "integer") & too_many_digits) | ((kind == "float") & too_large), "text").otherwise(kind)
+
+    texts = {name: null_if_missing(F.col(quoted(name))) for name in (rows.columns if columns is None else columns)}
+    if not texts:
+        return rows
+    kinds = dict(zip(texts, rows.agg(*map(safe_type, texts.values())).first()))
+    return rows.withColumns({name: text.cast(_SPARK_TYPES.get(kinds[name], "string")) for name, text in texts.items()})
+
 
-    texts = {name: null_if_missing(F.col(quoted(name))) for name in rows.columns}
-    kinds = rows.agg(*map(safe_type, texts.values())).first()
-    types = {name: _SPARK_TYPES.get(kind, "string") for name, kind in zip(texts, kinds)}
-    return rows.select(*(text.cast(types[name]).alias(name) for name, text in texts.items()))
+def describe_columns(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """For each label and its column: the ``stored_type``, how many values and different ones, and numeric extremes."""
+    types = dict(rows.dtypes)
+    kinds = {spark_type: kind for kind, spark_type in _SPARK_TYPES.items()} | {"timestamp_ntz": "timestamp"}
+
+    def cell(label: str, name: str) -> Column:
+        value, kind = F.col(quoted(name)), kinds.get(types[name], "text")
+        # Floats are told apart as numbers, so that 0.0 is -0.0. Large integers can be told apart only as text.
+        text, number = F.when(F.lit(kind != "float"), value), value if kind in ("integer", "float") else F.lit(None)
+        return F.struct(F.lit(label), F.lit(kind), text.cast("string"), number.cast("double")).cast(_CELL)
+
+    cells = F.array(*(cell(label, name) for label, name in columns.items())).cast(f"array<{_CELL}>")
+    blank_row = rows.sparkSession.range(1).select()  # It gives a table without rows a description too.
+    is_value = "text IS NOT NULL OR number IS NOT NULL"
+    return (
+        rows.unionByName(blank_row, allowMissingColumns=True)
+        .select(F.inline(cells))
+        .groupBy("column_name", "stored_type", "text", "number")
+        .count()
+        .groupBy("column_name", "stored_type")
+        .agg(
+            F.expr(f"sum(if({is_value}, count, 0)) AS n_values"),
+            F.expr(f"count_if({is_value}) AS n_distinct"),
+            F.min("number").alias("min_number"),
+            F.max("number").alias("max_number"),
+        )
+        .withColumn("stored_type", F.expr("if(n_values = 0 AND stored_type != 'timestamp', 'empty', stored_type)"))
+    )

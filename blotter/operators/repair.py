@@ -46,8 +46,8 @@ def geocode_raw(raw: DataFrame, block_points: DataFrame) -> DataFrame:
     """All raw rows, still as text, with unusable coordinates replaced where possible, which ``geocoded`` tells."""
     places = parse_places(raw.select("block", *_AXES, F.struct("*").alias("raw")))
     points = best_block_points(block_points).select("block_key", F.struct(*_AXES).alias("point"))
-    marked = join_lookup(places, points, "block_key").selectExpr(
-        "raw.*", "point", "NOT usable AND point IS NOT NULL AS geocoded"
+    lacking = join_lookup(places.where("NOT usable"), points, "block_key").selectExpr(
+        "raw.*", "point", "point IS NOT NULL AS geocoded"
     )
-    repaired = {axis: F.expr(f"if(geocoded, string(point.{axis}), {axis})") for axis in _AXES}
-    return marked.withColumns(repaired).drop("point")
+    repaired = lacking.withColumns({axis: F.expr(f"if(geocoded, string(point.{axis}), {axis})") for axis in _AXES})
+    return places.where("usable").selectExpr("raw.*", "false AS geocoded").union(repaired.drop("point"))

@@ -65,10 +65,10 @@ def run_incident_flow(
         return {**duplicate_audit(raw).first().asDict(), **shares}
 
     def curate() -> dict[str, int]:
-        return reload_curated(database.table(RAW_TABLE), database, order=SNAPSHOT_ORDER)
+        return reload_curated(database.table(RAW_TABLE), database, order=SNAPSHOT_ORDER, by_month=True)
 
     def report() -> None:
-        counts = materialize(reports.district_counts(database.table(CURATED_TABLE), category), "daily_counts")
+        counts = materialize(reports.recent_district_counts(database, CURATED_TABLE, category), "daily_counts")
         database.replace_table(REPORT_TABLE, reports.district_report(counts))
         database.replace_table(TOP_SERIES_TABLE, reports.busiest_district_series(counts))
 

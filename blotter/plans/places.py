@@ -89,9 +89,8 @@ def clustered_incident_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clustered_time_place_search(spark: SparkSession, data_dir: str, search: Search = SPRING_IN_THE_CENTRE) -> DataFrame:
-    """The result of ``time_place_search`` from the clustered table, of which it reads only a small share."""
-    path = scratch_folder(spark, "clustered")
-    clustered.write_clustered(read_table(spark, data_dir, "incidents"), path)
+    """The result of ``time_place_search`` from a clustered copy, which the first search makes and later ones reuse."""
+    path = clustered.clustered_copy(spark, f"{data_dir}/incidents.parquet")
     return clustered.search_clustered(spark, path, search).drop("location")
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from blotter.operators.curation import first_valid, type_incidents
 from blotter.operators.ranking import top_k
 from blotter.operators.rolling import DEFAULT_SPAN, ReportSpan
 from blotter.sources.catalog import Database
+from blotter.sources.clustered import MONTH
 from blotter.sources.tables import read_table
 from blotter.workspace import materialize
 
@@ -36,6 +39,22 @@ def district_counts(incidents: DataFrame, category: str) -> DataFrame:
     return rolling.daily_counts(of_category(incidents, category), "occurrence_date", "district")
 
 
+def recent_district_counts(database: Database, table: str, category: str, span: ReportSpan = DEFAULT_SPAN) -> DataFrame:
+    """The ``district_counts`` that a report needs, from only those months of a table that is divided by month.
+
+    The category's latest day is looked for from the newest month backwards, in ever longer steps.
+    """
+    incidents, month = database.table(table), F.col(MONTH)
+    months, step, last_day = sorted(map(date.fromisoformat, database.partition_values(table))), 1, None
+    while months and last_day is None:
+        newest = of_category(incidents, category).where(month.isin(months[-step:]))
+        [last_day] = newest.agg(F.to_date(F.max("occurrence_date"))).first()
+        months, step = months[:-step], 2 * step
+    last_day = F.lit(last_day).cast("date")
+    first_month = F.trunc(F.date_sub(last_day, span.lookback_days), "month")
+    return district_counts(incidents.where(month.between(first_month, last_day)), category)
+
+
 def district_history(incidents: DataFrame, category: str) -> DataFrame:
     """The ``district_counts`` of the incidents that have both a date and a district."""
     return district_counts(incidents, category).where("day IS NOT NULL AND district IS NOT NULL")

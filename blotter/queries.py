@@ -32,7 +32,13 @@ def find_queries() -> dict[str, Query]:
 
 
 def expected_sql() -> dict[str, str]:
-    """The ``sql/<query>.sql`` files beside the jobs, in which ``{{name}}`` stands for another such file."""
+    """The ``sql_statements`` that state the whole result of a query."""
+    queries = find_queries()
+    return {name: text for name, text in sql_statements().items() if name in queries}
+
+
+def sql_statements() -> dict[str, str]:
+    """The ``sql/<name>.sql`` files beside the jobs, in which ``{{name}}`` stands for another such file."""
     texts = {
         file.name.removesuffix(".sql"): file.read_text(encoding="utf-8")
         for package in _PACKAGES
@@ -42,4 +48,4 @@ def expected_sql() -> dict[str, str]:
     def expand(name: str) -> str:
         return _INCLUDE.sub(lambda include: expand(include[1]), texts[name])
 
-    return {name: expand(name) for name in find_queries() if name in texts}
+    return {name: expand(name) for name in texts}

@@ -38,7 +38,7 @@ def tuning(spark: SparkSession, name: str, default: int) -> int:
     return int(spark.conf.get(f"spark.blotter.{name}", str(default)))
 
 
-def side_by_side(spark: SparkSession, **actions: Callable[[], Any]) -> dict[str, Any]:
+def side_by_side(spark: SparkSession, /, **actions: Callable[[], Any]) -> dict[str, Any]:
     """Run independent actions at once, so that one's small stages don't leave the cluster idle.
 
     Returns their results by name. If one fails, its error is raised once the others have ended.

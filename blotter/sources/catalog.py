@@ -11,10 +11,11 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from blotter.operators.columns import quoted
 from blotter.sources.files import Journal, SharedPath
-from blotter.workspace import scratch_folder, store, unique_name
+from blotter.workspace import scratch_folder, unique_name
 
 
 class Database:
@@ -26,9 +27,7 @@ class Database:
         self.location = SharedPath(spark, location).uri
         self._journal = Journal(spark, f"{self.location}/_journal")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(name)} LOCATION :at", {"at": self.location})
-        for table, folder in self._journal.latest.items():
-            if not self.has_table(table):
-                spark.catalog.createTable(self._full_name(table), f"{self.location}/{folder}", "parquet")
+        self._register_all(self._journal.latest)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Database:
@@ -41,23 +40,27 @@ class Database:
     def has_table(self, table: str) -> bool:
         return self._spark.catalog.tableExists(self._full_name(table))
 
+    def partition_values(self, table: str) -> list[str]:
+        """The values, as text and without null, by which a table is divided. No rows are read."""
+        values = (row[0].partition("=")[2] for row in self._spark.sql(f"SHOW PARTITIONS {self._full_name(table)}").collect())
+        return [value for value in values if value != "__HIVE_DEFAULT_PARTITION__"]
+
     def replace_table(self, table: str, rows: DataFrame) -> None:
-        """Replace the table, schema included."""
-        self._switch(table, *self._write(table, rows))
+        """Replace one table, schema included."""
+        with self.loading() as load:
+            load.replace(table, rows)
 
     @contextmanager
-    def reloading(self, table: str, rows: DataFrame) -> Iterator[DataFrame]:
-        """Replace the rows of a table but keep its definition; a new table takes that of ``rows``.
-
-        Columns are matched by name, and rows that don't fit the definition fail the load. The block
-        is given the written rows, and the table changes only if the block succeeds.
-        """
-        if self.has_table(table):
-            definition = self.table(table).schema
-            rows = rows.select(*map(quoted, definition.names)).to(definition)
-        folder, written = self._write(table, rows)
-        yield written
-        self._switch(table, folder, written)
+    def loading(self) -> Iterator[Load]:
+        """Write new rows for several tables, all of which change once the block has succeeded, or else none."""
+        load, before = Load(self), self._journal.latest
+        yield load
+        try:
+            self._register_all(load.written)
+            self._journal.append({**before, **load.written})
+        except Exception:
+            self._register_all({table: before[table] for table in load.written if table in before})
+            raise
 
     def superseded_folders(self) -> list[str]:
         """The folders of earlier and of failed loads. They can be expired while no job is using the database."""
@@ -65,23 +68,26 @@ class Database:
             f"{self.location}/{table}/{name}"
             for table, current in self._journal.latest.items()
             for name in SharedPath(self._spark, f"{self.location}/{table}").children()
-            if f"{table}/{name}" != current
+            if f"{table}/{name}" != current["folder"]
         ]
 
-    def _write(self, table: str, rows: DataFrame) -> tuple[str, DataFrame]:
-        folder = f"{table}/{unique_name('load')}"
-        return folder, store(rows, f"{self.location}/{folder}")
-
-    def _switch(self, table: str, folder: str, written: DataFrame) -> None:
-        name, path = self._full_name(table), f"{self.location}/{folder}"
-        exists = self.has_table(table)
-        if exists and self.table(table).dtypes == written.dtypes:
-            self._spark.sql(f"ALTER TABLE {name} SET LOCATION :at", {"at": path})
-        else:
-            if exists:
-                self._unregister(name)
-            self._spark.catalog.createTable(name, path, "parquet", written.schema)
-        self._journal.append({**self._journal.latest, table: folder})
+    def _register_all(self, tables: dict[str, dict]) -> None:
+        for table, entry in tables.items():
+            self._register(table, **entry)
+
+    def _register(self, table: str, folder: str, schema: dict, divided_by: str | None) -> None:
+        name, at, columns = self._full_name(table), {"at": f"{self.location}/{folder}"}, StructType.fromJson(schema)
+        if self.has_table(table):
+            # Partitions have locations of their own, so a divided table can't simply be pointed elsewhere.
+            is_divided = divided_by or any(column.isPartition for column in self._spark.catalog.listColumns(name))
+            if not is_divided and self.table(table).schema.simpleString() == columns.simpleString():
+                self._spark.sql(f"ALTER TABLE {name} SET LOCATION :at", at)
+                return
+            self._unregister(name)
+        division = f"PARTITIONED BY ({quoted(divided_by)})" if divided_by else ""
+        self._spark.sql(f"CREATE TABLE {name} ({columns.toDDL()}) USING parquet {division} LOCATION :at", at)
+        if divided_by:
+            self._spark.catalog.recoverPartitions(name)
 
     def _unregister(self, name: str) -> None:
         if self._spark.catalog.getTable(name).tableType != "EXTERNAL":
@@ -90,3 +96,27 @@ class Database:
 
     def _full_name(self, table: str) -> str:
         return f"{quoted(self.name)}.{quoted(table)}"
+
+
+class Load:
+    """The tables of one ``Database.loading`` block. Each method writes rows and returns a scan of them."""
+
+    def __init__(self, database: Database):
+        self._database = database
+        self.written: dict[str, dict] = {}
+
+    def replace(self, table: str, rows: DataFrame, divided_by: str | None = None) -> DataFrame:
+        """Give a table new rows and their schema, in a folder per value of ``divided_by`` if that is given."""
+        folder = f"{table}/{unique_name('load')}"
+        path = f"{self._database.location}/{folder}"
+        rows.write.parquet(path, partitionBy=divided_by)
+        written = rows.sparkSession.read.schema(rows.schema).parquet(path)
+        self.written[table] = {"folder": folder, "schema": written.schema.jsonValue(), "divided_by": divided_by}
+        return written
+
+    def reload(self, table: str, rows: DataFrame, divided_by: str | None = None) -> DataFrame:
+        """Like ``replace``, but a table that exists keeps its columns, which are matched by name and must fit."""
+        if self._database.has_table(table):
+            definition = self._database.table(table).schema
+            rows = rows.select(*map(quoted, definition.names)).to(definition)
+        return self.replace(table, rows, divided_by)

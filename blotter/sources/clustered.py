@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+from contextlib import suppress
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from decimal import Decimal
@@ -10,7 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.geo import z_order
+from blotter.sources.files import Journal, SharedPath
 from blotter.sources.tables import SCHEMAS
+from blotter.workspace import shared_folder, unique_name
 
 MONTH = "month_start"
 
@@ -33,24 +37,44 @@ class Search:
         return (time >= start) & (time < end) & place
 
 
-def write_clustered(incidents: DataFrame, path: str) -> None:
-    """Replace the table with one folder per month, and rows sorted along a space-filling curve inside.
+def in_clustered_order(incidents: DataFrame) -> DataFrame:
+    """The rows with their ``MONTH``, sorted by it and along a space-filling curve, to be written by month.
 
     Each file and row group then covers a compact area, which Parquet's statistics let a scan skip.
     The id in the partitioning spreads a month or a single point that holds many rows over many files.
     """
-    (
+    return (
         incidents.withColumn(MONTH, F.trunc(F.to_date("occurrence_date"), "month"))
         .withColumn("_curve", z_order(F.col("latitude"), F.col("longitude")))
         .repartitionByRange(MONTH, "_curve", "id")
         .sortWithinPartitions(MONTH, "_curve")
         .drop("_curve")
-        .write.partitionBy(MONTH)
-        .option("partitionOverwriteMode", "static")
-        .parquet(path, mode="overwrite")
     )
 
 
+def write_clustered(incidents: DataFrame, path: str) -> None:
+    """Replace the table at ``path`` with one folder per month."""
+    writer = in_clustered_order(incidents).write.partitionBy(MONTH).option("partitionOverwriteMode", "static")
+    writer.parquet(path, mode="overwrite")
+
+
+def clustered_copy(spark: SparkSession, source: str) -> str:
+    """The path of a clustered copy of the incident table at ``source``.
+
+    It is kept in the shared folder, and written only if there is none for the source's present files.
+    """
+    rows, location = spark.read.schema(SCHEMAS["incidents"]).parquet(source), SharedPath(spark, source)
+    version = repr((sorted(rows.inputFiles()), location.files_and_bytes(), location.modified_at()))
+    folder = f"{shared_folder(spark)}/blotter/clustered/{hashlib.sha256(version.encode()).hexdigest()}"
+    journal = Journal(spark, f"{folder}/_journal")
+    copy = journal.latest.get("copy", unique_name("copy"))
+    if not journal.latest:
+        write_clustered(rows, f"{folder}/{copy}")
+        with suppress(FileExistsError):  # Another job has just made an equal copy.
+            journal.append({"copy": copy})
+    return f"{folder}/{copy}"
+
+
 def read_clustered(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(f"{SCHEMAS['incidents']}, {MONTH} date").parquet(path)
 

@@ -11,10 +11,12 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.operators.columns import quoted as spark_name
 from blotter.sources.files import SharedPath
 from blotter.workspace import is_single_process, scratch_folder, unique_name
 
@@ -27,7 +29,9 @@ class Dialect:
     """The few spellings in which databases differ. The defaults are standard SQL."""
 
     quote: str = '"'
+    doubled_in_text: str = "'"
     time_type: str = "TIMESTAMP"
+    long_text_type: str = "CLOB"
     text_cast: str = "VARCHAR"
     time_as_text: str = "CAST({0} AS VARCHAR(30))"
     text_as_time: str = "CAST({0} AS TIMESTAMP)"
@@ -37,11 +41,14 @@ class Dialect:
 _DIALECTS = {
     "mysql": Dialect(
         quote="`",
+        doubled_in_text="'\\",
         time_type="DATETIME(6)",
+        long_text_type="LONGTEXT",
         text_cast="CHAR",
         time_as_text="CAST({0} AS CHAR(30))",
         text_as_time="CAST({0} AS DATETIME(6))",
     ),
+    "postgresql": Dialect(long_text_type="TEXT"),
     # Derby measures text in UTF-16 units, and its casts skip the hour that the JVM's zone skips in spring.
     "derby": Dialect(
         time_as_text="CHAR(DATE({0})) || ' ' || TRIM(CHAR(HOUR({0}))) || SUBSTR(CAST({0} AS VARCHAR(30)), 14)",
@@ -85,6 +92,9 @@ class Connection:
         quote = self.dialect.quote
         return quote + name.replace(quote, quote * 2) + quote
 
+    def literal(self, text: str) -> str:
+        return "'" + "".join(letter * 2 if letter in self.dialect.doubled_in_text else letter for letter in text) + "'"
+
 
 def read_query(spark: SparkSession, connection: Connection, sql: str, split_on: str | None = None) -> DataFrame:
     """The result of a SQL query, read in parallel over ranges of the numeric column ``split_on`` if given."""
@@ -111,31 +121,37 @@ def replace_table(rows: DataFrame, connection: Connection, table: str) -> None:
 
 @dataclass(frozen=True)
 class TypedTable:
-    """A table with a primary key. ``columns`` gives Spark's type names; each string column needs a width."""
+    """A table with ``columns`` in Spark's type names, and perhaps a primary key. Text without a width is unlimited."""
 
     connection: Connection
     name: str
     columns: Mapping[str, str]
-    key: str
-    widths: Mapping[str, int]
+    key: str | None = None
+    widths: Mapping[str, int] = field(default_factory=dict)
+
+    def reload(self, rows: DataFrame, keep_definition: bool = True) -> int:
+        """Create the table if absent, replace its rows and return their number. On an error the old rows stay.
 
-    def reload(self, rows: DataFrame) -> int:
-        """Create the table if absent, replace its rows and return their number. On an error the old rows stay."""
+        Without ``keep_definition`` the table is made anew, which MySQL can't take back after an error.
+        """
         staging = unique_name(f"{self.name}_load")
         target, staged = map(self.connection.quoted, (self.name, staging))
-        outgoing = rows.select(*self.columns).withColumns({name: F.col(name).cast("string") for name in self._times})
+        times_as_text = {name: F.col(name).cast("string") for name in self._times}
+        outgoing = rows.select(*map(spark_name, self.columns)).withColumns(times_as_text)
         n_rows = outgoing.count()
         with _open(rows.sparkSession, self.connection) as session:
             try:
                 replace_table(outgoing, self.connection, staging)
-                if not _has_table(session, self.name):
-                    _execute(session, f"CREATE TABLE {target} ({self._definition()})")
+                exists = _has_table(session, self.name)
                 [n_staged] = _integers(session, f"SELECT COUNT(*) FROM {staged}")
                 select = "SELECT DISTINCT" if n_staged > n_rows else "SELECT"
                 names = ", ".join(map(self.connection.quoted, self.columns))
                 values = ", ".join(map(self._from_staging, self.columns))
                 with _transaction(session):
-                    _execute(session, f"DELETE FROM {target}")
+                    if exists:
+                        _execute(session, f"DELETE FROM {target}" if keep_definition else f"DROP TABLE {target}")
+                    if not (exists and keep_definition):
+                        _execute(session, f"CREATE TABLE {target} ({self._definition()})")
                     n_loaded = _execute(session, f"INSERT INTO {target} ({names}) {select} {values} FROM {staged}")
                     if n_loaded != n_rows:
                         raise RuntimeError(f"{n_loaded} rows arrived in {self.name}, not {n_rows}")
@@ -144,15 +160,39 @@ class TypedTable:
                     _execute(session, f"DROP TABLE {staged}")
         return n_rows
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The table's rows, fetched by a SQL query over ranges of the key."""
+    def read(self, spark: SparkSession, where: str = "1 = 1") -> DataFrame:
+        """The rows that meet a condition in the database's SQL, fetched over ranges of the key."""
         quoted, as_text = self.connection.quoted, self.connection.dialect.time_as_text
         values = (
             f"{as_text.format(quoted(name))} AS {quoted(name)}" if name in self._times else quoted(name)
             for name in self.columns
         )
-        rows = read_query(spark, self.connection, f"SELECT {', '.join(values)} FROM {quoted(self.name)}", self.key)
-        return rows.select(*(F.col(name).cast(kind) for name, kind in self.columns.items()))
+        query = f"SELECT {', '.join(values)} FROM {quoted(self.name)} WHERE {where}"
+        rows = read_query(spark, self.connection, query, self.key)
+        return rows.select(*(F.col(spark_name(name)).cast(kind) for name, kind in self.columns.items()))
+
+    def read_latest_days(self, spark: SparkSession, time: str, n_before: int, column: str, text: str) -> DataFrame:
+        """The rows whose ``column`` is exactly ``text``, from ``n_before`` days before their latest day on.
+
+        A database may ignore case or trailing spaces. So it only narrows the rows down, and Spark decides.
+        """
+        quoted, lookback = self.connection.quoted, timedelta(n_before)
+        day, alike = f"CAST({quoted(time)} AS DATE)", f"{quoted(column)} = {self.connection.literal(text)}"
+
+        def days_up_to(last: date) -> DataFrame:
+            first = max(last, date.min + lookback) - lookback
+            rows = self.read(spark, f"{alike} AND {day} BETWEEN '{first}' AND '{last}'")
+            return rows.where(F.col(column).cast("binary") == text.encode())
+
+        earlier = "1 = 1"
+        while True:
+            query = f"SELECT CAST(MAX({day}) AS CHAR(10)) AS latest FROM {quoted(self.name)} WHERE {alike} AND {earlier}"
+            [latest] = read_query(spark, self.connection, query).first()
+            if latest is None:
+                return self.read(spark, "1 = 0")
+            if last := days_up_to(date.fromisoformat(latest)).agg(F.to_date(F.max(time))).first()[0]:
+                return days_up_to(last)
+            earlier = f"{day} < '{max(date.fromisoformat(latest), date.min + lookback) - lookback}'"
 
     @property
     def _times(self) -> list[str]:
@@ -162,11 +202,13 @@ class TypedTable:
         dialect = self.connection.dialect
         if name in self.widths:
             return f"VARCHAR({self.widths[name] * dialect.units_per_character})"
-        return dialect.time_type if name in self._times else self.columns[name].upper()
+        kind = self.columns[name]
+        return {"timestamp_ntz": dialect.time_type, "string": dialect.long_text_type}.get(kind, kind.upper())
 
     def _definition(self) -> str:
         definitions = {name: f"{self.connection.quoted(name)} {self._sql_type(name)}" for name in self.columns}
-        definitions[self.key] += " NOT NULL PRIMARY KEY"
+        if self.key:
+            definitions[self.key] += " NOT NULL PRIMARY KEY"
         return ", ".join(definitions.values())
 
     def _from_staging(self, name: str) -> str:

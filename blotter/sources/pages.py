@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.operators.columns import unpack, with_columns_once
-from blotter.operators.skew import KeyOrder, Running
-from blotter.workspace import materialize
+from blotter.operators.columns import FieldLayout, unpack, with_columns_once
+from blotter.operators.skew import KeyOrder, Running, join_lookup
+from blotter.workspace import materialize, unique_name
 
 OK = 200
 TOO_MANY_REQUESTS = 429
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "end of the response body"
+_OFFSETS_PER_MASK = 64
+
+# From the last match over strings and whole numbers to the next other number, which a parser would spell its own way.
+_UP_TO_FRACTION = (
+    r'(?s)\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|(?:0|-?[1-9]\d*+)(?![.eE]))*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,\]}])"
+)
 
 
 def _with_records(responses: DataFrame) -> DataFrame:
@@ -34,9 +39,25 @@ def _with_records(responses: DataFrame) -> DataFrame:
 def parse_pages(responses: DataFrame) -> DataFrame:
     """Add ``records``, an array of maps; null unless the status is 200 and the body one array of objects.
 
-    Values that are not strings are given as their JSON text.
+    Values that are not strings are given as their JSON text, with every number spelled as it was sent.
     """
-    return with_columns_once(_with_records(responses), records=F.col("records"))
+    # Such numbers go through the parser as strings, known by a mark that no source can foresee.
+    mark = unique_name("number")
+    guarded = F.regexp_replace("body", _UP_TO_FRACTION, f'$1"{mark}$2"')
+
+    def restore(record: Column) -> Column:
+        return F.transform_values(record, lambda _, value: F.regexp_replace(value, f'"?{mark}([^"]*)"?', "$1"))
+
+    parsed = _with_records(responses.withColumns({"_sent": F.col("body"), "body": guarded}))
+    records = F.when(F.col("body") == F.col("_sent"), F.col("records")).otherwise(F.transform("records", restore))
+    return with_columns_once(parsed, records=records).withColumn("body", F.col("_sent")).drop("_sent")
+
+
+def summarize_pages(responses: DataFrame) -> DataFrame:
+    """The responses without their bodies: ``n`` records, their distinct ``keys``, or the ``reason`` for no page."""
+    keys = F.array_distinct(F.flatten(F.transform("records", lambda record: F.map_keys(record))))
+    described = {"n": F.array_size("records"), "keys": keys, "reason": page_fault()}
+    return _with_records(responses).withColumns(described).drop("body", "records")
 
 
 def page_fault() -> Column:
@@ -57,20 +78,62 @@ def page_records(pages: DataFrame) -> DataFrame:
     )
 
 
-def with_record_columns(records: DataFrame, names: Mapping[str, str]) -> DataFrame:
-    """Replace ``record`` by a column for each key, under the given name. Absent and empty values are null."""
-    values = F.transform(F.lit(list(names)), lambda key: F.col("record")[key])
+def first_deliveries(pages: DataFrame, summaries: DataFrame) -> DataFrame:
+    """The ``page_records`` at offsets that no response with a lower id delivered.
+
+    Overlaps are worked out from the ``summarize_pages`` rows alone, so single records are never shuffled.
+    """
+    marked = pages.join(materialize(_redelivered(summaries), "overlaps"), "response_id", "left")
+    stretch, bit = "shiftright(record_offset, 6)", f"int(pmod(record_offset, {_OFFSETS_PER_MASK}))"
+    return (
+        marked.select("fetch_id", "page_offset", "redelivered", F.posexplode("records"))
+        .withColumn("record_offset", F.expr("page_offset + pos"))
+        .where(f"bit_get(redelivered[{stretch}], {bit}) IS DISTINCT FROM 1")
+        .selectExpr("fetch_id", "record_offset", "col AS record")
+    )
+
+
+def _redelivered(summaries: DataFrame) -> DataFrame:
+    """For each response that repeats offsets, a map from a stretch of 64 offsets to a bit mask of those."""
+    stretches = "explode(sequence(shiftright(page_offset, 6), shiftright(page_offset + n - 1, 6))) AS stretch"
+    before = f"int(greatest(page_offset - stretch * {_OFFSETS_PER_MASK}, 0))"
+    after = f"int(greatest((stretch + 1) * {_OFFSETS_PER_MASK} - page_offset - n, 0))"
+    masks = (
+        summaries.where("n > 0")
+        .selectExpr("*", stretches)
+        .selectExpr("response_id", "fetch_id", "stretch", f"(-1L << {before}) & (-1L >>> {after}) AS mask")
+    )
+    # Equal masks are merged first, so a window sees few rows however often a page was sent.
+    earlier = Window.partitionBy("fetch_id", "stretch").orderBy("first_id").rowsBetween(Window.unboundedPreceding, -1)
+    firsts = (
+        masks.groupBy("fetch_id", "stretch", "mask")
+        .agg(F.min("response_id").alias("first_id"))
+        .withColumn("taken", F.bit_or("mask").over(earlier))
+    )
+    return (
+        join_lookup(masks, firsts, ["fetch_id", "stretch", "mask"], "inner")
+        .withColumn("repeats", F.expr("if(response_id = first_id, mask & taken, mask)"))
+        .where("repeats != 0")
+        .groupBy("response_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("stretch", "repeats"))).alias("redelivered"))
+    )
+
+
+def with_record_columns(records: DataFrame, layout: FieldLayout) -> DataFrame:
+    """Replace ``record`` by the columns of the layout. Absent and empty values are null."""
+    values = F.transform(F.lit(list(layout.names)), lambda key: F.col("record")[key])
     present = F.transform(values, lambda value: F.when(value != "", value))
-    return unpack(records.withColumn("record", present), "record", names.values())
+    complete = layout.with_others(present, F.map_keys("record"), F.map_values("record"))
+    return unpack(records.withColumn("record", complete), "record", layout.columns)
 
 
 def fetch_progress(responses: DataFrame) -> DataFrame:
     """Per fetch: its responses by outcome, the offsets it delivered, where to resume and whether it is done.
 
-    Pages are treated as ranges of offsets, so no record is exploded. The responses may be parsed already.
+    Pages are treated as ranges of offsets, so no record is exploded. The responses may be summarized already.
     """
-    parsed = responses if "records" in responses.columns else _with_records(responses)
-    pages = parsed.selectExpr("fetch_id", "response_id", "status", "page_offset", "array_size(records) AS n")
+    summaries = responses if "n" in responses.columns else summarize_pages(responses)
+    pages = summaries.select("fetch_id", "response_id", "status", "page_offset", "n")
     # At one offset longer pages come first, so an empty one sees all that was delivered there.
     by_offset = KeyOrder(["fetch_id"], ["page_offset", F.negative("n"), "response_id"])
     end = F.expr("if(n > 0, page_offset + n, NULL)")

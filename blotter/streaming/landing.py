@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from blotter.functions.tokens import DEFAULT_VOCABULARY, DEFAULT_WINDOWS, Vocabulary, Windows
+from blotter.operators.columns import FieldLayout
 from blotter.plans.ingest import CORE_FIELDS
 from blotter.plans.mail_corpus import CHUNK_SCHEMA, chunks_and_skips
 from blotter.sources import pages
@@ -66,7 +67,8 @@ def start_record_landing(responses: DataFrame, folder: str, interval: str | None
         .withColumn("record_offset", F.expr("page_offset + place"))
         .select("response_id", "fetch_id", "record_offset", "record", "page_offset", "status", "body", "reason")
     )
-    return RECORDS.start(pages.with_record_columns(rows, {name: name for name in CORE_FIELDS}), folder, interval)
+    layout = FieldLayout({name: name for name in CORE_FIELDS})
+    return RECORDS.start(pages.with_record_columns(rows, layout), folder, interval)
 
 
 def start_chunk_landing(

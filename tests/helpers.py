@@ -86,6 +86,19 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_shuffled_with(rows: DataFrame, column: str) -> int:
+    """Run a query without adaptive execution, and count the rows in the shuffles that carry ``column``."""
+
+    def count(node) -> int:
+        children = node.children()
+        below = sum(count(children.apply(number)) for number in range(children.size()))
+        carries = node.nodeName() == "Exchange" and column in node.schema().catalogString()
+        return below + (node.metrics().apply("shuffleRecordsWritten").value() if carries else 0)
+
+    rows.collect()
+    return count(rows._jdf.queryExecution().executedPlan())
+
+
 def apply_to(spark: SparkSession, function: Callable[[Column], Column], values: Iterable) -> list:
     """The results of a column function for each of the values, in their order."""
     column = values if isinstance(values, pa.Array) else pa.array(list(values))

@@ -10,7 +10,9 @@ from collections.abc import Callable
 import numpy as np
 import pandas as pd
 
+from blotter.queries import sql_statements
 from tests.brute_force import MISSING, cleaned_token_ids
+from tests.helpers import assert_same_rows, run_sql
 
 LAWS: dict[str, Callable[[pd.DataFrame, str], None]] = {}
 AXES = ["latitude", "longitude"]
@@ -111,6 +113,15 @@ def hex_area_counts(result: pd.DataFrame, data_dir: str) -> None:
     assert result.n_thefts.sum() == (incidents.primary_type == "THEFT").sum()
 
 
+@law
+def coordinate_repair_run(result: pd.DataFrame, data_dir: str) -> None:
+    expected = run_sql(data_dir, sql_statements()["repaired_points"])
+    assert_same_rows(result.drop(columns="hex_id").itertuples(index=False), expected)
+    assert result.hex_id.isna().equals(result.latitude.isna())
+    latitudes = result.astype({"latitude": float}).groupby("hex_id").latitude
+    assert ((latitudes.max() - latitudes.min()) * 111 < 0.5).all()
+
+
 @law
 def learn_incident_zones(result: pd.DataFrame, data_dir: str) -> None:
     incidents = _placed_incidents(data_dir).query("41.6 <= latitude <= 42.0 and -57.9 <= longitude <= -57.5")

@@ -1,18 +1,21 @@
 import csv
 import io
+import json
 from datetime import datetime
 from itertools import product
 from random import Random
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from blotter.operators.inference import with_inferred_types
 from blotter.plans.ingest import load_extracts, write_snapshot
 from blotter.sources.catalog import Database
 from blotter.sources.csv_folders import export_csv, read_csv
-from blotter.sources.extracts import read_extracts, split_records
-from tests.helpers import assert_same_rows, rows_of
+from blotter.sources.extract_files import read_extracts
+from blotter.sources.extracts import split_records
+from tests.helpers import assert_same_rows, rows_of, write_tree
 
 
 def test_every_short_mix_of_awkward_characters_survives(spark, tmp_path):
@@ -99,3 +102,45 @@ def test_extracts_are_split_as_the_csv_module_splits_them(table):
         for number, fields in enumerate(filter(None, csv.reader(io.StringIO(content, newline=""))))
     ]
     assert_same_rows(records.select("path", "record_no", "fields"), expected)
+
+
+def test_every_extract_is_read_whatever_its_name_and_other_files_are_listed(spark, tmp_path):
+    names = ["a.csv", "_b.csv", "C.CSV", ".d/[e].csv"]
+    folder = write_tree(tmp_path / "in", dict.fromkeys([*names, "notes.txt"], b"id\n1\n"))
+    assert_same_rows(read_extracts(spark, folder, skipped_to=str(tmp_path / "skipped")).select("path"), zip(names))
+    assert rows_of(spark.read.parquet(str(tmp_path / "skipped"))) == [("notes.txt", "not_csv")]
+
+
+@pytest.mark.parametrize("block_bytes", [7, 64])
+def test_a_file_gives_the_same_records_however_it_is_divided(spark, table, tmp_path, block_bytes):
+    random = Random(block_bytes)
+    pieces = ["a", "é", ",", ",", '"', '"', "\n", "\n", "\r\n", "\r", "\\", "﻿", "x" * 20]
+    headers = ['﻿"i,d",x\n', "\n\r\nid,x,y\r\n"]
+    files = {f"{n}.csv": headers[n % 2] + "".join(random.choices(pieces, k=150)) for n in range(40)}
+    divided = read_extracts(spark, write_tree(tmp_path, {n: text.encode() for n, text in files.items()}), None, block_bytes)
+    whole = table("incident_files", ({"path": name, "content": text} for name, text in files.items()))
+    assert_same_rows(*(split_records(rows).where("record_no > 0") for rows in (divided, whole)))
+    assert divided.where("path = '0.csv'").select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_ten_thousand_junk_names_neither_fail_a_load_nor_lose_a_value(spark, table, tmp_path):
+    junk = {f"k{number}": str(number) for number in range(10_001)}
+
+    def values_of(rows):
+        [row] = rows.where("id IS NULL").toArrow().to_pylist()
+        return {name: value for name, value in row.items() if name in junk} | dict(json.loads(row["other_fields"]))
+
+    write_snapshot(table("api_pages", [response(1, 0, 200, json.dumps([{"id": 1}, junk]))]), str(tmp_path))
+    assert values_of(read_csv(spark, f"{tmp_path}/snapshot")) == junk
+    contents = {"good": "id,ward\n1,2", "again": "ward,id\n3,4", "junk": f"{','.join(junk)}\n{','.join(junk.values())}"}
+    files = table("incident_files", ({"path": path, "content": content} for path, content in contents.items()))
+    loaded = load_extracts(files, Database.scratch(spark)).table
+    assert values_of(loaded) == junk and "ward" in loaded.columns
+
+
+def test_a_padded_id_is_quarantined_and_strict_dates_fail_the_whole_load(spark, table):
+    database, files = Database.scratch(spark), table("incident_files", [{"path": "a", "content": "id,date\n 12 ,\n3,soon"}])
+    assert_same_rows(load_extracts(files, database).quarantine.select("reason"), [("bad_id",), ("bad_date",)])
+    with pytest.raises(Exception, match="Not a date and time: soon"):
+        load_extracts(files, database, strict_dates=True)
+    assert database.table("raw_incidents_quarantine").count() == 2

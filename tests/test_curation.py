@@ -1,10 +1,13 @@
 import pytest
 from pyspark.sql import functions as F
 
-from blotter.operators.dedupe import require_unique_key
+from blotter.operators.curation import curate, rejects
+from blotter.operators.repair import geocode_raw
 from blotter.plans import curation
 from blotter.sources.catalog import Database
-from tests.helpers import assert_same_rows, rows_of
+from blotter.sources.files import Journal
+from blotter.sources.tables import read_table
+from tests.helpers import assert_same_rows, rows_of, rows_shuffled_with
 
 COLUMNS = ("src_order", "id", "district", "latitude", "longitude", "date")
 RAW = [
@@ -66,10 +69,26 @@ def test_a_run_that_fails_late_leaves_the_old_table(table, loaded):
     assert (1, "008") in rows_of(database.table("incidents").select("id", "district"))
 
 
-@pytest.mark.parametrize("ids", [[1, 2, 1], [1, None]])
-def test_a_repeated_or_missing_key_is_an_error(table, ids):
-    with pytest.raises(ValueError, match="unique and not null"):
-        require_unique_key(table("incidents", [{"id": key} for key in ids]), "id")
+def test_only_a_few_raw_rows_are_shuffled_to_find_rejects_or_to_geocode(spark, data_dir, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False})
+    raw = read_table(spark, data_dir, "incident_rows")
+    dropped = rejects(raw, curate(raw))
+    assert 0 < rows_shuffled_with(dropped, "description") < raw.count() / 8
+    assert dropped.count() + curate(raw).count() == raw.count()
+    geocoded = geocode_raw(raw, read_table(spark, data_dir, "block_points"))
+    assert 0 < rows_shuffled_with(geocoded, "description") < raw.count() / 8
+
+
+def test_tables_get_their_old_registration_back_if_a_switch_fails(spark, loaded, monkeypatch):
+    def fail(*_arguments):
+        raise OSError("disk failure")
+
+    database, _ = loaded
+    monkeypatch.setattr(Journal, "append", fail)
+    with pytest.raises(OSError, match="disk failure"), database.loading() as load:
+        load.replace("incidents", spark.range(1))
+        load.reload("incidents_quarantine", database.table("incidents_quarantine").limit(1))
+    assert [database.table(name).count() for name in ("incidents", "incidents_quarantine")] == [3, 7]
 
 
 def test_a_managed_table_of_another_shape_is_not_dropped(spark):

@@ -6,12 +6,15 @@ from functools import partial
 import pytest
 
 from blotter import cli
-from blotter.functions.tokens import Windows
+from blotter.functions.tokens import Vocabulary, Windows
 from blotter.plans import incident_flow, mail_corpus
 from blotter.plans.mail_corpus import MailExports, MailRun, run_mail_flow
+from blotter.plans.model_chunks import export_model_chunks
 from blotter.plans.progress import Progress
+from blotter.sources.csv_folders import read_csv
 from blotter.sources.paged_api import PagedSource
 from blotter.sources.tables import read_table
+from blotter.streaming.landing import CHUNKS
 from tests.checks import check_result
 from tests.helpers import rows_of, write_tree
 
@@ -115,3 +118,27 @@ def test_the_command_line(spark, data_dir, tmp_path, monkeypatch, capsys):
 
     cli.main(["list"])
     assert "theft_rolling_report: Daily thefts" in capsys.readouterr().out
+
+
+def test_the_commands_for_models_new_mail_and_inferred_types(spark, odd_dir, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    for name in ("ann/1.", "bo/1."):
+        root = write_tree(tmp_path / "mail", {name: MAIL["ann/1."]})
+        cli.main(["new-mail", "--root", root, "--output", str(tmp_path / "new"), "--model", "multilingual"])
+    assert sorted(row.path for row in CHUNKS.accepted(spark, f"{tmp_path}/new/chunks").collect()) == ["ann/1.", "bo/1."]
+
+    messages = f"{odd_dir}/mail_messages.parquet"
+    cli.main(["model-chunks", "--messages", messages, "--output", str(tmp_path / "models"), "--models", "general"])
+    assert json.loads(capsys.readouterr().out) == {"general": read_csv(spark, f"{tmp_path}/models/model-general").count()}
+
+    folder = write_tree(tmp_path / "extracts", {"a.csv": b"id,ward\n1,008\n"})
+    cli.main(["extracts", "--folder", folder, "--output", str(tmp_path), "--database", "typed_test", "--infer-types"])
+    assert rows_of(spark.sql("SELECT ward FROM typed_test.raw_incidents")) == [(8,)]
+
+
+@pytest.mark.parametrize("model", ["unheard-of", "lost"])
+def test_an_unknown_model_or_a_missing_vocabulary_is_refused_before_any_write(table, tmp_path, model):
+    catalogue = {"general": Vocabulary(), "lost": Vocabulary("no_such_vocabulary")}
+    with pytest.raises(ValueError, match=model):
+        export_model_chunks(table("mail_messages", []), str(tmp_path), ["general", model], catalogue)
+    assert not list(tmp_path.iterdir())

@@ -1,11 +1,12 @@
 """Loading a relational database, tested on the embedded Derby that ships with Spark."""
 
 from dataclasses import replace
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 
 from blotter.plans.curation import publish_incidents
+from blotter.plans.extract_flows import run_database_flow
 from blotter.sources import jdbc
 from tests.helpers import assert_same_rows, rows_of
 
@@ -56,3 +57,24 @@ def test_connection_settings_come_from_the_session(spark, settings):
     found = jdbc.Connection.from_settings(spark)
     assert found.properties == {"password": "made-up"} and found.quoted("a`b") == "`a``b`"
     assert "made-up" not in repr(found)
+
+
+def test_the_database_flow_replaces_both_tables_and_compares_text_exactly(spark, table, connection, tmp_path):
+    def run(header, *lines):
+        files = table("incident_files", [{"path": "a", "content": "\n".join([header, *lines])}])
+        return run_database_flow(files, connection, str(tmp_path), category="O'THEFT")
+
+    assert run("id,latitude,longitude,old", "9,1,1,x").report.isEmpty()
+    second = run(
+        "id,latitude,longitude,district,date,primary_type,new.note",
+        f"1,1,1,a,2024-03-10T02:30:00,O'THEFT,{'é' * 40_000}",
+        "1,1,1,a,2024-03-11T00:00:00,O'THEFT",
+        "2,1,1,A,2024-03-10T23:59:59,O'THEFT",
+        "3,1,1,a,2024-09-01T00:00:00,O'THEFT ",
+        "x",
+    )
+    assert rows_of(second.report) == [(date(2024, 3, 10), district, 1, 1.0) for district in ("A", "a")]
+    assert (second.account.stored, second.account.quarantined, second.duplicate_rows) == (3, 2, 1)
+    raw = jdbc.TypedTable(connection, "raw_incidents", {"date": "timestamp_ntz", "new.note": "string"})
+    assert (datetime(2024, 3, 10, 2, 30), "é" * 40_000) in rows_of(raw.read(spark))
+    assert "old" not in jdbc.read_query(spark, connection, 'SELECT * FROM "raw_incidents"').columns

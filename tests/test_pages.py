@@ -3,8 +3,8 @@
 import json
 from random import Random
 
-from blotter.sources.pages import field_census, parse_pages
-from tests.helpers import rows_of
+from blotter.sources.pages import field_census, first_deliveries, parse_pages, summarize_pages
+from tests.helpers import assert_same_rows, physical_plan, rows_of
 
 PAGE = '[{"a":"x\\n","b":{"c":[1,{"d":"e"}]},"f":-1.5e3},{"g":true,"h":null},{}]'
 
@@ -32,3 +32,27 @@ def test_a_body_is_a_page_exactly_if_it_is_one_strict_json_array_of_objects(tabl
     found = rows_of(parse_pages(responses).selectExpr("body", "array_size(records)"))
     assert [(body, n) for body, n in found if n != n_records(body)] == []
     assert {sum(counts) for _, *counts in rows_of(field_census(responses))} == {sum(n or 0 for _, n in found)}
+
+
+def test_numbers_keep_the_spelling_in_which_they_were_sent(table):
+    numbers = ["41.80", "12345678.0", "1e3", "-57.1234567890123456789", "-0", "1E+400", "9" * 30]
+    cases = dict(zip(numbers, numbers)) | {'{"a": 1.10}': '{"a":1.10}', '[2.50 ,"3.50"]': '[2.50,"3.50"]'}
+    cases[r'"say \": 1.10, \\"'] = 'say ": 1.10, \\'
+    body = "[" + ", ".join(f'{{"v": {sent}\n}}' for sent in cases) + "]"
+    parsed = parse_pages(table("api_pages", [{"status": 200, "body": body}, {"status": 200, "body": "[{1.5: 2}]"}]))
+    page, broken = parsed.collect()
+    assert [record["v"] for record in page.records] == list(cases.values())
+    assert page.body == body and broken.records is None and "Python" not in physical_plan(parsed)
+
+
+def test_the_lowest_response_wins_any_overlap_without_a_shuffle_of_records(table):
+    random, responses, expected = Random(0), [], {}
+    for number in range(60):
+        fetch, offset, length = number % 2, random.randrange(-70, 900, 7), random.choice([0, 1, 7, 63, 64, 65, 200])
+        body = json.dumps([{"from": str(number)}] * length)
+        responses.append({"response_id": number, "fetch_id": fetch, "page_offset": offset, "status": 200, "body": body})
+        expected = {(fetch, offset + place): str(number) for place in range(length)} | expected
+    logged = table("api_pages", responses[::-1])
+    records = first_deliveries(parse_pages(logged), summarize_pages(logged))
+    assert_same_rows(records.withColumn("record", records.record["from"]), [(*key, n) for key, n in expected.items()])
+    assert "Exchange" not in physical_plan(records).partition("Generate posexplode")[0]

@@ -10,14 +10,16 @@ from blotter.operators.hexagons import with_hex_id, with_lattice_cell
 from blotter.operators.near_repeats import latest_nearby
 from blotter.operators.polygons import AreaIndex
 from blotter.operators.proximity import nearest_site, with_position
+from blotter.plans import coordinate_flow, places
 from blotter.plans.places import SPRING_IN_THE_CENTRE, time_place_search
 from blotter.sources import clustered
+from blotter.sources.catalog import Database
 from blotter.sources.tables import read_table
-from tests.helpers import assert_same_rows, physical_plan, rows_of
+from tests.helpers import assert_same_rows, physical_plan, rows_of, write_tables
 
 
-def points(table, places):
-    return table("incidents", ({"id": n, "latitude": lat, "longitude": lon} for n, (lat, lon) in enumerate(places)))
+def points(table, positions):
+    return table("incidents", ({"id": n, "latitude": lat, "longitude": lon} for n, (lat, lon) in enumerate(positions)))
 
 
 def test_edges_and_corners_belong_to_an_area_but_its_notch_does_not(table):
@@ -106,3 +108,34 @@ def test_most_files_of_a_month_lie_outside_a_small_rectangle(table, tmp_path, se
 
     verdicts = [may_match(file) for file in tmp_path.rglob("*.parquet")]
     assert 0 < sum(verdicts) <= len(verdicts) / 4
+
+
+def test_a_second_search_writes_nothing_until_the_table_changes(spark, tmp_path, monkeypatch):
+    write, written = clustered.write_clustered, []
+    monkeypatch.setattr(clustered, "write_clustered", lambda rows, path: written.append(write(rows, path)))
+    match = {"occurrence_date": "2025-04-01", "latitude": 41.8, "longitude": -57.7}
+    for n_rows in (1, 2):
+        folder = write_tables(tmp_path, incidents=[{"id": n, **match} for n in range(n_rows)])
+        assert [places.clustered_time_place_search(spark, folder).count() for _ in range(2)] == [n_rows] * 2
+        assert len(written) == n_rows
+
+
+def test_counts_per_hexagon_are_those_of_the_incidents_own_cells(spark, data_dir):
+    by_row = places.incident_hex_ids(spark, data_dir).groupBy("hex_id").count()
+    assert_same_rows(places.hex_area_counts(spark, data_dir).drop("n_thefts"), by_row)
+
+
+def test_coordinate_repair_accounts_for_every_row_and_a_failed_run_changes_nothing(spark, odd_dir):
+    raw, *lookups = (read_table(spark, odd_dir, name) for name in ("incident_rows", "block_points", "district_shapes"))
+    database = Database.scratch(spark)
+    coordinate_flow.run_coordinate_repair(raw, *lookups, database)
+    # Only the quarantine reads this column, so the failure comes after the other tables are written.
+    broken = raw.where("src_order % 2 = 0").withColumn("beat", F.raise_error(F.lit("disk failure")).cast("string"))
+    with pytest.raises(Exception, match="disk failure"):
+        coordinate_flow.run_coordinate_repair(broken, *lookups, database)
+
+    names = ("original_incidents", "handled_incidents", "original_incidents_quarantine")
+    original, handled, dropped = (database.table(name).count() for name in names)
+    assert original == handled == raw.count() - dropped
+    shares = database.table("unplaced_shares").collect()
+    assert sum(row.n_incidents for row in shares) == handled and all(row.share_after <= row.share_before for row in shares)

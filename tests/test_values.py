@@ -19,6 +19,7 @@ def test_only_decimal_spellings_are_numbers(spark):
 
 def test_integers_must_fit_64_bits(spark):
     cases = {"007": 7, "-9223372036854775808": -(2**63), "9223372036854775808": None, "1.0": None, "１": None}
+    cases[" 12 "] = None
     assert apply_to(spark, values.to_integer, cases) == list(cases.values())
 
 
