@@ -164,17 +164,19 @@ def _shared_segments(sketches: DataFrame, min_bytes: int, spacing: int, crowd_by
         .agg(F.sum("uses").alias("all_uses"), F.when(n_bytes <= crowd_bytes, F.min(place)).alias("shard"))
         .where("all_uses > 1")
     )
-    # Periodic text makes segments of any length. If they must be dealt again, it is in pieces of the usual size.
-    step = f"if(shard IS NULL, {spacing}, end - first)"
-    parts = f"transform(sequence(first, end - 1, {step}), at -> (at AS first, least(at + {step}, end) AS end, shard))"
-    return join_lookup(segments, shards, "anchor", "inner").selectExpr("doc", "start", f"explode({parts}) AS segment")
+    # Periodic text makes segments of any length. They are cut to the usual size for good, which keeps pieces small
+    # and the chains of Lyndon groups short.
+    part = f"(at AS first, least(at + {spacing}, end) AS end, shard, at > first AS is_cut)"
+    return join_lookup(segments, shards, "anchor", "inner").selectExpr(
+        "doc", "start", f"explode(transform(sequence(first, end - 1, {spacing}), at -> {part})) AS segment"
+    )
 
 
 def _passages(pieces: DataFrame, segments: DataFrame, min_bytes: int) -> DataFrame:
     """The text of the segments, with neighbours of the same shard joined."""
 
     def continues(a: Column, b: Column) -> Column:
-        return (a["end"] == b["first"]) & (a["shard"] == b["shard"])
+        return (a["end"] == b["first"]) & (a["shard"] == b["shard"]) & ~b["is_cut"]
 
     def cut(content: Column) -> Column:
         def passage(first: Column, last: Column) -> Column:
@@ -199,10 +201,11 @@ def _search_shards(passages: DataFrame, min_bytes: int, n_arrays: int) -> DataFr
 
 def _search(passages: pa.Table, min_bytes: int) -> pa.Table:
     """The repeated spans among some passages, from the suffix array of their concatenation."""
-    text = np.frombuffer(b"".join(passages["content"].to_pylist()), np.uint8)
-    lengths = passages["length"].to_numpy()
+    # The least byte closes each passage. Periodic text before it then falls into one Lyndon group, not one per period.
+    text = np.frombuffer(b"\0".join([*passages["content"].to_pylist(), b""]), np.uint8)
+    lengths = passages["length"].to_numpy() + 1
     offsets = offsets_of(lengths)
-    fits = np.repeat(offsets[1:], lengths) - np.arange(len(text)) >= min_bytes
+    fits = np.repeat(offsets[1:], lengths) - np.arange(len(text)) > min_bytes
     order = suffix_array(text)
     order = order[fits[order]]
 
