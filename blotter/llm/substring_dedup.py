@@ -26,6 +26,7 @@ from blotter.llm.arrays import covered, runs, true_ranges
 from blotter.llm.frames import groups_for, let, one_row_per_id, save_step, words
 from blotter.llm.spans import REMOVED, gaps, per_run, with_removed_spans
 from blotter.llm.word_blocks import WordLine, pack, unpack
+from blotter.operators.membership import with_maybe_among
 from blotter.operators.skew import join_lookup
 from blotter.session import ship_package
 
@@ -85,6 +86,7 @@ class _Search:
             shelves.applyInArrow(lambda own: self._packets(own), "bucket long, shelf long, blocks binary, probes binary")
             .groupBy("bucket")
             .applyInArrow(_probe_index, "doc long, position long, shelf long")
+            .transform(save_step, "requests")
         )
         findings = shelves.cogroup(self._excerpts(texts, requests).groupBy("shelf")).applyInArrow(
             lambda own, excerpts: self._extend_hits(own, excerpts), "doc long, start int, end int, digest binary"
@@ -137,7 +139,9 @@ class _Search:
         bundles = requests.groupBy("doc", F.expr(f"shelf div {_SHELVES_PER_REQUEST}")).agg(
             F.collect_list(F.col("shelf") * _WORDS_PER_SHELF + F.col("position")).alias("wanted")
         )
-        return texts.join(bundles, "doc").select(F.inline(let(words(F.col("text")), cut)))
+        [n_docs] = requests.agg(F.approx_count_distinct("doc")).first()
+        asked_for = with_maybe_among(texts, requests, "doc", n_docs, "is_wanted").where("is_wanted")
+        return asked_for.join(bundles, "doc").select(F.inline(let(words(F.col("text")), cut)))
 
     def _extend_hits(self, shelf: pa.Table, excerpts: pa.Table) -> pa.Table:
         """The shelf's repeats, and with a ``digest`` the windows that hold a hit but reach beyond its extension."""
