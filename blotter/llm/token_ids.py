@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from blotter.llm.arrays import split_words
 
-REMEMBERED_WORDS = 1 << 20
+REMEMBERED_WORDS = 1 << 21
 _TEXTS_AT_ONCE = 256
 _IDS = pa.list_(pa.uint32())
 _SPACING_SAMPLE = " It's a\ttest,  of 12\r\n\nkinds of\x0bwhite\x0cspace . "
