@@ -43,6 +43,7 @@ _FURNITURE_WORDS = frozenset(
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _PUNCTUATION = ".,;:!?。，、！？"
+_MARKUP_START = re.compile(r"<[a-zA-Z/!?]")
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
@@ -62,6 +63,9 @@ class TagPath:
 
 def read_blocks(html: str) -> tuple[list[TagPath], list[tuple[TagPath, str]]]:
     """All paths, parents first, and the non-empty blocks in page order with their white space squashed."""
+    # Markup that never ends is dropped, as in browsers. The parser would go through the rest again at every "<".
+    if cut_off := _MARKUP_START.search(html, html.rfind(">") + 1):
+        html = html[: cut_off.start()]
     reader = _BlockReader()
     reader.feed(_OVERLONG_REFERENCE.sub("\ufffd", html))  # Python refuses to convert so many digits.
     reader.close()
@@ -137,7 +141,8 @@ class _BlockReader(HTMLParser):
         return self.parse_bogus_comment(i, report)
 
     def close(self) -> None:
-        super().close()
+        if not self.rawdata.startswith("<!--"):
+            super().close()
         self._end_block()
 
     def _close(self, tag: str) -> None:

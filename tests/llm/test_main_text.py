@@ -44,9 +44,14 @@ def test_inline_markup_joins_and_references_are_decoded():
     assert main_text(page) == "ab c&d! e fg <p> 1 < 2"
 
 
-@pytest.mark.parametrize("page", ["", "<", "<html></html>", f"<nav>Home</nav><ul>{LINKS}</ul><footer>{FIRST}</footer>"])
-def test_a_page_without_content_has_no_words(page):
-    assert main_text(page) in ("", "<")
+@pytest.mark.parametrize("page", ["", "<html></html>", f"<nav>Home</nav><ul>{LINKS}</ul><footer>{FIRST}</footer>"])
+def test_a_page_without_content_has_no_text(page):
+    assert main_text(page) == ""
+
+
+@pytest.mark.parametrize("opener", ["<a ", "</", "<!--", "<!-- >", "<?"])
+def test_markup_that_never_ends_is_dropped_in_one_pass(opener):
+    assert main_text("<p>Cut off" + opener * 200_000) == "Cut off"
 
 
 def test_deep_nesting_and_overlong_references_are_read_whole():
