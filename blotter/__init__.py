@@ -5,4 +5,4 @@ and writers, ``models`` the learned parts, ``plans`` the batch jobs and ``stream
 continuous counterparts.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

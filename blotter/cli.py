@@ -70,7 +70,8 @@ def _relational(options: argparse.Namespace) -> None:
 
 def _coordinates(options: argparse.Namespace) -> None:
     database = _database(options)
-    run_coordinate_repair(*map(build_session().read.parquet, (options.raw, options.blocks, options.districts)), database)
+    tables = map(build_session().read.parquet, (options.raw, options.blocks, options.districts))
+    run_coordinate_repair(*tables, database)
     database.table(SHARES_TABLE).orderBy("n_incidents", ascending=False).show()
 
 

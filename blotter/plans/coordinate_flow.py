@@ -60,7 +60,8 @@ def _handled(original: DataFrame, block_points: DataFrame, city: AreaIndex) -> D
     located = city.locate(best_block_points(block_points), "area")
     points = materialize(located.where(F.isnotnull("area")).drop("area"), "block_points")
     rows = original.drop("sent_latitude", "sent_longitude", "valid_rows")
-    needy = rows.where("finding != 'ok'").drop("latitude", "longitude").withColumn("block_key", block_key(F.col("block")))
+    needy = rows.where("finding != 'ok'").drop("latitude", "longitude")
+    needy = needy.withColumn("block_key", block_key(F.col("block")))
     moved = needy.join(points, "block_key").drop("block_key").withColumn("repaired", F.lit(True))
     unplaced = needy.join(points, "block_key", "left_anti").drop("block_key").withColumn("repaired", F.lit(False))
 

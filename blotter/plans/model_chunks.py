@@ -49,7 +49,8 @@ def export_model_chunks(
         return written.get["rows"]
 
     chunks = {model: chunk_tokens(cleaned, "cleaned_body", windows, catalogue[model]) for model in models}
-    counts = side_by_side(messages.sparkSession, **{model: partial(export, rows, model) for model, rows in chunks.items()})
+    exports = {model: partial(export, rows, model) for model, rows in chunks.items()}
+    counts = side_by_side(messages.sparkSession, **exports)
     logger.info("Chunks per model: %s", counts)
     return counts
 
@@ -66,7 +67,9 @@ def _folder(output: str, model: str) -> str:
     return f"{output}/model-{name}"
 
 
-def chunk_for_models(spark: SparkSession, data_dir: str, models: Sequence[str] = tuple(MODEL_VOCABULARIES)) -> DataFrame:
+def chunk_for_models(
+    spark: SparkSession, data_dir: str, models: Sequence[str] = tuple(MODEL_VOCABULARIES)
+) -> DataFrame:
     """Overlapping token windows of every cleaned message, for each model in its own tokens."""
     output = scratch_folder(spark, "model_chunks")
     export_model_chunks(read_text_table(spark, data_dir, "mail_messages"), output, models)

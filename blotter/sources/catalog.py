@@ -7,6 +7,7 @@ also noted beside the data, so tables are found again where the catalog doesn't
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -42,7 +43,8 @@ class Database:
 
     def partition_values(self, table: str) -> list[str]:
         """The values, as text and without null, by which a table is divided. No rows are read."""
-        values = (row[0].partition("=")[2] for row in self._spark.sql(f"SHOW PARTITIONS {self._full_name(table)}").collect())
+        partitions = self._spark.sql(f"SHOW PARTITIONS {self._full_name(table)}").collect()
+        values = (row[0].partition("=")[2] for row in partitions)
         return [value for value in values if value != "__HIVE_DEFAULT_PARTITION__"]
 
     def replace_table(self, table: str, rows: DataFrame) -> None:
@@ -78,8 +80,11 @@ class Database:
     def _register(self, table: str, folder: str, schema: dict, divided_by: str | None) -> None:
         name, at, columns = self._full_name(table), {"at": f"{self.location}/{folder}"}, StructType.fromJson(schema)
         if self.has_table(table):
+            present = json.loads(self._spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").first()[0])
+            if present["location"].endswith(f"/{folder}"):
+                return
             # Partitions have locations of their own, so a divided table can't simply be pointed elsewhere.
-            is_divided = divided_by or any(column.isPartition for column in self._spark.catalog.listColumns(name))
+            is_divided = divided_by or present.get("partition_columns")
             if not is_divided and self.table(table).schema.simpleString() == columns.simpleString():
                 self._spark.sql(f"ALTER TABLE {name} SET LOCATION :at", at)
                 return

@@ -23,6 +23,7 @@ from blotter.workspace import materialize
 
 BLOCK_BYTES = 4 << 20
 _BYTES_PER_TASK = 64 << 20
+_LINES = "path string, raw_path binary, n_bytes bigint, start bigint, text string"
 _PIECE = "path string, raw_path binary, header binary, start bigint, end bigint, records_before bigint"
 
 
@@ -36,8 +37,8 @@ def read_extracts(
     """
     tree, kind = Tree(root), F.col("kind")
     is_other = (kind == FILE) & ~F.lower("path").endswith(".csv")
-    files = files_only(list_tree(spark, root).withColumn("kind", F.when(is_other, "not_csv").otherwise(kind)), skipped_to)
-    files = files.fillna({"n_bytes": 0})
+    entries = list_tree(spark, root).withColumn("kind", F.when(is_other, "not_csv").otherwise(kind))
+    files = files_only(entries, skipped_to).fillna({"n_bytes": 0})
     n_bytes, largest = files.agg(F.sum("n_bytes"), F.max("n_bytes")).fillna(0).first()
     tasks = max(spark.sparkContext.defaultParallelism, n_bytes // _BYTES_PER_TASK)
 
@@ -47,8 +48,8 @@ def read_extracts(
     )
     if largest > block_bytes:
         starts = F.explode(F.sequence(F.lit(0), F.col("n_bytes") - 1, F.lit(block_bytes))).alias("start")
-        blocks = files.where(~is_small).select("path", "raw_path", "n_bytes", starts).repartition(tasks, "path", "start")
-        lines = blocks.mapInArrow(partial(_read_lines, tree, block_bytes), blocks.withColumn("text", F.lit("")).schema)
+        blocks = files.where(~is_small).select("path", "raw_path", "n_bytes", starts)
+        lines = blocks.repartition(tasks, "path", "start").mapInArrow(partial(_read_lines, tree, block_bytes), _LINES)
         cut = _summaries(lines).groupBy("raw_path").applyInArrow(_cut_into_pieces, _PIECE)
         pieces = pieces.union(materialize(cut, "csv_pieces"))
     return pieces.repartition(tasks, "path", "start").mapInArrow(
@@ -82,7 +83,8 @@ def _summaries(lines: DataFrame) -> DataFrame:
         return F.struct(*(value.alias(name) for name, value in named.items())).alias(records)
 
     text = F.col("text")
-    return lines.withColumns({"outside": record_texts(text), "inside": record_texts(F.concat(F.lit('"'), text))}).select(
+    readings = {"outside": record_texts(text), "inside": record_texts(F.concat(F.lit('"'), text))}
+    return lines.withColumns(readings).select(
         "path",
         "raw_path",
         "n_bytes",
@@ -117,4 +119,6 @@ def _read_pieces(tree: Tree, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
         with tree.open(piece["raw_path"]) as file:
             file.seek(piece["start"])
             content = (piece["header"] + file.read(piece["end"] - piece["start"])).decode(errors="replace")
-        yield pa.record_batch({"path": [piece["path"]], "content": [content], "records_before": [piece["records_before"]]})
+        yield pa.record_batch(
+            {"path": [piece["path"]], "content": [content], "records_before": [piece["records_before"]]}
+        )

@@ -186,7 +186,7 @@ class TypedTable:
 
         earlier = "1 = 1"
         while True:
-            query = f"SELECT CAST(MAX({day}) AS CHAR(10)) AS latest FROM {quoted(self.name)} WHERE {alike} AND {earlier}"
+            query = f"SELECT CAST(MAX({day}) AS CHAR(10)) AS d FROM {quoted(self.name)} WHERE {alike} AND {earlier}"
             [latest] = read_query(spark, self.connection, query).first()
             if latest is None:
                 return self.read(spark, "1 = 0")

@@ -80,8 +80,8 @@ def list_tree(spark: SparkSession, root: str) -> DataFrame:
     list_folders, schema = partial(_list_folders, Tree(root)), from_arrow_schema(_ENTRIES, prefer_timestamp_ntz=True)
     folders, levels = spark.range(1).select(F.lit(b"").alias("raw_path")), []
     while not folders.isEmpty():
-        listing = folders.repartition(spark.sparkContext.defaultParallelism, "raw_path").mapInArrow(list_folders, schema)
-        levels.append(materialize(listing, "listing"))
+        shared_out = folders.repartition(spark.sparkContext.defaultParallelism, "raw_path")
+        levels.append(materialize(shared_out.mapInArrow(list_folders, schema), "listing"))
         folders = levels[-1].where(F.col("kind") == _FOLDER).select("raw_path")
     return reduce(DataFrame.unionByName, levels).where(F.col("kind") != _FOLDER)
 

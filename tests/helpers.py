@@ -11,6 +11,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -99,6 +100,17 @@ def rows_shuffled_with(rows: DataFrame, column: str) -> int:
     return count(rows._jdf.queryExecution().executedPlan())
 
 
+def lost_once(rows: DataFrame) -> DataFrame:
+    """The same rows from tasks that die on their first attempt, after handing them on."""
+
+    def pass_on_and_die(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("executor lost")
+
+    return rows.mapInArrow(pass_on_and_die, rows.schema)
+
+
 def apply_to(spark: SparkSession, function: Callable[[Column], Column], values: Iterable) -> list:
     """The results of a column function for each of the values, in their order."""
     column = values if isinstance(values, pa.Array) else pa.array(list(values))

@@ -117,7 +117,9 @@ def test_a_file_gives_the_same_records_however_it_is_divided(spark, table, tmp_p
     pieces = ["a", "é", ",", ",", '"', '"', "\n", "\n", "\r\n", "\r", "\\", "﻿", "x" * 20]
     headers = ['﻿"i,d",x\n', "\n\r\nid,x,y\r\n"]
     files = {f"{n}.csv": headers[n % 2] + "".join(random.choices(pieces, k=150)) for n in range(40)}
-    divided = read_extracts(spark, write_tree(tmp_path, {n: text.encode() for n, text in files.items()}), None, block_bytes)
+    divided = read_extracts(
+        spark, write_tree(tmp_path, {n: text.encode() for n, text in files.items()}), None, block_bytes
+    )
     whole = table("incident_files", ({"path": name, "content": text} for name, text in files.items()))
     assert_same_rows(*(split_records(rows).where("record_no > 0") for rows in (divided, whole)))
     assert divided.where("path = '0.csv'").select(F.spark_partition_id()).distinct().count() > 1
@@ -139,7 +141,8 @@ def test_ten_thousand_junk_names_neither_fail_a_load_nor_lose_a_value(spark, tab
 
 
 def test_a_padded_id_is_quarantined_and_strict_dates_fail_the_whole_load(spark, table):
-    database, files = Database.scratch(spark), table("incident_files", [{"path": "a", "content": "id,date\n 12 ,\n3,soon"}])
+    database = Database.scratch(spark)
+    files = table("incident_files", [{"path": "a", "content": "id,date\n 12 ,\n3,soon"}])
     assert_same_rows(load_extracts(files, database).quarantine.select("reason"), [("bad_id",), ("bad_date",)])
     with pytest.raises(Exception, match="Not a date and time: soon"):
         load_extracts(files, database, strict_dates=True)

@@ -129,7 +129,8 @@ def test_the_commands_for_models_new_mail_and_inferred_types(spark, odd_dir, tmp
 
     messages = f"{odd_dir}/mail_messages.parquet"
     cli.main(["model-chunks", "--messages", messages, "--output", str(tmp_path / "models"), "--models", "general"])
-    assert json.loads(capsys.readouterr().out) == {"general": read_csv(spark, f"{tmp_path}/models/model-general").count()}
+    exported = read_csv(spark, f"{tmp_path}/models/model-general")
+    assert json.loads(capsys.readouterr().out) == {"general": exported.count()}
 
     folder = write_tree(tmp_path / "extracts", {"a.csv": b"id,ward\n1,008\n"})
     cli.main(["extracts", "--folder", folder, "--output", str(tmp_path), "--database", "typed_test", "--infer-types"])

@@ -1,8 +1,5 @@
 """Jobs whose tasks die after handing on their rows, as they do when an executor is lost."""
 
-from pyspark import TaskContext
-from pyspark.sql import DataFrame
-
 from blotter.operators.mail import parse_messages
 from blotter.plans import curation
 from blotter.plans.mail_corpus import MailExports
@@ -10,15 +7,7 @@ from blotter.sources import jdbc
 from blotter.sources.catalog import Database
 from blotter.sources.tables import read_table
 from tests.checks import check_result
-
-
-def lost_once(rows: DataFrame) -> DataFrame:
-    def pass_on_and_die(batches):
-        yield from batches
-        if TaskContext.get().attemptNumber() == 0:
-            raise ConnectionError("executor lost")
-
-    return rows.mapInArrow(pass_on_and_die, rows.schema)
+from tests.helpers import lost_once
 
 
 def test_an_export_neither_writes_nor_counts_a_row_twice(spark, odd_dir, tmp_path):

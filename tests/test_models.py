@@ -76,7 +76,9 @@ def test_cleaning_that_drops_arrests_in_one_district_shows_as_bias_there(table):
 
 def test_thefts_of_any_age_count_in_the_forecast(spark):
     steady = [(date(2025, 6, 30) - timedelta(age), "steady", 10) for age in range(800)]
-    counts = spark.createDataFrame([*steady, (date(2024, 1, 1), "old", 3000)], "day date, district string, daily_count long")
+    counts = spark.createDataFrame(
+        [*steady, (date(2024, 1, 1), "old", 3000)], "day date, district string, daily_count long"
+    )
     forecasts = dict(rows_of(backtest_last_week(counts).groupBy("district").min("forecast")))
     assert forecasts["old"] > 0.1 and forecasts["old"] + forecasts["steady"] == pytest.approx(10)
 

@@ -138,4 +138,5 @@ def test_coordinate_repair_accounts_for_every_row_and_a_failed_run_changes_nothi
     original, handled, dropped = (database.table(name).count() for name in names)
     assert original == handled == raw.count() - dropped
     shares = database.table("unplaced_shares").collect()
-    assert sum(row.n_incidents for row in shares) == handled and all(row.share_after <= row.share_before for row in shares)
+    assert sum(row.n_incidents for row in shares) == handled
+    assert all(row.share_after <= row.share_before for row in shares)
