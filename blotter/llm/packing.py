@@ -55,7 +55,8 @@ def tokenize_into_pieces(
     def tokenize(texts: pa.StringArray) -> pa.Array:
         return pa.array(map(cut, load_encoder(definition.value).encode(texts)), pa.list_(_PIECE))
 
-    return docs.select(id_col, F.inline_outer(per_text(tokenize, F.col(text_col), pa.list_(_PIECE), _TEXT_BYTES_AT_ONCE)))
+    pieces = per_text(tokenize, F.col(text_col), pa.list_(_PIECE), _TEXT_BYTES_AT_ONCE)
+    return docs.select(id_col, F.inline_outer(pieces))
 
 
 def shards_for(docs: DataFrame) -> int:

@@ -141,7 +141,7 @@ def _in_cells(fingerprints: DataFrame, max_distance: int, cell_size: int) -> Dat
         for number, mask in enumerate(_block_masks(n_fingerprints, max_distance, cell_size))
     ]
     distinct = fingerprints.toDF("fingerprint").distinct()
-    return distinct.select("fingerprint", F.bit_count("fingerprint").alias("bits"), F.explode(F.array(cells)).alias("cell"))
+    return distinct.select("*", F.bit_count("fingerprint").alias("bits"), F.explode(F.array(cells)).alias("cell"))
 
 
 def _tiles(placed: DataFrame, tile_size: int) -> DataFrame:

@@ -36,6 +36,7 @@ _SHELVES_PER_BUCKET = 8
 _KEYS_PER_BUCKET = 1 << 32
 _SHELVES_PER_REQUEST = 256
 _WORDS_PER_SHELF = 1 << 32
+_PACKET = "bucket long, shelf long, blocks binary, probes binary"
 
 
 def remove_repeated_passages(
@@ -83,7 +84,7 @@ class _Search:
         shelf = F.pmod(F.xxhash64("doc"), F.lit(self.n_shelves)).alias("shelf")
         shelves = texts.select(shelf, "doc", F.lit(0).cast("long").alias("start"), "text").groupBy("shelf")
         requests = (
-            shelves.applyInArrow(lambda own: self._packets(own), "bucket long, shelf long, blocks binary, probes binary")
+            shelves.applyInArrow(lambda own: self._packets(own), _PACKET)
             .groupBy("bucket")
             .applyInArrow(_probe_index, "doc long, position long, shelf long")
             .transform(save_step, "requests")
@@ -189,8 +190,8 @@ def _probe_index(packets: pa.Table) -> pa.Table:
         probes = probes[probes <= (keys[-1] if len(keys) else -1)]
         entries = np.searchsorted(keys, probes)
         hits.append(entries[(keys[entries] == probes) & (homes[entries] != shelf)])
-    entries = np.concatenate(hits)
-    return pa.table({"doc": docs[entries], "position": positions[entries], "shelf": shelves.repeat(list(map(len, hits)))})
+    entries, askers = np.concatenate(hits), shelves.repeat(list(map(len, hits)))
+    return pa.table({"doc": docs[entries], "position": positions[entries], "shelf": askers})
 
 
 def _without_spans(text: Column) -> Column:

@@ -67,7 +67,8 @@ def remove_repeated_bytes(
     docs = one_row_per_id(docs, id_col, text_col)
     content = text_or_empty(F.col(text_col)).cast("binary")
     pieces = docs.select(F.col(id_col).cast("long"), F.lit(0), content).toDF("doc", "start", "content")
-    found = _repeated_spans(pieces.where(F.isnotnull("doc") & (F.length("content") >= min_bytes)), min_bytes, array_bytes)
+    pieces = pieces.where(F.isnotnull("doc") & (F.length("content") >= min_bytes))
+    found = _repeated_spans(pieces, min_bytes, array_bytes)
     return with_removed_spans(docs, found, id_col).withColumn("kept_bytes", let(content, _without_spans))
 
 
@@ -76,7 +77,8 @@ def _repeated_spans(pieces: DataFrame, min_bytes: int, array_bytes: int) -> Data
     found = []
     for spacing, crowd_bytes in _levels(min_bytes, array_bytes // _ANCHORS_PER_ARRAY):
         sketches = save_step(_sketches(pieces, min_bytes, spacing), "sketches")
-        segments = _shared_segments(first_per_key(sketches, ["digest"], ["doc", "start"]), min_bytes, spacing, crowd_bytes)
+        distinct = first_per_key(sketches, ["digest"], ["doc", "start"])
+        segments = _shared_segments(distinct, min_bytes, spacing, crowd_bytes)
         passages = save_step(_passages(pieces, segments, min_bytes), "passages")
         n_bytes = dict(passages.groupBy(F.isnull("shard").alias("crowded")).sum("length").collect())
 

@@ -33,7 +33,7 @@ class TextEncoder:
         self._tokenizer.no_padding()
         self._limit = remembered_words
         self._words, self._word_ids = pa.array([], pa.string()), pa.array([], _IDS)
-        whole, by_word = self._encode_each(pa.array([_SPACING_SAMPLE])), self._encode_each(pa.array(_SPACING_SAMPLE.split()))
+        whole, by_word = (self._encode_each(pa.array(texts)) for texts in ([_SPACING_SAMPLE], _SPACING_SAMPLE.split()))
         self._drops_white_space = whole.values == by_word.values
 
     def encode(self, texts: pa.StringArray) -> list[np.ndarray]:

@@ -74,7 +74,9 @@ def top_matches(
     return ranked.select("query_id", "rank", F.col("match_id").alias(id_col), "score")
 
 
-def _prepare(rows: DataFrame, scale: float, id_col: str, vector_col: str, block_size: int) -> tuple[DataFrame, int, float]:
+def _prepare(
+    rows: DataFrame, scale: float, id_col: str, vector_col: str, block_size: int
+) -> tuple[DataFrame, int, float]:
     """The usable rows as ``(id, vector)`` of integers, the blocks that they fill and their greatest norm."""
     scaled = F.transform(vector_col, lambda x: x.cast("double") * scale)
     # The sum is null, infinite or NaN, which Spark orders last, if any component is.
@@ -97,8 +99,9 @@ def _in_blocks(rows: DataFrame, n_blocks: int) -> DataFrame:
 
 def _block_pairs(queries: DataFrame, n_query_blocks: int, candidates: DataFrame, n_candidate_blocks: int) -> DataFrame:
     """Every block of queries beside every block of candidates. Each pair is its own key, so tasks are even."""
-    left = queries.selectExpr("block AS q", f"explode(sequence(0, {n_candidate_blocks - 1})) AS c", "members AS queries")
-    right = candidates.selectExpr(f"explode(sequence(0, {n_query_blocks - 1})) AS q", "block AS c", "members AS candidates")
+    every_q, every_c = (f"explode(sequence(0, {n_blocks - 1}))" for n_blocks in (n_query_blocks, n_candidate_blocks))
+    left = queries.selectExpr("block AS q", f"{every_c} AS c", "members AS queries")
+    right = candidates.selectExpr(f"{every_q} AS q", "block AS c", "members AS candidates")
     return left.join(right.hint("merge"), ["q", "c"]).select("queries", "candidates")
 
 

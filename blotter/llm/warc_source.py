@@ -180,7 +180,8 @@ class WarcWriter(datasource.DataSourceArrowWriter):
         members, names = map(_format_row, _rows_of(iterator)), []
         for first in members:
             names.append(f"part-{uuid.uuid4().hex}.warc.gz")
-            with files.open_output_stream(f"{folder}/.{names[-1]}", compression=None, buffer_size=_BUFFER_BYTES) as file:
+            draft = f"{folder}/.{names[-1]}"
+            with files.open_output_stream(draft, compression=None, buffer_size=_BUFFER_BYTES) as file:
                 n_bytes = file.write(first)
                 while n_bytes < self._file_bytes and (member := next(members, None)):
                     n_bytes += file.write(member)

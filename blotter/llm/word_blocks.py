@@ -29,7 +29,7 @@ class WordLine:
 
         marks = offsets + np.arange(len(offsets))
         places = np.arange(marks[-1])
-        # For each place: its row of ``passages``, the words from it to the passage's end, and its number in the document.
+        # For each place: its row of ``passages``, the words left in that passage, and its number in the document.
         self.passage = np.repeat(np.arange(len(passages)), np.diff(marks))
         self.room = marks[1:][self.passage] - places
         self.room[marks[:-1]] = 0

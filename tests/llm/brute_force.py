@@ -55,7 +55,9 @@ def smallest_reachable(fingerprints: dict[int, int], max_distance: int = 3) -> d
 
 def simhash_groups(docs: Documents) -> list[tuple]:
     fingerprints = {number: simhash(text) for number, text in docs}
-    return [(number, f"{fingerprints[number]:016x}", label) for number, label in smallest_reachable(fingerprints).items()]
+    return [
+        (number, f"{fingerprints[number]:016x}", label) for number, label in smallest_reachable(fingerprints).items()
+    ]
 
 
 def repeated_bytes(docs: Documents, length: int) -> dict[int, set[int]]:
@@ -66,8 +68,12 @@ def repeated_bytes(docs: Documents, length: int) -> dict[int, set[int]]:
 
     hashed = {number: strings(data) for number, data in contents.items()}
     counts = Counter(string for own in hashed.values() for string in own)
-    starts = {number: spans_of(at for at, string in enumerate(own) if counts[string] > 1) for number, own in hashed.items()}
-    return {number: {at for first, end in own for at in range(first, end + length - 1)} for number, own in starts.items()}
+    starts = {
+        number: spans_of(at for at, string in enumerate(own) if counts[string] > 1) for number, own in hashed.items()
+    }
+    return {
+        number: {at for first, end in own for at in range(first, end + length - 1)} for number, own in starts.items()
+    }
 
 
 def repeated_byte_removal(docs: Documents) -> list[tuple]:
@@ -102,7 +108,9 @@ def warc_round_trip(pages: Sequence[tuple]) -> list[tuple]:
     for number, _, page in sorted(pages):
         payload = (page or "").encode()
         first, digest = firsts.setdefault(payload, number), base64.b32encode(hashlib.sha1(payload).digest()).decode()
-        rows.append((number, len(payload), digest, *(("response", None) if first == number else ("revisit", first)), True))
+        rows.append(
+            (number, len(payload), digest, *(("response", None) if first == number else ("revisit", first)), True)
+        )
     return rows
 
 

@@ -90,7 +90,9 @@ def odd_embeddings() -> list[tuple[int, list[float | None] | None]]:
     random = Random(0)
     vectors = {number: [random.uniform(-1, 1) for _ in range(4)] for number in range(-45, 60)}
     vectors |= dict.fromkeys(range(100, 150), [0.9, 0.9, -0.9, 0.5])
-    vectors |= {20: None, 40: [None, 1.0], 60: [], 80: [3.0], 1: [float("nan")] * 4, 2: [float("inf")] * 4, 3: [0.0] * 4}
+    vectors |= {
+        20: None, 40: [None, 1.0], 60: [], 80: [3.0], 1: [float("nan")] * 4, 2: [float("inf")] * 4, 3: [0.0] * 4
+    }
     return list(vectors.items())
 
 

@@ -19,7 +19,9 @@ def edit_distance(a: str, b: str) -> int:
 
 
 @settings(max_examples=400, deadline=None)
-@given(st.lists(st.tuples(st.integers(0, 30), st.integers(0, 1), st.sampled_from(["", "x", "l", " ", "é"])), max_size=4))
+@given(
+    st.lists(st.tuples(st.integers(0, 30), st.integers(0, 1), st.sampled_from(["", "x", "l", " ", "é"])), max_size=4)
+)
 def test_a_notice_is_found_exactly_when_some_run_of_words_is_close_enough(changes):
     notice = Notice("reserved", "all rights reserved", 2)
     text = f"so {notice.phrase} it is"
@@ -39,14 +41,16 @@ def test_a_notice_is_found_exactly_when_some_run_of_words_is_close_enough(change
 def test_spans_point_into_the_original_text(spark):
     text = "Über 😀: the GNU Genera1  Pub-\nlic License, and ALL RIGHTS RESERVED."
     [row] = scan_licenses(frame(spark, [(1, text)])).collect()
-    assert [(found.label, found.edits, found.word_start, text[found.char_start : found.char_end]) for found in row.notices] == [
+    assert [(hit.label, hit.edits, hit.word_start, text[hit.char_start : hit.char_end]) for hit in row.notices] == [
         ("gpl", 2, 3, "GNU Genera1  Pub-\nlic License"),
         ("all-rights-reserved", 0, 9, "ALL RIGHTS RESERVED"),
     ]
     assert (row.labels, row.score) == (["all-rights-reserved", "gpl"], 1.0)
 
 
-@pytest.mark.parametrize("text", [prose(0, 2000), "Submit licenses to the permit license desk", "a general public library"])
+@pytest.mark.parametrize(
+    "text", [prose(0, 2000), "Submit licenses to the permit license desk", "a general public library"]
+)
 def test_clean_text_has_no_notice(text):
     assert NoticeScanner(NOTICES).scan(text.encode())[1] == []
 

@@ -8,7 +8,7 @@ from blotter.llm.main_text import extract_main_text, main_text
 from tests.helpers import rows_of
 from tests.llm.samples import PAGES, frame, with_clashing_columns
 
-FIRST = "The river rose overnight, and by morning the lower town, its market and two bridges were closed. " * 3 + "Stay home."
+FIRST = "The river rose overnight, and by morning the lower town, its market and two bridges were closed. " * 3 + "Go."
 SECOND = "Engineers, who had warned of this for years, expect the water to fall by Sunday, they said. " * 3 + "Maybe."
 ARTICLE = f"<h1>Flood</h1><p>{FIRST}</p><h2>Next</h2><p>{SECOND}<p>End.</p>"
 TEXT = f"Flood {FIRST} Next {SECOND} End."
@@ -19,15 +19,22 @@ REMARK = "I live there, and it is not nearly as bad as they say."
 @pytest.mark.parametrize(
     "page",
     [
-        f"<header><h1>Site</h1></header><nav>{LINKS}</nav><article>{ARTICLE}</article><aside>{FIRST}</aside><footer>x</footer>",
-        f"<div class=k1><ul>{LINKS}</ul></div><div class=k2>{ARTICLE}</div><div class=k3><p>Buy now, pay later.</p></div>",
-        f"<div id=w><div class=k2>{ARTICLE}</div><div class=k4>{f'<div class=k5><p>{REMARK}</p></div>' * 4}</div></div>",
+        f"<header><h1>Site</h1></header><nav>{LINKS}</nav>"
+        f"<article>{ARTICLE}</article><aside>{FIRST}</aside><footer>x</footer>",
+        f"<div class=k1><ul>{LINKS}</ul></div><div class=k2>{ARTICLE}</div>"
+        f"<div class=k3><p>Buy now, pay later.</p></div>",
+        f"<div id=w><div class=k2>{ARTICLE}</div>"
+        f"<div class=k4>{f'<div class=k5><p>{REMARK}</p></div>' * 4}</div></div>",
         f"<main>{ARTICLE}<section id=userComments>{f'<article><p>{FIRST}</p></article>' * 9}</section></main>",
         f"<table><tr><td class=l><ul>{LINKS}</ul><td class=m>{ARTICLE}<td class=r>Weather: wet.</table>",
-        f"<form><div class='page with-sidebar'><div class=story>{ARTICLE}</div><div class=sidebar>{FIRST}</div></div></form>",
-        f"<article class=has-comments>{ARTICLE}<div class=ad-slot>{REMARK}</div><ul>{LINKS}</ul><form>Name?</form></article>",
-        f"<p class=cookie-notice>{FIRST}</p><div hidden>{SECOND}</div><div style='display: none'>{FIRST}</div>{ARTICLE}",
-        f"<head><title>T</title><style>p {{}}</style><script>write('<p>{FIRST}</p>')</script><!-- <p>x --><div>{ARTICLE}",
+        f"<form><div class='page with-sidebar'><div class=story>{ARTICLE}</div>"
+        f"<div class=sidebar>{FIRST}</div></div></form>",
+        f"<article class=has-comments>{ARTICLE}<div class=ad-slot>{REMARK}</div>"
+        f"<ul>{LINKS}</ul><form>Name?</form></article>",
+        f"<p class=cookie-notice>{FIRST}</p><div hidden>{SECOND}</div>"
+        f"<div style='display: none'>{FIRST}</div>{ARTICLE}",
+        f"<head><title>T</title><style>p {{}}</style>"
+        f"<script>write('<p>{FIRST}</p>')</script><!-- <p>x --><div>{ARTICLE}",
     ],
 )
 def test_only_the_article_is_kept(page):
@@ -36,7 +43,8 @@ def test_only_the_article_is_kept(page):
 
 def test_lists_quotes_and_tables_borrow_from_the_paragraphs_beside_them():
     parts = "<ul><li>one<li>two</ul><blockquote><p>three</blockquote><table><tr><td>4<td>5</table><pre> 6\n7</pre>"
-    assert main_text(f"<div class=k1><p>{FIRST}{parts}</div><div class=k2>Hi.</div>") == f"{FIRST} one two three 4 5 6 7"
+    page = f"<div class=k1><p>{FIRST}{parts}</div><div class=k2>Hi.</div>"
+    assert main_text(page) == f"{FIRST} one two three 4 5 6 7"
 
 
 def test_inline_markup_joins_and_references_are_decoded():

@@ -4,10 +4,9 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from blotter.llm.quality import keep_good_documents
 from blotter.workspace import materialize
-from tests.helpers import assert_same_rows, rows_of
+from tests.helpers import assert_same_rows, lost_once, rows_of
 from tests.llm import brute_force
 from tests.llm.samples import frame, odd_documents, prose, read_rows, with_clashing_columns
-from tests.test_lost_tasks import lost_once
 
 PIECE_COLUMNS = ("doc_id", "piece", "start", "length", "ids")
 

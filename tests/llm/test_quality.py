@@ -26,7 +26,9 @@ def test_each_rule_rejects_its_own_kind_of_text(spark):
     assert rows_of(verdicts.select("broken_rules", "base_failed", "kept")) == [*expected, ([], False, True)]
 
 
-@pytest.mark.parametrize("text", [prose(0, 50), prose(0, 60) + "######", f"{prose(0, 15)} {prose(1, 30)} {prose(0, 15)}"])
+@pytest.mark.parametrize(
+    "text", [prose(0, 50), prose(0, 60) + "######", f"{prose(0, 15)} {prose(1, 30)} {prose(0, 15)}"]
+)
 def test_a_value_on_a_limit_passes(spark, text):
     assert keep_good_documents(frame(spark, [(1, text)])).count() == 1
 

@@ -23,7 +23,9 @@ def run_query(spark, name, folder):
     return result.toArrow()
 
 
-@pytest.mark.parametrize("name", ["document_quality", "repeated_passage_removal", "nearest_embeddings", "license_notices"])
+@pytest.mark.parametrize(
+    "name", ["document_quality", "repeated_passage_removal", "nearest_embeddings", "license_notices"]
+)
 def test_query_matches_its_sql(spark, corpora, name, tables):
     with duckdb.connect() as database:
         for table, columns in (("documents", "doc_id, text"), ("embeddings", "vec_id, embedding")):

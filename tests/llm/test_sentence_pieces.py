@@ -12,7 +12,9 @@ from tests.helpers import rows_of
 from tests.llm.samples import frame, with_clashing_columns
 
 MODEL = tokenizer_path("piece_bpe_32k.model")
-AWKWARD = ["the", "a", "b", " ", "  ", "\n", "\x00", "\x01", "▁", "ﬁ", "e\u0301", "ｶﾞ", "㍿", "\u3000", "´", "①", "\u0378", "😀"]
+AWKWARD = [
+    "the", "a", "b", " ", "  ", "\n", "\x00", "\x01", "▁", "ﬁ", "e\u0301", "ｶﾞ", "㍿", "\u3000", "´", "①", "\u0378", "😀"
+]
 
 
 def field(number: int, content: bytes) -> bytes:

@@ -48,7 +48,9 @@ def test_masks_get_longer_as_the_corpus_grows():
 
 def test_null_and_repeated_ids(spark):
     one, two, three = (prose(seed, 100) for seed in range(3))
-    docs = frame(spark, [(None, one), (4, one), (4, one), (5, one.replace("the", "THE")), (None, two), (6, three), (6, None)])
+    docs = frame(
+        spark, [(None, one), (4, one), (4, one), (5, one.replace("the", "THE")), (None, two), (6, three), (6, None)]
+    )
     docs = with_clashing_columns(docs)
     groups = near_duplicate_groups(docs).drop("fingerprint")
     assert_same_rows(groups, [(None, 4), (4, 4), (4, 4), (5, 4), (None, None), (6, 6), (6, 6)])

@@ -12,7 +12,9 @@ def assert_matches_brute_force(spark, docs, window, shelf_bytes):
     assert {row.doc_id: list(map(tuple, row.removed_spans)) for row in result} == expected
 
 
-@pytest.mark.parametrize(("window", "n_words", "shelf_bytes"), [(1, 900, 90), (4, 12, 300), (7, 4, 1 << 20), (20, 2, 900)])
+@pytest.mark.parametrize(
+    ("window", "n_words", "shelf_bytes"), [(1, 900, 90), (4, 12, 300), (7, 4, 1 << 20), (20, 2, 900)]
+)
 def test_overlapping_repeats_are_found_however_small_the_shelves(spark, window, n_words, shelf_bytes):
     docs = patchwork(window, 150, [f"w{number}" for number in range(n_words)], 4 * window, " ")
     assert_matches_brute_force(spark, docs, window, shelf_bytes)
@@ -42,6 +44,8 @@ def test_kept_words_keep_their_white_space(spark):
 
 
 def test_null_and_repeated_ids(spark):
-    docs = with_clashing_columns(frame(spark, [(None, "a b"), (1, "a b"), (1, "a b"), (2, "x y"), (2, "q"), (3, "x y z")]))
+    docs = with_clashing_columns(
+        frame(spark, [(None, "a b"), (1, "a b"), (1, "a b"), (2, "x y"), (2, "q"), (3, "x y z")])
+    )
     cut = remove_repeated_passages(docs, window_words=2).select("doc_id", "text", "doc")
     assert_same_rows(cut, [(None, "a b", "mine"), (1, "a b", "mine"), (2, "x y", "mine"), (3, "z", "mine")])

@@ -17,12 +17,16 @@ def assert_sorts_suffixes(text: bytes):
 
 def assert_matches_brute_force(spark, docs, min_bytes, **options):
     result = remove_repeated_bytes(frame(spark, docs), min_bytes, **options).collect()
-    expected = {number: brute_force.spans_of(own) for number, own in brute_force.repeated_bytes(docs, min_bytes).items()}
+    expected = {
+        number: brute_force.spans_of(own) for number, own in brute_force.repeated_bytes(docs, min_bytes).items()
+    }
     assert {row.doc_id: list(map(tuple, row.removed_spans)) for row in result} == expected
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.binary() | st.lists(st.sampled_from([b"a", b"b", b"ab", b"aab", b"\x00", b"\xff"]), max_size=200).map(b"".join))
+@given(
+    st.binary() | st.lists(st.sampled_from([b"a", b"b", b"ab", b"aab", b"\x00", b"\xff"]), max_size=200).map(b"".join)
+)
 def test_suffixes_are_sorted(text):
     assert_sorts_suffixes(text)
 
@@ -56,6 +60,8 @@ def test_a_passage_in_every_document_does_not_gather_in_one_shard(spark, monkeyp
 
 
 def test_null_and_repeated_ids(spark):
-    docs = with_clashing_columns(frame(spark, [(None, "abcd"), (1, "abcd"), (1, "abcd"), (2, "xyz"), (2, "a"), (3, "xyz!")]))
+    docs = with_clashing_columns(
+        frame(spark, [(None, "abcd"), (1, "abcd"), (1, "abcd"), (2, "xyz"), (2, "a"), (3, "xyz!")])
+    )
     kept = remove_repeated_bytes(docs, min_bytes=3).select("doc_id", "kept_bytes", "start")
     assert_same_rows(kept, [(None, b"abcd", "mine"), (1, b"abcd", "mine"), (2, b"", "mine"), (3, b"!", "mine")])

@@ -12,9 +12,8 @@ from pyspark.sql.types import StructType
 from blotter.llm.warc_records import format_record, read_records
 from blotter.llm.warc_source import SCHEMA, WarcReader, read_warc, write_warc
 from blotter.llm.web_archive import archive_inventory, archive_pages
-from tests.helpers import assert_same_rows, physical_plan, rows_of, write_tree
+from tests.helpers import assert_same_rows, lost_once, physical_plan, rows_of, write_tree
 from tests.llm.samples import PAGES, frame
-from tests.test_lost_tasks import lost_once
 
 
 def record(block: bytes, *lines: str) -> bytes:
@@ -24,7 +23,9 @@ def record(block: bytes, *lines: str) -> bytes:
 HTTP_HEAD = b"HTTP/1.1 200 OK\r\n\r\n"
 RECORDS = [
     record(b"software: hand", "WARC-Type: warcinfo", "Note: one", "\ttwo", "note: three"),
-    record(HTTP_HEAD + b"a\r\n\r\nb", "WARC-Type: response", "WARC-Target-URI: http://a/", "Content-Type: application/http"),
+    record(
+        HTTP_HEAD + b"a\r\n\r\nb", "WARC-Type: response", "WARC-Target-URI: http://a/", "Content-Type: application/http"
+    ),
     record(b"", "warc-type: revisit", "WARC-Target-URI: http://b/"),
     record(record(b"inner", "WARC-Type: response"), "WARC-Type: resource", "WARC-Target-URI: ftp://c/"),
 ]
@@ -92,7 +93,9 @@ def test_a_cut_off_archive_is_an_error_even_if_no_block_is_wanted(content):
 
 
 def test_lost_tasks_leave_no_record_twice_and_files_are_ordinary_gzip(spark, tmp_path):
-    records = spark.range(0, 50, numPartitions=2).selectExpr("'resource' AS record_type", "binary(string(id)) AS payload")
+    records = spark.range(0, 50, numPartitions=2).selectExpr(
+        "'resource' AS record_type", "binary(string(id)) AS payload"
+    )
     write_warc(lost_once(records), str(tmp_path), file_bytes=1000)
     files = list(tmp_path.glob("part-*.warc.gz"))
     assert len(files) > 2
@@ -101,7 +104,9 @@ def test_lost_tasks_leave_no_record_twice_and_files_are_ordinary_gzip(spark, tmp
 
 
 def test_small_payloads_and_null_or_repeated_ids(spark, tmp_path):
-    pages = [(1, "u", "ab"), (2, "u", "ab"), (3, "u", "abc"), (3, "u", "abc"), (None, "u", "abc"), *[(None, "u", "xyz")] * 2]
+    pages = [
+        (1, "u", "ab"), (2, "u", "ab"), (3, "u", "abc"), (3, "u", "abc"), (None, "u", "abc"), *[(None, "u", "xyz")] * 2
+    ]
     archive_pages(frame(spark, pages, PAGES), str(tmp_path), min_revisit_bytes=3)
     assert_same_rows(
         archive_inventory(spark, str(tmp_path)).select("page_id", "record_type", "refers_to"),
