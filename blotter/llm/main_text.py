@@ -56,7 +56,7 @@ def main_text(html: str, threshold: float = DEFAULT_THRESHOLD) -> str:
     smoothed = _smooth(_features(paths, in_article | _below(paths, "main")), in_article)
     scores = {path: math.prod(features) ** (1 / len(features)) for path, features in smoothed.items()}
     cutoff = threshold * max(scores.values())
-    content = {path for path, score in scores.items() if score > 0 and score >= cutoff and not _is_menu(path)}
+    content = {path for path, score in scores.items() if score > 0 and _is_content(path, score, cutoff)}
     return " ".join(text for path, text in blocks if path in content)
 
 
@@ -121,12 +121,15 @@ def _smooth(features: dict[TagPath, Features], in_article: set[TagPath]) -> dict
 
 def _shares(path: TagPath, in_article: set[TagPath]) -> tuple[float, float]:
     """What survives the last step of ``path``, going up and going down."""
-    if path.tag in PROSE_TAGS or path.parent in in_article:
+    serves_as_paragraphs = path.tag == "div" and path.n_blocks >= path.n_elements > 1
+    if path.tag in PROSE_TAGS or serves_as_paragraphs or path.parent in in_article:
         return _WITHIN_PROSE, _WITHIN_PROSE
     if path.parent.parent is None:
         return _ACROSS_LAYOUT, _ACROSS_LAYOUT
     return _INTO_CONTAINER if path.tag == "section" else _ACROSS_LAYOUT, _INTO_CONTAINER
 
 
-def _is_menu(path: TagPath) -> bool:
-    return path.tag != "h1" and path.n_link_chars > _MAX_LINK_SHARE * (path.n_chars + path.n_link_chars)
+def _is_content(path: TagPath, score: float, cutoff: float) -> bool:
+    if path.tag == "h1":  # A headline may be a link, and often stands one container above its text.
+        return score >= cutoff / 2
+    return score >= cutoff and path.n_link_chars <= _MAX_LINK_SHARE * (path.n_chars + path.n_link_chars)

@@ -9,8 +9,9 @@ from html.parser import HTMLParser
 from typing import NamedTuple
 
 # HTML elements by their part in a page. All others are inline markup.
-PROSE_TAGS = frozenset(
-    """p h1 h2 h3 h4 h5 h6 hgroup blockquote pre ul ol li dl dt dd figure figcaption
+_HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PROSE_TAGS = _HEADING_TAGS | frozenset(
+    """p hgroup blockquote pre ul ol li dl dt dd figure figcaption
     table caption thead tbody tfoot tr details summary""".split()
 )
 _CONTAINER_TAGS = frozenset("article main section div center td th".split())
@@ -32,13 +33,14 @@ _CLOSES = {
     "tr": ("p", "td", "th", "tr"),
 }
 
-# Words in a class, id or role by which sites name the furniture around an article.
+# Words in a class, id or role by which sites name the furniture around an article, and stems that do so within a word.
 _FURNITURE_WORDS = frozenset(
-    """nav navbar navigation menu breadcrumb breadcrumbs pagination pager header masthead topbar banner
-    footer contentinfo copyright sidebar aside complementary widget related recommended share social
-    notice cookie cookies consent gdpr popup modal dialog alert newsletter subscribe signup login
-    ad ads advert adverts advertisement advertising sponsor sponsored promo
-    comment comments reply replies""".split()
+    """nav menu pagination pager header masthead topbar toolbar banner foot contentinfo copyright disclaimer
+    aside complementary widget related recommended teaser share social notice consent gdpr popup modal dialog
+    alert subscribe signup login ad ads promo reply replies responses""".split()
+)
+_FURNITURE_STEM = re.compile(
+    "navbar|navigation|breadcrumb|footer|sidebar|cookie|newsletter|advert|sponsor|comment(?!ar)", re.IGNORECASE
 )
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -72,6 +74,13 @@ def read_blocks(html: str) -> tuple[list[TagPath], list[tuple[TagPath, str]]]:
     return list(reader.paths.values()), reader.blocks
 
 
+def _is_furniture(tag: str, attributes: dict[str, str]) -> bool:
+    own_id = "" if tag in _HEADING_TAGS else attributes["id"]  # A heading's id only repeats its words.
+    names = f"{attributes['class']} {own_id} {attributes['role']}"
+    words = map(str.lower, _NAME_WORD.findall(names))
+    return tag in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(words) or bool(_FURNITURE_STEM.search(names))
+
+
 class _Element(NamedTuple):
     tag: str
     path: TagPath
@@ -94,8 +103,7 @@ class _BlockReader(HTMLParser):
             self.handle_endtag(tag)
             return
         attributes = defaultdict(str, ((name, value or "") for name, value in attrs))
-        names = _NAME_WORD.findall(f"{attributes['class']} {attributes['id']} {attributes['role']}")
-        is_furniture = tag in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(map(str.lower, names))
+        is_furniture = _is_furniture(tag, attributes)
         unseen = tag in _UNSEEN_TAGS or "hidden" in attributes or bool(_HIDING_STYLE.search(attributes["style"]))
 
         path = self._open[-1].path

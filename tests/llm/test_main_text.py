@@ -35,6 +35,9 @@ REMARK = "I live there, and it is not nearly as bad as they say."
         f"<div style='display: none'>{FIRST}</div>{ARTICLE}",
         f"<head><title>T</title><style>p {{}}</style>"
         f"<script>write('<p>{FIRST}</p>')</script><!-- <p>x --><div>{ARTICLE}",
+        f"<div class=k1><h1>Flood</h1><div>{FIRST}</div><h2 id=related-news>Next</h2><div>{SECOND}</div><div>End.",
+        f"<div class=k1><h1>Site</h1></div><div class=k2>{ARTICLE.replace('</h1>', '</h1><div class=k3>')}</div></div>",
+        f"<article>{ARTICLE}<ol class=commentlist><li>{FIRST}</ol></article><div id=sitefooter>{SECOND}</div>",
     ],
 )
 def test_only_the_article_is_kept(page):
