@@ -83,7 +83,8 @@ def _repeated_spans(pieces: DataFrame, min_bytes: int, array_bytes: int) -> Data
         n_bytes = dict(passages.groupBy(F.isnull("shard").alias("crowded")).sum("length").collect())
 
         n_arrays = groups_for(n_bytes.get(False), array_bytes)
-        found += [_copies(sketches), _search_shards(passages.where("shard IS NOT NULL"), min_bytes, n_arrays)]
+        repeats = _search_shards(passages.where("shard IS NOT NULL"), min_bytes, n_arrays)
+        found += [_copies(sketches), save_step(repeats, "repeats")]
         if not n_bytes.get(True):
             break
         pieces = passages.where("shard IS NULL").select("doc", "start", "content")
