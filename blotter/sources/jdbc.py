@@ -12,11 +12,13 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators.columns import quoted as spark_name
+from blotter.session import side_by_side
 from blotter.sources.files import SharedPath
 from blotter.workspace import is_single_process, scratch_folder, unique_name
 
@@ -35,6 +37,7 @@ class Dialect:
     text_cast: str = "VARCHAR"
     time_as_text: str = "CAST({0} AS VARCHAR(30))"
     text_as_time: str = "CAST({0} AS TIMESTAMP)"
+    rename: str = "ALTER TABLE {0} RENAME TO {1}"
     units_per_character: int = 1
 
 
@@ -53,6 +56,7 @@ _DIALECTS = {
     "derby": Dialect(
         time_as_text="CHAR(DATE({0})) || ' ' || TRIM(CHAR(HOUR({0}))) || SUBSTR(CAST({0} AS VARCHAR(30)), 14)",
         text_as_time="TIMESTAMP({0})",
+        rename="RENAME TABLE {0} TO {1}",
         units_per_character=2,
     ),
 }
@@ -132,32 +136,45 @@ class TypedTable:
     def reload(self, rows: DataFrame, keep_definition: bool = True) -> int:
         """Create the table if absent, replace its rows and return their number. On an error the old rows stay.
 
-        Without ``keep_definition`` the table is made anew, which MySQL can't take back after an error.
+        A new table is filled over all connections at once and then renamed, and so is one whose definition need
+        not be kept. Keeping it, with any indexes, triggers and grants, takes one long transaction instead.
         """
-        staging = unique_name(f"{self.name}_load")
-        target, staged = map(self.connection.quoted, (self.name, staging))
+        spark, quoted, lanes = rows.sparkSession, self.connection.quoted, self.connection.max_connections
+        staging, fresh = (unique_name(f"{self.name}_load") for _ in range(2))
         times_as_text = {name: F.col(name).cast("string") for name in self._times}
         outgoing = rows.select(*map(spark_name, self.columns)).withColumns(times_as_text)
-        n_rows = outgoing.count()
-        with _open(rows.sparkSession, self.connection) as session:
+        n_rows, lane = outgoing.count(), unique_name("lane")
+
+        def insert(table: str, where: str = "1 = 1") -> str:
+            names, values = (", ".join(map(spelling, self.columns)) for spelling in (quoted, self._from_staging))
+            select = "SELECT DISTINCT" if n_staged > n_rows else "SELECT"
+            return f"INSERT INTO {quoted(table)} ({names}) {select} {values} FROM {quoted(staging)} WHERE {where}"
+
+        def fill_lane(number: int) -> int:
+            with _open(spark, self.connection) as own_session:
+                return _execute(own_session, insert(fresh, f"{quoted(lane)} = {number}"))
+
+        def require_all(n_loaded: int) -> None:
+            if n_loaded != n_rows:
+                raise RuntimeError(f"{n_loaded} rows arrived in {self.name}, not {n_rows}")
+
+        with _open(spark, self.connection) as session:
             try:
-                replace_table(outgoing, self.connection, staging)
-                exists = _has_table(session, self.name)
-                [n_staged] = _integers(session, f"SELECT COUNT(*) FROM {staged}")
-                select = "SELECT DISTINCT" if n_staged > n_rows else "SELECT"
-                names = ", ".join(map(self.connection.quoted, self.columns))
-                values = ", ".join(map(self._from_staging, self.columns))
-                with _transaction(session):
-                    if exists:
-                        _execute(session, f"DELETE FROM {target}" if keep_definition else f"DROP TABLE {target}")
-                    if not (exists and keep_definition):
-                        _execute(session, f"CREATE TABLE {target} ({self._definition()})")
-                    n_loaded = _execute(session, f"INSERT INTO {target} ({names}) {select} {values} FROM {staged}")
-                    if n_loaded != n_rows:
-                        raise RuntimeError(f"{n_loaded} rows arrived in {self.name}, not {n_rows}")
+                replace_table(outgoing.withColumn(lane, F.expr(f"pmod(hash(*), {lanes})")), self.connection, staging)
+                [n_staged] = _integers(session, f"SELECT COUNT(*) FROM {quoted(staging)}")
+                if keep_definition and _has_table(session, self.name):
+                    with _transaction(session):
+                        _execute(session, f"DELETE FROM {quoted(self.name)}")
+                        require_all(_execute(session, insert(self.name)))
+                else:
+                    _execute(session, f"CREATE TABLE {quoted(fresh)} ({self._definition()})")
+                    fills = {str(number): partial(fill_lane, number) for number in range(lanes)}
+                    require_all(sum(side_by_side(spark, **fills).values()))
+                    self._swap_in(session, fresh)
             finally:
-                if _has_table(session, staging):
-                    _execute(session, f"DROP TABLE {staged}")
+                for table in (staging, fresh):
+                    if _has_table(session, table):
+                        _execute(session, f"DROP TABLE {quoted(table)}")
         return n_rows
 
     def read(self, spark: SparkSession, where: str = "1 = 1") -> DataFrame:
@@ -208,9 +225,19 @@ class TypedTable:
     def _definition(self) -> str:
         definitions = {name: f"{self.connection.quoted(name)} {self._sql_type(name)}" for name in self.columns}
         if self.key:
-            definitions[self.key] += " NOT NULL PRIMARY KEY"
+            definitions[self.key] += " NOT NULL"
         return ", ".join(definitions.values())
 
+    def _swap_in(self, session, fresh: str) -> None:
+        """Give a filled table its key, which is quicker to build at once than row by row, and then this name."""
+        quoted = self.connection.quoted
+        if self.key:
+            _execute(session, f"ALTER TABLE {quoted(fresh)} ADD PRIMARY KEY ({quoted(self.key)})")
+        with _transaction(session):
+            if _has_table(session, self.name):
+                _execute(session, f"DROP TABLE {quoted(self.name)}")
+            _execute(session, self.connection.dialect.rename.format(quoted(fresh), quoted(self.name)))
+
     def _from_staging(self, name: str) -> str:
         dialect, column = self.connection.dialect, self.connection.quoted(name)
         # Spark stages text as large objects. The cast is wider than any column, so it never hides an overflow.

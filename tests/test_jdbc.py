@@ -45,6 +45,13 @@ def test_a_load_error_fails_the_job_and_keeps_the_old_rows(spark, publish, conne
     assert jdbc.read_query(spark, connection, staging_tables).isEmpty()
 
 
+def test_a_first_load_that_fails_leaves_no_table(spark, publish, connection):
+    with pytest.raises(Exception, match="duplicate key"):
+        publish([{"id": 5, "district": "a"}, {"id": 5, "district": "b"}])
+    own_tables = "SELECT tablename FROM sys.systables WHERE tablename LIKE '%leaves_no_table%'"
+    assert jdbc.read_query(spark, connection, own_tables).isEmpty()
+
+
 def test_rows_that_a_retried_task_inserts_again_arrive_once(publish, monkeypatch):
     write = jdbc.replace_table
     monkeypatch.setattr(jdbc, "replace_table", lambda rows, *target: write(rows.unionAll(rows), *target))
