@@ -57,11 +57,14 @@ class Database:
         """Write new rows for several tables, all of which change once the block has succeeded, or else none."""
         load, before = Load(self), self._journal.latest
         yield load
+        brand_new = [table for table in load.written if not self.has_table(table)]
         try:
             self._register_all(load.written)
             self._journal.append({**before, **load.written})
         except Exception:
             self._register_all({table: before[table] for table in load.written if table in before})
+            for table in filter(self.has_table, brand_new):
+                self._unregister(self._full_name(table))
             raise
 
     def superseded_folders(self) -> list[str]:

@@ -87,8 +87,10 @@ def test_tables_get_their_old_registration_back_if_a_switch_fails(spark, loaded,
     monkeypatch.setattr(Journal, "append", fail)
     with pytest.raises(OSError, match="disk failure"), database.loading() as load:
         load.replace("incidents", spark.range(1))
+        load.replace("extra", spark.range(1))
         load.reload("incidents_quarantine", database.table("incidents_quarantine").limit(1))
     assert [database.table(name).count() for name in ("incidents", "incidents_quarantine")] == [3, 7]
+    assert not database.has_table("extra")
 
 
 def test_a_managed_table_of_another_shape_is_not_dropped(spark):
