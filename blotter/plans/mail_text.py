@@ -134,7 +134,9 @@ def approx_token_quantiles(spark: SparkSession, data_dir: str, percentiles: Sequ
     """Estimated percentiles of the cleaned messages' lengths in tokens, for choosing a window size."""
     levels = [percentile / 100 for percentile in percentiles]
     ranked = F.inline(F.arrays_zip(F.lit(list(percentiles)), "quantiles")).alias("percentile_rank", "n_tokens")
-    estimates = sketches.quantiles(_cleaned_token_counts(spark, data_dir), [], "n_tokens", levels, rank_error=0.001)
+    # Sketching has a limited number of tasks. Shuffling the counts keeps that limit away from the tokenizing.
+    counts = _cleaned_token_counts(spark, data_dir).hint("rebalance")
+    estimates = sketches.quantiles(counts, [], "n_tokens", levels, rank_error=0.001)
     return estimates.select(ranked, F.col("n_values").alias("n_messages"))
 
 
