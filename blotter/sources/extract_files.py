@@ -49,10 +49,10 @@ def read_extracts(
     if largest > block_bytes:
         starts = F.explode(F.sequence(F.lit(0), F.col("n_bytes") - 1, F.lit(block_bytes))).alias("start")
         blocks = files.where(~is_small).select("path", "raw_path", "n_bytes", starts)
-        lines = blocks.repartition(tasks, "path", "start").mapInArrow(partial(_read_lines, tree, block_bytes), _LINES)
+        lines = blocks.repartition(tasks).mapInArrow(partial(_read_lines, tree, block_bytes), _LINES)
         cut = _summaries(lines).groupBy("raw_path").applyInArrow(_cut_into_pieces, _PIECE)
         pieces = pieces.union(materialize(cut, "csv_pieces"))
-    return pieces.repartition(tasks, "path", "start").mapInArrow(
+    return pieces.repartition(tasks).mapInArrow(
         partial(_read_pieces, tree), "path string, content string, records_before bigint"
     )
 

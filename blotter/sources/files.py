@@ -3,12 +3,22 @@
 from __future__ import annotations
 
 import json
+import os
+import re
 import uuid
 from typing import Any
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
+def arrow_location(path: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system and path for a path as Spark spells it. Python tasks can't use Spark's own."""
+    if path.startswith("file:") or not re.match(r"\w+:/", path):
+        return fs.LocalFileSystem(), os.path.abspath(re.sub("^file:(//)?", "", path))
+    return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", path))
+
+
 class SharedPath:
     """A file or folder, resolved the way Spark's own readers and writers resolve it."""
 

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from blotter.session import ship_package
+from blotter.sources.files import arrow_location
 from blotter.workspace import materialize
 
 logger = logging.getLogger(__name__)
@@ -43,7 +44,7 @@ class Tree:
     """The files below a root, named by relative paths in bytes, since a local name need not be UTF-8."""
 
     def __init__(self, root: str):
-        self._system, self._base = fs.FileSystem.from_uri(root if ":/" in root else os.path.abspath(root))
+        self._system, self._base = arrow_location(root)
         self._is_local = isinstance(self._system, fs.LocalFileSystem)
         top = self._system.get_file_info(self._base)
         if top.type == fs.FileType.NotFound:
