@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 from blotter.llm.warc_records import format_record, read_records
 from blotter.operators.columns import as_own_step
 from blotter.session import ship_package
-from blotter.sources.files import SharedPath
+from blotter.sources.files import SharedPath, arrow_location
 
 # The headers that have a column of their own.
 HEADER_COLUMNS = {
@@ -149,7 +149,7 @@ class WarcReader(datasource.DataSourceReader):
 
     def _rows(self, path: str) -> Iterator[dict[str, Any]]:
         wants_block = any(name in self._schema.names for name in _BLOCK_COLUMNS)
-        with io.BufferedReader(_file_system(self._path)[0].open_input_file(path), _BUFFER_BYTES) as file:
+        with io.BufferedReader(arrow_location(self._path)[0].open_input_file(path), _BUFFER_BYTES) as file:
             try:
                 for record in read_records(file):
                     headers = record.headers
@@ -175,7 +175,7 @@ class WarcWriter(datasource.DataSourceArrowWriter):
         self._path, self._file_bytes = path, file_bytes
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> _Drafts:
-        files, folder = _file_system(self._path)
+        files, folder = arrow_location(self._path)
         files.create_dir(folder)
         members, names = map(_format_row, _rows_of(iterator)), []
         for first in members:
@@ -188,20 +188,14 @@ class WarcWriter(datasource.DataSourceArrowWriter):
         return _Drafts(names)
 
     def commit(self, messages: list[_Drafts]) -> None:
-        files, folder = _file_system(self._path)
+        files, folder = arrow_location(self._path)
         files.create_dir(folder)
         for name in chain.from_iterable(drafts.names for drafts in messages):
             files.move(f"{folder}/.{name}", f"{folder}/{name}")
 
 
-def _file_system(path: str) -> tuple[fs.FileSystem, str]:
-    if local := re.match(r"(?:file:(?://)?)?(/.*)", path):
-        return fs.LocalFileSystem(), local[1]
-    return fs.FileSystem.from_uri(re.sub(r"^s3a:", "s3:", path))
-
-
 def _list_archives(path: str) -> list[fs.FileInfo]:
-    files, root = _file_system(path)
+    files, root = arrow_location(path)
     if (single := files.get_file_info(root)).is_file:
         return [single]
     below = files.get_file_info(fs.FileSelector(root, recursive=True))
