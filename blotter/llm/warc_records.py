@@ -2,11 +2,16 @@
 
 Records are written as one gzip member each, with the member's length in the customary ``sl`` extra field.
 A reader that doesn't want a block jumps over it by that length, without inflating it.
+
+A gzipped archive can be entered in the middle, by looking for a member. A payload may hold members too, but
+deflate keeps at most 64 KB in one piece, so only the archive's own follow one another for longer than that.
 """
 
 from __future__ import annotations
 
 import io
+import math
+import re
 import struct
 import zlib
 from collections.abc import Iterable, Iterator
@@ -14,7 +19,8 @@ from dataclasses import dataclass
 from typing import BinaryIO
 from urllib.parse import quote
 
-_GZIP_MAGIC = b"\x1f\x8b"
+_GZIP_MAGIC = b"\x1f\x8b\x08"
+_MAX_STORED_BYTES = 0xFFFF
 # A gzip header with extra fields, and the start of the only one: its total size, name and data size.
 _MEMBER_START, _SKIP_FIELD = b"\x1f\x8b\x08\x04\x00\x00\x00\x00\x00\xff", b"\x0c\x00sl\x08\x00"
 _TWO_NUMBERS = struct.Struct("<II")
@@ -61,9 +67,29 @@ class Record:
         return data
 
 
-def read_records(file: BinaryIO) -> Iterator[Record]:
-    """The records of a seekable archive. A damaged one raises ``ValueError`` or ``zlib.error``."""
-    while start := file.read(_HEADER_BYTES):
+def read_records_between(file: BinaryIO, start: int, end: int) -> Iterator[Record]:
+    """The records of the gzip members that begin in a half-open range of bytes.
+
+    Adjoining ranges give every record once. Each makes sure that the next member found is the one at which it
+    stopped itself, so even a forged or damaged archive raises an error rather than giving other records.
+    """
+    size = file.seek(0, io.SEEK_END)
+    first = _find_member(file, start, end, size) if start else 0
+    if first is None:
+        return
+    file.seek(first)
+    yield from read_records(file, end)
+    stop = file.tell()
+    if _find_member(file, end, min(stop + 1, size), size) != (stop if stop < size else None):
+        raise ValueError(f"the members after byte {end} can't be told apart")
+
+
+def read_records(file: BinaryIO, end: float = math.inf) -> Iterator[Record]:
+    """The records of a seekable archive, up to the first gzip member that begins at ``end`` or later.
+
+    A damaged archive raises ``ValueError`` or ``zlib.error``.
+    """
+    while file.tell() < end and (start := file.read(_HEADER_BYTES)):
         offset = file.seek(-len(start), io.SEEK_CUR)
         if not start.startswith(_GZIP_MAGIC):
             yield from _records_in(file)
@@ -78,6 +104,31 @@ def read_records(file: BinaryIO) -> Iterator[Record]:
             yield from _records_in(io.BufferedReader(_Member(file), _INFLATE_AHEAD), offset)
 
 
+def _find_member(file: BinaryIO, start: int, end: int, size: int) -> int | None:
+    """The first place in a range at which one of the archive's own members begins."""
+    for at in range(start, end, _SKIP_BYTES):
+        file.seek(at)
+        window = file.read(min(_SKIP_BYTES, end - at) + len(_GZIP_MAGIC) - 1)
+        for candidate in re.finditer(_GZIP_MAGIC, window):
+            if _members_follow(file, at + candidate.start(), size):
+                return at + candidate.start()
+    return None
+
+
+def _members_follow(file: BinaryIO, offset: int, size: int) -> bool:
+    """Whether sound members reach from ``offset`` to the end of the file, or further than a stored block can."""
+    buffer = memoryview(bytearray(_MAX_STORED_BYTES))
+    file.seek(offset)
+    try:
+        while file.tell() < min(offset + _MAX_STORED_BYTES + 1, size):
+            member = _Member(file)
+            while member.readinto(buffer):
+                pass
+    except (ValueError, zlib.error):
+        return False
+    return True
+
+
 def _records_in(stream: BinaryIO, member_offset: int | None = None) -> Iterator[Record]:
     while version := stream.readline():
         if version.isspace():

@@ -1,7 +1,7 @@
 """WARC archives as a Spark data source.
 
-Files are dealt to partitions by size. Predicates on the record type and on other headers are pushed into
-the reader, which decides on the headers alone and leaves the payloads of unwanted records undecoded.
+Small files share a partition, and large gzipped ones are divided among several. Predicates on the record type
+and on other headers are pushed into the reader, which leaves the payloads of unwanted records undecoded.
 Paths are local or URIs of a file system that PyArrow knows, such as HDFS, S3 or GCS.
 """
 
@@ -14,8 +14,8 @@ import uuid
 import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain
-from typing import Any
+from itertools import chain, pairwise
+from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs
@@ -23,7 +23,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, datasource
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from blotter.llm.warc_records import format_record, read_records
+from blotter.llm.frames import groups_for
+from blotter.llm.warc_records import format_record, read_records_between
 from blotter.operators.columns import as_own_step
 from blotter.session import ship_package
 from blotter.sources.files import SharedPath, arrow_location
@@ -44,6 +45,7 @@ SCHEMA = f"{HEADER_SCHEMA}, http_head binary, payload binary"
 
 PARTITION_BYTES = 128 << 20
 FILE_BYTES = 128 << 20
+_MIN_SPLIT_BYTES = 1 << 20
 _BLOCK_COLUMNS = ("http_head", "payload")
 _COMPRESSION_LEVEL = 1
 _BATCH_ROWS, _BATCH_BYTES, _BUFFER_BYTES = 2048, 8 << 20, 1 << 20
@@ -116,6 +118,18 @@ class WarcDataSource(datasource.DataSource):
         return WarcWriter(self.options["path"], int(self.options.get("fileBytes", FILE_BYTES)))
 
 
+class _Split(NamedTuple):
+    """A half-open range of a file's bytes."""
+
+    path: str
+    start: int
+    end: int
+
+    @property
+    def size(self) -> int:
+        return self.end - self.start
+
+
 class WarcReader(datasource.DataSourceReader):
     def __init__(self, path: str, schema: StructType, partition_bytes: int):
         self._path, self._schema, self._partition_bytes = path, to_arrow_schema(schema), partition_bytes
@@ -126,15 +140,16 @@ class WarcReader(datasource.DataSourceReader):
         return [condition for condition in filters if not _is_on_headers(condition)]
 
     def partitions(self) -> list[datasource.InputPartition]:
-        """Whole files, largest first, with small ones sharing a partition."""
+        """Files and parts of files, largest first, with small ones sharing a partition."""
+        splits = chain.from_iterable(map(self._splits, _list_archives(self._path)))
         groups, room = [[]], self._partition_bytes
-        for file in sorted(_list_archives(self._path), key=lambda file: (-file.size, file.path)):
-            if file.size > room and groups[-1]:
+        for split in sorted(splits, key=lambda split: (-split.size, split)):
+            if split.size > room and groups[-1]:
                 groups.append([])
                 room = self._partition_bytes
-            groups[-1].append(file.path)
-            room -= file.size
-        return [datasource.InputPartition(paths) for paths in groups]
+            groups[-1].append(split)
+            room -= split.size
+        return [datasource.InputPartition(group) for group in groups]
 
     def read(self, partition: datasource.InputPartition) -> Iterator[pa.RecordBatch]:
         rows, n_bytes = [], 0
@@ -147,11 +162,18 @@ class WarcReader(datasource.DataSourceReader):
         if rows:
             yield pa.RecordBatch.from_pylist(rows, self._schema)
 
-    def _rows(self, path: str) -> Iterator[dict[str, Any]]:
+    def _splits(self, file: fs.FileInfo) -> list[_Split]:
+        """Even parts of a gzipped archive. A plain one stays whole, as its payloads may look just like records."""
+        limit = max(self._partition_bytes, _MIN_SPLIT_BYTES)
+        n_parts = groups_for(file.size, limit) if file.extension == "gz" else 1
+        return [_Split(file.path, *ends) for ends in pairwise(file.size * n // n_parts for n in range(n_parts + 1))]
+
+    def _rows(self, split: _Split) -> Iterator[dict[str, Any]]:
+        path, start, end = split
         wants_block = any(name in self._schema.names for name in _BLOCK_COLUMNS)
         with io.BufferedReader(arrow_location(self._path)[0].open_input_file(path), _BUFFER_BYTES) as file:
             try:
-                for record in read_records(file):
+                for record in read_records_between(file, start, end):
                     headers = record.headers
                     row = {column: headers.get(name.lower()) for column, name in HEADER_COLUMNS.items()}
                     row.update(content_length=int(headers["content-length"]), file=path, offset=record.offset)

@@ -3,13 +3,14 @@
 import gzip
 import io
 import zlib
+from itertools import pairwise
 from random import Random
 
 import pytest
 from pyspark.sql import datasource
 from pyspark.sql.types import StructType
 
-from blotter.llm.warc_records import format_record, read_records
+from blotter.llm.warc_records import format_record, read_records, read_records_between
 from blotter.llm.warc_source import SCHEMA, WarcReader, read_warc, write_warc
 from blotter.llm.web_archive import archive_inventory, archive_pages
 from tests.helpers import assert_same_rows, lost_once, physical_plan, rows_of, write_tree
@@ -83,7 +84,48 @@ def test_unwanted_payloads_are_not_inflated(spark, tmp_path):
 def test_small_files_share_a_partition(spark, tmp_path):
     folder = write_tree(tmp_path, {name: bytes(size) for name, size in {"a": 500, "b": 60, "c": 30, "d": 20}.items()})
     partitions = WarcReader(folder, StructType.fromDDL(SCHEMA), partition_bytes=100).partitions()
-    assert [[path[-1] for path in partition.value] for partition in partitions] == [["a"], ["b", "c"], ["d"]]
+    assert [[split.path[-1] for split in partition.value] for partition in partitions] == [["a"], ["b", "c"], ["d"]]
+
+
+def in_ranges(archive: bytes, n_bytes: int) -> list[tuple[int, bytes]]:
+    ranges = pairwise([*range(0, len(archive), n_bytes), len(archive)])
+    file = io.BytesIO(archive)
+    return [(found.offset, found.read_block()) for ends in ranges for found in read_records_between(file, *ends)]
+
+
+@pytest.mark.parametrize("n_bytes", [997, 20_000, 150_000])
+@pytest.mark.parametrize("level", [0, 1])
+def test_ranges_give_each_record_once_and_none_from_an_enclosed_archive(level, n_bytes):
+    random = Random(0)
+    enclosed = [gzip.compress(record(random.randbytes(4000))) for _ in range(40)]
+    blocks = [b"", b"".join(enclosed), *(random.randbytes(3000) for _ in range(30)), enclosed[0]]
+    for archive in (
+        b"".join(format_record([], block, level) for block in blocks),
+        b"".join(gzip.compress(record(block), level) for block in blocks),
+        gzip.compress(b"".join(map(record, blocks)), level),
+    ):
+        found = in_ranges(archive, n_bytes)
+        assert [block for _, block in found] == blocks
+        assert found == in_ranges(archive, len(archive))
+
+
+def test_a_range_may_end_on_any_byte():
+    archive = ARCHIVES["members.warc.gz"]
+    assert in_ranges(archive, 1) == in_ranges(archive, len(archive))
+
+
+def test_a_damaged_member_at_the_start_of_a_range_is_not_passed_over():
+    first, second, *rest = map(gzip.compress, RECORDS)
+    with pytest.raises(ValueError, match="told apart"):
+        in_ranges(b"".join([first, bytes(3), second[3:], *rest]), len(first))
+
+
+def test_one_large_archive_is_read_by_several_tasks(spark, tmp_path):
+    members = (format_record([("WARC-Record-ID", str(n))], Random(n).randbytes(20_000), level=1) for n in range(200))
+    records = read_warc(spark, write_tree(tmp_path, {"large.warc.gz": b"".join(members)}))
+    rows = records.selectExpr("int(record_id) AS n", "payload", "spark_partition_id() AS task").sort("n").collect()
+    assert [row.payload for row in rows] == [Random(n).randbytes(20_000) for n in range(200)]
+    assert len({row.task for row in rows}) == 4
 
 
 @pytest.mark.parametrize("content", [*ARCHIVES.values(), format_record([], Random(0).randbytes(50_000), level=1)])
