@@ -69,8 +69,9 @@ def pack_pieces(pieces: DataFrame, n_shards: int, capacity: int = CAPACITY, id_c
 
     Offsets run from 0 without gaps. Pieces of equal length go in order of id and piece, nulls first, and of
     equally full sequences the one last added to is taken. Repeated rows are each placed, and no rows give no
-    rows. A length that is null or not from 1 to ``capacity`` fails the job. Other columns pass through unless
-    an added column takes their name.
+    rows. A piece whose length is null or zero needs no place and gets nulls. A negative length or one above
+    ``capacity`` fails the job, so that no token is lost. Other columns pass through unless an added column
+    takes their name.
     """
     ship_package(pieces.sparkSession)
     pieces, shard = pieces.drop("sequence_id", "offset"), unique_name("shard")
@@ -82,7 +83,7 @@ def pack_pieces(pieces: DataFrame, n_shards: int, capacity: int = CAPACITY, id_c
             for number, length in zip(batch[shard].to_pylist(), batch["length"].to_pylist()):
                 if number != current:
                     current, sequences = number, OpenSequences(capacity, first_id=number * _SEQUENCES_PER_SHARD)
-                places.append(sequences.place(length))
+                places.append(sequences.place(length) if length else (None, None))
             ids, offsets = (pa.array(column, pa.int64()) for column in zip(*places))
             yield batch.drop_columns(shard).append_column("sequence_id", ids).append_column("offset", offsets)
 
@@ -95,10 +96,14 @@ def pack_pieces(pieces: DataFrame, n_shards: int, capacity: int = CAPACITY, id_c
 
 
 def assemble_sequences(packed: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """One row per sequence: its ``ids`` end to end, and the ``doc_ids`` and ``lengths`` of its pieces in order."""
+    """One row per sequence: its ``ids`` end to end, and the ``doc_ids`` and ``lengths`` of its pieces in order.
+
+    Pieces without a place are left out. If the ``ids`` of a piece are null, so are those of its sequence.
+    """
     piece = F.struct("offset", F.col(id_col).alias("id"), "length", "ids")
     return (
-        packed.groupBy("sequence_id")
+        packed.where(F.isnotnull("sequence_id"))
+        .groupBy("sequence_id")
         .agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
         .select(
             "sequence_id",

@@ -63,6 +63,14 @@ def test_null_and_repeated_ids_are_all_packed_and_assembled(spark):
         assert piece.doc_id in sequence.doc_ids and len(sequence.ids) == 4 * sum(sequence.lengths)
 
 
+def test_pieces_without_a_length_get_no_place(spark):
+    rows = [(1, 0, None, None), (2, None, 0, b""), (None, None, 1, b"four"), (3, 0, 16, None)]
+    packed = pack_pieces(spark.createDataFrame(rows, "doc_id long, piece int, length long, ids binary"), 1, capacity=16)
+    places = packed.select("doc_id", "sequence_id", "offset")
+    assert_same_rows(places, [(1, None, None), (2, None, None), (3, 0, 0), (None, 1, 0)])
+    assert_same_rows(assemble_sequences(packed).select("sequence_id", "ids"), [(0, None), (1, b"four")])
+
+
 @pytest.mark.parametrize("length", [None, 0, 17])
 def test_a_piece_that_fits_no_sequence_is_refused(length):
     with pytest.raises(ValueError):
