@@ -7,7 +7,7 @@ projected back through those offsets. The ids are exactly the library's own. Not
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -19,18 +19,21 @@ from sentencepiece import SentencePieceProcessor
 from blotter.llm.arrays import list_array, offsets_of
 from blotter.llm.frames import per_text, with_fields
 from blotter.llm.piece_normalizer import CharacterMap, Normalizer
+from blotter.llm.piece_segmenter import Segmenter, word_gaps
 from blotter.llm.tokenizer_files import broadcast_file
 from blotter.session import ship_package
 
 _ENCODED = pa.struct([(name, pa.list_(pa.int32())) for name in ("ids", "byte_starts", "byte_ends")])
 _ROWS_AT_ONCE = 256
+_TEXT_BYTES_AT_ONCE = 4 << 20
 
-# Field numbers and piece types of the model file, a protocol buffer.
+# Field numbers, piece types and a model type of the model file, a protocol buffer.
 _PIECES, _TRAINER, _NORMALIZER = 1, 2, 3
 _PIECE_TEXT, _PIECE_TYPE = 1, 3
-_SPACE_AS_SUFFIX = 24
+_MODEL_TYPE, _SPACE_AS_SUFFIX = 3, 24
 _CHARACTER_MAP, _DUMMY_PREFIX, _REMOVE_SPACES, _ESCAPE_SPACES = 2, 3, 4, 5
-_USER_DEFINED, _BYTE = 4, 6
+_USER_DEFINED, _UNUSED, _BYTE = 4, 5, 6
+_BPE = 2
 # A normaliser message with no character map, leading space or squashing. Appended to a model, it overrides these.
 _NO_NORMALIZATION = b"\x1a\x06\x12\x00\x18\x00\x20\x00"
 
@@ -48,10 +51,10 @@ def encode_pieces(docs: DataFrame, model_path: str, text_col: str = "text") -> D
     model = broadcast_file(docs.sparkSession, model_path)
 
     def encode(texts: pa.StringArray) -> pa.Array:
-        encoded = map(load_model(model.value).encode, texts.cast(pa.binary()).to_pylist())
+        encoded = load_model(model.value).encode(texts.cast(pa.binary()).to_pylist())
         return pa.StructArray.from_arrays([list_array(column) for column in zip(*encoded)], fields=_ENCODED)
 
-    return with_fields(docs, per_text(encode, F.col(text_col), _ENCODED))
+    return with_fields(docs, per_text(encode, F.col(text_col), _ENCODED, _TEXT_BYTES_AT_ONCE))
 
 
 def decode_pieces(rows: DataFrame, model_path: str, ids_col: str = "ids") -> DataFrame:
@@ -71,7 +74,7 @@ def decode_pieces(rows: DataFrame, model_path: str, ids_col: str = "ids") -> Dat
 
 
 class PieceModel:
-    """A model file, ready to encode and decode one text at a time."""
+    """A model file, ready to encode and decode."""
 
     def __init__(self, model: bytes):
         fields = list(_fields(model))
@@ -85,19 +88,19 @@ class PieceModel:
         protected = [piece[_PIECE_TEXT] for piece in pieces if piece.get(_PIECE_TYPE) == _USER_DEFINED]
         switches = (bool(spec.get(number, True)) for number in (_DUMMY_PREFIX, _REMOVE_SPACES, _ESCAPE_SPACES))
         self._normalizer = Normalizer(CharacterMap(spec.get(_CHARACTER_MAP, b""), protected), *switches)
-        self._widths = np.array([1 if piece.get(_PIECE_TYPE) == _BYTE else len(piece[_PIECE_TEXT]) for piece in pieces])
-        self._segmenter = SentencePieceProcessor(model_proto=model + _NO_NORMALIZATION)
+        self._segmenter = Segmenter(
+            SentencePieceProcessor(model_proto=model + _NO_NORMALIZATION),
+            np.array([1 if piece.get(_PIECE_TYPE) == _BYTE else len(piece[_PIECE_TEXT]) for piece in pieces]),
+            by_word=trainer.get(_MODEL_TYPE) == _BPE and _merges_stay_in_words(pieces),
+        )
         self._decoder = SentencePieceProcessor(model_proto=model)
 
-    def encode(self, source: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The ids of a UTF-8 text, and where each starts and ends in it."""
-        text, origins = self._normalizer.normalize(source)
-        ids = np.array(self._segmenter.encode(text), np.int32)
-        widths = self._widths[ids]
-        if (ids == self._segmenter.unk_id()).any():  # An unknown piece is as wide as the text that it covers.
-            widths = [len(piece.encode()) for piece in self._segmenter.encode(text.decode(), out_type=str)]
-        bounds = origins[offsets_of(widths)]
-        return ids, bounds[:-1], bounds[1:]
+    def encode(self, sources: Sequence[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For each UTF-8 text its ids, and where each starts and ends in it."""
+        normalized = list(map(self._normalizer.normalize, sources))
+        for (_, origins), (ids, widths) in zip(normalized, self._segmenter.segment([text for text, _ in normalized])):
+            bounds = origins[offsets_of(widths)]
+            yield ids, bounds[:-1], bounds[1:]
 
     def decode(self, ids: np.ndarray) -> str:
         return self._decoder.decode(ids.tolist()) if len(ids) else ""
@@ -108,6 +111,18 @@ def load_model(model: bytes) -> PieceModel:
     return PieceModel(model)
 
 
+def _merges_stay_in_words(pieces: Sequence[dict]) -> bool:
+    """Whether a BPE vocabulary cuts a word the same way wherever it stands.
+
+    No piece may span two words. Without byte pieces, unknown neighbours are joined, and how an unused piece is
+    taken apart depends on the rest of the text.
+    """
+    types = {piece.get(_PIECE_TYPE) for piece in pieces}
+    spellings = [piece[_PIECE_TEXT] for piece in pieces]
+    gaps_inside = np.delete(word_gaps(b"".join(spellings)), offsets_of(list(map(len, spellings))))
+    return _BYTE in types and _UNUSED not in types and not gaps_inside.any()
+
+
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
     """The number and the value of each field of a protocol buffer message."""
     at = 0

@@ -2,14 +2,14 @@ from functools import cache
 from pathlib import Path
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from blotter.llm.sentence_pieces import PieceModel, decode_pieces, encode_pieces
 from blotter.llm.tokenizer_files import tokenizer_path
 from tests.helpers import rows_of
-from tests.llm.samples import frame, with_clashing_columns
+from tests.llm.samples import frame, prose, with_clashing_columns
 
 MODEL = tokenizer_path("piece_bpe_32k.model")
 AWKWARD = [
@@ -29,7 +29,7 @@ def piece(text: str, kind: int = 1) -> bytes:
 
 @cache
 def models(variant: str) -> tuple[PieceModel, SentencePieceProcessor]:
-    """The installed model, it under other normalisation rules, or a made-up one without byte pieces."""
+    """The installed model, it with other normalisation or a two-word piece, or a made-up one without byte pieces."""
     installed = Path(MODEL).read_bytes()
     nfkc = SentencePieceNormalizer(rule_name="nmt_nfkc", add_dummy_prefix=True, escape_whitespaces=True)
     keeping, squashing = (field(3, nfkc.serialized_normalizer_spec() + bytes([0x20, on])) for on in (0, 1))
@@ -37,32 +37,35 @@ def models(variant: str) -> tuple[PieceModel, SentencePieceProcessor]:
         "installed": installed,
         "nfkc": installed + keeping,
         "squashing": installed + squashing,
+        "two_words": installed + piece("▁a▁b"),
+        "no_leading_space": installed + field(3, b"\x18\x00"),
         "tiny": piece("<unk>", 2) + piece("ﬁa", 4) + b"".join(map(piece, ["▁", "a", "b", "▁a", "f"])) + squashing,
     }[variant]
     return PieceModel(content), SentencePieceProcessor(model_proto=content)
 
 
-@pytest.mark.parametrize("variant", ["installed", "nfkc", "squashing", "tiny"])
+@pytest.mark.parametrize("variant", ["installed", "nfkc", "squashing", "two_words", "no_leading_space", "tiny"])
 @settings(max_examples=300, deadline=None)
-@given(text=st.text() | st.lists(st.sampled_from(AWKWARD)).map("".join))
-def test_ids_are_the_librarys_and_spans_follow_each_other(variant, text):
+@example(texts=["a b a b", "", "a  ", " ", "b", "a" * 5000, prose(0, 3000), "a b"])
+@given(texts=st.lists(st.text() | st.lists(st.sampled_from(AWKWARD)).map("".join), max_size=4))
+def test_ids_are_the_librarys_and_spans_follow_each_other(variant, texts):
     ours, library = models(variant)
-    ids, starts, ends = ours.encode(text.encode())
-    assert ids.tolist() == library.encode(text)
-    assert (starts[1:] == ends[:-1]).all() and (starts <= ends).all() and (ends <= len(text.encode())).all()
+    for text, (ids, starts, ends) in zip(texts, ours.encode(list(map(str.encode, texts))), strict=True):
+        assert ids.tolist() == library.encode(text)
+        assert (starts[1:] == ends[:-1]).all() and (starts <= ends).all() and (ends <= len(text.encode())).all()
 
 
 @pytest.mark.parametrize("variant", ["installed", "nfkc", "squashing"])
 def test_spans_are_the_librarys_own_offsets(variant):
     ours, library = models(variant)
     text = "  The ﬁnal  café™, ½ of Straße² … "
-    _, starts, ends = ours.encode(text.encode())
+    [(_, starts, ends)] = ours.encode([text.encode()])
     found = [text.encode()[start:end].decode() for start, end in zip(starts, ends)]
     assert found == [text[start:end] for start, end in library.encode_as_offset_mapping(text)["offsets"]]
 
 
 def test_a_byte_piece_spans_its_own_byte():
-    _, starts, ends = models("installed")[0].encode("\u0378".encode())
+    [(_, starts, ends)] = models("installed")[0].encode(["\u0378".encode()])
     assert list(zip(starts, ends)) == [(0, 0), (0, 1), (1, 2)]
 
 
