@@ -13,6 +13,7 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from itertools import chain, pairwise
 from typing import Any, NamedTuple
@@ -48,7 +49,9 @@ FILE_BYTES = 128 << 20
 _MIN_SPLIT_BYTES = 1 << 20
 _BLOCK_COLUMNS = ("http_head", "payload")
 _COMPRESSION_LEVEL = 1
+_RENAMES_AT_ONCE = 32
 _BATCH_ROWS, _BATCH_BYTES, _BUFFER_BYTES = 2048, 8 << 20, 1 << 20
+_HIDDEN = re.compile(r"(^|/)[_.]")
 _END_OF_HTTP_HEAD = re.compile(rb"\r?\n\r?\n|\Z")
 
 _COMPARISONS = {
@@ -69,7 +72,8 @@ def read_warc(spark: SparkSession, path: str, where: Column | str = "true", payl
 
     An absent header is null. The block of an HTTP record is split into ``http_head`` and ``payload``, which
     stays as it was sent; any other block is all payload. Without ``payloads`` these two columns are left out
-    and no block is read. Names starting with ``_`` or ``.`` are skipped, and a damaged archive fails the job.
+    and no block is read. Files and folders whose names start with ``_`` or ``.`` are skipped, and a damaged archive
+    fails the job.
     """
     _register(spark)
     location = SharedPath(spark, path)
@@ -212,8 +216,9 @@ class WarcWriter(datasource.DataSourceArrowWriter):
     def commit(self, messages: list[_Drafts]) -> None:
         files, folder = arrow_location(self._path)
         files.create_dir(folder)
-        for name in chain.from_iterable(drafts.names for drafts in messages):
-            files.move(f"{folder}/.{name}", f"{folder}/{name}")
+        names = chain.from_iterable(drafts.names for drafts in messages)
+        with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:  # An object store renames by copying, which takes seconds.
+            list(pool.map(lambda name: files.move(f"{folder}/.{name}", f"{folder}/{name}"), names))
 
 
 def _list_archives(path: str) -> list[fs.FileInfo]:
@@ -221,7 +226,7 @@ def _list_archives(path: str) -> list[fs.FileInfo]:
     if (single := files.get_file_info(root)).is_file:
         return [single]
     below = files.get_file_info(fs.FileSelector(root, recursive=True))
-    return [file for file in below if file.is_file and not file.base_name.startswith(("_", "."))]
+    return [file for file in below if file.is_file and not _HIDDEN.search(file.path.removeprefix(root))]
 
 
 def _is_on_headers(condition: datasource.Filter) -> bool:

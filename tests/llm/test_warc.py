@@ -38,7 +38,8 @@ ARCHIVES = {
 
 
 def test_plain_and_gzipped_archives_give_the_same_records(spark, tmp_path):
-    records = read_warc(spark, write_tree(tmp_path / "a b", {**ARCHIVES, "empty.warc": b"", "_SUCCESS": b"junk"}))
+    hidden = {"_SUCCESS": b"junk", "deep/_temporary/half.warc": b"junk"}
+    records = read_warc(spark, write_tree(tmp_path / "_a b", {**ARCHIVES, **hidden, "empty.warc": b""}))
     expected = [
         ("warcinfo", None, "one two, three", None, b"software: hand"),
         ("response", "http://a/", None, HTTP_HEAD, b"a\r\n\r\nb"),
