@@ -28,6 +28,7 @@ from blotter.sources.maildir import land_new_files
 from blotter.sources.paged_api import PagedSource
 from blotter.sources.tables import query_tables, stream_table
 from blotter.streaming.landing import start_chunk_landing
+from blotter.workspace import store
 
 
 def _incidents(options: argparse.Namespace) -> None:
@@ -64,7 +65,7 @@ def _monthly(options: argparse.Namespace) -> None:
 def _relational(options: argparse.Namespace) -> None:
     connection = Connection.from_settings(build_session())
     run = run_database_flow(_extract_files(options), connection, f"{options.output}/quarantine", options.category)
-    run.report.write.parquet(f"{options.output}/report", mode="overwrite")
+    store(run.report, f"{options.output}/report")
     print(json.dumps({**asdict(run.account), "duplicate_rows": run.duplicate_rows}))
 
 

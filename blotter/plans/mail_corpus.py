@@ -120,7 +120,7 @@ def run_mail_flow(
 
     def parse() -> None:
         files = _source_files(spark, source, max_messages, skipped_to=f"{output}/unlisted")
-        screen_files(files).write.parquet(f"{output}/messages", mode="overwrite")
+        store(screen_files(files), f"{output}/messages")
 
     progress.stage("messages", parse)
     messages = spark.read.parquet(f"{output}/messages")

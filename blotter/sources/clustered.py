@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.geo import z_order
-from blotter.sources.files import Journal, SharedPath
+from blotter.sources.files import Journal, SharedPath, replacing
 from blotter.sources.tables import SCHEMAS
 from blotter.workspace import shared_folder, unique_name
 
@@ -53,9 +53,9 @@ def in_clustered_order(incidents: DataFrame) -> DataFrame:
 
 
 def write_clustered(incidents: DataFrame, path: str) -> None:
-    """Replace the table at ``path`` with one folder per month."""
-    writer = in_clustered_order(incidents).write.partitionBy(MONTH).option("partitionOverwriteMode", "static")
-    writer.parquet(path, mode="overwrite")
+    """Write a table with one folder per month, ``replacing`` any at ``path``."""
+    with replacing(incidents.sparkSession, path) as folder:
+        in_clustered_order(incidents).write.partitionBy(MONTH).parquet(folder)
 
 
 def clustered_copy(spark: SparkSession, source: str) -> str:

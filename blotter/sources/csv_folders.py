@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from blotter.sources.files import replacing
+
 # Spark's defaults escape quotes with a backslash, trim values and rewrite line ends inside them.
 _DIALECT = {
     "header": True,
@@ -17,12 +19,10 @@ _DIALECT = {
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Replace the CSV folder at ``path``. Part files become visible only if the whole write succeeds."""
-    (
-        rows.write.options(**_DIALECT)
-        .options(emptyValue="", timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
-        .csv(path, mode="overwrite")
-    )
+    """Write a CSV folder, ``replacing`` any at ``path``. Part files become visible only if the whole write succeeds."""
+    writer = rows.write.options(**_DIALECT, emptyValue="", timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+    with replacing(rows.sparkSession, path) as folder:
+        writer.csv(folder)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:

@@ -6,6 +6,8 @@ import json
 import os
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyarrow import fs
@@ -54,6 +56,11 @@ class SharedPath:
         """Delete a folder with all in it. Only for folders that the caller itself made."""
         self._fs.delete(self._path, True)
 
+    def move_to(self, target: SharedPath) -> None:
+        """Give this file or folder a name that is still free."""
+        if target.exists() or not self._fs.rename(self._path, target._path):
+            raise OSError(f"{self.uri} could not be moved to {target.uri}")
+
     def read(self) -> bytes:
         stream = self._fs.open(self._path)
         try:
@@ -73,6 +80,29 @@ class SharedPath:
             raise FileExistsError(f"{self.uri} was written by another job")
 
 
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """The name of a new folder to write, which stands at ``path`` once the block has succeeded.
+
+    Nothing is deleted. An earlier output stays readable while the new one is written, and in place if that fails.
+    Then it is kept as ``_superseded_<name>_<id>`` in the same parent folder, where Spark's readers overlook it.
+    """
+    target = SharedPath(spark, path)
+    if not target.exists():
+        yield path
+        return
+    parent, _, name = target.uri.rpartition("/")
+    version = f"{name}_{uuid.uuid4().hex[:12]}"
+    draft, superseded = (SharedPath(spark, f"{parent}/_{state}_{version}") for state in ("draft", "superseded"))
+    yield draft.uri
+    target.move_to(superseded)
+    try:
+        draft.move_to(target)
+    except Exception:
+        superseded.move_to(target)
+        raise
+
+
 class Journal:
     """Numbered JSON files in one folder, of which the newest describes the current state.
 

@@ -24,6 +24,7 @@ from blotter.session import ship_package
 from blotter.sources.files import SharedPath
 from blotter.sources.pages import OK, TOO_MANY_REQUESTS
 from blotter.sources.tables import SCHEMAS
+from blotter.workspace import store
 
 _LANDED = f"{SCHEMAS['api_pages']}, n_records int"
 
@@ -74,7 +75,7 @@ def download(spark: SparkSession, source: PagedSource, landing: str, fetch_id: i
         if not SharedPath(spark, f"{waves[-1]}/_SUCCESS").exists():
             lanes = spark.range(source.connections, numPartitions=source.connections)
             fetch = _lane_fetcher(source, fetch_id, range(first, end, source.page_size), schema)
-            lanes.mapInArrow(fetch, _LANDED).write.parquet(waves[-1], mode="overwrite")
+            store(lanes.mapInArrow(fetch, _LANDED), waves[-1])
         met_empty_page = not spark.read.schema(_LANDED).parquet(waves[-1]).where("n_records = 0").isEmpty()
         if met_empty_page or end == source.max_records:
             return spark.read.schema(SCHEMAS["api_pages"]).parquet(*waves)

@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from blotter.session import ship_package
 from blotter.sources.files import arrow_location
-from blotter.workspace import materialize
+from blotter.workspace import materialize, store
 
 logger = logging.getLogger(__name__)
 
@@ -93,7 +93,7 @@ def files_only(entries: DataFrame, skipped_to: str | None = None) -> DataFrame:
     for reason, count, example in skipped.groupBy("reason").agg(F.count("*"), F.min("path")).collect():
         logger.warning("Skipped %d entries as %s, among them %s", count, reason, example)
     if skipped_to:
-        skipped.write.parquet(skipped_to, mode="overwrite")
+        store(skipped, skipped_to)
     return entries.where(F.col("kind") == FILE).drop("kind")
 
 

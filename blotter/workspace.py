@@ -9,6 +9,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from blotter.sources.files import replacing
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -39,8 +41,9 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the Parquet table at ``path`` and return a scan of it."""
-    rows.write.parquet(path, mode="overwrite")
+    """Write a Parquet table, ``replacing`` any at ``path``, and return a scan of it."""
+    with replacing(rows.sparkSession, path) as folder:
+        rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
