@@ -23,20 +23,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.llm.arrays import covered, runs, true_ranges
+from blotter.llm.block_index import FAN_OUT, PACKET, BlockIndex
 from blotter.llm.frames import groups_for, let, one_row_per_id, save_step, words
 from blotter.llm.spans import REMOVED, gaps, per_run, with_removed_spans
-from blotter.llm.word_blocks import WordLine, pack, unpack
+from blotter.llm.word_blocks import WordLine
 from blotter.operators.membership import with_maybe_among
 from blotter.operators.skew import join_lookup
 from blotter.session import ship_package
 
 WINDOW_WORDS = 20
 SHELF_BYTES = 4 << 20
-_SHELVES_PER_BUCKET = 8
-_KEYS_PER_BUCKET = 1 << 32
 _SHELVES_PER_REQUEST = 256
 _WORDS_PER_SHELF = 1 << 32
-_PACKET = "bucket long, shelf long, blocks binary, probes binary"
 
 
 def remove_repeated_passages(
@@ -45,12 +43,14 @@ def remove_repeated_passages(
     id_col: str = "doc_id",
     text_col: str = "text",
     shelf_bytes: int = SHELF_BYTES,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Cut repeated passages out of the texts, and add them as ``removed_spans``, counted in words.
 
     A word is removed if it lies in a run of ``window_words`` that also starts earlier: in a document with
     a smaller id, or before it in its own. Kept words keep the white space after them, and a text without
-    repeats is returned unchanged. ``shelf_bytes`` is the text that a task holds at once and changes no result.
+    repeats is returned unchanged. ``shelf_bytes`` is the text that a task holds at once, and ``fan_out`` the
+    most packets that it sends to the index. Neither changes a result.
 
     Null and empty texts stay so, and long texts count whole. Ids are integers; of rows that share one, only
     that with the greatest text is returned. Rows without an id are compared with nothing and lose nothing.
@@ -62,33 +62,26 @@ def remove_repeated_passages(
     docs = one_row_per_id(docs, id_col, text_col)
     texts = docs.select(F.col(id_col).cast("long"), text_col).toDF("doc", "text").dropna()
     n_shelves = groups_for(texts.agg(F.sum(F.octet_length("text"))).first()[0], shelf_bytes)
-    found = _Search(window_words, n_shelves).repeated_spans(texts.withColumn("text", F.make_valid_utf8("text")))
+    search = _Search(window_words, BlockIndex(n_shelves, fan_out))
+    found = search.repeated_spans(texts.withColumn("text", F.make_valid_utf8("text")))
     return with_removed_spans(docs, found, id_col).withColumn(text_col, _without_spans(F.col(text_col)))
 
 
 @dataclass(frozen=True)
 class _Search:
     window: int
-    n_shelves: int
+    index: BlockIndex
 
     @property
     def block(self) -> int:
         return (self.window + 1) // 2
 
-    @property
-    def n_keys(self) -> int:
-        return groups_for(self.n_shelves, _SHELVES_PER_BUCKET) * _KEYS_PER_BUCKET
-
     def repeated_spans(self, texts: DataFrame) -> DataFrame:
         """Rows of ``(doc, start, end)`` that may overlap."""
-        shelf = F.pmod(F.xxhash64("doc"), F.lit(self.n_shelves)).alias("shelf")
+        shelf = F.pmod(F.xxhash64("doc"), F.lit(self.index.n_shelves)).alias("shelf")
         shelves = texts.select(shelf, "doc", F.lit(0).cast("long").alias("start"), "text").groupBy("shelf")
-        requests = (
-            shelves.applyInArrow(lambda own: self._packets(own), _PACKET)
-            .groupBy("bucket")
-            .applyInArrow(_probe_index, "doc long, position long, shelf long")
-            .transform(save_step, "requests")
-        )
+        packets = shelves.applyInArrow(lambda own: self._packets(own), PACKET)
+        requests = save_step(self.index.hits(packets), "requests")
         findings = shelves.cogroup(self._excerpts(texts, requests).groupBy("shelf")).applyInArrow(
             lambda own, excerpts: self._extend_hits(own, excerpts), "doc long, start int, end int, digest binary"
         )
@@ -99,23 +92,13 @@ class _Search:
         return findings.where("digest IS NULL").drop("digest").union(later.select("doc", "start", "end"))
 
     def _packets(self, shelf: pa.Table) -> pa.Table:
-        """For each bucket, the shelf's earliest blocks and its distinct probes."""
+        """The shelf's earliest blocks and its distinct probes, addressed to the index."""
         line = WordLine(shelf)
-        keys = line.rolling_keys(self.block, self.n_keys)
+        keys = line.rolling_keys(self.block, self.index.n_keys)
         block_keys, places = line.first_blocks(keys, self.block)
         blocks = np.stack([block_keys, line.docs(places), line.position[places]])
         probes = np.sort(keys[line.room >= self.block])
-        probes = probes[runs(probes)[0]]
-        starts, _ = runs(probes // _KEYS_PER_BUCKET)
-        block_parts = np.split(blocks, np.searchsorted(block_keys, probes[starts]), axis=1)[1:]
-        return pa.table(
-            {
-                "bucket": probes[starts] // _KEYS_PER_BUCKET,
-                "shelf": pa.repeat(shelf["shelf"][0], len(starts)),
-                "blocks": pa.array([pack(*part) for part in block_parts], pa.binary()),
-                "probes": pa.array([pack(part) for part in np.split(probes, starts)[1:]], pa.binary()),
-            }
-        )
+        return self.index.packets(shelf["shelf"][0].as_py(), blocks, probes[runs(probes)[0]])
 
     def _excerpts(self, texts: DataFrame, requests: DataFrame) -> DataFrame:
         """For each shelf, the blocks that it hit elsewhere, with as many words around them as an extension needs.
@@ -148,7 +131,7 @@ class _Search:
         """The shelf's repeats, and with a ``digest`` the windows that hold a hit but reach beyond its extension."""
         line = WordLine(pa.concat_tables([shelf, excerpts], promote_options="default"))
         is_own = np.isin(line.passages["doc"], shelf["doc"])[line.passage]
-        keys = line.rolling_keys(self.block, self.n_keys)
+        keys = line.rolling_keys(self.block, self.index.n_keys)
         block_keys, block_places = line.first_blocks(keys, self.block)
 
         entries = pc.index_in(keys, pa.array(block_keys)).fill_null(-1).to_numpy()
@@ -176,24 +159,6 @@ class _Search:
         )
 
 
-def _probe_index(packets: pa.Table) -> pa.Table:
-    """Build one bucket of the index, and list the blocks that each shelf hits on other shelves."""
-    shelves = packets["shelf"].to_numpy()
-    parts = [unpack(blocks.as_py(), 3) for blocks in packets["blocks"]]
-    index = np.vstack([np.hstack(parts), shelves.repeat([part.shape[1] for part in parts])])
-    index = index[:, np.lexsort(index[2::-1])]
-    keys, docs, positions, homes = index[:, runs(index[0])[0]]
-
-    hits = []
-    for shelf, packed in zip(shelves, packets["probes"]):
-        [probes] = unpack(packed.as_py(), 1)
-        probes = probes[probes <= (keys[-1] if len(keys) else -1)]
-        entries = np.searchsorted(keys, probes)
-        hits.append(entries[(keys[entries] == probes) & (homes[entries] != shelf)])
-    entries, askers = np.concatenate(hits), shelves.repeat(list(map(len, hits)))
-    return pa.table({"doc": docs[entries], "position": positions[entries], "shelf": askers})
-
-
 def _without_spans(text: Column) -> Column:
     def keep(items: Column) -> Column:
         kept = gaps(F.col(REMOVED), F.size(items))

@@ -5,7 +5,6 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-import zstandard
 
 from blotter.llm.arrays import split_words
 
@@ -64,17 +63,3 @@ class WordLine:
     def digests(self, places: np.ndarray, n_words: int) -> list[bytes]:
         """A 128-bit hash of the ``n_words`` from each place."""
         return [xxhash.xxh3_128_digest(self._hashes[place : place + n_words]) for place in places.tolist()]
-
-
-def pack(keys: np.ndarray, *columns: np.ndarray) -> bytes:
-    """Sorted keys and further integer columns at a few bytes a row: gaps between keys, compressed by byte plane."""
-    table = np.stack([np.diff(keys, prepend=0), *columns], dtype="<i8")
-    return zstandard.compress(table.view(np.uint8).reshape(-1, 8).T.tobytes(), level=1)
-
-
-def unpack(packed: bytes, n_columns: int) -> np.ndarray:
-    """What ``pack`` was given, as the rows of one array."""
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1)
-    table = planes.T.flatten().view("<i8").reshape(n_columns, -1)
-    table[0] = table[0].cumsum()
-    return table

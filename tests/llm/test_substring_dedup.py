@@ -1,13 +1,15 @@
+import numpy as np
 import pytest
 
-from blotter.llm.substring_dedup import remove_repeated_passages
+from blotter.llm.block_index import FAN_OUT, BlockIndex
+from blotter.llm.substring_dedup import SHELF_BYTES, remove_repeated_passages
 from tests.helpers import assert_same_rows, rows_of
 from tests.llm import brute_force
 from tests.llm.samples import frame, patchwork, prose, with_clashing_columns
 
 
-def assert_matches_brute_force(spark, docs, window, shelf_bytes):
-    result = remove_repeated_passages(frame(spark, docs), window, shelf_bytes=shelf_bytes).collect()
+def assert_matches_brute_force(spark, docs, window, shelf_bytes, fan_out=FAN_OUT):
+    result = remove_repeated_passages(frame(spark, docs), window, shelf_bytes=shelf_bytes, fan_out=fan_out).collect()
     expected = {number: brute_force.spans_of(own) for number, own in brute_force.repeated_words(docs, window).items()}
     assert {row.doc_id: list(map(tuple, row.removed_spans)) for row in result} == expected
 
@@ -20,6 +22,24 @@ def test_overlapping_repeats_are_found_however_small_the_shelves(spark, window,
     assert_matches_brute_force(spark, docs, window, shelf_bytes)
 
 
+@pytest.mark.parametrize(("fan_out", "n_relays"), [(8, 1), (2, 4)])
+def test_relays_lose_no_block_and_no_probe(spark, fan_out, n_relays):
+    docs = patchwork(fan_out, 200, [f"w{number}" for number in range(30)], 24, " ")
+    shelf_bytes = sum(len(text) for _, text in docs) // 200
+    assert BlockIndex(200, fan_out).n_relays == n_relays
+    assert_matches_brute_force(spark, docs, 6, shelf_bytes, fan_out)
+
+
+@pytest.mark.parametrize("corpus_bytes", [10**9, 10**12, 10**14])
+def test_a_shelf_sends_few_and_full_packets_at_every_corpus_size(corpus_bytes):
+    index = BlockIndex(corpus_bytes // SHELF_BYTES)
+    keys = np.sort(np.random.default_rng(0).integers(index.n_keys, size=600_000))
+    places = np.arange(0, len(keys), 10)
+    packets = index.packets(7, np.stack([keys[places], *np.divmod(places, 1000)]), keys)
+    assert len(packets) <= FAN_OUT
+    assert packets.nbytes < 7 * len(keys)
+
+
 def test_a_repeat_of_exactly_one_window_is_found_at_every_alignment(spark):
     docs = []
     for lead in range(11):
