@@ -4,6 +4,9 @@ Blocks of queries meet blocks of candidates, and every pair is scored. Scores ar
 sorted: a pass only counts them into bins, per query. The summed bins show which one holds the k-th best
 score, and the next pass divides that bin again until it is a single value. The last pass keeps what
 reaches this value. Vectors are integers, so every pass sees the very same scores.
+
+Each block is shuffled once for every block on the other side. So blocks are as large as a task's memory and
+the number of cores allow, and hold their vectors in the narrowest integers that fit.
 """
 
 from __future__ import annotations
@@ -11,9 +14,11 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,15 +26,36 @@ from blotter.llm.frames import groups_for, one_row_per_id, save_step
 from blotter.operators.ranking import top_k
 from blotter.session import ship_package
 
-BLOCK_SIZE = 4096
+_MIN_BLOCK_ROWS, _MAX_BLOCK_ROWS, _MAX_BLOCK_COMPONENTS = 1 << 11, 1 << 16, 1 << 22
+_MAX_TASKS = 1 << 16
+_TASKS_PER_CORE = 2
+_SCORES_AT_ONCE = 1 << 21
 _BIN_BITS = 8
 _BINS = 1 << _BIN_BITS
-_QUERIES_AT_ONCE = 128
 _MAX_SQUARED_NORM = 2.0**61
-_EXACT_IN_DOUBLES = 2**53
 _NO_SCORE = -(2**62)
+# Number types, fastest first, with the bound below which they hold every integer.
+_EXACT_BELOW = {np.float32: 2**24, np.float64: 2**53, np.int64: 2**63}
+
+
+class _Side(NamedTuple):
+    """The usable ``(id, vector)`` rows of queries or candidates, with their greatest length and norm."""
+
+    rows: DataFrame
+    n_rows: int
+    width: int
+    norm: float
+
 
-Scorer = Callable[[pa.StructArray, np.ndarray, np.ndarray], pa.RecordBatch]
+class _Contenders(NamedTuple):
+    """Scores that may be among the k best, ordered by the row of their query and then by candidate id."""
+
+    rows: np.ndarray
+    ids: np.ndarray
+    scores: np.ndarray
+
+
+Summary = Callable[[pa.RecordBatch, _Contenders], pa.RecordBatch]
 
 
 def top_matches(
@@ -39,12 +65,13 @@ def top_matches(
     scale: float = 64,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
-    block_size: int = BLOCK_SIZE,
+    block_size: int | None = None,
 ) -> DataFrame:
     """For each query its ``k`` best candidates, or all if fewer: ``query_id``, ``rank`` from 1, the id and ``score``.
 
     Each component x counts as floor(scale * x). Ties go to the smaller id, and no query meets the
     candidate with its own id. Vectors may be empty or differ in length; missing components are zero.
+    ``block_size``, the rows in a block, follows from the input unless given, and changes no result.
 
     A row takes no part if its id or vector is null, if a component is null or not finite, or if the vector
     is so large that its scores might not fit 64 bits. Of rows that share an id, the greatest vector counts.
@@ -53,18 +80,20 @@ def top_matches(
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
     ship_package(queries.sparkSession)
-    queries, n_query_blocks, query_norm = _prepare(queries, scale, id_col, vector_col, block_size)
-    candidates, n_candidate_blocks, candidate_norm = _prepare(candidates, scale, id_col, vector_col, block_size)
-    bound = math.ceil(query_norm * candidate_norm * 1.001) + 1
-    candidate_blocks = save_step(_in_blocks(candidates, n_candidate_blocks), "candidate_blocks")
+    n_cores = queries.sparkSession.sparkContext.defaultParallelism
+    queries, candidates = (_prepare(rows, scale, id_col, vector_col) for rows in (queries, candidates))
+    block_size = block_size or _block_size(
+        queries.n_rows * candidates.n_rows, max(queries.width, candidates.width), n_cores
+    )
+    bound = math.ceil(queries.norm * candidates.norm * 1.001) + 1
+    number_type = next(kind for kind, limit in _EXACT_BELOW.items() if bound < limit)
 
-    def score_all(ranges: DataFrame, summarize: Scorer, schema: str) -> DataFrame:
-        pairs = _block_pairs(_in_blocks(ranges, n_query_blocks), n_query_blocks, candidate_blocks, n_candidate_blocks)
-        number_type = np.float64 if bound < _EXACT_IN_DOUBLES else np.int64
-        return pairs.mapInArrow(partial(_score_blocks, summarize=summarize, number_type=number_type), schema)
+    def score_all(ranges: DataFrame, summarize: Summary, schema: str) -> DataFrame:
+        pairs = _block_pairs(queries._replace(rows=ranges), candidates, block_size)
+        return pairs.mapInArrow(partial(_score_blocks, k=k, summarize=summarize, number_type=number_type), schema)
 
     # The k-th score of a query is the ``needed``-th highest in a range that starts at ``low``.
-    ranges = queries.withColumns({"low": F.lit(-bound).cast("long"), "needed": F.lit(k).cast("long")})
+    ranges = queries.rows.withColumns({"low": F.lit(-bound).cast("long"), "needed": F.lit(k).cast("long")})
     for shift in reversed(range(0, (2 * bound).bit_length(), _BIN_BITS)):
         histograms = score_all(ranges, partial(_histograms, shift=shift), "id long, low long, n long")
         ranges = save_step(_narrow(ranges, histograms), "score_ranges")
@@ -74,10 +103,7 @@ def top_matches(
     return ranked.select("query_id", "rank", F.col("match_id").alias(id_col), "score")
 
 
-def _prepare(
-    rows: DataFrame, scale: float, id_col: str, vector_col: str, block_size: int
-) -> tuple[DataFrame, int, float]:
-    """The usable rows as ``(id, vector)`` of integers, the blocks that they fill and their greatest norm."""
+def _prepare(rows: DataFrame, scale: float, id_col: str, vector_col: str) -> _Side:
     scaled = F.transform(vector_col, lambda x: x.cast("double") * scale)
     # The sum is null, infinite or NaN, which Spark orders last, if any component is.
     squared_norm = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(F.abs(x) + 1, 2))
@@ -88,23 +114,43 @@ def _prepare(
         .withColumn("vector", F.transform("vector", lambda x: F.floor(x)))
         .transform(save_step, "vectors")
     )
-    n_rows, greatest = usable.agg(F.count("*"), F.max("squared_norm")).first()
-    return usable.drop("squared_norm"), groups_for(n_rows, block_size), math.sqrt(greatest or 0)
+    n_rows, width, greatest = usable.agg(F.count("*"), F.max(F.size("vector")), F.max("squared_norm")).first()
+    return _Side(usable.drop("squared_norm"), n_rows, width or 1, math.sqrt(greatest or 0))
 
 
-def _in_blocks(rows: DataFrame, n_blocks: int) -> DataFrame:
-    block = F.pmod(F.xxhash64("id"), F.lit(n_blocks)).cast("int").alias("block")
-    return rows.groupBy(block).agg(F.collect_list(F.struct(*rows.columns)).alias("members"))
+def _block_size(n_scores: int, width: int, n_cores: int) -> int:
+    """The most rows per block that fit a task and still leave pairs of blocks for every core."""
+    shared_out = max(math.isqrt(n_scores // (n_cores * _TASKS_PER_CORE)), _MIN_BLOCK_ROWS)
+    return min(shared_out, _MAX_BLOCK_ROWS, groups_for(_MAX_BLOCK_COMPONENTS, width))
 
 
-def _block_pairs(queries: DataFrame, n_query_blocks: int, candidates: DataFrame, n_candidate_blocks: int) -> DataFrame:
+def _block_pairs(queries: _Side, candidates: _Side, block_size: int) -> DataFrame:
     """Every block of queries beside every block of candidates. Each pair is its own key, so tasks are even."""
-    every_q, every_c = (f"explode(sequence(0, {n_blocks - 1}))" for n_blocks in (n_query_blocks, n_candidate_blocks))
-    left = queries.selectExpr("block AS q", f"{every_c} AS c", "members AS queries")
-    right = candidates.selectExpr(f"{every_q} AS q", "block AS c", "members AS candidates")
+    n_q, n_c = (groups_for(side.n_rows, block_size) for side in (queries, candidates))
+    every_q, every_c = (f"explode(sequence(0, {n_blocks - 1}))" for n_blocks in (n_q, n_c))
+    left = _in_blocks(queries.rows, n_q).selectExpr("block AS q", f"{every_c} AS c", "members AS queries")
+    right = _in_blocks(candidates.rows, n_c).selectExpr(f"{every_q} AS q", "block AS c", "members AS candidates")
+    # Adaptive execution sizes tasks by their bytes, which say little about the work in a pair.
+    left, right = (side.repartition(min(n_q * n_c, _MAX_TASKS), "q", "c") for side in (left, right))
     return left.join(right.hint("merge"), ["q", "c"]).select("queries", "candidates")
 
 
+def _in_blocks(rows: DataFrame, n_blocks: int) -> DataFrame:
+    block = F.pmod(F.xxhash64("id"), F.lit(n_blocks)).cast("int")
+    return rows.withColumn("block", block).groupBy("block").applyInArrow(_pack_block, "block int, members binary")
+
+
+def _pack_block(rows: pa.Table) -> pa.Table:
+    """The rows of a block, in order of id, as one Arrow stream."""
+    members = rows.drop_columns("block").sort_by("id").combine_chunks()
+    largest = pc.max(pc.abs(pc.list_flatten(members["vector"]))).as_py() or 0
+    narrow = members["vector"].cast(pa.list_(pa.from_numpy_dtype(np.min_scalar_type(-largest - 1))))
+    members, stream = members.drop_columns("vector").append_column("vector", narrow), pa.BufferOutputStream()
+    with pa.ipc.new_stream(stream, members.schema) as writer:
+        writer.write_table(members)
+    return pa.table({"block": rows["block"][:1], "members": [stream.getvalue().to_pybytes()]})
+
+
 def _narrow(ranges: DataFrame, histograms: DataFrame) -> DataFrame:
     """Shrink each query's range to the lowest bin that has fewer than the ``needed`` scores above it."""
     above = F.sum("n").over(Window.partitionBy("id").orderBy(F.desc("low"))) - F.col("n")
@@ -119,18 +165,19 @@ def _narrow(ranges: DataFrame, histograms: DataFrame) -> DataFrame:
     return chosen.selectExpr("id", "vector", "bin.low", "needed - bin.above AS needed")
 
 
-def _score_blocks(batches: Iterator[pa.RecordBatch], summarize: Scorer, number_type: type) -> Iterator[pa.RecordBatch]:
+def _score_blocks(
+    batches: Iterator[pa.RecordBatch], k: int, summarize: Summary, number_type: type
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for query_block, candidate_block in zip(batch["queries"], batch["candidates"]):
-            candidates = candidate_block.values.sort(by="id")
-            ids, matrix = candidates.field("id").to_numpy(), _matrix(candidates.field("vector"), number_type)
-            for start in range(0, len(query_block), _QUERIES_AT_ONCE):
-                queries = query_block.values.slice(start, _QUERIES_AT_ONCE)
-                vectors = _matrix(queries.field("vector"), number_type)
+        for pair in zip(batch["queries"], batch["candidates"]):
+            query_block, candidates = (pa.ipc.open_stream(block.as_py()).read_next_batch() for block in pair)
+            ids, matrix = candidates["id"].to_numpy(), _matrix(candidates["vector"], number_type)
+            n_at_once = groups_for(_SCORES_AT_ONCE, max(len(ids), _BINS))
+            for start in range(0, len(query_block), n_at_once):
+                queries = query_block.slice(start, n_at_once)
+                vectors = _matrix(queries["vector"], number_type)
                 width = min(vectors.shape[1], matrix.shape[1])
-                scores = (vectors[:, :width] @ matrix[:, :width].T).astype(np.int64)
-                scores[_column(queries, "id") == ids] = _NO_SCORE
-                yield summarize(queries, ids, scores)
+                yield summarize(queries, _contenders(queries, ids, vectors[:, :width] @ matrix[:, :width].T, k))
 
 
 def _matrix(vectors: pa.ListArray, number_type: type) -> np.ndarray:
@@ -140,29 +187,37 @@ def _matrix(vectors: pa.ListArray, number_type: type) -> np.ndarray:
     return matrix
 
 
-def _column(queries: pa.StructArray, name: str) -> np.ndarray:
-    return queries.field(name).to_numpy()[:, None]
+def _contenders(queries: pa.RecordBatch, ids: np.ndarray, scores: np.ndarray, k: int) -> _Contenders:
+    """All scores but a query's own, those below its range, and those that k others of this block surely beat."""
+    own_ids = queries["id"].to_numpy()
+    places = np.searchsorted(ids, own_ids).clip(max=len(ids) - 1)
+    present = np.flatnonzero(ids[places] == own_ids)
+    scores[present, places[present]] = _NO_SCORE
+
+    floor = queries["low"].to_numpy().astype(scores.dtype)
+    if len(ids) >= k:
+        best_of_parts = np.maximum.reduceat(scores, np.arange(k) * len(ids) // k, axis=1)
+        floor = np.maximum(floor, best_of_parts.min(axis=1))
+    rows, columns = np.divmod(np.flatnonzero(scores >= floor[:, None]), len(ids))
+    return _Contenders(rows, ids[columns], scores[rows, columns].astype(np.int64))
 
 
-def _histograms(queries: pa.StructArray, _ids: np.ndarray, scores: np.ndarray, shift: int) -> pa.RecordBatch:
+def _histograms(queries: pa.RecordBatch, found: _Contenders, shift: int) -> pa.RecordBatch:
     """Counts per bin of each query's range, down to the bin in which this block alone has enough scores."""
-    low, n_slots = _column(queries, "low"), _BINS + 2  # The outer two slots take the scores outside the range.
-    slots = ((scores - low) >> shift).clip(-1, _BINS) + (np.arange(len(queries))[:, None] * n_slots + 1)
-    counts = np.bincount(slots.ravel(), minlength=len(queries) * n_slots).reshape(-1, n_slots)[:, 1:-1]
+    low, n_slots = queries["low"].to_numpy(), _BINS + 1  # The last slot takes the scores above the range.
+    slots = ((found.scores - low[found.rows]) >> shift).clip(max=_BINS) + found.rows * n_slots
+    counts = np.bincount(slots, minlength=len(queries) * n_slots).reshape(-1, n_slots)[:, :-1]
     above = counts.sum(axis=1, keepdims=True) - counts.cumsum(axis=1)
-    rows, bins = np.nonzero((counts > 0) & (above < _column(queries, "needed")))
+    rows, bins = np.nonzero((counts > 0) & (above < queries["needed"].to_numpy()[:, None]))
     return pa.record_batch(
-        {"id": queries.field("id").take(rows), "low": low[rows, 0] + (bins << shift), "n": counts[rows, bins]}
+        {"id": queries["id"].take(rows), "low": low[rows] + (bins << shift), "n": counts[rows, bins]}
     )
 
 
-def _finalists(queries: pa.StructArray, ids: np.ndarray, scores: np.ndarray) -> pa.RecordBatch:
+def _finalists(queries: pa.RecordBatch, found: _Contenders) -> pa.RecordBatch:
     """The scores above each query's k-th, and as many of those equal to it as it needs, by id."""
-    rows, columns = np.nonzero(scores >= _column(queries, "low"))
-    found = scores[rows, columns]
-    tied = np.flatnonzero(found == _column(queries, "low")[rows, 0])
+    rows, ids, scores = found
+    tied = np.flatnonzero(scores == queries["low"].to_numpy()[rows])
     earlier_ties = np.arange(len(tied)) - np.searchsorted(rows[tied], rows[tied])
-    kept = np.delete(np.arange(len(rows)), tied[earlier_ties >= _column(queries, "needed")[rows[tied], 0]])
-    return pa.record_batch(
-        {"query_id": queries.field("id").take(rows[kept]), "match_id": ids[columns[kept]], "score": found[kept]}
-    )
+    kept = np.delete(np.arange(len(rows)), tied[earlier_ties >= queries["needed"].to_numpy()[rows[tied]]])
+    return pa.record_batch({"query_id": queries["id"].take(rows[kept]), "match_id": ids[kept], "score": scores[kept]})

@@ -3,7 +3,7 @@ from random import Random
 
 import pytest
 
-from blotter.llm.vector_search import top_matches
+from blotter.llm.vector_search import _block_size, top_matches
 from tests.helpers import assert_same_rows
 from tests.llm.samples import EMBEDDINGS, frame
 
@@ -27,6 +27,18 @@ def test_many_blocks_ties_and_huge_scores_give_what_sorting_gives(spark, k, larg
     assert_same_rows(top_matches(queries, candidates, k, block_size=16), best_by_sorting(rows[::4], rows, k))
 
 
+def test_a_crowd_of_equal_vectors_and_components_at_the_edges_of_integer_types(spark):
+    edges = [sign * (2**bits + step) / 64 for sign in (1, -1) for bits in (7, 15) for step in (-1, 0, 1)]
+    rows = list(enumerate([[edge, 1.0] for edge in edges] + [[0.5, 0.5]] * 30 + [[], [1.0, 2.0, 3.0]]))
+    vectors = frame(spark, rows, EMBEDDINGS)
+    assert_same_rows(top_matches(vectors, vectors, 3, block_size=8), best_by_sorting(rows, rows, 3))
+
+
+def test_blocks_grow_with_the_input_until_they_fill_a_task():
+    assert [_block_size(n_scores, 64, 8) for n_scores in (0, 16 * 10**8, 10**16)] == [2048, 10_000, 65_536]
+    assert _block_size(10**16, 4096, 8) == 1024
+
+
 def test_null_and_repeated_ids_and_vectors_too_large_to_score(spark):
     rows = frame(spark, [(None, [1.0]), (1, [1.0]), (1, [1.0]), (2, [0.5]), (2, [-1.0]), (3, [1e30])], EMBEDDINGS)
     assert_same_rows(top_matches(rows, rows, k=5), [(1, 1, 2, 2048), (2, 1, 1, 2048)])
