@@ -50,7 +50,11 @@ class Record:
 
     def read_block(self) -> bytes:
         """The block, which can be had once and only until the next record is asked for."""
-        return self._read(self._unread)
+        block = self._read(self._unread)
+        # A gzip member's checksum is tested only when its end is reached, which lies behind the closing line ends.
+        while not self._stream.seekable() and self._stream.peek(1).startswith((b"\r", b"\n")):
+            self._stream.read(1)
+        return block
 
     def skip_block(self) -> None:
         if self._unread and self._stream.seekable():

@@ -82,6 +82,13 @@ def test_unwanted_payloads_are_not_inflated(spark, tmp_path):
     assert [batch["payload"].to_pylist() for batch in reader.read(partition)] == [[b"fine"]]
 
 
+def test_a_changed_byte_is_noticed_wherever_the_block_ends():
+    for n_bytes in range(2000, 3100):
+        damaged = format_record([], b"x" * n_bytes, level=0).replace(b"xxx", b"xyx", 1)
+        with pytest.raises(zlib.error):
+            next(read_records(io.BytesIO(damaged))).read_block()
+
+
 def test_small_files_share_a_partition(spark, tmp_path):
     folder = write_tree(tmp_path, {name: bytes(size) for name, size in {"a": 500, "b": 60, "c": 30, "d": 20}.items()})
     partitions = WarcReader(folder, StructType.fromDDL(SCHEMA), partition_bytes=100).partitions()
