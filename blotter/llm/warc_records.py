@@ -108,6 +108,11 @@ def read_records(file: BinaryIO, end: float = math.inf) -> Iterator[Record]:
             yield from _records_in(io.BufferedReader(_Member(file), _INFLATE_AHEAD), offset)
 
 
+def member_after(file: BinaryIO, offset: int, end: int) -> int | None:
+    """The first place between ``offset`` and ``end`` from which a damaged gzipped archive can be read again."""
+    return _find_member(file, offset + 1, end, file.seek(0, io.SEEK_END))
+
+
 def _find_member(file: BinaryIO, start: int, end: int, size: int) -> int | None:
     """The first place in a range at which one of the archive's own members begins."""
     for at in range(start, end, _SKIP_BYTES):

@@ -12,11 +12,11 @@ import operator
 import re
 import uuid
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Generator, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from itertools import chain, pairwise
-from typing import Any, NamedTuple
+from typing import Any, BinaryIO, NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs
@@ -25,7 +25,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from blotter.llm.frames import groups_for
-from blotter.llm.warc_records import format_record, read_records_between
+from blotter.llm.warc_records import Record, format_record, member_after, read_records_between
 from blotter.operators.columns import as_own_step
 from blotter.session import ship_package
 from blotter.sources.files import SharedPath, arrow_location
@@ -43,6 +43,7 @@ HEADER_COLUMNS = {
 HEADER_SCHEMA = f"""{", ".join(f"{name} string" for name in HEADER_COLUMNS)}, content_length long,
     headers map<string, string>, file string, offset long"""
 SCHEMA = f"{HEADER_SCHEMA}, http_head binary, payload binary"
+DAMAGE = "damage"
 
 PARTITION_BYTES = 128 << 20
 FILE_BYTES = 128 << 20
@@ -67,18 +68,25 @@ _COMPARISONS = {
 }
 
 
-def read_warc(spark: SparkSession, path: str, where: Column | str = "true", payloads: bool = True) -> DataFrame:
+def read_warc(
+    spark: SparkSession, path: str, where: Column | str = "true", payloads: bool = True, strict: bool = True
+) -> DataFrame:
     """The records of one archive, or of all below a folder, that meet ``where``; see ``SCHEMA``.
 
     An absent header is null. The block of an HTTP record is split into ``http_head`` and ``payload``, which
     stays as it was sent; any other block is all payload. Without ``payloads`` these two columns are left out
-    and no block is read. Files and folders whose names start with ``_`` or ``.`` are skipped, and a damaged archive
-    fails the job.
+    and no block is read. Files and folders whose names start with ``_`` or ``.`` are skipped.
+
+    A damaged archive fails the job if ``strict``. Otherwise the column ``damage`` is added, and what can't be read
+    gives a row that is null but for that, ``file`` and the last ``offset`` reached. Such rows too must meet ``where``.
+    An archive gzipped by record goes on behind the damage, which may also cost the records in the 64 KB before it.
+    Any other archive ends there.
     """
     _register(spark)
     location = SharedPath(spark, path)
     per_core = location.files_and_bytes()[1] // spark.sparkContext.defaultParallelism
-    reader = spark.read.format(WarcDataSource.name()).schema(SCHEMA if payloads else HEADER_SCHEMA)
+    schema = SCHEMA if payloads else HEADER_SCHEMA
+    reader = spark.read.format(WarcDataSource.name()).schema(schema if strict else f"{schema}, {DAMAGE} string")
     records = reader.option("partitionBytes", min(PARTITION_BYTES, per_core)).load(location.uri)
     # Spark 4.1 keeps one set of pushed filters per loaded source and applies it to every later use of that source.
     # So only ``where``, which all uses share, may reach the reader.
@@ -137,6 +145,7 @@ class _Split(NamedTuple):
 class WarcReader(datasource.DataSourceReader):
     def __init__(self, path: str, schema: StructType, partition_bytes: int):
         self._path, self._schema, self._partition_bytes = path, to_arrow_schema(schema), partition_bytes
+        self._wants_block = any(name in schema.names for name in _BLOCK_COLUMNS)
         self._conditions: list[datasource.Filter] = []
 
     def pushFilters(self, filters: list[datasource.Filter]) -> Iterable[datasource.Filter]:
@@ -174,19 +183,30 @@ class WarcReader(datasource.DataSourceReader):
 
     def _rows(self, split: _Split) -> Iterator[dict[str, Any]]:
         path, start, end = split
-        wants_block = any(name in self._schema.names for name in _BLOCK_COLUMNS)
         with io.BufferedReader(arrow_location(self._path)[0].open_input_file(path), _BUFFER_BYTES) as file:
-            try:
-                for record in read_records_between(file, start, end):
-                    headers = record.headers
-                    row = {column: headers.get(name.lower()) for column, name in HEADER_COLUMNS.items()}
-                    row.update(content_length=int(headers["content-length"]), file=path, offset=record.offset)
-                    if all(_holds(condition, row) for condition in self._conditions):
-                        if wants_block:
-                            row.update(zip(_BLOCK_COLUMNS, _split_block(record.read_block(), row["content_type"])))
-                        yield {**row, "headers": headers}
-            except (ValueError, zlib.error) as error:
+            while start is not None:
+                start = yield from self._rows_until_damage(file, _Split(path, start, end))
+
+    def _rows_until_damage(self, file: BinaryIO, split: _Split) -> Generator[dict[str, Any], None, int | None]:
+        """Returns where the split goes on, or None if it is done."""
+        path, reached, end = split
+        try:
+            for record in read_records_between(file, split.start, end):
+                reached, row = record.offset, _header_row(record, path)
+                if self._is_wanted(row):
+                    if self._wants_block:
+                        row.update(zip(_BLOCK_COLUMNS, _split_block(record.read_block(), row["content_type"])))
+                    yield row
+            return None
+        except (ValueError, zlib.error) as error:
+            if DAMAGE not in self._schema.names:
                 raise ValueError(f"{path} is not a sound WARC archive: {error}") from error
+            if self._is_wanted(row := {"file": path, "offset": reached, DAMAGE: str(error)}):
+                yield row
+            return member_after(file, reached, end) if path.endswith(".gz") else None
+
+    def _is_wanted(self, row: dict[str, Any]) -> bool:
+        return all(_holds(condition, row) for condition in self._conditions)
 
 
 @dataclass
@@ -241,12 +261,19 @@ def _holds(condition: datasource.Filter, row: dict[str, Any]) -> bool | None:
     if isinstance(condition, datasource.Not):
         inner = _holds(condition.child, row)
         return None if inner is None else not inner
-    value = row[condition.attribute[0]]
+    value = row.get(condition.attribute[0])
     if isinstance(condition, datasource.IsNull | datasource.IsNotNull):
         return (value is None) == isinstance(condition, datasource.IsNull)
     return None if value is None else _COMPARISONS[type(condition)](value, condition.value)
 
 
+def _header_row(record: Record, path: str) -> dict[str, Any]:
+    headers = record.headers
+    row = {column: headers.get(name.lower()) for column, name in HEADER_COLUMNS.items()}
+    row.update(content_length=int(headers["content-length"]), headers=headers, file=path, offset=record.offset)
+    return row
+
+
 def _split_block(block: bytes, content_type: str | None) -> tuple[bytes | None, bytes]:
     if not (content_type or "").lower().startswith("application/http"):
         return None, block

@@ -142,6 +142,31 @@ def test_a_cut_off_archive_is_an_error_even_if_no_block_is_wanted(content):
         list(read_records(io.BytesIO(content[:-12])))
 
 
+def test_a_lenient_read_lists_the_damage_and_goes_on_behind_it(spark, tmp_path):
+    members = [format_record([("WARC-Record-ID", str(n))], Random(n).randbytes(30_000), level=1) for n in range(12)]
+    members[2] = members[2][:9000] + bytes(50) + members[2][9050:]
+    members[7] = bytes(3) + members[7][3:]
+    files = {"holes.warc.gz": b"".join(members), "cut.warc": b"".join(RECORDS)[:-12], "junk.warc.gz": b"junk"}
+    folder = write_tree(tmp_path, files)
+    records = read_warc(spark, folder, strict=False).selectExpr(
+        "substring_index(file, '/', -1)", "int(record_id)", "damage IS NOT NULL"
+    )
+    sound = [("holes.warc.gz", n, False) for n in range(12) if n not in (2, 7)] + [("cut.warc", None, False)] * 3
+    assert_same_rows(records, sound + [(name, None, True) for name in (*files, "holes.warc.gz")])
+    assert rows_of(read_warc(spark, folder, "record_id = '8'", strict=False).select("record_id")) == [("8",)]
+
+
+def test_a_lenient_read_of_splits_never_repeats_or_invents_a_record(spark, tmp_path):
+    blocks = [Random(n).randbytes(20_000) for n in range(120)]
+    archive = b"".join(gzip.compress(record(block), 1) for block in blocks)
+    for at in range(len(archive) // 3 - 50_000, len(archive) // 3 + 100_000, 25_000):
+        folder = write_tree(tmp_path / str(at), {"a.warc.gz": archive[:at] + bytes(9) + archive[at + 9 :]})
+        reader = WarcReader(folder, StructType.fromDDL("payload binary, damage string"), partition_bytes=1)
+        rows = [row for part in reader.partitions() for batch in reader.read(part) for row in batch.to_pylist()]
+        payloads = [row["payload"] for row in rows if not row["damage"]]
+        assert len(blocks) - 5 <= len(set(payloads) & set(blocks)) == len(payloads) < len(rows)
+
+
 def test_lost_tasks_leave_no_record_twice_and_files_are_ordinary_gzip(spark, tmp_path):
     records = spark.range(0, 50, numPartitions=2).selectExpr(
         "'resource' AS record_type", "binary(string(id)) AS payload"
