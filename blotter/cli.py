@@ -8,7 +8,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from blotter.functions.tokens import DEFAULT_VOCABULARY, DEFAULT_WINDOWS, Vocabulary, Windows
 from blotter.plans.coordinate_flow import SHARES_TABLE, run_coordinate_repair
@@ -20,7 +20,7 @@ from blotter.plans.mail_corpus import run_mail_flow
 from blotter.plans.model_chunks import export_model_chunks
 from blotter.plans.reports import THEFT
 from blotter.queries import find_queries
-from blotter.session import build_session
+from blotter.session import build_session, sized_for
 from blotter.sources.catalog import Database
 from blotter.sources.extract_files import read_extracts
 from blotter.sources.jdbc import Connection
@@ -30,9 +30,16 @@ from blotter.sources.tables import query_tables, stream_table
 from blotter.streaming.landing import start_chunk_landing
 from blotter.workspace import store
 
+# Options that name tables or single files. Trees of mail and extracts take too long to measure from one machine.
+_MEASURED_INPUTS = ("responses", "csv", "raw", "messages", "tables")
+
+
+def _session(options: argparse.Namespace) -> SparkSession:
+    return sized_for(build_session(), *filter(None, map(vars(options).get, _MEASURED_INPUTS)))
+
 
 def _incidents(options: argparse.Namespace) -> None:
-    spark = build_session()
+    spark = _session(options)
     if options.url:
         source = PagedSource(options.url, max_records=options.max_records, connections=options.connections)
     else:
@@ -42,11 +49,11 @@ def _incidents(options: argparse.Namespace) -> None:
 
 
 def _database(options: argparse.Namespace) -> Database:
-    return Database(build_session(), options.database, f"{options.output}/tables")
+    return Database(_session(options), options.database, f"{options.output}/tables")
 
 
 def _extract_files(options: argparse.Namespace) -> DataFrame:
-    return read_extracts(build_session(), options.folder, skipped_to=f"{options.output}/skipped_files")
+    return read_extracts(_session(options), options.folder, skipped_to=f"{options.output}/skipped_files")
 
 
 def _extracts(options: argparse.Namespace) -> None:
@@ -59,11 +66,12 @@ def _extracts(options: argparse.Namespace) -> None:
 
 
 def _monthly(options: argparse.Namespace) -> None:
-    print(json.dumps(asdict(load_monthly_table(build_session(), options.csv, _database(options), options.category))))
+    load = load_monthly_table(_session(options), options.csv, _database(options), options.category)
+    print(json.dumps(asdict(load)))
 
 
 def _relational(options: argparse.Namespace) -> None:
-    connection = Connection.from_settings(build_session())
+    connection = Connection.from_settings(_session(options))
     run = run_database_flow(_extract_files(options), connection, f"{options.output}/quarantine", options.category)
     store(run.report, f"{options.output}/report")
     print(json.dumps({**asdict(run.account), "duplicate_rows": run.duplicate_rows}))
@@ -71,7 +79,7 @@ def _relational(options: argparse.Namespace) -> None:
 
 def _coordinates(options: argparse.Namespace) -> None:
     database = _database(options)
-    tables = map(build_session().read.parquet, (options.raw, options.blocks, options.districts))
+    tables = map(_session(options).read.parquet, (options.raw, options.blocks, options.districts))
     run_coordinate_repair(*tables, database)
     database.table(SHARES_TABLE).orderBy("n_incidents", ascending=False).show()
 
@@ -82,12 +90,12 @@ def _chunking(options: argparse.Namespace) -> tuple[Windows, Vocabulary]:
 
 
 def _mail(options: argparse.Namespace) -> None:
-    run = run_mail_flow(build_session(), options.root, options.output, *_chunking(options), options.max_messages)
+    run = run_mail_flow(_session(options), options.root, options.output, *_chunking(options), options.max_messages)
     print(json.dumps(asdict(run)))
 
 
 def _new_mail(options: argparse.Namespace) -> None:
-    spark = build_session()
+    spark = _session(options)
     land_new_files(spark, options.root, f"{options.output}/mail_files.parquet")
     files = stream_table(spark, options.output, "mail_files")
     start_chunk_landing(files, f"{options.output}/chunks", None, *_chunking(options)).awaitTermination()
@@ -95,16 +103,16 @@ def _new_mail(options: argparse.Namespace) -> None:
 
 def _model_chunks(options: argparse.Namespace) -> None:
     catalogue = {model: Vocabulary.for_model(model) for model in options.models}
-    messages, windows = build_session().read.parquet(options.messages), Windows(options.window, options.overlap)
+    messages, windows = _session(options).read.parquet(options.messages), Windows(options.window, options.overlap)
     print(json.dumps(export_model_chunks(messages, options.output, options.models, catalogue, windows)))
 
 
 def _query(options: argparse.Namespace) -> None:
-    _deliver(find_queries()[options.name](build_session(), options.tables), options)
+    _deliver(find_queries()[options.name](_session(options), options.tables), options)
 
 
 def _sql(options: argparse.Namespace) -> None:
-    _deliver(query_tables(build_session(), options.tables, options.text), options)
+    _deliver(query_tables(_session(options), options.tables, options.text), options)
 
 
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:

@@ -25,6 +25,12 @@ DEFAULTS = {
     "spark.ui.enabled": "false",
 }
 
+FIRST_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_INPUT_BYTES_PER_PARTITION = 32 << 20
+_PARTITIONS_PER_CORE = 4
+_MAX_PARTITIONS = 1 << 17
+
 _shipped_to: set[str] = set()
 
 
@@ -33,6 +39,25 @@ def build_session(name: str = "blotter", settings: Mapping[str, str] | None = No
     return SparkSession.builder.appName(name).config(map={**DEFAULTS, **(settings or {})}).getOrCreate()
 
 
+def sized_for(spark: SparkSession, *inputs: str) -> SparkSession:
+    """The session, with enough shuffle partitions for its cores and for these files or folders.
+
+    Adaptive execution merges small partitions, but doesn't divide the 200 of an aggregation or window however
+    large they are. A number that the user has set stays. Paths that don't exist, such as patterns, count as empty.
+    """
+    if not any(spark.conf.get(name, None) for name in (SHUFFLE_PARTITIONS, FIRST_PARTITIONS)):
+        paths = (SharedPath(spark, path) for path in inputs)
+        n_bytes = sum(path.files_and_bytes()[1] for path in paths if path.exists())
+        wanted = partitions_for(n_bytes, spark.sparkContext.defaultParallelism)
+        if wanted > int(spark.conf.get(SHUFFLE_PARTITIONS)):
+            spark.conf.set(FIRST_PARTITIONS, wanted)
+    return spark
+
+
+def partitions_for(n_bytes: int, n_cores: int) -> int:
+    return min(max(n_bytes // _INPUT_BYTES_PER_PARTITION, n_cores * _PARTITIONS_PER_CORE), _MAX_PARTITIONS)
+
+
 def tuning(spark: SparkSession, name: str, default: int) -> int:
     """The value of the tuning setting ``spark.blotter.<name>``. These change plans, never results."""
     return int(spark.conf.get(f"spark.blotter.{name}", str(default)))
