@@ -19,7 +19,7 @@ from blotter.llm.simhash import drop_near_duplicates
 from blotter.llm.spans import REMOVED
 from blotter.llm.substring_dedup import remove_repeated_passages
 from blotter.llm.tokenizer_files import tokenizer_path
-from blotter.session import build_session
+from blotter.session import build_session, sized_for
 from blotter.workspace import unique_name
 
 
@@ -73,7 +73,8 @@ def main() -> None:
     parser.add_argument("tables", help="the folder that holds documents.parquet")
     parser.add_argument("output", help="a new folder for the Parquet table of sequences")
     arguments = parser.parse_args()
-    assemble_sequences(run(build_session("corpus pipeline"), arguments.tables)).write.parquet(arguments.output)
+    spark = sized_for(build_session("corpus pipeline"), f"{arguments.tables}/documents.parquet")
+    assemble_sequences(run(spark, arguments.tables)).write.parquet(arguments.output)
 
 
 if __name__ == "__main__":
