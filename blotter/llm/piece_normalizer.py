@@ -12,6 +12,7 @@ from blotter.llm.arrays import runs
 
 SPACE_MARK = "▁".encode()
 _SPACE = ord(" ")
+_MARKED_WIDTHS = bytes(len(SPACE_MARK) if byte == _SPACE else 1 for byte in range(256))
 
 
 class CharacterMap:
@@ -80,8 +81,9 @@ class Normalizer:
         if self.add_leading_space and source:
             text, origins = b" " + text, np.append(origins[0], origins)
         space = SPACE_MARK if self.mark_spaces else b" "
-        origins = origins.repeat(np.where(np.frombuffer(text + b".", np.uint8) == _SPACE, len(space), 1))
-        text = text.replace(b" ", space)
+        if self.mark_spaces:
+            origins = origins.repeat(np.frombuffer((text + b".").translate(_MARKED_WIDTHS), np.uint8))
+            text = text.replace(b" ", space)
 
         end = len(text)
         while self.squash_spaces and text.endswith(space, 0, end):

@@ -1,37 +1,49 @@
-"""Normalised texts cut into SentencePiece ids, with each distinct word of a batch cut only once."""
+"""Normalised texts cut into SentencePiece ids, with the ids of words remembered from batch to batch."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from functools import reduce
 from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
 from blotter.llm.arrays import offsets_of
 from blotter.llm.piece_normalizer import SPACE_MARK
 
+REMEMBERED_BYTES = 32 << 20
 # The library is quickest on a few hundred bytes: calls are few, and its queue of merges stays short.
 _WORDS_PER_CALL = 32
+_ID = np.dtype(np.int32)
 
 
-@dataclass(frozen=True)
 class Segmenter:
     """``library`` must not normalise, and ``widths`` has the bytes of text that each id covers.
 
-    ``by_word`` is only right for a model under which the pieces of a word don't depend on its neighbours.
+    ``by_word`` is only right for a model under which the pieces of a word don't depend on its neighbours. Words
+    then also end at the vocabulary's ``seams``. They come roughly in order of frequency, so when they and their
+    ids exceed ``remembered_bytes``, the later half is forgotten.
     """
 
-    library: SentencePieceProcessor
-    widths: np.ndarray
-    by_word: bool
+    def __init__(
+        self,
+        library: SentencePieceProcessor,
+        widths: np.ndarray,
+        seams: np.ndarray,
+        by_word: bool,
+        remembered_bytes: int = REMEMBERED_BYTES,
+    ):
+        self.library, self.widths, self.seams, self.by_word = library, widths, seams, by_word
+        self.remembered_bytes = remembered_bytes
+        self._words = self._word_ids = pa.array([], pa.large_binary())
 
     def segment(self, texts: Sequence[bytes]) -> list[tuple[np.ndarray, np.ndarray]]:
         """For each text, its ids and their widths."""
         if self.by_word and any(texts):
-            return [(ids, self.widths[ids]) for ids in self._segment_by_word(texts)]
+            return [(ids, self.widths.take(ids)) for ids in self._segment_by_word(texts)]
         return list(map(self._segment_whole, texts))
 
     def _segment_whole(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -42,30 +54,80 @@ class Segmenter:
 
     def _segment_by_word(self, texts: Sequence[bytes]) -> list[np.ndarray]:
         joined, text_bounds = b"".join(texts), offsets_of(list(map(len, texts)))
-        is_bound = word_gaps(joined)
+        is_bound = self._gaps(joined)
         is_bound[text_bounds] = True
         bounds = np.flatnonzero(is_bound)
-        buffers = [None, pa.py_buffer(bounds), pa.py_buffer(joined)]
-        words = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).dictionary_encode()
-        ids = self._segment_words(words.dictionary).take(words.indices)
-        return np.split(ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(bounds, text_bounds[1:-1])])
-
-    def _segment_words(self, words: pa.LargeBinaryArray) -> pa.ListArray:
-        """The ids of each word. Words share a call wherever a gap lies between them when laid end to end."""
-        _, offsets, data = words.buffers()
-        bounds = np.frombuffer(offsets, np.int64, len(words) + 1)
-        joined = data.to_pybytes()[: bounds[-1]]
-        is_cut = ~word_gaps(joined)[bounds]
+        words = _cut_at(bounds, joined).dictionary_encode()
+        id_bounds, ids = _laid_out(self._recall_words(words.dictionary).take(words.indices))
+        return np.split(np.frombuffer(ids, _ID), id_bounds[np.searchsorted(bounds, text_bounds[1:-1])] // _ID.itemsize)
+
+    def _recall_words(self, words: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
+        """The ids of each of some distinct words. Only those that aren't remembered go to the library."""
+        while len(self._words) and self._words.nbytes + self._word_ids.nbytes > self.remembered_bytes:
+            n_kept = len(self._words) // 2
+            self._words, self._word_ids = self._words[:n_kept], self._word_ids[:n_kept]
+        # Looking the remembered words up among these few needs a far smaller hash table than the reverse.
+        places = pc.index_in(self._words, words)
+        rows = np.full(len(words), -1)
+        rows[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid())
+        if len(unknown := np.flatnonzero(rows < 0)):
+            rows[unknown] = len(self._words) + np.arange(len(unknown))
+            new_words = words.take(unknown)
+            self._words, self._word_ids = (
+                pa.concat_arrays([self._words, new_words]),
+                pa.concat_arrays([self._word_ids, self._segment_words(new_words)]),
+            )
+        return self._word_ids.take(rows)
+
+    def _segment_words(self, words: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
+        """The ids of each word, as bytes, which Arrow copies far quicker than lists.
+
+        Words share a call wherever a gap lies between them when laid end to end.
+        """
+        bounds, data = _laid_out(words)
+        joined = data.to_pybytes()
+        is_cut = ~self._gaps(joined)[bounds]
         is_cut[::_WORDS_PER_CALL] = True
         calls = (self.library.encode(joined[start:end]) for start, end in pairwise(bounds[is_cut].tolist()))
-        ids = np.fromiter(chain.from_iterable(calls), np.int32)
-        return pa.ListArray.from_arrays(np.searchsorted(offsets_of(self.widths[ids]), bounds), ids)
+        ids = np.fromiter(chain.from_iterable(calls), _ID)
+        return _cut_at(np.searchsorted(offsets_of(self.widths[ids]), bounds) * _ID.itemsize, ids)
+
+    def _gaps(self, text: bytes) -> np.ndarray:
+        """For each place of a text and for its end, whether a word starts there behind another."""
+        is_gap = word_gaps(text)
+        is_gap[1:-1] |= self.seams[_byte_pairs(text)]
+        return is_gap
+
+
+def _cut_at(bounds: np.ndarray, content: bytes | np.ndarray) -> pa.LargeBinaryArray:
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(content)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+
+
+def _laid_out(values: pa.LargeBinaryArray) -> tuple[np.ndarray, pa.Buffer]:
+    """The bounds and the content of an array that is no slice."""
+    _, offsets, data = values.buffers()
+    bounds = np.frombuffer(offsets, np.int64, len(values) + 1)
+    return bounds, data[: bounds[-1]]
+
+
+def seams_of(pieces: Sequence[bytes]) -> np.ndarray:
+    """For each pair of bytes, whether a character starts at the second and none of the pieces holds the two."""
+    seams = (np.arange(1 << 16) >> 8 & 0xC0) != 0x80
+    ends = offsets_of(list(map(len, pieces)))[1:-1]
+    seams[np.delete(_byte_pairs(b"".join(pieces)), ends - 1)] = False
+    return seams
+
+
+def _byte_pairs(text: bytes) -> np.ndarray:
+    """Each byte but the last together with the next, which is the high one, as a number."""
+    return np.ndarray(max(len(text) - 1, 0), "<u2", text, strides=1)
 
 
 def word_gaps(text: bytes) -> np.ndarray:
     """For each place of a text and for its end, whether a space mark starts there behind another character."""
     values = np.frombuffer(text + bytes(len(SPACE_MARK)), np.uint8)
-    is_mark = np.logical_and.reduce([values[at : at + len(text) + 1] == byte for at, byte in enumerate(SPACE_MARK)])
+    is_mark = reduce(np.logical_and, (values[at : at + len(text) + 1] == byte for at, byte in enumerate(SPACE_MARK)))
     is_mark[len(SPACE_MARK) :] &= ~is_mark[: -len(SPACE_MARK)]
     is_mark[0] = False
     return is_mark

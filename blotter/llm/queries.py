@@ -90,10 +90,13 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentencepiece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of SentencePiece ids, with digests of the ids and of the text they decode to."""
     model = tokenizer_path(PIECE_MODEL, tokenizer_dir)
-    return decode_pieces(encode_pieces(read_corpus_table(spark, data_dir, "documents"), model), model).select(
+    decoded = decode_pieces(encode_pieces(read_corpus_table(spark, data_dir, "documents"), model), model)
+    # A JSON array is the ids joined by commas, in brackets. Unlike a cast, it makes no string for each id.
+    listed = F.col("listed")
+    return decoded.withColumn("listed", F.to_json("ids").cast("binary")).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2(F.substring(listed, 2, F.length(listed) - 2), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

@@ -8,7 +8,7 @@ projected back through those offsets. The ids are exactly the library's own. Not
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -16,19 +16,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from blotter.llm.arrays import list_array, offsets_of
+from blotter.llm.arrays import list_array, offsets_of, runs
 from blotter.llm.frames import per_text, with_fields
+from blotter.llm.piece_decoder import Decoder
 from blotter.llm.piece_normalizer import CharacterMap, Normalizer
-from blotter.llm.piece_segmenter import Segmenter, word_gaps
+from blotter.llm.piece_segmenter import Segmenter, seams_of, word_gaps
 from blotter.llm.tokenizer_files import broadcast_file
 from blotter.session import ship_package
+from blotter.workspace import unique_name
 
-_ENCODED = pa.struct([(name, pa.list_(pa.int32())) for name in ("ids", "byte_starts", "byte_ends")])
-_ROWS_AT_ONCE = 256
+_IDS_AT_ONCE = 1 << 18
 _TEXT_BYTES_AT_ONCE = 4 << 20
 
 # Field numbers, piece types and a model type of the model file, a protocol buffer.
-_PIECES, _TRAINER, _NORMALIZER = 1, 2, 3
+_PIECES, _TRAINER, _NORMALIZER, _DENORMALIZER = 1, 2, 3, 5
 _PIECE_TEXT, _PIECE_TYPE = 1, 3
 _MODEL_TYPE, _SPACE_AS_SUFFIX = 3, 24
 _CHARACTER_MAP, _DUMMY_PREFIX, _REMOVE_SPACES, _ESCAPE_SPACES = 2, 3, 4, 5
@@ -49,12 +50,17 @@ def encode_pieces(docs: DataFrame, model_path: str, text_col: str = "text") -> D
     not, unless an added column takes their name.
     """
     model = broadcast_file(docs.sparkSession, model_path)
+    bounds = unique_name("bounds")  # Neighbouring spans share a bound, which leaves Python only once.
+    fields = pa.struct([(name, pa.list_(pa.int32())) for name in ("ids", bounds)])
 
     def encode(texts: pa.StringArray) -> pa.Array:
         encoded = load_model(model.value).encode(texts.cast(pa.binary()).to_pylist())
-        return pa.StructArray.from_arrays([list_array(column) for column in zip(*encoded)], fields=_ENCODED)
+        rows = ((ids, np.concatenate([starts[:1], ends])) for ids, starts, ends in encoded)
+        return pa.StructArray.from_arrays([list_array(column) for column in zip(*rows)], fields=fields)
 
-    return with_fields(docs, per_text(encode, F.col(text_col), _ENCODED, _TEXT_BYTES_AT_ONCE))
+    spans = (F.slice(bounds, at, F.size("ids")).alias(name) for at, name in ((1, "byte_starts"), (2, "byte_ends")))
+    bounded = with_fields(docs, per_text(encode, F.col(text_col), fields, _TEXT_BYTES_AT_ONCE))
+    return with_fields(bounded, F.struct(*spans)).drop(bounds)
 
 
 def decode_pieces(rows: DataFrame, model_path: str, ids_col: str = "ids") -> DataFrame:
@@ -64,13 +70,12 @@ def decode_pieces(rows: DataFrame, model_path: str, ids_col: str = "ids") -> Dat
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        decoder = load_model(model.value)
+        decoder = load_model(model.value).decoder
         for batch in batches:
-            for start in range(0, len(batch), _ROWS_AT_ONCE):
-                lists = batch.slice(start, _ROWS_AT_ONCE)
-                yield pa.array([decoder.decode(ids.values.to_numpy()) for ids in lists], pa.string())
+            slices = runs(batch.offsets.to_numpy()[:-1] // _IDS_AT_ONCE)
+            yield from map(decoder.decode, map(batch.slice, *slices))
 
-    return rows.withColumn("decoded", decode(F.array_compact(F.coalesce(ids_col, F.array()))))
+    return rows.withColumn("decoded", decode(F.coalesce(ids_col, F.array())))
 
 
 class PieceModel:
@@ -79,9 +84,9 @@ class PieceModel:
     def __init__(self, model: bytes):
         fields = list(_fields(model))
         pieces = [dict(_fields(value)) for number, value in fields if number == _PIECES]
-        trainer, spec = (
+        trainer, spec, denormalizer = (
             dict(_fields(b"".join(value for number, value in fields if number == wanted)))
-            for wanted in (_TRAINER, _NORMALIZER)
+            for wanted in (_TRAINER, _NORMALIZER, _DENORMALIZER)
         )
         if trainer.get(_SPACE_AS_SUFFIX):
             raise ValueError("Models that put the space mark after a word are not supported")
@@ -91,19 +96,21 @@ class PieceModel:
         self._segmenter = Segmenter(
             SentencePieceProcessor(model_proto=model + _NO_NORMALIZATION),
             np.array([1 if piece.get(_PIECE_TYPE) == _BYTE else len(piece[_PIECE_TEXT]) for piece in pieces]),
+            seams_of([piece[_PIECE_TEXT] for piece in pieces if piece.get(_PIECE_TYPE) != _BYTE]),
             by_word=trainer.get(_MODEL_TYPE) == _BPE and _merges_stay_in_words(pieces),
         )
-        self._decoder = SentencePieceProcessor(model_proto=model)
+        self._model, self._denormalizes = model, bool(denormalizer.get(_CHARACTER_MAP))
 
     def encode(self, sources: Sequence[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """For each UTF-8 text its ids, and where each starts and ends in it."""
         normalized = list(map(self._normalizer.normalize, sources))
         for (_, origins), (ids, widths) in zip(normalized, self._segmenter.segment([text for text, _ in normalized])):
-            bounds = origins[offsets_of(widths)]
+            bounds = origins.take(offsets_of(widths))
             yield ids, bounds[:-1], bounds[1:]
 
-    def decode(self, ids: np.ndarray) -> str:
-        return self._decoder.decode(ids.tolist()) if len(ids) else ""
+    @cached_property
+    def decoder(self) -> Decoder:
+        return Decoder(SentencePieceProcessor(model_proto=self._model), rewrites=self._denormalizes)
 
 
 @lru_cache(maxsize=2)

@@ -1,6 +1,7 @@
 from functools import cache
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
@@ -39,6 +40,8 @@ def models(variant: str) -> tuple[PieceModel, SentencePieceProcessor]:
         "squashing": installed + squashing,
         "two_words": installed + piece("▁a▁b"),
         "no_leading_space": installed + field(3, b"\x18\x00"),
+        "across_scripts": installed + piece("a\n") + piece("b①a", 4),
+        "denormalizing": installed + field(5, nfkc.serialized_normalizer_spec()),
         "tiny": piece("<unk>", 2) + piece("ﬁa", 4) + b"".join(map(piece, ["▁", "a", "b", "▁a", "f"])) + squashing,
     }[variant]
     return PieceModel(content), SentencePieceProcessor(model_proto=content)
@@ -78,3 +81,92 @@ def test_rows_with_null_or_repeated_ids_make_the_round_trip_alone(spark):
         (1, " x\n", [0, 2, 3], "mine"),
         (2, "", [], "mine"),
     ]
+
+
+@pytest.fixture
+def library_calls(monkeypatch):
+    """Starts recording what one of the library's methods is given."""
+
+    def record(name: str) -> list:
+        given, method = [], getattr(SentencePieceProcessor, name)
+
+        def recording(library, value, **options):
+            given.append(value)
+            return method(library, value, **options)
+
+        monkeypatch.setattr(SentencePieceProcessor, name, recording)
+        return given
+
+    return record
+
+
+def test_words_of_earlier_batches_are_not_cut_again(library_calls):
+    ours, library = models("installed")
+    expected = library.encode("green, blue.\n red")
+    list(ours.encode([b"red, green.\n blue"]))
+    calls = library_calls("encode")
+    [(ids, _, _)] = ours.encode([b"green, blue.\n red"])
+    assert ids.tolist() == expected and calls == []
+
+
+@pytest.mark.parametrize("limit", [0, 2000])
+def test_forgetting_words_bounds_the_memory_and_changes_no_id(limit):
+    ours, library = PieceModel(Path(MODEL).read_bytes()), models("installed")[1]
+    ours._segmenter.remembered_bytes = limit
+    letters = str.maketrans("0123456789", "aeioustrnl")
+    for start in range(0, 2000, 40):
+        text = " ".join(map(str, range(start, start + 50))).translate(letters)
+        [(ids, _, _)] = ours.encode([text.encode()])
+        assert ids.tolist() == library.encode(text) and len(ours._segmenter._words) < 200
+
+
+@settings(max_examples=300, deadline=None)
+@given(text=st.lists(st.sampled_from(["a", "b", "①", "\n", " ", "."])).map("".join))
+def test_no_word_ends_inside_a_piece_that_mixes_scripts(text):
+    ours, library = models("across_scripts")
+    [(ids, _, _)] = ours.encode([text.encode()])
+    assert ids.tolist() == library.encode(text)
+
+
+@pytest.mark.parametrize("variant", ["installed", "squashing", "no_leading_space", "denormalizing", "tiny"])
+@settings(max_examples=300, deadline=None)
+@given(data=st.data())
+def test_any_ids_decode_to_the_librarys_text(variant, data):
+    ours, library = models(variant)
+    last = library.get_piece_size() - 1
+    any_ids = st.lists(st.integers(0, 2) | st.integers(0, min(last, 300)) | st.integers(0, last), max_size=3)
+    encoded = (st.text(max_size=4) | st.sampled_from(AWKWARD)).map(library.encode)
+    parts = any_ids | encoded | encoded.map(lambda ids: ids[1:]) | encoded.map(lambda ids: ids[:-1])
+    rows = data.draw(st.lists(st.lists(parts, max_size=4).map(lambda some: sum(some, [])), max_size=4))
+    decoded = ours.decoder.decode(pa.array([[1], *rows], pa.list_(pa.int32())).slice(1))
+    assert decoded.to_pylist() == [library.decode(ids) if ids else "" for ids in rows]
+
+
+def test_ordinary_rows_are_decoded_without_a_library_call_each(library_calls):
+    ours, library = models("installed")
+    texts = [prose(0, 300), "a\n\u0378 😀", ""]
+    decoder, calls = ours.decoder, library_calls("decode")
+    assert decoder.decode(pa.array(library.encode(texts))).to_pylist() == texts and calls == []
+
+
+@pytest.mark.parametrize("unknown", [-1, 40_000])
+def test_an_id_outside_the_vocabulary_fails_decoding(unknown):
+    with pytest.raises(IndexError):
+        models("installed")[0].decoder.decode(pa.array([[500, unknown]]))
+
+
+def test_null_ids_count_as_none_and_long_rows_are_decoded_whole(spark):
+    library = models("installed")[1]
+    a, b = library.encode("a b")
+    rows = [(1, [None, a, None, b]), (2, None), (3, [a, b] * 150_000), (4, [None]), (5, [b])]
+    decoded = decode_pieces(spark.createDataFrame(rows, "n int, ids array<bigint>").coalesce(1), MODEL)
+    expected = [(1, "a b"), (2, ""), (3, " ".join(["a b"] * 150_000)), (4, ""), (5, "b")]
+    assert rows_of(decoded.select("n", "decoded")) == expected
+
+
+def test_each_row_has_a_start_and_an_end_for_each_id(spark):
+    docs = frame(spark, [(1, "Hé  you"), (2, None), (3, " x\n")])
+    encoded = encode_pieces(docs, MODEL)
+    assert encoded.columns == [*docs.columns, "ids", "byte_starts", "byte_ends"]
+    spans = [(1, [0, 1, 3, 4], [1, 3, 4, 8]), (2, [], []), (3, [0, 0, 2], [0, 2, 3])]
+    assert rows_of(encoded.select("doc_id", "byte_starts", "byte_ends")) == spans
