@@ -1,7 +1,7 @@
 import pytest
 
 from blotter import cli, session
-from blotter.session import FIRST_PARTITIONS, SHUFFLE_PARTITIONS, partitions_for, sized_for
+from blotter.session import FIRST_PARTITIONS, SHUFFLE_PARTITIONS, partitions_for, shuffling_in, sized_for
 from tests.helpers import physical_plan, write_tree
 
 
@@ -39,3 +39,15 @@ def test_commands_size_their_session(unsized, data_dir, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: unsized)
     cli.main(["sql", "SELECT 1", "--tables", data_dir])
     assert int(unsized.conf.get(FIRST_PARTITIONS)) > 1000
+
+
+@pytest.mark.parametrize(
+    ("setting", "wanted", "n_partitions"),
+    [(SHUFFLE_PARTITIONS, 50, 50), (SHUFFLE_PARTITIONS, 5, 37), (FIRST_PARTITIONS, 50, 37)],
+)
+def test_a_block_gets_more_partitions_only_until_it_ends(unsized, setting, wanted, n_partitions):
+    unsized.conf.set(setting, 37)
+    with pytest.raises(InterruptedError), shuffling_in(unsized, wanted):
+        assert f", {n_partitions})" in shuffle_plan(unsized)
+        raise InterruptedError
+    assert ", 37)" in shuffle_plan(unsized)
