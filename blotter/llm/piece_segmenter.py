@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Sequence
 from functools import reduce
 from itertools import chain, pairwise
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -18,14 +20,16 @@ REMEMBERED_BYTES = 32 << 20
 # The library is quickest on a few hundred bytes: calls are few, and its queue of merges stays short.
 _WORDS_PER_CALL = 32
 _ID = np.dtype(np.int32)
+_ROW_BITS = 32
+_ROW_MASK = (1 << _ROW_BITS) - 1
 
 
 class Segmenter:
     """``library`` must not normalise, and ``widths`` has the bytes of text that each id covers.
 
     ``by_word`` is only right for a model under which the pieces of a word don't depend on its neighbours. Words
-    then also end at the vocabulary's ``seams``. They come roughly in order of frequency, so when they and their
-    ids exceed ``remembered_bytes``, the later half is forgotten.
+    then also end at the vocabulary's ``seams``. They come roughly in order of frequency, so when they, their
+    ids and their index exceed ``remembered_bytes``, the later half is forgotten.
     """
 
     def __init__(
@@ -38,7 +42,8 @@ class Segmenter:
     ):
         self.library, self.widths, self.seams, self.by_word = library, widths, seams, by_word
         self.remembered_bytes = remembered_bytes
-        self._words = self._word_ids = pa.array([], pa.large_binary())
+        self._words, self._word_ids = _ByteStrings(), _ByteStrings()
+        self._index = np.empty(0, np.int64)  # Sorted, with a word's checksum in the high bits and its row in the low.
 
     def segment(self, texts: Sequence[bytes]) -> list[tuple[np.ndarray, np.ndarray]]:
         """For each text, its ids and their widths."""
@@ -63,22 +68,35 @@ class Segmenter:
 
     def _recall_words(self, words: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
         """The ids of each of some distinct words. Only those that aren't remembered go to the library."""
-        while len(self._words) and self._words.nbytes + self._word_ids.nbytes > self.remembered_bytes:
+        limit = self.remembered_bytes
+        while len(self._words) and self._words.nbytes + self._word_ids.nbytes + self._index.nbytes > limit:
             n_kept = len(self._words) // 2
-            self._words, self._word_ids = self._words[:n_kept], self._word_ids[:n_kept]
-        # Looking the remembered words up among these few needs a far smaller hash table than the reverse.
-        places = pc.index_in(self._words, words)
-        rows = np.full(len(words), -1)
-        rows[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid())
+            self._words.keep_first(n_kept)
+            self._word_ids.keep_first(n_kept)
+            self._index = self._index[(self._index & _ROW_MASK) < n_kept]
+        keys = np.fromiter(map(crc32, words.to_numpy(zero_copy_only=False)), np.int64, len(words)) << _ROW_BITS
+        rows = self._rows_of(words, keys)
         if len(unknown := np.flatnonzero(rows < 0)):
             rows[unknown] = len(self._words) + np.arange(len(unknown))
             new_words = words.take(unknown)
-            self._words, self._word_ids = (
-                pa.concat_arrays([self._words, new_words]),
-                pa.concat_arrays([self._word_ids, self._segment_words(new_words)]),
-            )
+            self._word_ids.extend(self._segment_words(new_words))
+            self._words.extend(new_words)
+            entries = np.sort(keys[unknown] | rows[unknown])
+            self._index = np.insert(self._index, self._index.searchsorted(entries), entries)
         return self._word_ids.take(rows)
 
+    def _rows_of(self, words: pa.LargeBinaryArray, keys: np.ndarray) -> np.ndarray:
+        """Where each word is remembered, or -1. Its key only suggests a row; the word that stands there decides."""
+        rows = np.full(len(words), -1)
+        if len(self._index):
+            order = keys.argsort()  # Searching in order is several times quicker.
+            entries = self._index.take(self._index.searchsorted(keys[order]), mode="clip")
+            has_key = (entries & ~_ROW_MASK) == keys[order]
+            found, suggested = order[has_key], entries[has_key] & _ROW_MASK
+            is_same = pc.equal(self._words.take(suggested), words.take(found)).to_numpy(zero_copy_only=False)
+            rows[found[is_same]] = suggested[is_same]
+        return rows
+
     def _segment_words(self, words: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
         """The ids of each word, as bytes, which Arrow copies far quicker than lists.
 
@@ -99,7 +117,32 @@ class Segmenter:
         return is_gap
 
 
-def _cut_at(bounds: np.ndarray, content: bytes | np.ndarray) -> pa.LargeBinaryArray:
+class _ByteStrings:
+    """A column that grows in place. Joining Arrow arrays copies them whole, and the allocator keeps the old copies."""
+
+    def __init__(self):
+        self._bounds, self._content = array("q", [0]), bytearray()
+
+    def __len__(self) -> int:
+        return len(self._bounds) - 1
+
+    @property
+    def nbytes(self) -> int:
+        return len(self._content) + len(self) * self._bounds.itemsize
+
+    def take(self, rows: np.ndarray) -> pa.LargeBinaryArray:
+        return _cut_at(self._bounds, self._content).take(rows)
+
+    def extend(self, values: pa.LargeBinaryArray) -> None:
+        bounds, data = _laid_out(values)
+        self._bounds.frombytes((bounds[1:] + len(self._content)).tobytes())
+        self._content += data
+
+    def keep_first(self, n_values: int) -> None:
+        del self._content[self._bounds[n_values] :], self._bounds[n_values + 1 :]
+
+
+def _cut_at(bounds: np.ndarray | array, content: bytes | bytearray | np.ndarray) -> pa.LargeBinaryArray:
     buffers = [None, pa.py_buffer(bounds), pa.py_buffer(content)]
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
 

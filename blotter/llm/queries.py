@@ -24,8 +24,9 @@ from blotter.llm.suffix_dedup import remove_repeated_bytes
 from blotter.llm.tokenizer_files import tokenizer_path
 from blotter.llm.vector_search import top_matches
 from blotter.llm.web_archive import archive_inventory, archive_pages
+from blotter.session import small_python_batches
 from blotter.sources.tables import spread_over_cores
-from blotter.workspace import scratch_folder
+from blotter.workspace import materialize, scratch_folder
 
 PIECE_MODEL = "piece_bpe_32k.model"
 PACKING_TOKENIZER = "word_bpe_49k.json"
@@ -93,12 +94,14 @@ def sentencepiece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir:
     decoded = decode_pieces(encode_pieces(read_corpus_table(spark, data_dir, "documents"), model), model)
     # A JSON array is the ids joined by commas, in brackets. Unlike a cast, it makes no string for each id.
     listed = F.col("listed")
-    return decoded.withColumn("listed", F.to_json("ids").cast("binary")).select(
+    digests = decoded.withColumn("listed", F.to_json("ids").cast("binary")).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.substring(listed, 2, F.length(listed) - 2), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+    with small_python_batches(spark):
+        return materialize(digests, "piece_digests")
 
 
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

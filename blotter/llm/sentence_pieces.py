@@ -3,6 +3,9 @@
 Texts are normalised here, through the model's compiled character map, while the source offset of every
 byte is recorded. The ``sentencepiece`` library cuts the normalised text into pieces, and their bounds are
 projected back through those offsets. The ids are exactly the library's own. Nothing is shuffled.
+
+Encoding and decoding each take a Python worker per task. Where executors have little memory beside their heap,
+write the result inside ``blotter.session.small_python_batches``.
 """
 
 from __future__ import annotations
@@ -26,7 +29,8 @@ from blotter.session import ship_package
 from blotter.workspace import unique_name
 
 _IDS_AT_ONCE = 1 << 18
-_TEXT_BYTES_AT_ONCE = 4 << 20
+# Origins, word bounds, ids and spans take many times the room of the text that is being encoded.
+_TEXT_BYTES_AT_ONCE = 1 << 20
 
 # Field numbers, piece types and a model type of the model file, a protocol buffer.
 _PIECES, _TRAINER, _NORMALIZER, _DENORMALIZER = 1, 2, 3, 5
@@ -95,7 +99,7 @@ class PieceModel:
         self._normalizer = Normalizer(CharacterMap(spec.get(_CHARACTER_MAP, b""), protected), *switches)
         self._segmenter = Segmenter(
             SentencePieceProcessor(model_proto=model + _NO_NORMALIZATION),
-            np.array([1 if piece.get(_PIECE_TYPE) == _BYTE else len(piece[_PIECE_TEXT]) for piece in pieces]),
+            np.array([1 if piece.get(_PIECE_TYPE) == _BYTE else len(piece[_PIECE_TEXT]) for piece in pieces], np.int32),
             seams_of([piece[_PIECE_TEXT] for piece in pieces if piece.get(_PIECE_TYPE) != _BYTE]),
             by_word=trainer.get(_MODEL_TYPE) == _BPE and _merges_stay_in_words(pieces),
         )

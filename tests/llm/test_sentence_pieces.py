@@ -1,5 +1,6 @@
 from functools import cache
 from pathlib import Path
+from zlib import crc32
 
 import pyarrow as pa
 import pytest
@@ -7,10 +8,14 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
+from blotter.llm import frames
+from blotter.llm.arrays import slices_by_size
+from blotter.llm.queries import sentencepiece_round_trip
 from blotter.llm.sentence_pieces import PieceModel, decode_pieces, encode_pieces
 from blotter.llm.tokenizer_files import tokenizer_path
-from tests.helpers import rows_of
-from tests.llm.samples import frame, prose, with_clashing_columns
+from tests.helpers import physical_plan, rows_of
+from tests.llm import brute_force
+from tests.llm.samples import frame, prose, with_clashing_columns, write_corpus
 
 MODEL = tokenizer_path("piece_bpe_32k.model")
 AWKWARD = [
@@ -170,3 +175,41 @@ def test_each_row_has_a_start_and_an_end_for_each_id(spark):
     assert encoded.columns == [*docs.columns, "ids", "byte_starts", "byte_ends"]
     spans = [(1, [0, 1, 3, 4], [1, 3, 4, 8]), (2, [], []), (3, [0, 0, 2], [0, 2, 3])]
     assert rows_of(encoded.select("doc_id", "byte_starts", "byte_ends")) == spans
+
+
+def test_a_worker_holds_only_a_few_megabytes_of_long_documents(spark, tmp_path, monkeypatch):
+    text, log = prose(0, 3000), tmp_path / "sizes"
+
+    def recording(batch, n_bytes):
+        for part in slices_by_size(batch, n_bytes):
+            with log.open("a") as lines:
+                print(batch.nbytes, part.nbytes, file=lines)
+            yield part
+
+    monkeypatch.setattr(frames, "slices_by_size", recording)
+    folder = write_corpus(tmp_path, [(number, text) for number in range(500)], [], [])
+    [(_, *digests)] = brute_force.sentencepiece_round_trip([(0, text)])
+    assert sorted(rows_of(sentencepiece_round_trip(spark, folder))) == [(number, *digests) for number in range(500)]
+    received, encoded = zip(*(map(int, line.split()) for line in log.read_text().splitlines()))
+    assert max(received) < 4_300_000 and max(encoded) < 1_100_000
+
+
+def test_words_with_one_checksum_keep_their_own_ids():
+    ours, library = PieceModel(Path(MODEL).read_bytes()), models("installed")[1]
+    assert crc32("▁plumless".encode()) == crc32("▁buckeroo".encode())
+    for text in ("plumless", "buckeroo", "buckeroo plumless"):
+        [(ids, _, _)] = ours.encode([text.encode()])
+        assert ids.tolist() == library.encode(text)
+
+
+def test_encoding_and_decoding_are_one_arrow_step_each(spark):
+    plan = physical_plan(decode_pieces(encode_pieces(frame(spark, [(1, "a b")]), MODEL), MODEL))
+    assert plan.count("EvalPython") == plan.count("ArrowEvalPython") == 2
+
+
+def test_a_very_long_word_is_not_copied_for_each_later_word():
+    ours, pool, text = PieceModel(Path(MODEL).read_bytes()), pa.default_memory_pool(), prose(0, 3000)
+    list(ours.encode([b"a" * 50_000]))
+    before = pool.total_bytes_allocated()
+    [(ids, _, _)] = ours.encode([text.encode()])
+    assert ids.tolist() == models("installed")[1].encode(text) and pool.total_bytes_allocated() - before < 5_000_000

@@ -1,7 +1,15 @@
 import pytest
 
 from blotter import cli, session
-from blotter.session import FIRST_PARTITIONS, SHUFFLE_PARTITIONS, partitions_for, shuffling_in, sized_for
+from blotter.session import (
+    FIRST_PARTITIONS,
+    PYTHON_BATCH_BYTES,
+    SHUFFLE_PARTITIONS,
+    partitions_for,
+    shuffling_in,
+    sized_for,
+    small_python_batches,
+)
 from tests.helpers import physical_plan, write_tree
 
 
@@ -51,3 +59,17 @@ def test_a_block_gets_more_partitions_only_until_it_ends(unsized, setting, wante
         assert f", {n_partitions})" in shuffle_plan(unsized)
         raise InterruptedError
     assert ", 37)" in shuffle_plan(unsized)
+
+
+def test_python_batches_are_small_only_until_the_block_ends(spark):
+    with pytest.raises(InterruptedError), small_python_batches(spark, 1000):
+        assert spark.conf.get(PYTHON_BATCH_BYTES) == "1000"
+        raise InterruptedError
+    assert spark.conf.get(PYTHON_BATCH_BYTES, None) is None
+
+
+def test_a_batch_size_that_the_user_has_set_stays(spark, settings):
+    settings({PYTHON_BATCH_BYTES: "9m"})
+    with small_python_batches(spark):
+        assert spark.conf.get(PYTHON_BATCH_BYTES) == "9m"
+    assert spark.conf.get(PYTHON_BATCH_BYTES) == "9m"
